@@ -92,3 +92,11 @@ def adaptive_quota(min_share: float) -> Column:
     """The same for the row's own ``fraction``, but at least ``min_share``, also if it is null."""
     sampled = F.ceil(F.expr("total_solved * fraction") - _QUOTA_TOLERANCE)
     return F.greatest(sampled, fixed_quota(min_share))
+
+
+def wilson_interval(hits: str, trials: str, z_score: float) -> tuple[Column, Column]:
+    """The bounds of the Wilson score interval for a proportion; exactly 0 or 1 at the extremes."""
+    found, total, spread = F.col(hits), F.col(trials), z_score**2
+    reach = z_score * F.sqrt(found * (1 - found / total) + spread / 4)
+    low, high = ((found + spread / 2 + sign * reach) / (total + spread) for sign in (-1, 1))
+    return F.when(found == 0, 0.0).otherwise(low), F.when(found == total, 1.0).otherwise(high)

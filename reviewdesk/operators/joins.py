@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewdesk.operators.skew import shuffle_partitions
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on same-named ``keys`` in a shape whose hot partitions Spark can split.
@@ -50,8 +52,7 @@ def salted_join(
     """
     if hot is None:
         return rows.join(lookup, list(keys), how)
-    partitions = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(hot, partitions).otherwise(1)
+    salts = F.when(hot, shuffle_partitions(lookup)).otherwise(1)
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")

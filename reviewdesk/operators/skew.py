@@ -36,3 +36,8 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if not largest:
         return None
     return F.expr(f"{group} IN ({', '.join(str(row.group_hash) for row in largest)})")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's full shuffle width. A repartition that states it is never coalesced."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reviewdesk.operators.skew import find_hot_groups
+from reviewdesk.operators.skew import find_hot_groups, shuffle_partitions
 from reviewdesk.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -19,11 +19,13 @@ _SLICE_KEYS = ["_group", "_slice"]
 
 def row_numbers(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add ``name``: the row's place in its group, from 1, as a bigint."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return _by_group_size(
         rows,
         keys,
-        ordinary=lambda part: _window_numbers(part, keys, order, name),
-        oversized=lambda part: global_row_numbers(part, order, name, keys),
+        order,
+        whole=lambda groups: groups.withColumn(name, place.cast("bigint")),
+        sliced=lambda slices: _number_slices(slices, name),
     )
 
 
@@ -31,14 +33,8 @@ def global_row_numbers(
     rows: DataFrame, order: Order, name: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Number a whole table from 1, or each of a bounded number of huge groups."""
-    sliced = _slices(rows, keys, order)
-    shifts = (
-        sliced.groupBy(*_SLICE_KEYS)
-        .agg(F.expr("count(*) AS size"), F.expr("min(_position) AS start"))
-        .withColumn("earlier", F.sum("size").over(_rows_before(["_group"], ["_slice"])))
-        .selectExpr(*_SLICE_KEYS, "coalesce(earlier, 0) + 1 - start AS _carry")
-    )
-    return _finish_slices(sliced, shifts, name, F.expr("_position + _carry"))
+    ranged = rows.repartitionByRange(*keys, *order)
+    return _number_slices(_store_slices(ranged, keys, order), name)
 
 
 def top_rows(
@@ -67,68 +63,82 @@ def preceding_max(
     With a struct that starts with the sort key as ``value``, this is the previous such row.
     """
 
-    def within(*partition: str) -> Column:
+    def within(partition: Sequence[str]) -> Column:
         return F.max(value).over(_rows_before(partition, order))
 
-    def across_slices(part: DataFrame) -> DataFrame:
-        sliced = _slices(part, keys, order)
+    def across_slices(slices: DataFrame) -> DataFrame:
         carried = (
-            sliced.groupBy(*_SLICE_KEYS)
+            slices.groupBy(*_SLICE_KEYS)
             .agg(F.max(value).alias("_carry"))
             .withColumn("_carry", F.max("_carry").over(_rows_before(["_group"], ["_slice"])))
         )
-        return _finish_slices(sliced, carried, name, F.greatest("_carry", within(*_SLICE_KEYS)))
+        apart = slices.repartition(shuffle_partitions(slices), *_SLICE_KEYS)
+        return _finish_slices(apart, carried, name, F.greatest("_carry", within(_SLICE_KEYS)))
 
     return _by_group_size(
         rows,
         keys,
-        ordinary=lambda part: part.withColumn(name, within(*keys)),
-        oversized=across_slices,
+        order,
+        whole=lambda groups: groups.withColumn(name, within(keys)),
+        sliced=across_slices,
     )
 
 
 def _by_group_size(
     rows: DataFrame,
     keys: Sequence[str],
-    ordinary: Callable[[DataFrame], DataFrame],
-    oversized: Callable[[DataFrame], DataFrame],
+    order: Order,
+    whole: Callable[[DataFrame], DataFrame],
+    sliced: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Route each group by its size. ``rows`` is read more than once, so should be cheap."""
+    """Process ordinary groups ``whole`` and oversized ones ``sliced``.
+
+    ``rows`` is read more than once, so it should be cheap to compute.
+    """
     hot = find_hot_groups(rows, keys)
     if hot is None:
-        return ordinary(rows)
-    return ordinary(rows.where(~hot)).unionByName(oversized(rows.where(hot)))
-
-
-def _window_numbers(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(name, place.cast("bigint"))
+        return whole(rows)
+    # Exact copies are told apart by their input partition. They compress to almost nothing,
+    # so the number of slices is stated; going by bytes, Spark would merge them again.
+    ranged = (
+        rows.where(hot)
+        .withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(rows), *keys, *order, "_origin")
+        .drop("_origin")
+    )
+    return whole(rows.where(~hot)).unionByName(sliced(_store_slices(ranged, keys, order)))
 
 
 def _rows_before(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Cut the sorted rows into slices, with a position that counts up inside each.
+def _store_slices(ranged: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Label each range partition as a slice, with a position that counts up inside it.
 
-    The input partition is the last range key, so that even exact copies are spread out.
     Range bounds come from a sample, so the result is stored for all its readers to agree.
     """
-    sliced = (
-        rows.withColumn("_slice", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_slice")
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+    labelled = ranged.sortWithinPartitions(*keys, *order).selectExpr(
+        "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"
     )
     # Structs compare equal on null fields, so null keys form a group as in any window.
-    return materialize(sliced, "slices").withColumn("_group", F.struct(*keys or [F.lit(0)]))
+    return materialize(labelled, "slices").withColumn("_group", F.struct(*keys or [F.lit(0)]))
+
+
+def _number_slices(slices: DataFrame, name: str) -> DataFrame:
+    shifts = (
+        slices.groupBy(*_SLICE_KEYS)
+        .agg(F.expr("count(*) AS size"), F.expr("min(_position) AS start"))
+        .withColumn("earlier", F.sum("size").over(_rows_before(["_group"], ["_slice"])))
+        .selectExpr(*_SLICE_KEYS, "coalesce(earlier, 0) + 1 - start AS _carry")
+    )
+    return _finish_slices(slices, shifts, name, F.expr("_position + _carry"))
 
 
-def _finish_slices(sliced: DataFrame, carried: DataFrame, name: str, result: Column) -> DataFrame:
+def _finish_slices(slices: DataFrame, carried: DataFrame, name: str, result: Column) -> DataFrame:
     # `carried` has at most one row per slice plus one per group, whatever the data size.
     return (
-        sliced.join(F.broadcast(carried), _SLICE_KEYS)
+        slices.join(F.broadcast(carried), _SLICE_KEYS)
         .withColumn(name, result)
         .drop(*_SLICE_KEYS, "_position", "_carry")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdesk.operators.joins import skew_join
+from reviewdesk.operators.skew import shuffle_partitions
 from reviewdesk.sources.scratch import materialize
 from reviewdesk.sources.tables import Source, open_tables
 
@@ -74,7 +75,7 @@ def _meetings(verdicts: DataFrame) -> DataFrame:
     )
     # The join multiplies its rows, so it must not be coalesced or broadcast by input size.
     tile = ["question_uuid", "low", "high"]
-    partitions = int(verdicts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(verdicts)
     return (
         lower.repartition(partitions, *tile)
         .join(upper.repartition(partitions, *tile), tile)

@@ -74,3 +74,27 @@ def top_complained_questions(spark: SparkSession, source: Source, top: int = 10)
     return flag_matches(leaders, reviews(tables.assessments), ["question_uuid"], "reviewed").select(
         "week", "num", "question_uuid", "complaints", "reviewed"
     )
+
+
+def reused_answer_exposure(spark: SparkSession, source: Source) -> DataFrame:
+    """Answers that serve several questions, with their complaints and whether anyone checked them.
+
+    Reuse takes an answer past the review quotas, so one mistake can reach many users unseen.
+    """
+    tables = open_tables(spark, source)
+    served = tables.questions.where("answer_id IS NOT NULL").selectExpr(
+        "uuid AS question_uuid", "answer_id", "created_at"
+    )
+    complaints = distinct_complaints(tables.feedback, is_quality_complaint())
+    served = flag_matches(served, complaints, ["question_uuid"], "complained")
+    served = flag_matches(served, reviews(tables.assessments), ["question_uuid"], "reviewed")
+    return (
+        served.groupBy("answer_id")
+        .agg(
+            F.expr("count(*) AS questions"),
+            F.expr("count_if(complained) AS complained"),
+            F.expr("bool_or(reviewed) AS reviewed"),
+            F.expr("max(created_at) AS last_asked_at"),
+        )
+        .where("questions > 1")
+    )

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdesk.functions.days import since_epoch
 from reviewdesk.functions.statuses import is_closing
+from reviewdesk.session import side_by_side
 from reviewdesk.sources.day_store import DayStore
 from reviewdesk.sources.schemas import PRIMARY_KEYS, SCHEMAS, InvalidTableError, check_schema
 from reviewdesk.sources.scratch import scratch_path
@@ -74,11 +75,11 @@ def source_tables_load(
     tables = open_tables(spark, source)
     validate_tables(tables)
     store_dir = store_dir or scratch_path(spark, "store")
-    stored = {
-        table: VersionedFolder(spark, f"{store_dir}/{table}").publish(tables[table].to(schema))
+    loads = (
+        partial(VersionedFolder(spark, f"{store_dir}/{table}").publish, tables[table].to(schema))
         for table, schema in SCHEMAS.items()
-    }
-    return column_profile(stored)
+    )
+    return column_profile(dict(zip(SCHEMAS, side_by_side(spark, *loads))))
 
 
 def status_log_day_store(
@@ -141,25 +142,16 @@ def _latest_state(states: DataFrame) -> DataFrame:
     )
 
 
-class QuestionStates:
-    """A stored table of each question's current status, kept by merging in batches of the log.
+def question_state_upsert(
+    spark: SparkSession, source: Source, table_dir: str | None = None
+) -> DataFrame:
+    """Merge a batch of the status log into the stored table of each question's current state.
 
-    Batches may come in any order or twice, so a stopped load resumes by delivering again.
+    Only the batch's questions are written. Batches may come in any order or twice, so a load
+    that stopped resumes by delivering again. Returns the whole table.
     """
-
-    def __init__(self, spark: SparkSession, table_dir: str) -> None:
-        self._table = KeyedTable(
-            spark,
-            table_dir,
-            "question_uuid string, status string, assignee string, "
-            "changed_at timestamp_ntz, first_seen_at timestamp_ntz",
-            ["question_uuid"],
-        )
-
-    def merge(self, statuses: DataFrame) -> None:
-        """Insert the batch's new questions and update its known ones."""
-        self._table.merge(logged_states(statuses), _latest_state)
-
-    def read(self) -> DataFrame:
-        """One row per question."""
-        return self._table.read()
+    states = logged_states(open_tables(spark, source).statuses)
+    table_dir = table_dir or scratch_path(spark, "states")
+    table = KeyedTable(spark, table_dir, states.schema.toDDL(), ["question_uuid"])
+    table.merge(states, _latest_state)
+    return table.read()

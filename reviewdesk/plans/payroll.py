@@ -8,7 +8,8 @@ from reviewdesk.functions.messages import mentions
 from reviewdesk.functions.scores import review_label
 from reviewdesk.functions.statuses import METHODIST, is_own_answer
 from reviewdesk.operators.joins import skew_join
-from reviewdesk.policy import NoteSearch, PayRates
+from reviewdesk.plans.notes import note_search
+from reviewdesk.policy import LinkPrefixes, NoteSearch, PayRates
 from reviewdesk.sources.sheets import read_sheet_files
 from reviewdesk.sources.tables import Source, open_tables
 
@@ -126,3 +127,16 @@ def extra_task_pay(
         F.expr("sum(extra) AS extra_tasks"),
         F.expr("CAST(sum(extra * rate) AS DECIMAL(20, 2)) AS pay"),
     )
+
+
+def multi_task_payroll(
+    spark: SparkSession,
+    source: Source,
+    returned_dir: str,
+    search: NoteSearch = NoteSearch(),
+    links: LinkPrefixes = LinkPrefixes(),
+    rates: PayRates = PayRates(),
+) -> DataFrame:
+    """Each methodist's monthly pay for extra tasks, from a folder of filled-in keyword sheets."""
+    issued = note_search(spark, source, search, links)
+    return extra_task_pay(issued, read_returned_sheets(spark, returned_dir), rates)

@@ -17,6 +17,7 @@ from reviewdesk.plans.queue.complaints import latest_complaints
 from reviewdesk.plans.queue.quotas import daily_quotas, flag_cleared
 from reviewdesk.plans.queue.reviewed import cleared_questions
 from reviewdesk.policy import QueuePolicy
+from reviewdesk.session import side_by_side
 from reviewdesk.sources.scratch import materialize
 from reviewdesk.sources.tables import Source, Tables, open_tables
 
@@ -33,6 +34,11 @@ _FIXED_PRIORITY = {
 }
 
 
+def is_lane_open(policy: QueuePolicy) -> Column:
+    """Whether the row's ``cohort`` is queued on its ``day``, rather than only kept as history."""
+    return F.expr("cohort != 'regular'") | (F.col("day") >= policy.regular_lane_start)
+
+
 def stored_tasks(
     tables: Tables, cleared: DataFrame, policy: QueuePolicy, cohorts: Collection[str] = COHORTS
 ) -> DataFrame:
@@ -54,7 +60,7 @@ def quota_entries(
 ) -> DataFrame:
     """Queue entries of the quota lanes: each candidate once for every quota it fits."""
     tasks = stored_tasks(tables, cleared, policy, cohorts)
-    queued = F.expr("cohort != 'regular'") | (F.col("day") >= policy.regular_lane_start)
+    queued = is_lane_open(policy)
     unmet = daily_quotas(tasks, policy, cohorts).where(queued).where("need_check > assessed")
     picked = (
         skew_join(ranked_candidates(tasks.where(queued)), unmet, WORK_DAY, "inner")
@@ -84,7 +90,12 @@ def shared_entries(
 def queue_entries(tables: Tables, policy: QueuePolicy) -> DataFrame:
     """Every row of the queue, unsorted, with the ``lane`` it comes from."""
     cleared = materialize(cleared_questions(tables), "cleared")
-    return quota_entries(tables, cleared, policy).union(shared_entries(tables, cleared, policy))
+    personal, shared = side_by_side(
+        cleared.sparkSession,
+        lambda: quota_entries(tables, cleared, policy),
+        lambda: shared_entries(tables, cleared, policy),
+    )
+    return personal.union(shared)
 
 
 def _complained_about(tables: Tables, policy: QueuePolicy) -> DataFrame:

@@ -7,7 +7,13 @@ from reviewdesk.functions.scores import fixed_quota, percent_assessed
 from reviewdesk.operators.joins import skew_join
 from reviewdesk.operators.windows import global_row_numbers, row_numbers
 from reviewdesk.plans.queue.cohorts import WORK_DAY
-from reviewdesk.plans.queue.lanes import QUEUE_ORDER, queue_entries, stored_tasks
+from reviewdesk.plans.queue.lanes import (
+    QUEUE_ORDER,
+    is_lane_open,
+    queue_entries,
+    ranked_candidates,
+    stored_tasks,
+)
 from reviewdesk.plans.queue.quotas import daily_quotas, review_coverage, reviewed_tasks
 from reviewdesk.plans.queue.reviewed import cleared_questions
 from reviewdesk.policy import QueuePolicy
@@ -59,10 +65,42 @@ def review_backlog_by_lane(
     )
 
 
+def _reviews_owed(tasks: DataFrame, policy: QueuePolicy) -> DataFrame:
+    """What each work day still owes, under the larger quota where there are two."""
+    quotas = daily_quotas(tasks, policy)
+    return quotas.groupBy(*WORK_DAY).agg(F.expr("greatest(max(need_check - assessed), 0) AS owed"))
+
+
 def _pool_sizes(tasks: DataFrame) -> DataFrame:
     return tasks.groupBy(*WORK_DAY).agg(F.expr("count_if(NOT cleared) AS pool_size"))
 
 
+def task_review_outcomes(
+    spark: SparkSession, source: Source, policy: QueuePolicy = QueuePolicy()
+) -> DataFrame:
+    """Why each task is in the queue or not, with its place (``num``) and what its day owes.
+
+    Outcomes: ``reviewed``, ``duplicate_reviewed``, ``history_only`` (before the regular lane
+    opens), ``queued`` and ``beyond_quota``.
+    """
+    tables = open_tables(spark, source)
+    tasks = stored_tasks(tables, cleared_questions(tables), policy)
+    task = [*WORK_DAY, "question_uuid"]
+    waiting = ranked_candidates(tasks).groupBy(*task).agg(F.expr("min(num) AS num"))
+    cleared = tasks.where("cleared").select(*task, "reviewed")
+    outcome = (
+        F.when(F.col("reviewed"), "reviewed")
+        .when(F.isnull("num"), "duplicate_reviewed")
+        .when(~is_lane_open(policy), "history_only")
+        .when(F.expr("num <= owed"), "queued")
+        .otherwise("beyond_quota")
+    )
+    everything = waiting.unionByName(cleared, allowMissingColumns=True)
+    return skew_join(everything, _reviews_owed(tasks, policy), WORK_DAY, "inner").select(
+        *task, outcome.alias("outcome"), "num", "owed"
+    )
+
+
 def quota_shortfall(
     spark: SparkSession, source: Source, policy: QueuePolicy = QueuePolicy()
 ) -> DataFrame:
@@ -93,9 +131,7 @@ def review_random_sample(
     tables = open_tables(spark, source)
     tasks = stored_tasks(tables, cleared_questions(tables), policy)
     sizes = (
-        daily_quotas(tasks, policy)
-        .groupBy(*WORK_DAY)
-        .agg(F.expr("max(need_check - assessed) AS owed"))
+        _reviews_owed(tasks, policy)
         .join(_pool_sizes(tasks), WORK_DAY)
         .selectExpr(*WORK_DAY, "pool_size", "least(owed, pool_size) AS draws")
         .where("draws > 0")

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdesk.functions import scores
-from reviewdesk.functions.days import business_day
+from reviewdesk.functions.days import business_day, business_month
 from reviewdesk.functions.feedback import is_negative
-from reviewdesk.functions.statuses import METHODIST, is_own_answer
+from reviewdesk.functions.statuses import METHODIST, OPERATOR, is_own_answer
 from reviewdesk.operators.effects import crossed_effects
 from reviewdesk.operators.joins import flag_matches, skew_join
 from reviewdesk.plans.queue.cohorts import methodist_days, number_days
 from reviewdesk.plans.queue.reviewed import reviews
 from reviewdesk.policy import QueuePolicy
+from reviewdesk.sources.scratch import materialize
 from reviewdesk.sources.tables import Source, Tables, open_tables
 
 _QUESTION = ["question_uuid"]
@@ -129,3 +130,44 @@ def staff_assessor_effects(spark: SparkSession, source: Source, penalty: float =
     observations = skew_join(done.dropna().distinct(), scored.dropna(), _QUESTION, "inner")
     effects = crossed_effects(observations, "staff", "assessor", "correctness_score", penalty)
     return effects.toDF("side", "person", "observations", "adjusted_score")
+
+
+def staff_error_intervals(spark: SparkSession, source: Source, z_score: float = 1.96) -> DataFrame:
+    """Whose answers are marked down more or less often than the team's, beyond chance.
+
+    Per person and month: the share of scored answers below full correctness, with its Wilson
+    score interval. ``standing`` is ``unclear`` while that interval holds the team's share, so
+    that nobody is judged on a handful of reviews.
+    """
+    tables = open_tables(spark, source)
+    answers = (
+        tables.statuses.where(is_own_answer(METHODIST, OPERATOR))
+        .select("assignee", business_month("created_at").alias("month"), "question_uuid")
+        .dropna()
+        .distinct()
+    )
+    scored = _question_scores(tables).where("correctness_score IS NOT NULL")
+    monthly = materialize(
+        skew_join(answers, scored, _QUESTION, "inner")
+        .groupBy("assignee", "month")
+        .agg(
+            F.expr("count(*) AS scored"), F.expr("count_if(correctness_score < 100) AS marked_down")
+        ),
+        "monthly",
+    )
+    team = monthly.groupBy("month").agg(F.expr("sum(marked_down) / sum(scored) AS team_share"))
+    low, high = scores.wilson_interval("marked_down", "scored", z_score)
+    return (
+        skew_join(monthly, team, ["month"], "inner")
+        .withColumns({"low": low, "high": high})
+        .selectExpr(
+            *monthly.columns,
+            "marked_down / scored AS share",
+            "low",
+            "high",
+            "team_share",
+            """CASE WHEN low > team_share THEN 'worse'
+                    WHEN high < team_share THEN 'better'
+                    ELSE 'unclear' END AS standing""",
+        )
+    )

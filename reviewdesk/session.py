@@ -1,8 +1,11 @@
-"""A Spark session with the settings the jobs run best under."""
+"""Creating the Spark session, and sharing it between steps that run side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 # Results do not depend on any of these.
 RECOMMENDED_SETTINGS = {
@@ -10,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The queue alone generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -23,3 +28,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent steps at once, so that one's stages fill the slots another leaves idle.
+
+    The steps keep the caller's job group and scratch scope.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+        return [step.result() for step in started]

@@ -11,7 +11,7 @@ from reviewdesk.functions.scores import percent_assessed
 from reviewdesk.functions.statuses import METHODIST, OPERATOR, is_own_answer
 from reviewdesk.operators.joins import flag_matches, skew_join
 from reviewdesk.plans.queue.cohorts import first_days, methodist_days
-from reviewdesk.plans.queue.lanes import quota_entries, shared_entries
+from reviewdesk.plans.queue.lanes import SHARED_LANES, queue_entries
 from reviewdesk.plans.queue.reviewed import cleared_questions, reviews
 from reviewdesk.policy import QueuePolicy
 from reviewdesk.sources.schemas import ASSESSMENTS, FEEDBACK, STATUSES
@@ -127,21 +127,17 @@ def stream_review_queue(
         "percent_assessed double",
         ["part"],
     )
-    own_part, shared_part = "concat('staff:', assignee) AS part", "'shared' AS part"
+    own_part, shared_part = F.expr("concat('staff:', assignee)"), F.lit("shared")
+    part = F.when(F.col("lane").isin(*SHARED_LANES), shared_part).otherwise(own_part)
 
     def update_queue(batch: DataFrame, version: int) -> None:
         new = _unpack(job.static, arrivals.publish(batch, version))
         so_far = _unpack(job.static, arrivals.read_all(batch.schema, before=version + 1))
-        cleared = materialize(cleared_questions(so_far), "cleared")
         affected = materialize(_affected_staff(so_far, new), "affected")
         their_work = skew_join(so_far.statuses, affected, ["assignee"], "left_semi")
-        own = quota_entries(so_far.replacing({STATUSES: their_work}), cleared, policy)
-        shared = shared_entries(so_far, cleared, policy)
-        queue.upsert(
-            own.selectExpr(own_part, "*").union(shared.selectExpr(shared_part, "*")).drop("lane"),
-            version,
-            withdraw=affected.selectExpr(own_part).union(spark.sql(f"SELECT {shared_part}")),
-        )
+        entries = queue_entries(so_far.replacing({STATUSES: their_work}), policy)
+        rebuilt = affected.select(own_part).union(spark.range(1).select(shared_part)).toDF("part")
+        queue.upsert(entries.withColumn("part", part).drop("lane"), version, withdraw=rebuilt)
 
     streams = {
         STATUSES: job.stream(STATUSES).where("assignee IS NOT NULL"),
