@@ -51,6 +51,11 @@ def seconds_between(earlier: str, later: str) -> Column:
     return (F.col(later) - F.col(earlier)).cast("bigint")
 
 
-def since_epoch(timestamp: str) -> Column:
-    """The timestamp as an interval since 1970, which can be negated and divided."""
-    return F.col(timestamp) - timestamp_literal(datetime(1970, 1, 1))
+def elapsed(timestamp: str) -> Column:
+    """The timestamp as an interval since the year 1, which can be negated and divided."""
+    return F.col(timestamp) - timestamp_literal(datetime.min)
+
+
+def period_number(timestamp: str, length: timedelta) -> Column:
+    """Which of the back-to-back periods of this ``length`` the timestamp falls in."""
+    return F.call_function("div", elapsed(timestamp), F.lit(length))

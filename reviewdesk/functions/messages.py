@@ -40,7 +40,8 @@ def matching_notes(keyword: str, messages: str = "messages") -> Column:
     matches = containing(notes(messages), keyword)
     if keyword.isascii() and keyword.isalpha():
         # JSON spells a letter as itself or as a \u escape, so most threads need no parsing.
-        return F.when(F.col(messages).rlike(rf"(?iu){keyword}|\\u"), matches)
+        possible = F.col(messages).contains("\\u") | F.lower(messages).contains(keyword.lower())
+        return F.when(possible, matches)
     return matches
 
 

@@ -51,10 +51,11 @@ def encode_terms(examples: DataFrame, key: str, features: Sequence[str]) -> Data
                    / (count_if(fold != {fold}) + {_PRIOR_EXAMPLES}))"""
         for fold in range(_FOLDS + 1)
     )
-    effects = (
+    effects = materialize(
         occurrences.where(f"fold < {_FOLDS}")
         .groupBy("feature", "term")
-        .agg(F.expr(f"array({', '.join(without_fold)}) AS effects"))
+        .agg(F.expr(f"array({', '.join(without_fold)}) AS effects")),
+        "effects",
     )
     encoded = (
         skew_join(occurrences, effects, ["feature", "term"], "left")

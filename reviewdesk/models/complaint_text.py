@@ -1,12 +1,13 @@
 """Reading the free text of complaints: their likely group, and themes that no group names."""
 
 from datetime import datetime
+from itertools import chain
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, IndexToString, StopWordsRemover, StringIndexer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewdesk.functions.days import business_week, timestamp_literal
@@ -69,7 +70,6 @@ def complaint_themes(
     ``complaints``, how many of those no fixed group caught (``ungrouped``), and its ``share``
     of the week. Complaints that share no telling word with any other have a null theme.
     """
-    stop_words = [word for name in _LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(name)]
     complaints = materialize(
         _written_complaints(open_tables(spark, source).feedback)
         .select("cms_question_uuid", "created_at", "comment_group", "user_input")
@@ -77,9 +77,7 @@ def complaint_themes(
         .select(
             business_week("created_at").alias("week"),
             "comment_group",
-            F.array_except(words("user_input"), F.split(F.lit(" ".join(stop_words)), " ")).alias(
-                "terms"
-            ),
+            F.array_except(words("user_input"), _stop_words()).alias("terms"),
         ),
         "complaints",
     )
@@ -94,6 +92,11 @@ def complaint_themes(
     return weekly.withColumn("share", F.col("complaints") / week_total)
 
 
+def _stop_words() -> Column:
+    listed = chain.from_iterable(map(StopWordsRemover.loadDefaultStopWords, _LANGUAGES))
+    return F.split(F.lit(" ".join(listed)), " ")
+
+
 def _with_themes(texts: DataFrame, themes: int, seed: int) -> DataFrame:
     """Add ``theme`` and ``keywords``, by k-means on the cosine between the rows' ``terms``."""
     counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=2).fit(texts)

@@ -35,11 +35,12 @@ def duplicate_vote_model(
         .where(f"had_first_vote AND {query} != {document}")
         .selectExpr(*PAIR, "int(outcome = 'confirmed') AS label")
     )
-    texts = tables.questions.select("uuid", "created_at", F.array_distinct(words("body_searchable")))
+    texts = tables.questions.select("uuid", "created_at", "body_searchable")
     pairs = skew_join(pairs, texts.toDF(query, "asked_at", "a"), [query], "inner")
     pairs = skew_join(pairs, texts.drop("created_at").toDF(document, "b"), [document], "inner")
     examples = (
         split_by_time(pairs, "asked_at", training_end)
+        .withColumns({side: F.array_distinct(words(side)) for side in ("a", "b")})
         .selectExpr(
             "*",
             "size(array_intersect(a, b)) AS common",

@@ -20,9 +20,10 @@ def crossed_effects(
     """
     if penalty <= 0:
         raise ValueError("penalty must be positive")
+    observed = rows.select(first, second, value).toDF("a", "b", "value").dropna()
     cells = materialize(
-        rows.groupBy(F.col(first).alias("a"), F.col(second).alias("b")).agg(
-            F.count(value).alias("n"), F.sum(value).cast("double").alias("total")
+        observed.groupBy("a", "b").agg(
+            F.expr("count(*) AS n"), F.expr("double(sum(value)) AS total")
         ),
         "cells",
     )

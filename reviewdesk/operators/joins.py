@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from reviewdesk.operators.skew import shuffle_partitions
 
 
-def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on same-named ``keys`` in a shape whose hot partitions Spark can split.
+def skew_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: str | None = None
+) -> DataFrame:
+    """Join on same-named ``keys``, and any ``condition``, so that Spark can split hot partitions.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle
     and nothing later relies on the join's partitioning, which rules out the common join to
@@ -18,11 +20,19 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
 
     Inner joins may be hot on both sides; left, semi and anti joins on the left only.
     """
+    for key in keys:
+        if left.schema[key].dataType != right.schema[key].dataType:
+            raise TypeError(f"{key} must have one type on both sides, or equal keys hash apart")
     route = F.xxhash64(*keys)
-    joined = left.withColumn("_route", route).join(
-        right.withColumn("_route", route), [*keys, "_route"], how
-    )
-    return joined.drop("_route")
+    left, right = left.withColumn("_route", route), right.withColumn("_route", route)
+    # With the hash first, sorting seldom has to compare the keys themselves.
+    on = ["_route", *keys]
+    if condition is None:
+        return left.join(right, on, how).drop("_route")
+    twins = {key: f"_right_{key}" for key in on}
+    equal = " AND ".join(f"`{key}` = `{twin}`" for key, twin in twins.items())
+    joined = left.join(right.withColumnsRenamed(twins), F.expr(f"{equal} AND ({condition})"), how)
+    return joined.drop("_route", *twins.values())
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

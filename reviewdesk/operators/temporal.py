@@ -10,8 +10,8 @@ from reviewdesk.operators.joins import skew_join
 from reviewdesk.operators.windows import preceding_max
 from reviewdesk.sources.scratch import materialize
 
-# Up to this many intervals of one key are checked one by one.
-MAX_LISTED_INTERVALS = 64
+# An event is compared with at most this many intervals; beyond that, both are sorted instead.
+MAX_JOINED_INTERVALS = 64
 
 
 def asof_join(
@@ -39,18 +39,23 @@ def flag_within_interval(
     overlap without multiplying events, and nulls match nothing.
     """
     intervals = intervals.select(*keys, "valid_from", "valid_to").dropna()
-    crowded = intervals.groupBy(*keys).count().where(f"count > {MAX_LISTED_INTERVALS}")
-    if crowded.isEmpty():
-        listed = intervals.groupBy(*keys).agg(
-            F.expr("collect_list(struct(valid_from, valid_to)) AS _spans")
-        )
-        joined = skew_join(events, listed, keys, "left")
-        inside = f"exists(_spans, span -> `{at}` >= span.valid_from AND `{at}` <= span.valid_to)"
-    else:
+    crowded = intervals.groupBy(*keys).count().where(f"count > {MAX_JOINED_INTERVALS}")
+    if not crowded.isEmpty():
         starts = intervals.withColumnsRenamed({"valid_from": "_at", "valid_to": "_value"})
-        joined = _greatest_so_far(events, starts, keys, at)
-        inside = f"`{at}` <= _best"
-    return joined.withColumn(name, F.expr(f"coalesce({inside}, false)")).drop("_spans", "_best")
+        swept = _greatest_so_far(events, starts, keys, at)
+        return swept.withColumn(name, F.expr(f"(`{at}` <= _best) IS TRUE")).drop("_best")
+    # An interval only claims the time that no earlier one reaches, so at most one matches.
+    earlier = (
+        Window.partitionBy(*keys).orderBy("valid_from").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    joined = skew_join(
+        events,
+        intervals.withColumn("_claimed", F.max("valid_to").over(earlier)),
+        keys,
+        "left",
+        f"`{at}` >= valid_from AND `{at}` <= valid_to AND (`{at}` <= _claimed) IS NOT TRUE",
+    )
+    return joined.select(*events.columns, F.isnotnull("valid_to").alias(name))
 
 
 def _greatest_so_far(

@@ -74,8 +74,8 @@ def status_tenure_audit(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     accounts = tenures(tables.staff)
     log = tables.statuses.select("assignee", "assignee_role", "created_at")
-    log = flag_within_interval(log, accounts, ["assignee"], "created_at", "employed")
-    log = flag_within_interval(log, accounts, ["assignee", "assignee_role"], "created_at", "in_role")
+    for flag, keys in (("employed", ["assignee"]), ("in_role", ["assignee", "assignee_role"])):
+        log = flag_within_interval(log, accounts, keys, "created_at", flag)
     finding = F.expr(
         """CASE WHEN assignee IS NULL OR created_at IS NULL THEN 'incomplete'
                 WHEN NOT employed THEN 'outside_tenure'

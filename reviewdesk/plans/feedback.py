@@ -13,13 +13,12 @@ from reviewdesk.plans.queue.reviewed import reviews
 from reviewdesk.sources.tables import Source, open_tables
 
 
-def distinct_complaints(feedback: DataFrame, counted: Column) -> DataFrame:
-    """Each (question_uuid, complained_at) of the ``counted`` feedback rows, once."""
+def complaint_times(feedback: DataFrame, counted: Column) -> DataFrame:
+    """The (question_uuid, complained_at) of the ``counted`` feedback rows that have both."""
     return (
         feedback.where(counted)
         .selectExpr("cms_question_uuid AS question_uuid", "created_at AS complained_at")
         .dropna()
-        .distinct()
     )
 
 
@@ -32,7 +31,7 @@ def complaint_attribution(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("question_uuid", F.col("created_at").alias("answered_at"))
         .agg(F.expr("min(assignee) AS assignee"))
     )
-    complaints = distinct_complaints(tables.feedback, is_negative())
+    complaints = complaint_times(tables.feedback, is_negative()).distinct()
     return asof_join(complaints, answers, ["question_uuid"], "complained_at", "answered_at").select(
         "question_uuid",
         "complained_at",
@@ -66,7 +65,8 @@ def top_complained_questions(spark: SparkSession, source: Source, top: int = 10)
     """The questions with the most quality complaints each week, and whether they are reviewed."""
     tables = open_tables(spark, source)
     weekly = (
-        distinct_complaints(tables.feedback, is_quality_complaint())
+        complaint_times(tables.feedback, is_quality_complaint())
+        .distinct()
         .groupBy(business_week("complained_at").alias("week"), "question_uuid")
         .agg(F.expr("count(*) AS complaints"))
     )
@@ -85,7 +85,7 @@ def reused_answer_exposure(spark: SparkSession, source: Source) -> DataFrame:
     served = tables.questions.where("answer_id IS NOT NULL").selectExpr(
         "uuid AS question_uuid", "answer_id", "created_at"
     )
-    complaints = distinct_complaints(tables.feedback, is_quality_complaint())
+    complaints = complaint_times(tables.feedback, is_quality_complaint())
     served = flag_matches(served, complaints, ["question_uuid"], "complained")
     served = flag_matches(served, reviews(tables.assessments), ["question_uuid"], "reviewed")
     return (

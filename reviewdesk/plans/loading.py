@@ -1,20 +1,22 @@
 """Loading raw data into stored tables: validated copies, the log by day, current states."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewdesk.functions.days import since_epoch
+from reviewdesk.functions.days import elapsed
 from reviewdesk.functions.statuses import is_closing
 from reviewdesk.session import side_by_side
 from reviewdesk.sources.day_store import DayStore
+from reviewdesk.sources.incremental import KeyedTable
 from reviewdesk.sources.schemas import PRIMARY_KEYS, SCHEMAS, InvalidTableError, check_schema
 from reviewdesk.sources.scratch import scratch_path
 from reviewdesk.sources.tables import Source, Tables, open_tables, table_path
-from reviewdesk.sources.versions import KeyedTable, VersionedFolder
+from reviewdesk.sources.versions import VersionedFolder
 
 
 def validate_tables(tables: Tables) -> None:
@@ -30,33 +32,35 @@ def validate_tables(tables: Tables) -> None:
             )
 
 
-def column_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
+def column_profile(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Exact row, null and distinct counts for every column of the named tables."""
-    names = ["table_name", "column_name"]
-    cells = []
-    for table, rows in frames.items():
-        pairs = ", ".join(f"'{column}', string(`{column}`)" for column in rows.columns)
-        cells.append(
-            rows.selectExpr(
-                f"'{table}' AS table_name",
-                f"stack({len(rows.columns)}, {pairs}) AS (column_name, value)",
-            )
+    columns = [(table, *column) for table, rows in frames.items() for column in rows.dtypes]
+    # Columns of one type share a shuffle, under a number, and no value is converted.
+    stacked = defaultdict(lambda: defaultdict(list))
+    for number, (table, name, kind) in enumerate(columns):
+        stacked[kind][table].append(f"{number}, `{name}`")
+    counts = [
+        _count_values(
+            frames[table].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (number, value)")
+            for table, cells in of_one_type.items()
         )
-    values = reduce(DataFrame.union, cells).groupBy(*names, "value").count()
-    # A zero count per column keeps the columns of an empty table in the result.
-    zeros = ", ".join(
-        f"('{table}', '{column}', NULL, 0)"
-        for table, rows in frames.items()
-        for column in rows.columns
-    )
+        for of_one_type in stacked.values()
+    ]
+    labels = ", ".join(f"({n}, '{table}', '{name}')" for n, (table, name, _) in enumerate(columns))
     return (
-        values.union(values.sparkSession.sql(f"VALUES {zeros}"))
-        .groupBy(*names)
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
-            F.expr("count(value) AS distinct_count"),
-        )
+        spark.sql(f"VALUES {labels} AS labels (number, table_name, column_name)")
+        .join(reduce(DataFrame.union, counts), "number", "left")
+        .drop("number")
+        .fillna(0)
+    )
+
+
+def _count_values(cells: Iterable[DataFrame]) -> DataFrame:
+    values = reduce(DataFrame.union, cells).groupBy("number", "value").count()
+    return values.groupBy("number").agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
+        F.expr("count(value) AS distinct_count"),
     )
 
 
@@ -79,7 +83,7 @@ def source_tables_load(
         partial(VersionedFolder(spark, f"{store_dir}/{table}").publish, tables[table].to(schema))
         for table, schema in SCHEMAS.items()
     )
-    return column_profile(dict(zip(SCHEMAS, side_by_side(spark, *loads))))
+    return column_profile(spark, dict(zip(SCHEMAS, side_by_side(spark, *loads))))
 
 
 def status_log_day_store(
@@ -122,7 +126,7 @@ def _latest_state(states: DataFrame) -> DataFrame:
     At equal times a closing status wins, then the smallest status, then the smallest name.
     """
     precedence = F.struct(
-        -since_epoch("changed_at"),
+        -elapsed("changed_at"),
         ~is_closing(),
         "status",
         F.isnull("assignee"),

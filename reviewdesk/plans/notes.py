@@ -34,6 +34,13 @@ def _assessors(tables: Tables) -> DataFrame:
     return named.select("question_uuid", "assessor")
 
 
+def with_matching_notes(questions: DataFrame, keyword: str) -> DataFrame:
+    """The questions with the keyword in a note, and those notes in order as ``hits``."""
+    # A filter on the column would be pushed below it and parse each thread a second time.
+    if_any = F.filter(F.array(matching_notes(keyword)), lambda hits: F.array_size(hits) > 0)
+    return questions.withColumn("hits", F.explode(if_any))
+
+
 def message_notes(spark: SparkSession, source: Source) -> DataFrame:
     """Each element of each question's JSON thread as a lower-cased, searchable note.
 
@@ -88,12 +95,12 @@ def note_search(
     tables = open_tables(spark, source)
     # Notes and assessors are each reduced to the smallest per question before any join,
     # which gives the row that sorting all their combinations would.
-    matched = tables.questions.select(
+    matched = with_matching_notes(tables.questions, search.keyword).select(
         F.col("uuid").alias("question_uuid"),
-        F.array_min(matching_notes(search.keyword)).alias("note"),
+        F.array_min("hits").alias("note"),
         user_link(links).alias("user"),
         review_label().alias("assessing"),
-    ).where("note IS NOT NULL")
+    )
     assessors = _assessors(tables).groupBy(*_QUESTION).agg(F.expr("min(assessor) AS assessor"))
     shown = first_rows(
         skew_join(_answers_in_range(tables.statuses, search), matched, _QUESTION, "inner"),

@@ -19,10 +19,11 @@ def deal_worklist(worklist: DataFrame, assessors: DataFrame, barred: DataFrame)
     """
     seats = global_row_numbers(assessors.distinct(), ["assessor"], "seat")
     size = max(seats.count(), 1)
-    blocked = skew_join(skew_join(barred, seats, ["assessor"], "inner"), worklist, ["uuid"], "inner")
+    barred_seats = skew_join(barred, seats, ["assessor"], "inner")
     # The first free seat is either the question's own or right after a barred one.
     detours = (
-        blocked.selectExpr("uuid", f"pmod(seat - position, {size}) AS ahead")
+        skew_join(barred_seats, worklist, ["uuid"], "inner")
+        .selectExpr("uuid", f"pmod(seat - position, {size}) AS ahead")
         .selectExpr("uuid", "stack(3, 0L, false, ahead, true, ahead + 1, false) AS (ahead, taken)")
         .groupBy("uuid", "ahead")
         .agg(F.expr("bool_or(taken) AS taken"))
@@ -31,8 +32,8 @@ def deal_worklist(worklist: DataFrame, assessors: DataFrame, barred: DataFrame)
         .agg(F.expr("min(ahead) AS passed_on"))
     )
     seat = F.expr(f"IF(passed_on < {size}, (position + passed_on - 1) % {size} + 1, NULL)")
-    seated = worklist.join(detours, "uuid", "left").fillna({"passed_on": 0}).withColumn("seat", seat)
-    return skew_join(seated, seats, ["seat"], "left").select(
+    routed = worklist.join(detours, "uuid", "left").fillna({"passed_on": 0})
+    return skew_join(routed.withColumn("seat", seat), seats, ["seat"], "left").select(
         "position", "uuid", "assessor", "passed_on"
     )
 

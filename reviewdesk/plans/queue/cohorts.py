@@ -11,6 +11,7 @@ from reviewdesk.functions.statuses import METHODIST, OPERATOR, is_own_answer
 from reviewdesk.operators.joins import skew_join
 from reviewdesk.operators.temporal import flag_within_interval
 from reviewdesk.policy import QueuePolicy
+from reviewdesk.sources.scratch import materialize
 from reviewdesk.sources.tables import Source, Tables, open_tables
 
 # The logged status that each cohort's tasks have.
@@ -61,7 +62,9 @@ def first_days(days: DataFrame, policy: QueuePolicy) -> DataFrame:
 
 def flag_newcomer_days(work: DataFrame, tables: Tables, policy: QueuePolicy) -> DataFrame:
     """Add ``newcomer_day`` to rows that have an assignee and a day."""
-    newcomers = first_days(methodist_days(tables.statuses, tables.staff), policy)
+    days = methodist_days(tables.statuses, tables.staff)
+    # Once stored, the table's size is known, and while it is small the work is not shuffled.
+    newcomers = materialize(first_days(days, policy), "newcomers")
     return skew_join(work, newcomers, ["assignee", "day"], "left").selectExpr(
         "* EXCEPT (num)", "num IS NOT NULL AS newcomer_day"
     )

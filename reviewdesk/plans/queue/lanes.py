@@ -39,11 +39,12 @@ def is_lane_open(policy: QueuePolicy) -> Column:
     return F.expr("cohort != 'regular'") | (F.col("day") >= policy.regular_lane_start)
 
 
-def stored_tasks(
-    tables: Tables, cleared: DataFrame, policy: QueuePolicy, cohorts: Collection[str] = COHORTS
+def flagged_tasks(
+    tables: Tables, policy: QueuePolicy, cohorts: Collection[str] = COHORTS
 ) -> DataFrame:
-    """The cohorts' flagged tasks, computed once for both quotas and candidates to read."""
-    return materialize(flag_cleared(cohort_tasks(tables, policy, cohorts), cleared), "tasks")
+    """The cohorts' tasks with their review flags, stored for quotas and candidates to share."""
+    tasks = cohort_tasks(tables, policy, cohorts)
+    return materialize(flag_cleared(tasks, cleared_questions(tables)), "tasks")
 
 
 def ranked_candidates(tasks: DataFrame) -> DataFrame:
@@ -56,10 +57,9 @@ def ranked_candidates(tasks: DataFrame) -> DataFrame:
 
 
 def quota_entries(
-    tables: Tables, cleared: DataFrame, policy: QueuePolicy, cohorts: Collection[str] = COHORTS
+    tasks: DataFrame, policy: QueuePolicy, cohorts: Collection[str] = COHORTS
 ) -> DataFrame:
     """Queue entries of the quota lanes: each candidate once for every quota it fits."""
-    tasks = stored_tasks(tables, cleared, policy, cohorts)
     queued = is_lane_open(policy)
     unmet = daily_quotas(tasks, policy, cohorts).where(queued).where("need_check > assessed")
     picked = (
@@ -89,10 +89,15 @@ def shared_entries(
 
 def queue_entries(tables: Tables, policy: QueuePolicy) -> DataFrame:
     """Every row of the queue, unsorted, with the ``lane`` it comes from."""
-    cleared = materialize(cleared_questions(tables), "cleared")
+    spark = tables.questions.sparkSession
+    tasks, cleared = side_by_side(
+        spark,
+        lambda: cohort_tasks(tables, policy),
+        lambda: materialize(cleared_questions(tables), "cleared"),
+    )
     personal, shared = side_by_side(
-        cleared.sparkSession,
-        lambda: quota_entries(tables, cleared, policy),
+        spark,
+        lambda: quota_entries(materialize(flag_cleared(tasks, cleared), "tasks"), policy),
         lambda: shared_entries(tables, cleared, policy),
     )
     return personal.union(shared)
@@ -133,16 +138,16 @@ def _as_entries(rows: DataFrame, priority: Column) -> DataFrame:
 
 def _single_lane(spark: SparkSession, source: Source, policy: QueuePolicy, lane: str) -> DataFrame:
     tables = open_tables(spark, source)
-    entries = shared_entries if lane in SHARED_LANES else quota_entries
-    return entries(tables, cleared_questions(tables), policy, [lane]).drop("lane")
+    if lane in SHARED_LANES:
+        return shared_entries(tables, cleared_questions(tables), policy, [lane]).drop("lane")
+    return quota_entries(flagged_tasks(tables, policy, [lane]), policy, [lane]).drop("lane")
 
 
 def review_candidates(
     spark: SparkSession, source: Source, policy: QueuePolicy = QueuePolicy()
 ) -> DataFrame:
     """Each person's unreviewed tasks of a day, most popular first, before any quota applies."""
-    tables = open_tables(spark, source)
-    return ranked_candidates(stored_tasks(tables, cleared_questions(tables), policy))
+    return ranked_candidates(flagged_tasks(open_tables(spark, source), policy))
 
 
 def lane_negative_feedback(

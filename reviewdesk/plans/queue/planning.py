@@ -9,13 +9,12 @@ from reviewdesk.operators.windows import global_row_numbers, row_numbers
 from reviewdesk.plans.queue.cohorts import WORK_DAY
 from reviewdesk.plans.queue.lanes import (
     QUEUE_ORDER,
+    flagged_tasks,
     is_lane_open,
     queue_entries,
     ranked_candidates,
-    stored_tasks,
 )
 from reviewdesk.plans.queue.quotas import daily_quotas, review_coverage, reviewed_tasks
-from reviewdesk.plans.queue.reviewed import cleared_questions
 from reviewdesk.policy import QueuePolicy
 from reviewdesk.sources.scratch import materialize
 from reviewdesk.sources.tables import Source, open_tables
@@ -83,8 +82,7 @@ def task_review_outcomes(
     Outcomes: ``reviewed``, ``duplicate_reviewed``, ``history_only`` (before the regular lane
     opens), ``queued`` and ``beyond_quota``.
     """
-    tables = open_tables(spark, source)
-    tasks = stored_tasks(tables, cleared_questions(tables), policy)
+    tasks = flagged_tasks(open_tables(spark, source), policy)
     task = [*WORK_DAY, "question_uuid"]
     waiting = ranked_candidates(tasks).groupBy(*task).agg(F.expr("min(num) AS num"))
     cleared = tasks.where("cleared").select(*task, "reviewed")
@@ -109,8 +107,7 @@ def quota_shortfall(
     A duplicate of a reviewed question is no candidate, yet doesn't count as reviewed, so a
     day can owe more reviews than it has tasks left.
     """
-    tables = open_tables(spark, source)
-    tasks = stored_tasks(tables, cleared_questions(tables), policy)
+    tasks = flagged_tasks(open_tables(spark, source), policy)
     return (
         daily_quotas(tasks, policy)
         .join(_pool_sizes(tasks), WORK_DAY)
@@ -128,8 +125,7 @@ def review_random_sample(
     ``weight`` is the number of unreviewed tasks that a drawn one stands for. Tasks are
     ordered by a seeded hash, so a draw is repeatable however the input is laid out.
     """
-    tables = open_tables(spark, source)
-    tasks = stored_tasks(tables, cleared_questions(tables), policy)
+    tasks = flagged_tasks(open_tables(spark, source), policy)
     sizes = (
         _reviews_owed(tasks, policy)
         .join(_pool_sizes(tasks), WORK_DAY)

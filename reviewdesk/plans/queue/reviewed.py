@@ -22,17 +22,19 @@ def reviewed_questions(assessments: DataFrame) -> DataFrame:
 def vote_tallies(votes: DataFrame) -> DataFrame:
     """One row per ordered pair, with its vote counts and ``outcome``.
 
-    Only a yes in the first vote can confirm a pair, and only a later no can overturn that.
+    Only a yes in the first vote can confirm a pair, and only a later no can overturn that. A
+    vote without an order is a first vote.
     """
     tallies = (
         votes.where("query_question_uuid IS NOT NULL AND document_question_uuid IS NOT NULL")
+        .fillna({"vote_order": 1})
         .groupBy(*PAIR)
         .agg(
             F.expr("count_if(relevance = 1) AS yes_votes"),
             F.expr("count_if(relevance = 0) AS no_votes"),
-            F.expr("max(coalesce(vote_order, 1)) AS last_round"),
-            F.expr("bool_or(relevance IN (0, 1) AND coalesce(vote_order, 1) = 1) AS had_first_vote"),
-            F.expr("bool_or(relevance = 1 AND coalesce(vote_order, 1) = 1) AS proposed"),
+            F.expr("max(vote_order) AS last_round"),
+            F.expr("bool_or(relevance IN (0, 1) AND vote_order = 1) AS had_first_vote"),
+            F.expr("bool_or(relevance = 1 AND vote_order = 1) AS proposed"),
             F.expr("bool_or(relevance = 0 AND vote_order > 1) AS vetoed"),
         )
     )

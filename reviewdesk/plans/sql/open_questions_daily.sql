@@ -1,6 +1,7 @@
 -- uses: first_closings
 WITH lives AS (
-    SELECT (asked_at + INTERVAL 3 HOUR)::DATE AS opens, (closed_at + INTERVAL 3 HOUR)::DATE AS closes
+    SELECT (asked_at + INTERVAL 3 HOUR)::DATE AS opens,
+           (closed_at + INTERVAL 3 HOUR)::DATE AS closes
     FROM first_closings),
 calendar AS (
     SELECT unnest(generate_series(min(opens), max(greatest(opens, closes)), INTERVAL 1 DAY))::DATE

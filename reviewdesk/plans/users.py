@@ -44,7 +44,8 @@ def _shard(user: Column) -> Column:
 def _with_feedback(questions: DataFrame, feedback: DataFrame) -> DataFrame:
     """Left-join the feedback, adding a ``_spread`` key that splits a hot question when sorted."""
     ratings = feedback.selectExpr("cms_question_uuid AS uuid", *_FROM_FEEDBACK)
-    joined = left_join_many(questions, ratings, ["uuid"])
+    # Spark adds this filter to one half of the join. On both, the halves share a shuffle.
+    joined = left_join_many(questions.where("uuid IS NOT NULL"), ratings, ["uuid"])
     return joined.withColumn("_spread", F.spark_partition_id())
 
 

@@ -1,4 +1,4 @@
-"""Replacing and updating stored tables without ever overwriting a file.
+"""Replacing stored tables without ever overwriting a file.
 
 Each write goes to a new numbered subfolder, which counts once Spark has left its success
 marker there. A write that stops half way is therefore invisible and can simply be repeated.
@@ -6,14 +6,12 @@ A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewdesk.operators.joins import skew_join
 from reviewdesk.sources.files import matching_paths
 
 _MARKER = "/_SUCCESS"
@@ -63,95 +61,7 @@ class VersionedFolder:
         """The Parquet rows in some version folders, of which there may be none."""
         return self._spark.read.schema(schema).parquet(*folders)
 
-    def read_all(self, schema: StructType | str, before: int | None = None) -> DataFrame:
-        """The rows of all versions together, for a folder that is used as an append-only log."""
-        return self.read(list(self.versions(before).values()), schema)
-
 
 def read_published(spark: SparkSession, path: str | PathLike) -> DataFrame:
     """The current rows of a table that is replaced whole on every publication."""
     return spark.read.parquet(VersionedFolder(spark, path).latest())
-
-
-class KeyedTable:
-    """A Parquet table that takes upserts: the rows of a key replace all its earlier rows.
-
-    An upsert writes only the keys it changes. Reading lays those changes over the last
-    snapshot, and a new snapshot is taken every ``snapshot_every`` upserts. Keys are not null.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str | PathLike,
-        schema: str,
-        keys: Sequence[str],
-        snapshot_every: int = 20,
-    ) -> None:
-        self._changes = VersionedFolder(spark, f"{path}/changes")
-        self._snapshots = VersionedFolder(spark, f"{path}/snapshots")
-        self._stored_schema = f"{schema}, _version bigint, _withdrawn boolean"
-        self._keys = list(keys)
-        self._snapshot_every = snapshot_every
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given version."""
-        return self._resolve(self._live_folders(before))
-
-    def upsert(
-        self, rows: DataFrame, version: int | None = None, withdraw: DataFrame | None = None
-    ) -> DataFrame:
-        """Store and return ``rows``, and remove the keys in ``withdraw`` that they don't hold."""
-        version = self._changes.next_version() if version is None else version
-        if withdraw is not None:
-            removals = withdraw.select(*self._keys, F.lit(True).alias("_withdrawn"))
-            rows = rows.unionByName(removals, allowMissingColumns=True)
-        changes = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        folder = self._changes.write(changes.write.format("parquet"), version)
-        if len(self._live_folders()) > self._snapshot_every:
-            self._snapshots.publish(self.read(before=version + 1), version)
-        return self._resolve([folder])
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        version: int | None = None,
-    ) -> DataFrame:
-        """Upsert what ``combine`` makes of ``rows`` and the stored rows of the same keys.
-
-        Repeating a version starts from the same stored rows, so it changes nothing.
-        """
-        touched = rows.select(*self._keys).distinct()
-        stored = skew_join(self.read(before=version), touched, self._keys, "left_semi")
-        return self.upsert(combine(stored.unionByName(rows, allowMissingColumns=True)), version)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither a read nor a repeat of the last upsert needs, for retention."""
-        last = self._changes.next_version() - 1
-        older = [*self._snapshots.versions(last).values(), *self._changes.versions(last).values()]
-        needed = self._live_folders(before=last)
-        return [folder for folder in older if folder not in needed]
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The last snapshot, if there is one, then the changes since."""
-        snapshots = self._snapshots.versions(before)
-        base = max(snapshots, default=-1)
-        changes = [
-            folder for version, folder in self._changes.versions(before).items() if version > base
-        ]
-        return [snapshots[base], *changes] if snapshots else changes
-
-    def _resolve(self, folders: Sequence[str]) -> DataFrame:
-        """For each key, the rows of the last folder that mentions it."""
-        rows = self._changes.read(folders, self._stored_schema).where("_withdrawn IS NULL")
-        if len(folders) > 1:
-            newest = (
-                self._changes.read(folders[1:], self._stored_schema)
-                .groupBy(*self._keys)
-                .agg(F.max("_version").alias("_newest"))
-            )
-            rows = skew_join(rows, newest, self._keys, "left").where(
-                "_newest IS NULL OR _version = _newest"
-            )
-        return rows.drop("_version", "_withdrawn", "_newest")

@@ -5,14 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewdesk.functions.days import business_day, since_epoch
-from reviewdesk.functions.messages import matching_notes
+from reviewdesk.functions.days import business_day, period_number
 from reviewdesk.functions.statuses import METHODIST, is_own_answer
 from reviewdesk.operators.joins import salted_join, skew_join
 from reviewdesk.operators.temporal import merge_spans
+from reviewdesk.plans.notes import with_matching_notes
 from reviewdesk.policy import NoteSearch
 from reviewdesk.sources.schemas import STATUSES
 from reviewdesk.sources.scratch import materialize
+from reviewdesk.streaming.dedup import first_occurrences
 from reviewdesk.streaming.runner import LiveJob, StreamSettings
 
 _BY_SOMEONE = "assignee IS NOT NULL AND created_at IS NOT NULL"
@@ -28,7 +29,7 @@ def stream_status_ingest(
     job = LiveJob(spark, data_dir, settings)
     log = job.stream(STATUSES)
     usable = F.expr("question_uuid IS NOT NULL AND status IS NOT NULL AND created_at IS NOT NULL")
-    clean = log.where(usable).dropDuplicates().withColumn("day", business_day("created_at"))
+    clean = first_occurrences(log.where(usable)).withColumn("day", business_day("created_at"))
     job.run(job.append_to("clean", clean), job.append_to("quarantine", log.where(~usable)))
     return job.read_appended("clean", clean)
 
@@ -65,17 +66,20 @@ def stream_note_matches(
     """Methodists' answers with the keyword in a note, each flagged once as it is logged."""
     job = LiveJob(spark, data_dir, settings)
     matched = materialize(
-        job.static.questions.select("uuid", matching_notes(keyword).alias("hits"))
-        .where("array_size(hits) > 0")
-        .selectExpr(
+        with_matching_notes(job.static.questions, keyword).selectExpr(
             "uuid AS question_uuid", "hits[0] AS note", "array_size(hits) AS matching_notes"
         ),
         "matched",
     )
-    answer = ["question_uuid", "assignee", "created_at"]
-    answers = job.stream(STATUSES).where(is_own_answer(METHODIST)).select(*answer).dropna()
+    answers = (
+        job.stream(STATUSES)
+        .where(is_own_answer(METHODIST))
+        .select("question_uuid", "assignee", "created_at")
+        .dropna()
+    )
     hot = job.hot_keys(STATUSES, "question_uuid")
-    matches = salted_join(answers, matched, ["question_uuid"], hot, "inner").dropDuplicates(answer)
+    joined = salted_join(answers, matched, ["question_uuid"], hot, "inner")
+    matches = first_occurrences(joined, answers.columns)
     job.run(job.append_to("matches", matches))
     return job.read_appended("matches", matches)
 
@@ -102,8 +106,7 @@ def stream_work_sessions(
 
     def extend_sessions(batch: DataFrame, version: int) -> None:
         # Rows within one gap-long slot always share a session, so they collapse before the shuffle.
-        slot = F.call_function("div", since_epoch("created_at"), F.lit(gap)).alias("slot")
-        spans = batch.groupBy("assignee", slot).agg(
+        spans = batch.groupBy("assignee", period_number("created_at", gap).alias("slot")).agg(
             F.expr("min(created_at) AS started_at"),
             F.expr("max(created_at) AS ended_at"),
             F.expr("count(*) AS events"),

@@ -5,17 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewdesk.functions.days import seconds_between, since_epoch
+from reviewdesk.functions.days import period_number, seconds_between
 from reviewdesk.functions.feedback import is_quality_complaint
 from reviewdesk.functions.statuses import is_closing
 from reviewdesk.operators.joins import salted_join, skew_join
-from reviewdesk.plans.feedback import distinct_complaints
+from reviewdesk.plans.feedback import complaint_times
 from reviewdesk.plans.queue.complaints import complaint_rows, known_attempts
 from reviewdesk.plans.queue.reviewed import cleared_questions
 from reviewdesk.policy import QueuePolicy
 from reviewdesk.sources.schemas import FEEDBACK, QUESTIONS, STATUSES
 from reviewdesk.sources.scratch import materialize
-from reviewdesk.sources.versions import VersionedFolder
+from reviewdesk.streaming.dedup import first_occurrences
 from reviewdesk.streaming.runner import LiveJob, StreamSettings
 
 
@@ -61,23 +61,22 @@ def stream_answer_complaints(
     Both sides are cut into periods of that length and joined by period as well as question.
     That spreads a hot question's state, and compares only rows that lie close in time.
     """
-    within = F.lit(timedelta(hours=within_hours))
+    within = timedelta(hours=within_hours)
     job = LiveJob(spark, data_dir, settings)
-    answer_period = F.call_function("div", since_epoch("answered_at"), within)
-    answers = (
+    answers = first_occurrences(
         job.stream(STATUSES)
         .where("status = 'answered'")
         .selectExpr("question_uuid", "assignee", "created_at AS answered_at")
         .dropna()
-        .distinct()
-        .withColumn("period", F.explode(F.array(answer_period, answer_period + 1)))
     )
-    complaints = distinct_complaints(job.stream(FEEDBACK), is_quality_complaint()).withColumn(
-        "period", F.call_function("div", since_epoch("complained_at"), within)
-    )
-    answered_at = F.col("answered_at")
+    complaints = first_occurrences(complaint_times(job.stream(FEEDBACK), is_quality_complaint()))
+    answered_at, answer_period = F.col("answered_at"), period_number("answered_at", within)
     alerts = (
-        answers.join(complaints, ["question_uuid", "period"])
+        answers.withColumn("period", F.explode(F.array(answer_period, answer_period + 1)))
+        .join(
+            complaints.withColumn("period", period_number("complained_at", within)),
+            ["question_uuid", "period"],
+        )
         .where(F.col("complained_at").between(answered_at, answered_at + within))
         .withColumn("delay_seconds", seconds_between("answered_at", "complained_at"))
         .drop("period")
@@ -101,14 +100,17 @@ def stream_overdue_questions(
     times = "uuid string, {} timestamp_ntz, closed_at timestamp_ntz"
     progress = job.keyed_table("progress", times.format("asked_at"), ["uuid"])
     overdue = job.keyed_table("overdue", times.format("due_at"), ["uuid"])
+    clock = job.log("clock", "seen_at timestamp_ntz")
     due_at = F.col("asked_at") + timedelta(minutes=allowed_minutes)
 
     def update_flags(batch: DataFrame, version: int) -> None:
-        clock = _advance_clock(job.log("clock"), batch, version)
-        before, now = clock.select("previous").scalar(), clock.select("seen_at").scalar()
+        latest = "max(seen_at) AS seen_at"
+        clock.append(batch.selectExpr(latest), version)
+        then, now = (clock.read(end).selectExpr(latest).scalar() for end in (version, version + 1))
         news = batch.where("uuid IS NOT NULL AND coalesce(asked_at, closed_at) IS NOT NULL")
         changed = progress.merge(news.drop("seen_at"), _first_closings, version)
-        waiting = progress.read(before=version + 1).where(F.isnull("closed_at") & (due_at >= before))
+        # Questions that the batch doesn't mention can still have fallen due in the meantime.
+        waiting = progress.read(before=version + 1).where(F.isnull("closed_at") & (due_at >= then))
         flagged = changed.union(waiting).where(F.coalesce("closed_at", now) > due_at)
         overdue.upsert(
             flagged.select("uuid", due_at.alias("due_at"), "closed_at").distinct(),
@@ -128,16 +130,6 @@ def stream_overdue_questions(
     return overdue.read()
 
 
-def _advance_clock(clock: VersionedFolder, batch: DataFrame, version: int) -> DataFrame:
-    """Store one row with the latest time seen so far (``seen_at``) and before (``previous``)."""
-    last = list(clock.versions(before=version).values())[-1:]
-    earlier = clock.read(last, "seen_at timestamp_ntz").selectExpr("seen_at", "seen_at AS previous")
-    times = earlier.unionByName(batch.select("seen_at"), allowMissingColumns=True)
-    return clock.publish(
-        times.selectExpr("max(seen_at) AS seen_at", "max(previous) AS previous"), version
-    )
-
-
 def _first_closings(events: DataFrame) -> DataFrame:
     """Reduce each known question to one row, with its first closing since it was asked.
 

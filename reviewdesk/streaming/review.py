@@ -55,7 +55,7 @@ def stream_review_coverage(
     counts of the days it touches, whether the answer or its review came first.
     """
     job = LiveJob(spark, data_dir, settings)
-    facts = job.log("facts")
+    facts = job.log("facts", "question_uuid string, assignee string, day date, is_review boolean")
     table = job.keyed_table(
         "coverage",
         "assignee string, day date, total_solved bigint, assessed bigint, percent_assessed double",
@@ -63,8 +63,9 @@ def stream_review_coverage(
     )
 
     def add_to_days(batch: DataFrame, version: int) -> None:
-        known = facts.read_all(batch.schema, before=version)
-        new = facts.publish(_unseen(batch, known), version)
+        touched = batch.select("question_uuid").distinct()
+        known = skew_join(facts.read(before=version), touched, ["question_uuid"], "left_semi")
+        new = facts.append(batch.distinct().exceptAll(known), version)
         table.merge(materialize(_coverage_gains(known, new), "gains"), _sum_coverage, version)
 
     answers = (
@@ -80,11 +81,6 @@ def stream_review_coverage(
     return table.read()
 
 
-def _unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct rows that ``known`` lacks. As an aggregate, copies collapse before shuffling."""
-    return rows.distinct().exceptAll(known)
-
-
 def _coverage_gains(known: DataFrame, new: DataFrame) -> DataFrame:
     """What new answers, and first reviews of earlier answers, add to each person's days."""
     question = ["question_uuid"]
@@ -120,7 +116,14 @@ def stream_review_queue(
     are rebuilt whole. Each batch commits all its changes at once.
     """
     job = LiveJob(spark, data_dir, settings)
-    arrivals = job.log("arrivals")
+    incoming = _pack(
+        {
+            STATUSES: job.stream(STATUSES).where("assignee IS NOT NULL"),
+            ASSESSMENTS: reviews(job.stream(ASSESSMENTS)),
+            FEEDBACK: job.stream(FEEDBACK).where(is_negative()),
+        }
+    )
+    arrivals = job.log("arrivals", incoming.schema.toDDL())
     queue = job.keyed_table(
         "queue",
         "part string, assignee string, uuid string, num bigint, priority timestamp_ntz, "
@@ -131,20 +134,15 @@ def stream_review_queue(
     part = F.when(F.col("lane").isin(*SHARED_LANES), shared_part).otherwise(own_part)
 
     def update_queue(batch: DataFrame, version: int) -> None:
-        new = _unpack(job.static, arrivals.publish(batch, version))
-        so_far = _unpack(job.static, arrivals.read_all(batch.schema, before=version + 1))
+        new = _unpack(job.static, arrivals.append(batch, version))
+        so_far = _unpack(job.static, arrivals.read(before=version + 1))
         affected = materialize(_affected_staff(so_far, new), "affected")
         their_work = skew_join(so_far.statuses, affected, ["assignee"], "left_semi")
         entries = queue_entries(so_far.replacing({STATUSES: their_work}), policy)
         rebuilt = affected.select(own_part).union(spark.range(1).select(shared_part)).toDF("part")
         queue.upsert(entries.withColumn("part", part).drop("lane"), version, withdraw=rebuilt)
 
-    streams = {
-        STATUSES: job.stream(STATUSES).where("assignee IS NOT NULL"),
-        ASSESSMENTS: reviews(job.stream(ASSESSMENTS)),
-        FEEDBACK: job.stream(FEEDBACK).where(is_negative()),
-    }
-    job.run(job.for_each_batch(_pack(streams), update_queue))
+    job.run(job.for_each_batch(incoming, update_queue))
     return queue.read().drop("part")
 
 

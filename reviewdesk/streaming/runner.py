@@ -11,10 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reviewdesk.operators.skew import find_hot_groups
 from reviewdesk.sources.files import locate, matching_paths
+from reviewdesk.sources.incremental import AppendTable, KeyedTable
 from reviewdesk.sources.schemas import SCHEMAS
 from reviewdesk.sources.scratch import scratch_path, scratch_scope
 from reviewdesk.sources.tables import Tables, table_path
-from reviewdesk.sources.versions import KeyedTable, VersionedFolder
 
 # A replay takes stored history in at least this many batches.
 _REPLAY_BATCHES = 3
@@ -74,13 +74,14 @@ class LiveJob:
         """A table of this job's that takes upserts."""
         return KeyedTable(self._spark, self.path(name), schema, keys)
 
-    def log(self, name: str) -> VersionedFolder:
-        """A table of this job's that gains one version per batch."""
-        return VersionedFolder(self._spark, self.path(name))
+    def log(self, name: str, schema: str) -> AppendTable:
+        """A table of this job's that each batch adds to."""
+        return AppendTable(self._spark, self.path(name), schema)
 
     def stream(self, table: str) -> DataFrame:
         """A raw table as a stream, under its declared schema."""
-        path, files_per_batch = table_path(self._data_dir, table), self._settings.max_files_per_batch
+        path = table_path(self._data_dir, table)
+        files_per_batch = self._settings.max_files_per_batch
         if not self._settings.state_dir:
             path, files = self._replay_files(table)
             files_per_batch = min(files_per_batch, files // _REPLAY_BATCHES)

@@ -33,8 +33,8 @@ def test_only_an_objects_own_text_member_is_a_note(spark):
 def test_anything_but_exactly_one_array_has_no_notes(spark):
     good = '[{"text": "a"}]'
     tails = [" x", good, "]", "}]", ",1", ',"k":1']
-    broken = [None, "", " ", "null", '{"text": "a"}', good[:-1], good[:-3], "[1,]", "['a']", "[NaN]"]
-    threads = broken + [good + tail for tail in tails]
+    broken = ["", " ", good[:-1], good[:-3], "[1,]", "['a']", "[NaN]"]
+    threads = [None, "null", '{"text": "a"}', *broken] + [good + tail for tail in tails]
     assert evaluate(spark, messages.notes(), threads) == [None] * len(threads)
     assert evaluate(spark, messages.notes(), [f" \n{good}\t", "[]"]) == [["a"], []]
 

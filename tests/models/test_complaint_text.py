@@ -23,7 +23,8 @@ def test_group_accuracy_on_later_rows(spark, samples, scale, floor):
 
 
 def test_groups_come_from_earlier_labels_and_the_text_alone(spark, make_tables):
-    training = [complaint("so slow", EARLY, "Too late")] * 3 + [complaint("ошибка", EARLY, "Wrong")] * 2
+    training = [complaint("so slow", EARLY, "Too late")] * 3
+    training += [complaint("ошибка", EARLY, "Wrong")] * 2
     others = [
         complaint("ОШИБКА!", EARLY),
         *[complaint("Slow", LATE, "Misleading")] * 2,
@@ -55,9 +56,9 @@ def test_planted_themes_are_found_and_followed_by_week(spark, make_tables):
         date(2022, 3, 7): {"charged", "twice", "refund", "card"},
     }
     feedback = [
-        complaint(f"The {' and '.join(rng.sample(sorted(terms), 3))}", str(week), None, f"q{number}")
+        complaint(f"The {' and '.join(rng.sample(sorted(terms), 3))}", str(week), None, f"q{n}")
         for week, terms in vocabularies.items()
-        for number in range(30)
+        for n in range(30)
     ]
     feedback += [feedback[0], complaint("it is the ???", "2022-03-14", "Wrong answer")]
     themes = complaint_themes(spark, make_tables(feedback=feedback), themes=2)

@@ -35,7 +35,7 @@ def test_connected_components(spark, edges, either_strategy):
 
 
 def test_nearest_sources(spark, edges, either_strategy):
-    sources = ["r0001", "r0002", "r0002", "r0030", "long0000", "short0000", "c0000", "c0002", "lone"]
+    sources = "r0001 r0002 r0002 r0030 long0000 short0000 c0000 c0002 lone".split()
     nodes = spark.createDataFrame([(source,) for source in sources], "node string")
     found = rows_of(graphs.nearest_sources(frame_of(spark, edges), nodes))
     assert_same_rows(found, brute_force.nearest_sources(edges, sources))

@@ -55,3 +55,8 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark):
         assert "skew=true" in final_plan(joins.skew_join(rows, totals, ["key"], "left"))
         assert "skew=true" not in final_plan(totals.join(rows, "key", "left"))
         assert "skew=true" in final_plan(joins.left_join_many(totals, rows, ["key"]))
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="id must have one type"):
+        joins.skew_join(spark.range(1), spark.sql("SELECT 0 AS id"), ["id"], "inner")

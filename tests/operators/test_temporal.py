@@ -22,14 +22,15 @@ def test_asof_join(spark, either_strategy):
         "happened",
         "marked",
     )
-    expected = [
-        (key, time, *max((m[1:] for m in marks if m[0] == key and m[1] <= time), default=[None] * 2))
-        for key, time in events
-    ]
-    assert_same_rows(rows_of(joined), expected)
+
+    def latest_mark(key, time):
+        earlier = [mark[1:] for mark in marks if mark[0] == key and mark[1] <= time]
+        return max(earlier, default=(None, None))
+
+    assert_same_rows(rows_of(joined), [event + latest_mark(*event) for event in events])
 
 
-@pytest.mark.parametrize("intervals_made", [12, 3 * temporal.MAX_LISTED_INTERVALS])
+@pytest.mark.parametrize("intervals_made", [12, 3 * temporal.MAX_JOINED_INTERVALS])
 def test_flag_within_interval(spark, either_strategy, intervals_made):
     rng = random.Random(2)
     span = 4 * intervals_made

@@ -46,7 +46,8 @@ def test_each_quota_is_filled_from_its_own_pool(folder, pools, sample):
 
 @pytest.mark.parametrize("kind", ["low ids", "popular"])
 def test_no_kind_of_question_is_favoured(folder, pools, sample, kind):
-    popular = {q for (q,) in duckdb_rows(folder, "SELECT uuid FROM cms_question WHERE popularity > 0")}
+    in_demand = duckdb_rows(folder, "SELECT uuid FROM cms_question WHERE popularity > 0")
+    popular = {question_id for (question_id,) in in_demand}
     drawn = defaultdict(set)
     for row in sample:
         drawn[row[:3]].add(row[4])

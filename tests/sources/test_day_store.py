@@ -24,7 +24,7 @@ def test_reloading_replaces_one_day_and_no_other(spark, make_tables, tmp_path):
     assert_same_rows(stored(), [("kept", SUNDAY), ("old", MONDAY), ("old", MONDAY)])
     assert all("day=2022-03-07" in file for file in store.read(MONDAY, MONDAY).inputFiles())
 
-    fixed = log(status("new", "ann", "2022-03-07 10:00"), status("later", "ann", "2022-03-08 10:00"))
+    fixed = log(status("new", "ann", "2022-03-07"), status("later", "ann", "2022-03-08"))
     store.reload_day(fixed, MONDAY)
     assert_same_rows(stored(), [("kept", SUNDAY), ("new", MONDAY)])
 

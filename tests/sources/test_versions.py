@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from reviewdesk.sources.versions import KeyedTable, VersionedFolder, read_published
+from reviewdesk.sources.incremental import AppendTable, KeyedTable
+from reviewdesk.sources.versions import VersionedFolder, read_published
 from tests.support import assert_same_rows, rows_of
 
 SCHEMA = "key string, amount bigint"
@@ -57,3 +58,12 @@ def test_merging_a_version_again_does_not_count_it_twice(spark, tmp_path, snapsh
         changed = table.merge(spark.createDataFrame([("a", 10)], SCHEMA), add_up, version=1)
     assert rows_of(changed) == [("a", 11)]
     assert_same_rows(rows_of(table.read()), [("a", 11), ("b", 1)])
+
+
+def test_an_append_table_holds_each_batch_once_in_few_folders(spark, tmp_path):
+    table = AppendTable(spark, tmp_path, "id bigint", snapshot_every=2)
+    for version in (0, 1, 2, 2, 3, 4, 5, 5):
+        table.append(spark.range(version, version + 1, numPartitions=1), version)
+    assert_same_rows(rows_of(table.read()), [(number,) for number in range(6)])
+    assert_same_rows(rows_of(table.read(before=2)), [(0,), (1,)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2

@@ -9,7 +9,7 @@ import pytest
 from reviewdesk.catalog import jobs
 from reviewdesk.operators.skew import HOT_GROUP_ROWS
 from reviewdesk.plain_sql import plain_sql
-from reviewdesk.sources.versions import KeyedTable
+from reviewdesk.sources.incremental import KeyedTable
 from reviewdesk.streaming import StreamSettings, activity, alerts, review
 from tests.awkward_data import awkward_tables
 from tests.support import (

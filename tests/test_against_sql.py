@@ -29,7 +29,7 @@ def test_on_sample_data(spark, samples, name):
 
 @pytest.mark.parametrize("name", BATCH)
 def test_on_awkward_rows_with_every_group_split(spark, awkward, monkeypatch, name):
-    monkeypatch.setattr(temporal, "MAX_LISTED_INTERVALS", 1)
+    monkeypatch.setattr(temporal, "MAX_JOINED_INTERVALS", 1)
     monkeypatch.setattr(agreement, "BLOCK_SIZE", 2)
     with session_settings(spark, SPLIT_EVERYTHING):
         assert_matches_sql(JOBS[name](spark, awkward), awkward, plain_sql(name))
