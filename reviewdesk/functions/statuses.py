@@ -1,4 +1,4 @@
-"""What a row of the status log means."""
+"""What a status means, and where an answer came from."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +20,8 @@ def is_reused() -> Column:
 def is_own_answer(*roles: str) -> Column:
     """Whether the row is an answer that someone in one of ``roles`` wrote themselves."""
     return F.expr("status = 'answered'") & F.col("assignee_role").isin(*roles) & ~is_reused()
+
+
+def is_imported() -> Column:
+    """Whether the question came in from elsewhere together with its answer."""
+    return F.expr("import_type <=> 'with-answer'")

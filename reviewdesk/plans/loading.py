@@ -64,6 +64,16 @@ def _count_values(cells: Iterable[DataFrame]) -> DataFrame:
     )
 
 
+def table_sizes(spark: SparkSession, source: Source) -> DataFrame:
+    """The row count of each raw table, as a quick check that a delivery is complete."""
+    tables = open_tables(spark, source)
+    sizes = (
+        tables[table].selectExpr(f"'{table}' AS table_name", "count(*) AS row_count")
+        for table in SCHEMAS
+    )
+    return reduce(DataFrame.union, sizes)
+
+
 def source_tables_load(
     spark: SparkSession, source: Source, store_dir: str | None = None
 ) -> DataFrame:

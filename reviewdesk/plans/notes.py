@@ -12,9 +12,10 @@ from reviewdesk.functions.scores import review_label
 from reviewdesk.functions.statuses import METHODIST, is_own_answer
 from reviewdesk.operators.joins import left_join_many, skew_join
 from reviewdesk.operators.windows import first_rows
+from reviewdesk.plans.queue.reviewed import with_assessor_names
 from reviewdesk.policy import LinkPrefixes, NoteSearch
-from reviewdesk.sources.scratch import materialize, scratch_path
-from reviewdesk.sources.sheets import read_sheet, write_sheet
+from reviewdesk.sources.scratch import materialize
+from reviewdesk.sources.sheets import export_sheet
 from reviewdesk.sources.tables import Source, Tables, open_tables
 
 _QUESTION = ["question_uuid"]
@@ -28,10 +29,8 @@ def _answers_in_range(statuses: DataFrame, search: NoteSearch) -> DataFrame:
 
 
 def _assessors(tables: Tables) -> DataFrame:
-    """Every assessment row, finished or not, with its author's name if that is known."""
-    names = tables.staff.selectExpr("uuid AS author_uuid", "name AS assessor")
-    named = skew_join(tables.assessments, names, ["author_uuid"], "left")
-    return named.select("question_uuid", "assessor")
+    """The question and author's name of every assessment row, finished or not."""
+    return with_assessor_names(tables.assessments, tables.staff).select("question_uuid", "assessor")
 
 
 def with_matching_notes(questions: DataFrame, keyword: str) -> DataFrame:
@@ -128,10 +127,7 @@ def note_sheet_export(
     sheet_dir: str | None = None,
 ) -> DataFrame:
     """The keyword sheet, exported as CSV in place of any earlier one and read back."""
-    sheet = note_search(spark, source, search, links)
-    sheet_dir = sheet_dir or scratch_path(spark, "sheet")
-    write_sheet(sheet, sheet_dir)
-    return read_sheet(spark, sheet_dir, sheet.schema)
+    return export_sheet(note_search(spark, source, search, links), sheet_dir)
 
 
 def note_search_missed_answers(

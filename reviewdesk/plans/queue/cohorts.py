@@ -32,9 +32,10 @@ OPEN_TENURE_END = datetime(2031, 12, 31)
 
 def tenures(staff: DataFrame) -> DataFrame:
     """Each account as a validity interval, under the status log's column names."""
-    return staff.selectExpr(
-        "name AS assignee", "role AS assignee_role", "created_at AS valid_from", "deleted_at"
-    ).withColumn("valid_to", F.coalesce("deleted_at", timestamp_literal(OPEN_TENURE_END)))
+    end = F.coalesce("deleted_at", timestamp_literal(OPEN_TENURE_END))
+    return staff.select("name", "role", "created_at", end).toDF(
+        "assignee", "assignee_role", "valid_from", "valid_to"
+    )
 
 
 def methodist_days(statuses: DataFrame, staff: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewdesk.functions.days import in_days
 from reviewdesk.functions.feedback import has_attempt, is_quality_complaint
+from reviewdesk.functions.statuses import is_imported
 from reviewdesk.operators.joins import skew_join
 from reviewdesk.policy import QueuePolicy
 from reviewdesk.sources.tables import Source, open_tables
@@ -53,13 +54,12 @@ def complaints_without_imports(
     """
     tables = open_tables(spark, source)
     questions = tables.questions
-    imported = F.expr("import_type <=> 'with-answer'")
     with_answer = questions.where("answer_id IS NOT NULL")
     served_imports = skew_join(
         with_answer.select("uuid", "answer_id"),
-        with_answer.where(imported).select("answer_id").distinct(),
+        with_answer.where(is_imported()).select("answer_id").distinct(),
         ["answer_id"],
         "left_semi",
     )
-    complaints = latest_complaints(tables.feedback, questions.where(~imported), policy)
+    complaints = latest_complaints(tables.feedback, questions.where(~is_imported()), policy)
     return complaints.join(served_imports, "uuid", "left_anti")

@@ -19,6 +19,12 @@ def reviewed_questions(assessments: DataFrame) -> DataFrame:
     return reviews(assessments).select("question_uuid").distinct()
 
 
+def with_assessor_names(assessments: DataFrame, staff: DataFrame) -> DataFrame:
+    """Add ``assessor``: the name on the author's account, or null if that is unknown."""
+    names = staff.selectExpr("uuid AS author_uuid", "name AS assessor")
+    return skew_join(assessments, names, ["author_uuid"], "left")
+
+
 def vote_tallies(votes: DataFrame) -> DataFrame:
     """One row per ordered pair, with its vote counts and ``outcome``.
 

@@ -10,7 +10,7 @@ from reviewdesk.functions.statuses import METHODIST, OPERATOR, is_own_answer
 from reviewdesk.operators.effects import crossed_effects
 from reviewdesk.operators.joins import flag_matches, skew_join
 from reviewdesk.plans.queue.cohorts import methodist_days, number_days
-from reviewdesk.plans.queue.reviewed import reviews
+from reviewdesk.plans.queue.reviewed import reviews, with_assessor_names
 from reviewdesk.policy import QueuePolicy
 from reviewdesk.sources.scratch import materialize
 from reviewdesk.sources.tables import Source, Tables, open_tables
@@ -97,11 +97,10 @@ def assessor_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         .select("author_uuid", "question_uuid")
         .distinct()
     )
-    names = tables.staff.selectExpr("uuid AS author_uuid", "name AS assessor")
     answers = tables.statuses.where("status = 'answered'").selectExpr(
         "question_uuid", "assignee AS assessor"
     )
-    named = skew_join(done, names, ["author_uuid"], "left")
+    named = with_assessor_names(done, tables.staff)
     flagged = flag_matches(named, answers, ["question_uuid", "assessor"], "own_answer")
     return (
         skew_join(flagged, _question_scores(tables), _QUESTION, "left")

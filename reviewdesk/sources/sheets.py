@@ -6,6 +6,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reviewdesk.sources.scratch import scratch_path
 from reviewdesk.sources.versions import VersionedFolder
 
 # Quotes are doubled, as spreadsheets expect. A fixed line end keeps the reader from
@@ -38,6 +39,13 @@ def read_sheet(spark: SparkSession, folder: str | PathLike, schema: StructType |
     return read_sheet_files(spark, VersionedFolder(spark, folder).latest(), schema)
 
 
+def export_sheet(rows: DataFrame, folder: str | None) -> DataFrame:
+    """Write the sheet, to scratch space if no folder is given, and return it as read back."""
+    folder = folder or scratch_path(rows.sparkSession, "sheet")
+    write_sheet(rows, folder)
+    return read_sheet(rows.sparkSession, folder, rows.schema)
+
+
 def read_sheet_files(
     spark: SparkSession, path: str | PathLike, schema: StructType | str, any_line_end: bool = False
 ) -> DataFrame:

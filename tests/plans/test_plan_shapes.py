@@ -6,7 +6,7 @@ import pytest
 
 from reviewdesk import QueuePolicy, Tables
 from reviewdesk.plans.notes import note_search
-from reviewdesk.plans.queue.cohorts import cohort_tasks
+from reviewdesk.plans.queue import cohorts
 from reviewdesk.plans.queue.lanes import review_queue
 from reviewdesk.plans.users import user_history
 from tests.support import final_plan, session_settings
@@ -44,6 +44,8 @@ def test_the_user_reaches_the_scan_and_threads_are_not_read(spark, folder):
     assert all("EqualTo(user_id_external," in scan and "messages" not in scan for scan in found)
 
 
-def test_all_four_cohorts_take_two_passes_over_the_log(spark, folder):
-    tasks = cohort_tasks(Tables.from_parquet(spark, folder), QueuePolicy())
+def test_all_four_cohorts_take_two_passes_over_the_log(spark, folder, monkeypatch):
+    # Leaving the newcomer days unstored brings their pass into the same plan.
+    monkeypatch.setattr(cohorts, "materialize", lambda rows, label: rows)
+    tasks = cohorts.cohort_tasks(Tables.from_parquet(spark, folder), QueuePolicy())
     assert len(scans(tasks, "cms_question_status")) == 2

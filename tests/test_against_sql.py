@@ -7,7 +7,14 @@ from reviewdesk.operators import temporal
 from reviewdesk.plain_sql import plain_sql, statement_names
 from reviewdesk.plans import agreement
 from tests.awkward_data import awkward_tables
-from tests.support import SPLIT_EVERYTHING, assert_matches_sql, session_settings, write_tables
+from tests.support import (
+    SPLIT_EVERYTHING,
+    assert_matches_sql,
+    duckdb_rows,
+    rows_of,
+    session_settings,
+    write_tables,
+)
 
 JOBS = jobs()
 STATED = [name for name in statement_names() if name in JOBS]
@@ -33,3 +40,8 @@ def test_on_awkward_rows_with_every_group_split(spark, awkward, monkeypatch, nam
     monkeypatch.setattr(agreement, "BLOCK_SIZE", 2)
     with session_settings(spark, SPLIT_EVERYTHING):
         assert_matches_sql(JOBS[name](spark, awkward), awkward, plain_sql(name))
+
+
+@pytest.mark.parametrize("name", ["review_queue", "complaint_feed", "staff_by_seniority"])
+def test_ordered_reports_come_in_order(spark, awkward, name):
+    assert rows_of(JOBS[name](spark, awkward)) == duckdb_rows(awkward, plain_sql(name))

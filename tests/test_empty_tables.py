@@ -7,11 +7,13 @@ import pytest
 from reviewdesk.catalog import jobs
 from tests.support import write_tables
 
-# Reports that have a row per column or per forecast day, whatever the data.
+# Reports that have a fixed number of rows, whatever the data.
 FIXED_SIZES = {
+    "clearance_summary": 2,
     "question_volume_forecast": 42,
     "reference_integrity_audit": 8,
     "source_tables_load": 40,
+    "table_sizes": 6,
 }
 
 
