@@ -69,11 +69,12 @@ def _add_flags(command: argparse.ArgumentParser, target: abc.Callable) -> None:
         if is_dataclass(parameter.annotation):
             _add_flags(command, parameter.annotation)
             continue
-        required = parameter.default is parameter.empty
+        default = parameter.default
+        required = default is parameter.empty
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             required=required,
-            default=parameter.default,
+            default=json.dumps(default) if _takes_pairs(parameter.annotation) else default,
             help=None if required else "default: %(default)s",
             **_conversion(parameter.annotation),
         )
@@ -93,10 +94,14 @@ def _conversion(kind: Any) -> dict[str, Any]:
         return _conversion(get_args(kind)[0])
     if get_origin(kind) is abc.Sequence:
         return {"nargs": "+"}
-    if get_origin(kind) is tuple:
+    if _takes_pairs(kind):
         return {"type": _json_pairs, "metavar": "JSON_PAIRS"}
     return {"type": kind.fromisoformat if kind in (date, datetime) else kind}
 
 
+def _takes_pairs(kind: Any) -> bool:
+    return get_origin(kind) is tuple
+
+
 def _json_pairs(text: str) -> tuple[tuple[Any, Any], ...]:
     return tuple((first, second) for first, second in json.loads(text))

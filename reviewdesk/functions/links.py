@@ -8,13 +8,13 @@ from reviewdesk.policy import LinkPrefixes
 
 def question_link(question_id: str, links: LinkPrefixes) -> Column:
     """The address of the question's page."""
-    return F.concat(F.lit(links.question), question_id)
+    return F.concat(F.lit(links.question_prefix), question_id)
 
 
 def user_link(links: LinkPrefixes) -> Column:
     """The asker's page on their channel: null without an id, ``-`` on an unknown channel."""
     link = F.lit("-")
-    for channel, prefix in links.channels:
+    for channel, prefix in links.channel_prefixes:
         on_channel = F.col("user_type_external") == channel
         link = F.when(on_channel, F.concat(F.lit(prefix), "user_id_external")).otherwise(link)
     return link

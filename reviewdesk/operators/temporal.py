@@ -39,12 +39,33 @@ def flag_within_interval(
     overlap without multiplying events, and nulls match nothing.
     """
     intervals = intervals.select(*keys, "valid_from", "valid_to").dropna()
-    crowded = intervals.groupBy(*keys).count().where(f"count > {MAX_JOINED_INTERVALS}")
-    if not crowded.isEmpty():
-        starts = intervals.withColumnsRenamed({"valid_from": "_at", "valid_to": "_value"})
-        swept = _greatest_so_far(events, starts, keys, at)
-        return swept.withColumn(name, F.expr(f"(`{at}` <= _best) IS TRUE")).drop("_best")
-    # An interval only claims the time that no earlier one reaches, so at most one matches.
+    if _is_crowded(intervals, keys):
+        # Intervals that lie inside an earlier one add nothing, and are often most of them.
+        reach = preceding_max(intervals, keys, ["valid_from"], "valid_to", "_reach")
+        outer = reach.where("_reach IS NULL OR valid_to > _reach").drop("_reach")
+        intervals = materialize(outer, "intervals")
+        if _is_crowded(intervals, keys):
+            return _sweep_intervals(events, intervals, keys, at, name)
+    return _join_intervals(events, intervals, keys, at, name)
+
+
+def _is_crowded(intervals: DataFrame, keys: Sequence[str]) -> bool:
+    return not intervals.groupBy(*keys).count().where(f"count > {MAX_JOINED_INTERVALS}").isEmpty()
+
+
+def _sweep_intervals(
+    events: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, name: str
+) -> DataFrame:
+    """An event is inside if the intervals that have started by then reach as far as it."""
+    starts = intervals.withColumnsRenamed({"valid_from": "_at", "valid_to": "_value"})
+    swept = _greatest_so_far(events, starts, keys, at)
+    return swept.withColumn(name, F.expr(f"(`{at}` <= _best) IS TRUE")).drop("_best")
+
+
+def _join_intervals(
+    events: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, name: str
+) -> DataFrame:
+    """An interval only claims the time that no earlier one reaches, so at most one matches."""
     earlier = (
         Window.partitionBy(*keys).orderBy("valid_from").rowsBetween(Window.unboundedPreceding, -1)
     )

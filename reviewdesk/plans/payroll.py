@@ -102,9 +102,9 @@ def extra_task_pay(
         )
     )
     rate = (
-        F.when(F.expr("assessing = 'checked'"), rates.checked)
-        .when(F.expr("assessing = 'edited'"), rates.edited)
-        .otherwise(rates.unchecked)
+        F.when(F.expr("assessing = 'checked'"), rates.checked_rate)
+        .when(F.expr("assessing = 'edited'"), rates.edited_rate)
+        .otherwise(rates.unchecked_rate)
     )
     answers = (
         issued.select("created_at", "link", "assignee", "assessing")

@@ -74,8 +74,8 @@ class NoteSearch:
 class LinkPrefixes:
     """What to put before a question id, and before a user id on each known channel."""
 
-    question: str = "https://cms.example/question/"
-    channels: tuple[tuple[str, str], ...] = (
+    question_prefix: str = "https://cms.example/question/"
+    channel_prefixes: tuple[tuple[str, str], ...] = (
         ("chat", "https://chat.example/"),
         ("app", "https://cms.example/sessions?user="),
     )
@@ -85,13 +85,14 @@ class LinkPrefixes:
 class PayRates:
     """Pay for each task beyond the first in one question, by the answer's review label."""
 
-    checked: Decimal = Decimal("30.00")
-    edited: Decimal = Decimal("15.00")
-    unchecked: Decimal = Decimal("25.00")
+    checked_rate: Decimal = Decimal("30.00")
+    edited_rate: Decimal = Decimal("15.00")
+    unchecked_rate: Decimal = Decimal("25.00")
 
     # A larger hand-written count is taken for a typing error and held back.
     max_tasks: int = 50
 
     def __post_init__(self) -> None:
-        _require(min(self.checked, self.edited, self.unchecked) >= 0, "rates must not be negative")
+        lowest = min(self.checked_rate, self.edited_rate, self.unchecked_rate)
+        _require(lowest >= 0, "rates must not be negative")
         _require(self.max_tasks > 0, "max_tasks must be positive")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions, Spark otherwise averages block sizes and sees no skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The queue alone generates more classes than the default cache of 100 holds.
@@ -30,6 +32,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
     """Run independent steps at once, so that one's stages fill the slots another leaves idle.
 

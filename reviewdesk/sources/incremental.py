@@ -17,8 +17,8 @@ from reviewdesk.sources.versions import VersionedFolder
 _SNAPSHOT_EVERY = 20
 
 
-class AppendTable:
-    """A table that only gains rows."""
+class _IncrementalTable:
+    """The snapshots and changes of a table."""
 
     def __init__(
         self,
@@ -36,14 +36,6 @@ class AppendTable:
         """The current rows, or the rows as they were before the given version."""
         return self._rows_in(self._live_folders(before))
 
-    def append(self, rows: DataFrame, version: int) -> DataFrame:
-        """Store ``rows`` as change number ``version``, and return them as stored."""
-        folder = self._changes.write(rows.write.format("parquet"), version)
-        live = self._live_folders(before=version + 1)
-        if len(live) > self._snapshot_every:
-            self._snapshots.publish(self._rows_in(live), version)
-        return self._rows_in([folder])
-
     def superseded_folders(self) -> list[str]:
         """Folders that neither a read nor a repeat of the last change needs, for retention."""
         last = self._changes.next_version() - 1
@@ -51,6 +43,13 @@ class AppendTable:
         needed = self._live_folders(before=last)
         return [folder for folder in older if folder not in needed]
 
+    def _commit(self, rows: DataFrame, version: int) -> DataFrame:
+        folder = self._changes.write(rows.write.format("parquet"), version)
+        live = self._live_folders(before=version + 1)
+        if len(live) > self._snapshot_every:
+            self._snapshots.publish(self._rows_in(live), version)
+        return self._rows_in([folder])
+
     def _live_folders(self, before: int | None) -> list[str]:
         """The last snapshot, if there is one, then the changes since."""
         snapshots = self._snapshots.versions(before)
@@ -64,7 +63,15 @@ class AppendTable:
         return self._changes.read(folders, self._schema)
 
 
-class KeyedTable(AppendTable):
+class AppendTable(_IncrementalTable):
+    """A table that only gains rows."""
+
+    def append(self, rows: DataFrame, version: int) -> DataFrame:
+        """Store ``rows`` as change number ``version``, and return them as stored."""
+        return self._commit(rows, version)
+
+
+class KeyedTable(_IncrementalTable):
     """A table that takes upserts: a key's new rows replace all its earlier rows.
 
     Keys must not be null.
@@ -90,7 +97,7 @@ class KeyedTable(AppendTable):
         if withdraw is not None:
             removals = withdraw.select(*self._keys, F.lit(True).alias("_withdrawn"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
-        return self.append(rows.withColumn("_version", F.lit(version).cast("bigint")), version)
+        return self._commit(rows.withColumn("_version", F.lit(version).cast("bigint")), version)
 
     def merge(
         self,

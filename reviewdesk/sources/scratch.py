@@ -10,6 +10,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewdesk.session import is_local
 from reviewdesk.sources.files import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -28,7 +29,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     return _local_root()
 

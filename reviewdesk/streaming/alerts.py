@@ -36,17 +36,14 @@ def stream_open_complaints(
     )
     complaints = complaint_rows(job.stream(FEEDBACK), policy)
     hot = job.hot_keys(FEEDBACK, "attempt_uuid")
-    unanswered = (
+    still_open = (
         salted_join(complaints, attempts, ["attempt_uuid"], hot, "left_semi")
         .groupBy("uuid")
         .agg(F.expr("min(created_at) AS first_at"), F.expr("max(created_at) AS latest_at"))
-        # An anti join would be pushed below the aggregate, where a question can still be hot.
-        .join(cleared.withColumn("cleared", F.lit(True)), "uuid", "left")
-        .where("cleared IS NULL")
-        .drop("cleared")
+        .join(cleared, "uuid", "left_anti")
     )
-    table = job.keyed_table("complaints", unanswered.schema.toDDL(), ["uuid"])
-    job.run(job.for_each_batch(unanswered, table.upsert).outputMode("update"))
+    table = job.keyed_table("complaints", still_open.schema.toDDL(), ["uuid"])
+    job.run(job.for_each_batch(still_open, table.upsert).outputMode("update"))
     return table.read()
 
 

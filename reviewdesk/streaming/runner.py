@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reviewdesk.operators.skew import find_hot_groups
+from reviewdesk.session import is_local
 from reviewdesk.sources.files import locate, matching_paths
 from reviewdesk.sources.incremental import AppendTable, KeyedTable
 from reviewdesk.sources.schemas import SCHEMAS
@@ -136,8 +137,14 @@ class LiveJob:
 
     def _preferred_settings(self) -> dict[str, str]:
         file_system, _ = locate(self._spark, str(self._state_dir))
-        mounted = file_system.getUri().getScheme() == "file"
-        return {**_STATE_ON_DISK, **(_MOUNTED_CHECKPOINTS if mounted else {})}
+        preferred = dict(_STATE_ON_DISK)
+        if file_system.getUri().getScheme() == "file":
+            preferred |= _MOUNTED_CHECKPOINTS
+        if is_local(self._spark):
+            # Every partition is a state store to commit, and none is ever coalesced.
+            cores = self._spark.sparkContext.defaultParallelism
+            preferred["spark.sql.shuffle.partitions"] = str(cores)
+        return preferred
 
     def _replay_files(self, table: str) -> tuple[str, int]:
         """A folder with the table's rows in enough files for a replay, and how many that is."""

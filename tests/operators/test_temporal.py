@@ -30,12 +30,16 @@ def test_asof_join(spark, either_strategy):
     assert_same_rows(rows_of(joined), [event + latest_mark(*event) for event in events])
 
 
-@pytest.mark.parametrize("intervals_made", [12, 3 * temporal.MAX_JOINED_INTERVALS])
-def test_flag_within_interval(spark, either_strategy, intervals_made):
+@pytest.mark.parametrize(
+    ("intervals_made", "longest"),
+    [(12, 6), (3 * temporal.MAX_JOINED_INTERVALS, 6), (3 * temporal.MAX_JOINED_INTERVALS, 150)],
+    ids=["few", "many apart", "many nested"],
+)
+def test_flag_within_interval(spark, either_strategy, intervals_made, longest):
     rng = random.Random(2)
     span = 4 * intervals_made
     starts = [rng.randrange(span) for _ in range(intervals_made)]
-    intervals = [(rng.choice(KEYS), start, start + rng.randint(-1, 6)) for start in starts]
+    intervals = [(rng.choice(KEYS), start, start + rng.randint(-1, longest)) for start in starts]
     incomplete = [(None, 0, span), ("hot", None, span), ("hot", 0, None)]
     events = [(rng.choice([*KEYS, "alone", None]), rng.randrange(span)) for _ in range(300)]
     flagged = temporal.flag_within_interval(

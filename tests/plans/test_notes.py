@@ -11,7 +11,7 @@ from reviewdesk import LinkPrefixes, NoteSearch
 from reviewdesk.plans import notes, payroll
 from tests.support import account, assert_same_rows, assessment, at, question, rows_of, status
 
-LINKS = LinkPrefixes(question="q/", channels=(("chat", "chat/"),))
+LINKS = LinkPrefixes(question_prefix="q/", channel_prefixes=(("chat", "chat/"),))
 
 
 def thread(*texts):

@@ -26,7 +26,8 @@ def folder(make_tables):
 
 def test_flags_reach_the_jobs_settings(spark, folder, tmp_path):
     output = str(tmp_path / "out")
-    flags = ["--keyword", "sums", "--last-day", "2022-06-30", "--channels", '[["web", "w/"]]']
+    flags = ["--keyword", "sums", "--last-day", "2022-06-30"]
+    flags += ["--channel-prefixes", '[["web", "w/"]]']
     main(["note_search", "--input", folder, "--output", output, *flags])
     assert rows_of(read_published(spark, output), "note", "user") == [("two sums", "w/u1")]
 
