@@ -15,10 +15,18 @@ from reviewdesk.catalog import jobs
 from reviewdesk.session import build_session
 from reviewdesk.sources.scratch import scratch_scope
 from reviewdesk.sources.sheets import write_sheet
+from reviewdesk.sources.tables import Tables
 from reviewdesk.sources.versions import VersionedFolder
 
 _SUPPLIED = ("spark", "source", "data_dir")
 
+_INPUT_KINDS = {
+    "parquet": Tables.from_parquet,
+    "csv": Tables.from_csv,
+    "catalog": Tables.from_catalog,
+    "store": Tables.from_store,
+}
+
 
 def main(arguments: abc.Sequence[str] | None = None) -> None:
     """Run one job, and publish its rows or show the first of them."""
@@ -29,8 +37,11 @@ def main(arguments: abc.Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
     spark = build_session()
+    source = options.input
+    if "input_kind" in options:
+        source = _INPUT_KINDS[options.input_kind](spark, options.input)
     with scratch_scope(spark):
-        rows = options.job(spark, options.input, **parameters)
+        rows = options.job(spark, source, **parameters)
         if options.output:
             print(_publish(rows, options.output, options.format))
         else:
@@ -51,7 +62,9 @@ def _parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("--input", required=True, help="folder with the raw tables")
+        command.add_argument("--input", required=True, help="where the raw tables are")
+        if "source" in inspect.signature(job).parameters:
+            command.add_argument("--input-kind", choices=list(_INPUT_KINDS), default="parquet")
         command.add_argument("--output", help="folder in which to publish a new version")
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         _add_flags(command, job)

@@ -10,7 +10,7 @@ from reviewdesk.functions.statuses import METHODIST, is_own_answer
 from reviewdesk.operators.joins import skew_join
 from reviewdesk.plans.notes import note_search
 from reviewdesk.policy import LinkPrefixes, NoteSearch, PayRates
-from reviewdesk.sources.sheets import read_sheet_files
+from reviewdesk.sources.sheets import csv_reader
 from reviewdesk.sources.tables import Source, open_tables
 
 # The keyword sheet as it comes back. Any cell may have been edited, so all are read as text.
@@ -72,7 +72,7 @@ def multi_task_pay_basis(
 
 def read_returned_sheets(spark: SparkSession, sheets_dir: str) -> DataFrame:
     """All rows of the hand-filled keyword sheets in a folder of CSV files."""
-    return read_sheet_files(spark, sheets_dir, _RETURNED_SHEET, any_line_end=True)
+    return csv_reader(spark, any_line_end=True).schema(_RETURNED_SHEET).load(sheets_dir)
 
 
 def extra_task_pay(

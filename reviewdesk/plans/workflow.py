@@ -9,6 +9,7 @@ from reviewdesk.functions.statuses import is_closing
 from reviewdesk.operators.joins import skew_join
 from reviewdesk.operators.temporal import asof_join
 from reviewdesk.operators.windows import preceding_max
+from reviewdesk.sources.scratch import materialize
 from reviewdesk.sources.tables import Source, Tables, open_tables
 
 
@@ -50,10 +51,7 @@ def answer_turnaround(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("count(called_late) AS late"),
         )
     )
-    day = Window.partitionBy("day")
-    ranked = histogram.withColumns(
-        {"rank": F.sum("waits").over(day.orderBy("wait")), "total": F.sum("waits").over(day)}
-    )
+    ranked = _accumulate_waits(materialize(histogram, "waits"))
     return ranked.groupBy("day").agg(
         F.expr("sum(asked) AS questions"),
         F.expr("sum(waits) AS answered"),
@@ -64,6 +62,24 @@ def answer_turnaround(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _accumulate_waits(histogram: DataFrame) -> DataFrame:
+    """Add each day's ``total`` of waits, and the ``rank`` that each length of wait reaches.
+
+    Summing by hour first means that no window holds more than an hour's seconds, or one row
+    per hour, however busy the day was.
+    """
+    hourly = histogram.withColumn("hour", F.expr("wait DIV 3600"))
+    day, hour = Window.partitionBy("day"), Window.partitionBy("day", "hour")
+    hours = (
+        hourly.groupBy("day", "hour")
+        .agg(F.expr("sum(waits) AS size"))
+        .withColumn("earlier", F.sum("size").over(day.orderBy("hour")) - F.col("size"))
+        .withColumn("total", F.sum("size").over(day))
+    )
+    rank = F.col("earlier") + F.sum("waits").over(hour.orderBy("wait"))
+    return hourly.join(hours, ["day", "hour"], "left").withColumn("rank", rank)
+
+
 def open_questions_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Questions opened, closed and still waiting at the end of every business day."""
     lifetimes = _with_first_status(open_tables(spark, source), is_closing(), "closed_at")

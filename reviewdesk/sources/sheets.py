@@ -3,7 +3,7 @@
 import uuid
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewdesk.sources.scratch import scratch_path
@@ -36,7 +36,7 @@ def write_sheet(rows: DataFrame, folder: str | PathLike) -> str:
 
 def read_sheet(spark: SparkSession, folder: str | PathLike, schema: StructType | str) -> DataFrame:
     """The rows of the current export in ``folder``."""
-    return read_sheet_files(spark, VersionedFolder(spark, folder).latest(), schema)
+    return csv_reader(spark).schema(schema).load(VersionedFolder(spark, folder).latest())
 
 
 def export_sheet(rows: DataFrame, folder: str | None) -> DataFrame:
@@ -46,10 +46,8 @@ def export_sheet(rows: DataFrame, folder: str | None) -> DataFrame:
     return read_sheet(rows.sparkSession, folder, rows.schema)
 
 
-def read_sheet_files(
-    spark: SparkSession, path: str | PathLike, schema: StructType | str, any_line_end: bool = False
-) -> DataFrame:
-    """The rows of CSV files whose header matches ``schema``; a damaged file is an error.
+def csv_reader(spark: SparkSession, any_line_end: bool = False) -> DataFrameReader:
+    """A reader of CSV files in this dialect, to which a wrong header or damaged row is an error.
 
     ``any_line_end`` accepts files that an editor saved with other line ends.
     """
@@ -58,5 +56,6 @@ def read_sheet_files(
     options = {**_DIALECT, "nullValue": uuid.uuid4().hex}
     if any_line_end:
         del options["lineSep"]
-    reader = spark.read.schema(schema).options(**options)
-    return reader.csv(str(path), multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return spark.read.format("csv").options(
+        **options, multiLine=True, enforceSchema=False, mode="FAILFAST"
+    )

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from reviewdesk.functions.days import timestamp_literal
 from reviewdesk.sources import schemas
+from reviewdesk.sources.conform import conform
+from reviewdesk.sources.sheets import csv_reader
+from reviewdesk.sources.versions import read_published
 
 
 def table_path(data_dir: str | PathLike, table: str) -> str:
@@ -20,10 +23,7 @@ def table_path(data_dir: str | PathLike, table: str) -> str:
 
 
 class Tables:
-    """The raw tables, each opened on first use by ``read(table_name)``.
-
-    ``Tables(spark.table)`` takes them from the current catalog.
-    """
+    """The raw tables under their declared schemas, each opened on first use."""
 
     def __init__(self, read: Callable[[str], DataFrame]) -> None:
         self._read = cache(read)
@@ -37,6 +37,26 @@ class Tables:
 
         return cls(read)
 
+    @classmethod
+    def from_reader(cls, read: Callable[[str], DataFrame]) -> Tables:
+        """Take each table from ``read(name)``, such as ``spark.table``, converting its columns."""
+        return cls(lambda table: conform(table, read(table)))
+
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> Tables:
+        """Read ``<database>.<table>`` from the session's catalogs."""
+        return cls.from_reader(lambda table: spark.table(f"{database}.{table}"))
+
+    @classmethod
+    def from_csv(cls, spark: SparkSession, data_dir: str | PathLike) -> Tables:
+        """Read ``<data_dir>/<table>.csv``: database dumps with a header, as a file or a folder."""
+        return cls.from_reader(lambda table: csv_reader(spark).load(f"{data_dir}/{table}.csv"))
+
+    @classmethod
+    def from_store(cls, spark: SparkSession, store_dir: str | PathLike) -> Tables:
+        """Read the current versions that ``source_tables_load`` has stored."""
+        return cls(lambda table: read_published(spark, f"{store_dir}/{table}"))
+
     def __getitem__(self, table: str) -> DataFrame:
         return self._read(table)
 

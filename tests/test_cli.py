@@ -45,6 +45,14 @@ def test_without_an_output_the_rows_are_shown(spark, folder, capsys):
     assert "q1" in capsys.readouterr().out
 
 
+def test_a_loaded_store_serves_as_input(spark, folder, tmp_path, capsys):
+    store = str(tmp_path / "store")
+    main(["source_tables_load", "--input", folder, "--store-dir", store])
+    capsys.readouterr()
+    main(["user_history", "--input", store, "--input-kind", "store", "--user", "u1"])
+    assert "q1" in capsys.readouterr().out
+
+
 def test_an_impossible_setting_is_a_usage_error(folder, capsys):
     with pytest.raises(SystemExit):
         main(["review_queue", "--input", folder, "--newcomer-share", "2"])
