@@ -15,7 +15,7 @@ from reviewdesk.plans.queue.reviewed import cleared_questions
 from reviewdesk.policy import QueuePolicy
 from reviewdesk.sources.schemas import FEEDBACK, QUESTIONS, STATUSES
 from reviewdesk.sources.scratch import materialize
-from reviewdesk.streaming.dedup import first_occurrences
+from reviewdesk.streaming.dedup import first_occurrences, thin_copies
 from reviewdesk.streaming.runner import LiveJob, StreamSettings
 
 
@@ -60,24 +60,26 @@ def stream_answer_complaints(
     """
     within = timedelta(hours=within_hours)
     job = LiveJob(spark, data_dir, settings)
-    answers = first_occurrences(
+    answers = thin_copies(
         job.stream(STATUSES)
         .where("status = 'answered'")
         .selectExpr("question_uuid", "assignee", "created_at AS answered_at")
         .dropna()
-    )
-    complaints = first_occurrences(complaint_times(job.stream(FEEDBACK), is_quality_complaint()))
-    answered_at, answer_period = F.col("answered_at"), period_number("answered_at", within)
-    alerts = (
-        answers.withColumn("period", F.explode(F.array(answer_period, answer_period + 1)))
-        .join(
-            complaints.withColumn("period", period_number("complained_at", within)),
-            ["question_uuid", "period"],
-        )
+    ).withColumn("period", period_number("answered_at", within))
+    # A complaint's answer lies in its own period or the one before.
+    own_period = period_number("complained_at", within)
+    complaints = first_occurrences(
+        complaint_times(job.stream(FEEDBACK), is_quality_complaint())
+    ).withColumn("period", F.explode(F.array(own_period, own_period - 1)))
+    answered_at = F.col("answered_at")
+    matches = (
+        answers.join(complaints, ["question_uuid", "period"])
         .where(F.col("complained_at").between(answered_at, answered_at + within))
-        .withColumn("delay_seconds", seconds_between("answered_at", "complained_at"))
         .drop("period")
     )
+    alerts = first_occurrences(matches).withColumn(
+        "delay_seconds", seconds_between("answered_at", "complained_at")
+    )
     job.run(job.append_to("alerts", alerts))
     return job.read_appended("alerts", alerts)
 

@@ -6,16 +6,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def first_occurrences(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One row of a stream per value of ``keys`` (default: all columns), however late repeats come.
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie in the same Arrow batch, without a shuffle or any state.
 
-    Spark's streaming deduplication has no map-side step, so a storm of retries would all be
-    shuffled to one task. Copies within each Arrow batch are therefore dropped beforehand.
+    Streaming joins and deduplication have no map-side step, so a storm of retries would
+    otherwise all be shuffled to one task.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)
+    return rows.mapInArrow(distinct_per_batch, rows.schema)
+
+
+def first_occurrences(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """One row per value of ``keys`` (default: all columns), however late its repeats come."""
+    return thin_copies(rows).dropDuplicates(keys)
