@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 from os import PathLike
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -35,6 +36,9 @@ _MOUNTED_CHECKPOINTS = {
     ),
 }
 
+# Jobs in several threads share the session's settings, so they start one at a time.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -122,7 +126,7 @@ class LiveJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         queries: list[StreamingQuery] = []
         try:
-            with _unless_set(self._spark, self._preferred_settings()):
+            with _STARTING, _unless_set(self._spark, self._preferred_settings()):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
             running = queries

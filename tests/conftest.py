@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from reviewdesk.session import build_session
+from tests.awkward_data import awkward_tables
 from tests.support import SPLIT_EVERYTHING, session_settings, write_tables
 
 
@@ -32,6 +33,18 @@ def samples():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    """A folder of small made-up tables that are full of nulls, ties and repeats."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def either_data(request, samples, awkward):
+    """Run the test once on sample data and once on the awkward tables."""
+    return str(samples / "sf0.01") if request.param == "sample" else awkward
+
+
 @pytest.fixture
 def make_tables(tmp_path):
     """Write the given rows, and empty tables for the rest, to a new folder."""

@@ -9,7 +9,6 @@ from reviewdesk.models.similarity import duplicate_vote_model
 from reviewdesk.operators.joins import flag_matches
 from reviewdesk.plain_sql import plain_sql
 from reviewdesk.sources.schemas import FEEDBACK, QUESTIONS, STATUSES, VOTES
-from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, duckdb_rows, question, rows_of, status
 
 LATER_ANSWERS = """
@@ -66,10 +65,9 @@ def test_accuracy_on_later_rows(spark, samples, model, scale, floor):
 
 
 @pytest.mark.parametrize("model", SCORED_ROWS)
-def test_every_later_row_gets_its_label_and_a_probability(spark, make_tables, model):
-    folder = make_tables(**awkward_tables())
-    scored = rows_of(model(spark, folder))
-    assert_same_rows([row[:-1] for row in scored], duckdb_rows(folder, SCORED_ROWS[model]))
+def test_every_later_row_gets_its_label_and_a_probability(spark, awkward, model):
+    scored = rows_of(model(spark, awkward))
+    assert_same_rows([row[:-1] for row in scored], duckdb_rows(awkward, SCORED_ROWS[model]))
     assert scored and all(0 <= row[-1] <= 1 for row in scored)
 
 
@@ -93,8 +91,8 @@ def test_the_scored_rows_labels_change_no_score(spark, samples, model, table, ke
     assert_same_rows(rows_of(after.drop("label")), rows_of(before.drop("label")))
 
 
-def test_equal_bodies_get_equal_risk(spark, make_tables, either_strategy):
-    tables = Tables.from_parquet(spark, make_tables(**awkward_tables()))
+def test_equal_bodies_get_equal_risk(spark, awkward, either_strategy):
+    tables = Tables.from_parquet(spark, awkward)
     scored = question_failure_model(spark, tables).join(tables.questions, "uuid")
     risks = set(rows_of(scored, "body_searchable", "risk"))
     assert len(risks) == len(dict(risks)) > 1

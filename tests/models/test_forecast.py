@@ -47,3 +47,14 @@ def test_a_steady_weekly_pattern_of_a_young_service_is_repeated(spark, make_tabl
     forecast = rows_of(question_volume_forecast(spark, make_tables(questions=questions)))
     for channel, day, _, expected in forecast:
         assert expected == pytest.approx(per_weekday[day.weekday()] if channel == "app" else 0)
+
+
+def test_unknown_channels_are_pooled_and_a_collapse_stops_at_zero(spark, make_tables):
+    questions = [
+        *(question(f"burst{number}", "2022-03-07") for number in range(50)),
+        question("undated", None, user_type_external="app"),
+        question("no channel", "2022-03-27 21:00"),
+        question("misspelt", "2022-03-28 20:59", user_type_external="App"),
+    ]
+    forecast = rows_of(question_volume_forecast(spark, make_tables(questions=questions)))
+    assert [row for row in forecast if any(row[2:])] == [("other", date(2022, 3, 28), 2, 0.0)]

@@ -49,14 +49,13 @@ def test_equal_scores_give_no_effects(spark):
     assert_minimum(fit(spark, observations), observations)
 
 
-def test_fair_scores_on_sample_data(spark, samples):
-    folder = samples / "sf0.01"
+def test_fair_scores_of_staff_and_assessors(spark, either_data):
     observations = duckdb_rows(
-        folder,
+        either_data,
         """SELECT assignee, author_uuid, correctness_score
            FROM (SELECT DISTINCT question_uuid, author_uuid FROM cms_question_assessor_status
                  WHERE COLUMNS(*) IS NOT NULL)
            JOIN cms_question ON uuid = question_uuid
            WHERE assignee IS NOT NULL AND correctness_score IS NOT NULL""",
     )
-    assert_minimum(staff_assessor_effects(spark, folder), observations)
+    assert_minimum(staff_assessor_effects(spark, either_data), observations)

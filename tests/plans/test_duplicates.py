@@ -1,36 +1,28 @@
 """The duplicate-graph jobs that SQL cannot state, against brute force."""
 
-import pytest
-
 from reviewdesk.plain_sql import plain_sql
 from reviewdesk.plans import duplicates
 from tests import brute_force
-from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, duckdb_rows, rows_of
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def folder(request, samples, make_tables):
-    return samples / "sf0.01" if request.param == "sample" else make_tables(**awkward_tables())
-
-
-def test_hops_to_the_nearest_reviewed_question(spark, folder):
-    links = duckdb_rows(folder, plain_sql("confirmed_duplicates"))
-    reviewed = [q for (q,) in duckdb_rows(folder, plain_sql("assessed_direct"))]
-    found = rows_of(duplicates.assessed_transitive(spark, folder))
+def test_hops_to_the_nearest_reviewed_question(spark, either_data):
+    links = duckdb_rows(either_data, plain_sql("confirmed_duplicates"))
+    reviewed = [q for (q,) in duckdb_rows(either_data, plain_sql("assessed_direct"))]
+    found = rows_of(duplicates.assessed_transitive(spark, either_data))
     assert_same_rows(found, brute_force.nearest_sources(links, reviewed))
     within_one_hop = [(q,) for q, hops, _ in found if hops <= 1]
-    assert_same_rows(within_one_hop, duckdb_rows(folder, plain_sql("assessed_extended")))
+    assert_same_rows(within_one_hop, duckdb_rows(either_data, plain_sql("assessed_extended")))
 
 
-def test_the_cover_set_is_the_greedy_one(spark, folder):
-    links = duckdb_rows(folder, plain_sql("confirmed_duplicates"))
+def test_the_cover_set_is_the_greedy_one(spark, either_data):
+    links = duckdb_rows(either_data, plain_sql("confirmed_duplicates"))
     ranked = duckdb_rows(
-        folder,
+        either_data,
         f"""SELECT uuid FROM cms_question WHERE uuid NOT IN ({plain_sql("assessed_extended")})
             ORDER BY popularity DESC NULLS FIRST, uuid""",
     )
     covers = brute_force.greedy_cover(links, [q for (q,) in ranked])
     expected = [(q, q == cover, cover) for q, cover in covers.items()]
     assert not all(picked for _, picked, _ in expected)
-    assert_same_rows(rows_of(duplicates.review_cover_set(spark, folder)), expected)
+    assert_same_rows(rows_of(duplicates.review_cover_set(spark, either_data)), expected)

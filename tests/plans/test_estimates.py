@@ -6,13 +6,12 @@ from math import ceil, floor
 import pytest
 
 from reviewdesk.plans import audience, workflow
-from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, duckdb_rows, rows_of
 
 
 @pytest.fixture(params=["sample", "awkward"])
-def folder(request, samples, make_tables):
-    return samples / "sf0.1" if request.param == "sample" else make_tables(**awkward_tables())
+def folder(request, samples, awkward):
+    return samples / "sf0.1" if request.param == "sample" else awkward
 
 
 def test_active_users(spark, folder):

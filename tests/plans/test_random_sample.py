@@ -12,8 +12,8 @@ from tests.support import assert_same_rows, duckdb_rows, rows_of
 
 
 @pytest.fixture(scope="module")
-def folder(samples):
-    return samples / "sf0.01"
+def folder(either_data):
+    return either_data
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +59,7 @@ def test_no_kind_of_question_is_favoured(folder, pools, sample, kind):
         surplus += len(picks & marked) - len(picks) * share
         unsampled = (len(pool) - len(picks)) / max(len(pool) - 1, 1)
         variance += len(picks) * share * (1 - share) * unsampled
-    assert abs(surplus) < 4 * sqrt(variance)
+    assert abs(surplus) <= 4 * sqrt(variance)
 
 
 def test_the_seed_decides_the_draw_and_the_layout_does_not(spark, folder, sample):

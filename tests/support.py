@@ -2,6 +2,7 @@
 
 import uuid
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -51,6 +52,23 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+def run_selected(request, run):
+    """Compute ``run(name)`` ahead for each selected test of a fixture, as finished futures.
+
+    Jobs on small data mostly wait, so running a few at once shortens a sweep over all of them.
+    """
+
+    def computed(name):
+        frame = run(name)
+        frame.collect()
+        return frame
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(computed, name) for name in names}
+
+
 def at(text):
     return datetime.fromisoformat(text) if text else None
 

@@ -6,14 +6,13 @@ from reviewdesk.catalog import jobs
 from reviewdesk.operators import temporal
 from reviewdesk.plain_sql import plain_sql, statement_names
 from reviewdesk.plans import agreement
-from tests.awkward_data import awkward_tables
 from tests.support import (
     SPLIT_EVERYTHING,
     assert_matches_sql,
     duckdb_rows,
     rows_of,
+    run_selected,
     session_settings,
-    write_tables,
 )
 
 JOBS = jobs()
@@ -24,22 +23,26 @@ BATCH = [name for name in STATED if not name.startswith("stream_")]
 
 
 @pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def sample_results(request, spark, samples):
+    return run_selected(request, lambda name: JOBS[name](spark, str(samples / "sf0.01")))
+
+
+@pytest.fixture(scope="module")
+def split_results(request, spark, awkward):
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, SPLIT_EVERYTHING):
+        patch.setattr(temporal, "MAX_JOINED_INTERVALS", 1)
+        patch.setattr(agreement, "BLOCK_SIZE", 2)
+        return run_selected(request, lambda name: JOBS[name](spark, awkward))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, samples, name):
-    folder = str(samples / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, folder), folder, plain_sql(name))
+def test_on_sample_data(sample_results, samples, name):
+    assert_matches_sql(sample_results[name].result(), samples / "sf0.01", plain_sql(name))
 
 
 @pytest.mark.parametrize("name", BATCH)
-def test_on_awkward_rows_with_every_group_split(spark, awkward, monkeypatch, name):
-    monkeypatch.setattr(temporal, "MAX_JOINED_INTERVALS", 1)
-    monkeypatch.setattr(agreement, "BLOCK_SIZE", 2)
-    with session_settings(spark, SPLIT_EVERYTHING):
-        assert_matches_sql(JOBS[name](spark, awkward), awkward, plain_sql(name))
+def test_on_awkward_rows_with_every_group_split(split_results, awkward, name):
+    assert_matches_sql(split_results[name].result(), awkward, plain_sql(name))
 
 
 @pytest.mark.parametrize("name", ["review_queue", "complaint_feed", "staff_by_seniority"])

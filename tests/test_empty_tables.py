@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from reviewdesk.catalog import jobs
-from tests.support import write_tables
+from tests.support import run_selected, write_tables
 
 # Reports that have a fixed number of rows, whatever the data.
 FIXED_SIZES = {
@@ -26,13 +26,14 @@ JOBS = {name: job for name, job in jobs().items() if runs_with_defaults(job)}
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def empty_results(request, spark, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("empty"))
+    return run_selected(request, lambda name: JOBS[name](spark, folder))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows_or_zeros(spark, empty, name):
-    rows = JOBS[name](spark, empty).collect()
+def test_empty_tables_give_no_rows_or_zeros(empty_results, name):
+    rows = empty_results[name].result().collect()
     assert len(rows) == FIXED_SIZES.get(name, 0)
     for row in rows:
         assert None not in row
