@@ -6,12 +6,13 @@ stream does after a failure, leaves the table as it was.
 
 from collections.abc import Callable, Sequence
 from os import PathLike
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdesk.operators.joins import skew_join
-from reviewdesk.sources.versions import VersionedFolder
+from reviewdesk.sources.versions import VersionedFolder, read_published
 
 # A snapshot is taken after this many changes, which bounds the folders that a read opens.
 _SNAPSHOT_EVERY = 20
@@ -89,6 +90,13 @@ class KeyedTable(_IncrementalTable):
         super().__init__(spark, path, stored_schema, snapshot_every)
         self._keys = list(keys)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str | PathLike) -> Self:
+        """An existing table, with the columns and keys that its last change was written with."""
+        stored = read_published(spark, f"{path}/changes")
+        schema = stored.drop("_version", "_withdrawn").schema.toDDL()
+        return cls(spark, path, schema, stored.schema["_version"].metadata["keys"])
+
     def upsert(
         self, rows: DataFrame, version: int | None = None, withdraw: DataFrame | None = None
     ) -> DataFrame:
@@ -97,7 +105,8 @@ class KeyedTable(_IncrementalTable):
         if withdraw is not None:
             removals = withdraw.select(*self._keys, F.lit(True).alias("_withdrawn"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
-        return self._commit(rows.withColumn("_version", F.lit(version).cast("bigint")), version)
+        stamp = F.lit(version).cast("bigint").alias("_version", metadata={"keys": self._keys})
+        return self._commit(rows.select("*", stamp), version)
 
     def merge(
         self,

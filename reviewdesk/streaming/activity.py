@@ -14,7 +14,7 @@ from reviewdesk.policy import NoteSearch
 from reviewdesk.sources.schemas import STATUSES
 from reviewdesk.sources.scratch import materialize
 from reviewdesk.streaming.dedup import first_occurrences
-from reviewdesk.streaming.runner import LiveJob, StreamSettings
+from reviewdesk.streaming.runner import RESULT, LiveJob, StreamSettings
 
 _BY_SOMEONE = "assignee IS NOT NULL AND created_at IS NOT NULL"
 
@@ -30,8 +30,8 @@ def stream_status_ingest(
     log = job.stream(STATUSES)
     usable = F.expr("question_uuid IS NOT NULL AND status IS NOT NULL AND created_at IS NOT NULL")
     clean = first_occurrences(log.where(usable)).withColumn("day", business_day("created_at"))
-    job.run(job.append_to("clean", clean), job.append_to("quarantine", log.where(~usable)))
-    return job.read_appended("clean", clean)
+    job.run(job.append_to(RESULT, clean), job.append_to("quarantine", log.where(~usable)))
+    return job.read_appended(RESULT, clean)
 
 
 def stream_staff_daily_counts(
@@ -52,7 +52,7 @@ def stream_staff_daily_counts(
             F.expr("max(created_at) AS last_at"),
         )
     )
-    table = job.keyed_table("counts", counts.schema.toDDL(), ["assignee", "day"])
+    table = job.keyed_table(RESULT, counts.schema.toDDL(), ["assignee", "day"])
     job.run(job.for_each_batch(counts, table.upsert).outputMode("update"))
     return table.read()
 
@@ -80,8 +80,8 @@ def stream_note_matches(
     hot = job.hot_keys(STATUSES, "question_uuid")
     joined = salted_join(answers, matched, ["question_uuid"], hot, "inner")
     matches = first_occurrences(joined, answers.columns)
-    job.run(job.append_to("matches", matches))
-    return job.read_appended("matches", matches)
+    job.run(job.append_to(RESULT, matches))
+    return job.read_appended(RESULT, matches)
 
 
 def stream_work_sessions(
@@ -98,7 +98,7 @@ def stream_work_sessions(
     gap = timedelta(minutes=gap_minutes)
     job = LiveJob(spark, data_dir, settings)
     table = job.keyed_table(
-        "sessions",
+        RESULT,
         "assignee string, started_at timestamp_ntz, ended_at timestamp_ntz, "
         "events bigint, answered bigint",
         ["assignee", "started_at"],

@@ -16,7 +16,7 @@ from reviewdesk.policy import QueuePolicy
 from reviewdesk.sources.schemas import FEEDBACK, QUESTIONS, STATUSES
 from reviewdesk.sources.scratch import materialize
 from reviewdesk.streaming.dedup import first_occurrences, thin_copies
-from reviewdesk.streaming.runner import LiveJob, StreamSettings
+from reviewdesk.streaming.runner import RESULT, LiveJob, StreamSettings
 
 
 def stream_open_complaints(
@@ -42,7 +42,7 @@ def stream_open_complaints(
         .agg(F.expr("min(created_at) AS first_at"), F.expr("max(created_at) AS latest_at"))
         .join(cleared, "uuid", "left_anti")
     )
-    table = job.keyed_table("complaints", still_open.schema.toDDL(), ["uuid"])
+    table = job.keyed_table(RESULT, still_open.schema.toDDL(), ["uuid"])
     job.run(job.for_each_batch(still_open, table.upsert).outputMode("update"))
     return table.read()
 
@@ -80,8 +80,8 @@ def stream_answer_complaints(
     alerts = first_occurrences(matches).withColumn(
         "delay_seconds", seconds_between("answered_at", "complained_at")
     )
-    job.run(job.append_to("alerts", alerts))
-    return job.read_appended("alerts", alerts)
+    job.run(job.append_to(RESULT, alerts))
+    return job.read_appended(RESULT, alerts)
 
 
 def stream_overdue_questions(
@@ -98,7 +98,7 @@ def stream_overdue_questions(
     job = LiveJob(spark, data_dir, settings)
     times = "uuid string, {} timestamp_ntz, closed_at timestamp_ntz"
     progress = job.keyed_table("progress", times.format("asked_at"), ["uuid"])
-    overdue = job.keyed_table("overdue", times.format("due_at"), ["uuid"])
+    overdue = job.keyed_table(RESULT, times.format("due_at"), ["uuid"])
     clock = job.log("clock", "seen_at timestamp_ntz")
     due_at = F.col("asked_at") + timedelta(minutes=allowed_minutes)
 

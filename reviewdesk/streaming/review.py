@@ -17,7 +17,7 @@ from reviewdesk.policy import QueuePolicy
 from reviewdesk.sources.schemas import ASSESSMENTS, FEEDBACK, STATUSES
 from reviewdesk.sources.scratch import materialize
 from reviewdesk.sources.tables import Tables
-from reviewdesk.streaming.runner import LiveJob, StreamSettings
+from reviewdesk.streaming.runner import RESULT, LiveJob, StreamSettings
 
 _PERSON_DAY = ["assignee", "day"]
 
@@ -33,7 +33,7 @@ def stream_newcomer_days(
     Only the first days are kept, since a day that has been pushed out can never return.
     """
     job = LiveJob(spark, data_dir, settings)
-    table = job.keyed_table("first_days", "assignee string, day date, num bigint", ["assignee"])
+    table = job.keyed_table(RESULT, "assignee string, day date, num bigint", ["assignee"])
 
     def keep_first(days: DataFrame) -> DataFrame:
         return first_days(days.select(*_PERSON_DAY).distinct(), policy)
@@ -57,7 +57,7 @@ def stream_review_coverage(
     job = LiveJob(spark, data_dir, settings)
     facts = job.log("facts", "question_uuid string, assignee string, day date, is_review boolean")
     table = job.keyed_table(
-        "coverage",
+        RESULT,
         "assignee string, day date, total_solved bigint, assessed bigint, percent_assessed double",
         _PERSON_DAY,
     )
@@ -125,7 +125,7 @@ def stream_review_queue(
     )
     arrivals = job.log("arrivals", incoming.schema.toDDL())
     queue = job.keyed_table(
-        "queue",
+        RESULT,
         "part string, assignee string, uuid string, num bigint, priority timestamp_ntz, "
         "percent_assessed double",
         ["part"],

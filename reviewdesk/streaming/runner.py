@@ -18,6 +18,9 @@ from reviewdesk.sources.schemas import SCHEMAS
 from reviewdesk.sources.scratch import scratch_path, scratch_scope
 from reviewdesk.sources.tables import Tables, table_path
 
+# The name under which every job keeps its main table.
+RESULT = "result"
+
 # A replay takes stored history in at least this many batches.
 _REPLAY_BATCHES = 3
 
@@ -161,6 +164,14 @@ class LiveJob:
         return copy, max(_REPLAY_BATCHES, len(matching_paths(self._spark, f"{copy}/part-*")))
 
 
+def read_live_table(spark: SparkSession, state_dir: str | PathLike) -> DataFrame:
+    """A live job's main table as of its last complete batch, also while the job is running."""
+    path = f"{state_dir}/{RESULT}"
+    if matching_paths(spark, f"{path}/_spark_metadata"):
+        return spark.read.parquet(path)
+    return KeyedTable.open(spark, path).read()
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open; a query keeps those it starts with."""

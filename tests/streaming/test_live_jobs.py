@@ -10,7 +10,7 @@ from reviewdesk.catalog import jobs
 from reviewdesk.operators.skew import HOT_GROUP_ROWS
 from reviewdesk.plain_sql import plain_sql
 from reviewdesk.sources.incremental import KeyedTable
-from reviewdesk.streaming import StreamSettings, activity, alerts, review
+from reviewdesk.streaming import StreamSettings, activity, alerts, read_live_table, review
 from tests.awkward_data import awkward_tables
 from tests.support import (
     account,
@@ -78,7 +78,10 @@ def test_shuffled_deliveries_with_restarts(deliver, tmp_path, monkeypatch, name)
     else:
         deliver(job, **third(1))
     deliver(job, **third(2))
-    assert_matches_sql(deliver(job), tmp_path / "landing", plain_sql(name))
+    result = deliver(job)
+    assert_matches_sql(result, tmp_path / "landing", plain_sql(name))
+    stored = read_live_table(result.sparkSession, tmp_path / "state")
+    assert_same_rows(rows_of(stored, *result.columns), rows_of(result))
 
 
 def test_unusable_rows_are_quarantined(spark, deliver, tmp_path):
@@ -163,6 +166,7 @@ def test_with_an_interval_the_job_follows_new_files_until_stopped(spark, tmp_pat
     worker.start()
     try:
         wait_for_batch(0)
+        assert rows_of(read_live_table(spark, settings.state_dir), "events") == [(1,)]
         write_tables(folder, statuses=[row])
         wait_for_batch(1)
     finally:
