@@ -42,11 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = materialize(_choose_leaders(edges, seed), "leaders")
         contractions.append(leaders)
         edges = materialize(_contract(edges, leaders), "edges")
-        if edges.count() <= _task_edges(edges):
+        if edges.isEmpty():
             break
-    labels = edges.groupBy().applyInPandas(
-        graph_kernels.label_components, "node string, label string"
-    )
+    labels = contractions.pop().withColumnRenamed("leader", "label")
     for leaders in reversed(contractions):
         labels = skew_join(
             leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left"

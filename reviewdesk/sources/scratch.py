@@ -3,10 +3,10 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from reviewdesk.session import is_local
 from reviewdesk.sources.files import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -49,10 +50,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the table outlives any executor. It also cuts the lineage, lets each
     consumer read only its columns, and gives the planner a true size to choose joins by.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _store(scratch_path(rows.sparkSession, label), rows)
+
+
+@contextmanager
+def materialize_step(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that stores a step's one result, and free all else that the step wrote.
+
+    Scratch tables made inside the block are removed at its end, and Spark drops the shuffle
+    files of each job in it, so a long chain of steps needs only the disk of the largest.
+    """
+    store = partial(_store, scratch_path(spark, label))
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        with scratch_scope(spark):
+            yield store
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
+def _store(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
