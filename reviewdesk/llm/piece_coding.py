@@ -7,7 +7,6 @@ cuts its texts at those points and searches each distinct part once.
 
 import re
 from collections.abc import Callable
-from itertools import pairwise
 from os import PathLike
 
 import numpy as np
@@ -17,14 +16,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewdesk.llm.batches import map_texts, split_before_spaces
+from reviewdesk.llm.batches import byte_slices, map_texts, split_before_spaces
 from reviewdesk.llm.columns import text_bytes
-from reviewdesk.llm.piece_transducer import START, WORD, PieceTransducer
+from reviewdesk.llm.piece_transducer import START, WORD, WORD_MARK, PieceTransducer
 from reviewdesk.llm.sources import read_tokenizer
 
 # Texts are searched in slices of this size; larger ones repeat more of their words.
-_SLICE_BYTES = 16 << 20
-_PARTS_AT_ONCE = 1 << 15
+_SLICE_BYTES = 32 << 20
+_TREE_BYTES = 1 << 18
 
 _IDS = pa.list_(pa.int32())
 _ENCODING = pa.struct({"token_ids": _IDS, "round_trip": pa.bool_()})
@@ -45,8 +44,11 @@ def encode_pieces(docs: DataFrame, model_path: str | PathLike) -> DataFrame:
 
         def encode(bodies: pa.Array) -> pa.Array:
             ids = _encode(machine, accepts, bodies)
-            same = pc.equal(_decode(machine, ids).cast(bodies.type), bodies)
-            return pa.StructArray.from_arrays([ids, same], fields=list(_ENCODING))
+            same = [
+                pc.equal(_decode(machine, ids[rows]).cast(bodies.type), bodies[rows])
+                for rows in byte_slices(bodies)
+            ]
+            return pa.StructArray.from_arrays([ids, pa.concat_arrays(same)], fields=list(_ENCODING))
 
         return encode
 
@@ -94,28 +96,28 @@ def _search(machine: PieceTransducer, accepts: Callable, parts: pa.Array, state:
     """The ids of each part."""
     order = pc.sort_indices(parts)
     ordered = parts.take(order).cast(pa.large_string())
-    inputs = (
-        part
-        for start in range(0, len(ordered), _PARTS_AT_ONCE)
-        for part in ordered[start : start + _PARTS_AT_ONCE].to_pylist()
-    )
-    outputs = list(machine.shortest_paths(inputs, state, accepts))
-    offsets = np.cumsum([0, *map(len, outputs)]) // 4
-    ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(outputs), "<i4"))
-    return ids.take(pc.sort_indices(order))
+    found = []
+    for rows in byte_slices(ordered, _TREE_BYTES):
+        inputs = [machine.normalise(part, state) for part in ordered[rows].to_pylist()]
+        ids, offsets = machine.shortest_paths(inputs, accepts)
+        found.append(pa.ListArray.from_arrays(offsets, ids))
+    return pa.chunked_array(found, _IDS).combine_chunks().take(pc.sort_indices(order))
 
 
 def _decode(machine: PieceTransducer, ids: pa.Array) -> pa.Array:
-    surfaces = pa.array(machine.surfaces, pa.binary())
-    values = ids.values.fill_null(machine.unknown_id).to_numpy()
+    numbers, offsets = ids.flatten().fill_null(-1).to_numpy(), ids.offsets.to_numpy()
+    offsets = offsets - offsets[0]
+    is_known = (numbers >= 0) & (numbers < len(machine.pieces))
+    numbers = np.where(is_known, numbers, machine.unknown_id)
+    surfaces = pa.array(machine.surfaces, pa.binary()).take(numbers)
+    bodies = pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces), b"")
+    # A first word mark is the dummy prefix, unless the normaliser leaves leading spaces alone.
+    drops_mark = machine.normalise(" ", START) != WORD_MARK
     texts = []
-    for start, stop in pairwise(ids.offsets.to_pylist()):
-        own = values[start:stop]
-        own = np.where((own >= 0) & (own < len(surfaces)), own, machine.unknown_id)
-        spelled = pa.ListArray.from_arrays([0, len(own)], surfaces.take(own))
-        body = pc.binary_join(spelled, b"")[0].as_py()
-        first = next((number for number in own if machine.surfaces[number]), None)
-        texts.append(_repaired(body[1:] if first in machine.prefixed_ids else body))
+    for body, start, stop in zip(bodies, offsets, offsets[1:]):
+        spelling = (machine.pieces[n] for n in numbers[start:stop] if machine.surfaces[n])
+        skipped = drops_mark and next(spelling, "").startswith(WORD_MARK)
+        texts.append(_repaired(body.as_py()[skipped:]))
     return pa.array(texts, pa.string())
 
 

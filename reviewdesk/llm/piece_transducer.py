@@ -2,24 +2,27 @@
 
 1. The *normaliser* adds the dummy prefix, squeezes spaces if the model says so, and writes
    the word mark for a space.
-2. The *lexicon* is the closure of a trie over the pieces. The arc that completes a piece
-   writes its id and weighs its negated score. A fallback arc reads any character that is not
-   a piece, and writes the ids of its UTF-8 bytes.
+2. The *lexicon* is the closure of a trie over the pieces. Completing a piece writes its id
+   and weighs its negated score. A fallback arc reads any character that is not a piece, and
+   writes the ids of its UTF-8 bytes.
 3. A BPE model also has an *acceptor* of piece pairs. A sequence is the one that merging
    gives exactly if merging keeps each adjacent pair as it is (Berglund and van der Merwe,
    2023), so other pairs get infinite weight. Its arcs are worked out as they are met.
 
-The cascade is composed with an input character by character, and the shortest path through
-the result spells the encoding.
+Composing inputs with the cascade gives a lattice, whose shortest paths spell their encodings.
+Many inputs are composed at once, as a tree in which they share their prefixes.
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
 from math import inf
 
+import numpy as np
+import pandas as pd
 from sentencepiece import sentencepiece_model_pb2 as proto
 
 WORD_MARK = "▁"
@@ -28,30 +31,29 @@ WORD_MARK = "▁"
 START, WORD, GAP = range(3)
 
 _UNKNOWN_PENALTY = 10.0
-
-# Inputs share the search for at most this many leading characters.
-_SHARED_PREFIX = 32
-
-# A path is (weight, last piece, that piece's ids, the path before it).
-_EMPTY_PATH = (0.0, "", b"", None)
+_CODE_POINT_BITS = 21
+_STATES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
 class PieceTransducer:
-    """The compiled machines. Output labels are ids as little-endian 32-bit integers.
+    """The compiled machines.
 
     ``normaliser[state][is_space]`` is the next state and what is written before any character
-    that is copied. A state of the ``lexicon`` maps a character to the arc (next state, piece
-    completed or None, labels, weight). ``surfaces`` is the inverse: the bytes of every id.
+    that is copied. The trie is read from a piece's end: ``lexicon`` holds a state and a code
+    point for each arc, arc ``i`` leads to state ``i + 1``, and it completes ``completed[i]``
+    unless that is -1. A label beyond the pieces is a fallback, and counts on by code point.
+    ``surfaces`` is the inverse machine, with the bytes of every id.
     """
 
     normaliser: dict[int, tuple[tuple[int, str], tuple[int, str]]]
-    lexicon: dict[str, tuple]
-    byte_labels: dict[int, bytes]
-    fallback_weight: float
+    lexicon: pd.Index
+    completed: np.ndarray
+    weights: np.ndarray
+    byte_ids: np.ndarray
+    pieces: list[str]
     merge_scores: dict[str, float]
     surfaces: list[bytes]
-    prefixed_ids: frozenset[int]
     unknown_id: int
 
     @classmethod
@@ -59,101 +61,154 @@ class PieceTransducer:
         """Compile a BPE or unigram model with byte fallback. Others raise ``ValueError``."""
         model = proto.ModelProto.FromString(serialized)
         _require_support(model)
-        spec = model.normalizer_spec
-        lexicon, byte_labels, scores, surfaces, marked = {}, {}, {}, [], set()
+        trainer, spec = model.trainer_spec, model.normalizer_spec
+        pieces = [entry.piece if entry.type == entry.NORMAL else "" for entry in model.pieces]
+        scores = {piece: entry.score for piece, entry in zip(pieces, model.pieces) if piece}
+        surfaces = [piece.replace(WORD_MARK, " ").encode() for piece in pieces]
+        surfaces[trainer.unk_id] = trainer.unk_surface.encode()
+        byte_ids = np.zeros(256, np.int32)
         for number, entry in enumerate(model.pieces):
-            label, surface = number.to_bytes(4, "little"), b""
-            if entry.type == entry.NORMAL:
-                _add_piece(lexicon, entry.piece, label, -entry.score)
-                scores[entry.piece] = entry.score
-                surface = entry.piece.replace(WORD_MARK, " ").encode()
-                if entry.piece.startswith(WORD_MARK):
-                    marked.add(number)
-            elif entry.type == entry.BYTE:
-                surface = bytes.fromhex(entry.piece[3:5])
-                byte_labels[surface[0]] = label
-            elif entry.type == entry.UNKNOWN:
-                surface = model.trainer_spec.unk_surface.encode()
-            surfaces.append(surface)
+            if entry.type == entry.BYTE:
+                surfaces[number] = bytes.fromhex(entry.piece[3:5])
+                byte_ids[surfaces[number][0]] = number
+        fallback_score = min(scores.values()) - _UNKNOWN_PENALTY
         return cls(
             _normaliser(WORD_MARK * spec.add_dummy_prefix, spec.remove_extra_whitespaces),
-            lexicon,
-            byte_labels,
-            _UNKNOWN_PENALTY - min(scores.values()),
-            scores if model.trainer_spec.model_type == model.trainer_spec.BPE else {},
+            *_trie(pieces),
+            -np.array([*(entry.score for entry in model.pieces), fallback_score]),
+            byte_ids,
+            pieces,
+            scores if trainer.model_type == trainer.BPE else {},
             surfaces,
-            frozenset(marked if spec.add_dummy_prefix or spec.remove_extra_whitespaces else ()),
-            model.trainer_spec.unk_id,
+            trainer.unk_id,
         )
 
-    def pair_acceptor(self) -> Callable[[str, str], bool]:
-        """Whether the acceptor has an arc from the state of one piece (or "") over another."""
+    def normalise(self, text: str, state: int) -> str:
+        """What the normaliser writes for a text, starting in ``state``."""
+        written = []
+        for number, word in enumerate(text.split(" ")):
+            if number:
+                state, marks = self.normaliser[state][True]
+                written.append(marks)
+            if word:
+                state, marks = self.normaliser[state][False]
+                written.append(marks + word)
+        return "".join(written)
+
+    def pair_acceptor(self) -> Callable[[int, int], bool]:
+        """Whether the acceptor has an arc from one label over another. It starts at the unknown."""
         score = self.merge_scores.get
 
+        def spelled(label: int) -> str:
+            return self.pieces[label] if label < len(self.pieces) else chr(label - len(self.pieces))
+
         @lru_cache(maxsize=1 << 18)
-        def stays_apart(left: str, right: str) -> bool:
-            symbols = list(left + right)
+        def stays_apart(left: int, right: int) -> bool:
+            pair = [piece for piece in (spelled(left), spelled(right)) if piece]
+            symbols = list("".join(pair))
             while True:
                 merges = [score(first + second, -inf) for first, second in pairwise(symbols)]
                 if (best := max(merges, default=-inf)) == -inf:
-                    return symbols == ([left, right] if left else [right])
+                    return symbols == pair
                 at = merges.index(best)
                 symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
         return stays_apart if self.merge_scores else lambda left, right: True
 
     def shortest_paths(
-        self, inputs: Iterable[str], state: int, accepts: Callable[[str, str], bool]
-    ) -> Iterator[bytes]:
-        """The output of each input's shortest path, with the normaliser first in ``state``.
+        self, inputs: Sequence[str], accepts: Callable[[int, int], bool]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all normalised inputs end to end, and where each input's ids start.
 
-        An input resumes the search of the one before it where they part, so sort them.
-        """
-        lexicon, normaliser = self.lexicon, self.normaliser
-        searched, previous = [(state, [(lexicon, _EMPTY_PATH)])], ""
-        for text in inputs:
-            shared = 0
-            for own, other in zip(text, previous):
-                if own != other:
-                    break
-                shared += 1
-            del searched[shared + 1 :]
-            state, frontier = searched[-1]
-            for character in text[shared:]:
-                is_space = character == " "
-                state, written = normaliser[state][is_space]
-                for symbol in written if is_space else written + character:
-                    frontier = self._advance(frontier, symbol, accepts)
-                if len(searched) <= _SHARED_PREFIX:
-                    searched.append((state, frontier))
-            previous, path, labels = text[:_SHARED_PREFIX], frontier[-1][1], []
-            while path:
-                _, _, label, path = path
-                labels.append(label)
-            yield b"".join(reversed(labels))
-
-    def _advance(self, frontier: list, symbol: str, accepts: Callable[[str, str], bool]) -> list:
-        """Follow one symbol from every live lexicon state; the start state comes last.
-
-        Only the lightest path back to the start is kept. That loses nothing under the pair
-        acceptor either, since it admits a single path for any input.
+        A state of the lattice keeps only its lightest path. That loses nothing under the pair
+        acceptor either, which admits a single path for any prefix.
         """
-        onward, best, lightest = [], None, inf
-        for state, path in frontier:
-            if symbol in state:
-                target, piece, label, weight = state[symbol]
-                if target:
-                    onward.append((target, path))
-                if piece and path[0] + weight < lightest and accepts(path[1], piece):
-                    lightest = path[0] + weight
-                    best = (lightest, piece, label, path)
-        if symbol not in self.lexicon or not self.lexicon[symbol][1]:
-            path = frontier[-1][1]
-            if path[0] + self.fallback_weight < lightest and accepts(path[1], symbol):
-                labels = b"".join(self.byte_labels[byte] for byte in symbol.encode())
-                best = (path[0] + self.fallback_weight, symbol, labels, path)
-        onward.append((self.lexicon, best))
-        return onward
+        tree = _PrefixTree.of(inputs)
+        distance = array("d", [0.0]) + array("d", [inf]) * len(tree.ends)
+        entered_by = array("i", [self.unknown_id]) * len(distance)
+        parent = array("i", [0]) * len(distance)
+        for arcs in self._compose(tree):
+            for source, target, label, weight in zip(*(field.tolist() for field in arcs)):
+                weight += distance[source]
+                if weight < distance[target] and accepts(entered_by[source], label):
+                    distance[target], entered_by[target], parent[target] = weight, label, source
+        states, offsets = _paths_to(tree.finals, np.asarray(parent))
+        return self._spell_bytes(np.asarray(entered_by)[states], offsets)
+
+    def _compose(self, tree: "_PrefixTree") -> Iterator[list[np.ndarray]]:
+        """Source, target, label and weight of the lattice's arcs, in the order of their targets."""
+        for first in range(0, len(tree.ends), _STATES_AT_ONCE):
+            at = tree.ends[first : first + _STATES_AT_ONCE]
+            targets, states, found = tree.after[at], np.zeros(len(at), np.int64), []
+            while len(at):
+                arcs = self.lexicon.get_indexer(states << _CODE_POINT_BITS | tree.symbols[at])
+                labels = np.where(arcs < 0, -1, self.completed[arcs])
+                if not found:
+                    labels = np.where(labels < 0, len(self.pieces) + tree.symbols[at], labels)
+                found.append(np.stack([tree.before[at], targets, labels])[:, labels >= 0])
+                onward = (arcs >= 0) & (tree.before[at] > 0)
+                at, targets, states = at[onward] - 1, targets[onward], arcs[onward] + 1
+            arcs = np.hstack(found[::-1])
+            arcs = arcs.take(np.argsort(arcs[1], kind="stable"), axis=1)
+            yield [*arcs, self.weights.take(arcs[2], mode="clip")]
+
+    def _spell_bytes(self, labels: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        points = labels - len(self.pieces)
+        widths = 1 + np.searchsorted([0x80, 0x800, 0x10000], points, "right")
+        ids = np.repeat(labels, widths)
+        unknown = "".join(map(chr, points[points >= 0].tolist())).encode()
+        ids[ids >= len(self.pieces)] = self.byte_ids[np.frombuffer(unknown, np.uint8)]
+        return ids, np.append(0, np.cumsum(widths))[offsets]
+
+
+@dataclass(frozen=True)
+class _PrefixTree:
+    """An acceptor of some inputs, each of which shares its prefix with the one before it.
+
+    Each of their ``symbols`` leads from the state ``before`` it to that ``after`` it. State 0 is
+    the root, state ``i + 1`` is first reached by symbol ``ends[i]``, and inputs end in ``finals``.
+    """
+
+    symbols: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+    ends: np.ndarray
+    finals: np.ndarray
+
+    @classmethod
+    def of(cls, inputs: Sequence[str]) -> "_PrefixTree":
+        symbols = np.frombuffer("".join(inputs).encode("utf-32-le"), "<i4")
+        lengths = np.fromiter(map(len, inputs), np.int32, len(inputs))
+        sizes = lengths[lengths > 0]
+        starts = np.cumsum(sizes, dtype=np.int32) - sizes
+        at = np.arange(len(symbols), dtype=np.int32)
+        depth, back = at - np.repeat(starts, sizes), np.repeat(np.diff(starts, prepend=0), sizes)
+        differs = np.cumsum((depth >= back) | (symbols != symbols[at - back]), dtype=np.int32)
+        is_new = differs > np.repeat(np.append(0, differs)[starts], sizes)
+        # A shared symbol takes the state of the last new one at its depth.
+        by_depth = np.argsort(depth.astype(np.min_scalar_type(lengths.max())), kind="stable")
+        after = np.empty_like(at)
+        after[by_depth] = np.cumsum(is_new)[by_depth[np.maximum.accumulate(at * is_new[by_depth])]]
+        finals = np.zeros_like(lengths)
+        finals[lengths > 0] = after[starts + sizes - 1]
+        return cls(symbols, np.roll(after, 1) * (depth > 0), after, np.flatnonzero(is_new), finals)
+
+
+def _paths_to(finals: np.ndarray, parent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The states after the root on the way to each final one, and where each path starts.
+
+    Each step doubles both the known part of every path and the stride of ``parent``.
+    """
+    owner = np.flatnonzero(finals)
+    state, behind, stride = finals[owner], np.zeros_like(owner), 1
+    while (onward := np.flatnonzero(parent[state])).size:
+        owner, behind = np.append(owner, owner[onward]), np.append(behind, behind[onward] + stride)
+        state = np.append(state, parent[state[onward]])
+        parent, stride = parent[parent], 2 * stride
+    offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=len(finals))))
+    states = np.empty_like(state)
+    states[offsets[owner + 1] - 1 - behind] = state
+    return states, offsets
 
 
 def _require_support(model) -> None:
@@ -186,8 +241,11 @@ def _normaliser(prefix: str, squeeze: bool) -> dict:
     }
 
 
-def _add_piece(state: dict, piece: str, label: bytes, weight: float) -> None:
-    for symbol in piece[:-1]:
-        state = state.setdefault(symbol, ({}, None, b"", inf))[0]
-    target = state[piece[-1]][0] if piece[-1] in state else {}
-    state[piece[-1]] = (target, piece, label, weight)
+def _trie(pieces: Sequence[str]) -> tuple[pd.Index, np.ndarray]:
+    targets, completed = {}, {}
+    for number, piece in enumerate(pieces):
+        state = 0
+        for symbol in reversed(piece):
+            state = targets.setdefault(state << _CODE_POINT_BITS | ord(symbol), len(targets) + 1)
+        completed[state] = number
+    return pd.Index(list(targets)), np.array([completed.get(state, -1) for state in targets.values()])
