@@ -203,6 +203,7 @@ def _predict(model: LanguageModel, places: dict[str, int], texts: pa.Array) -> p
         margins = (costs - costs.min(axis=0)) / np.sqrt(np.maximum(n_words, 1))
         known_share = per_text(real * (sizes > 0)) / np.maximum(n_words, 1)
         score = known_share / (10.0**-margins).sum(axis=0)
-        names = np.where(n_words > 0, np.array(model.languages, object)[costs.argmin(axis=0)], names)
+        winners = np.array(model.languages, object)[costs.argmin(axis=0)]
+        names = np.where(n_words > 0, winners, names)
     columns = [pa.array(names, pa.string()), pa.array(score), pa.array(n_words)]
     return pa.StructArray.from_arrays(columns, fields=list(_PREDICTION))

@@ -152,7 +152,9 @@ class PieceTransducer:
             arcs = arcs.take(np.argsort(arcs[1], kind="stable"), axis=1)
             yield [*arcs, self.weights.take(arcs[2], mode="clip")]
 
-    def _spell_bytes(self, labels: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _spell_bytes(
+        self, labels: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         points = labels - len(self.pieces)
         widths = 1 + np.searchsorted([0x80, 0x800, 0x10000], points, "right")
         ids = np.repeat(labels, widths)
@@ -248,4 +250,5 @@ def _trie(pieces: Sequence[str]) -> tuple[pd.Index, np.ndarray]:
         for symbol in reversed(piece):
             state = targets.setdefault(state << _CODE_POINT_BITS | ord(symbol), len(targets) + 1)
         completed[state] = number
-    return pd.Index(list(targets)), np.array([completed.get(state, -1) for state in targets.values()])
+    outputs = [completed.get(state, -1) for state in targets.values()]
+    return pd.Index(list(targets)), np.array(outputs)

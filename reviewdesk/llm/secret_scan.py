@@ -10,7 +10,7 @@ Only built-in Spark functions are used, and nothing is shuffled.
 
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import log2
 
@@ -104,7 +104,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", **rules: Sequence) -
         def between(characters: Column) -> Column:
             def spell(gap: Column) -> Column:
                 offsets = indices(gap["stop"] - gap["start"])
-                return F.array_join(F.transform(offsets, lambda i: characters[gap["start"] + i]), "")
+                return F.concat_ws("", F.transform(offsets, lambda i: characters[gap["start"] + i]))
 
             return F.array_join(F.transform(gaps, spell), mask)
 
@@ -239,7 +239,7 @@ def _matches(text: Column, regex: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(regex), 0), located)
 
 
-def _scan(values: Column, combine) -> Column:
+def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running results of ``combine`` over an array, by doubling, since appending would copy."""
 
     def double(sums: Column, level: Column) -> Column:
@@ -248,6 +248,7 @@ def _scan(values: Column, combine) -> Column:
             sums, lambda own, i: F.when(i < stride, own).otherwise(combine(sums[i - stride], own))
         )
 
-    return let(
-        values, lambda own: F.aggregate(indices(F.ceil(F.log2(F.size(own))).cast("int")), own, double)
-    )
+    def scanned(own: Column) -> Column:
+        return F.aggregate(indices(F.ceil(F.log2(F.size(own))).cast("int")), own, double)
+
+    return let(values, scanned)

@@ -125,7 +125,8 @@ def _quantise(rows: DataFrame, dimension: str, bits: int) -> Column:
         .take(1 << bits)
     )
     cells = [found.cell for found in occupied]
-    lowest = [occupied[bisect_left(cells, cell + 1)].lowest for cell in range(max(cells, default=0))]
+    above = (bisect_left(cells, cell + 1) for cell in range(max(cells, default=0)))
+    lowest = [occupied[place].lowest for place in above]
     borders = F.lit(lowest).cast(f"array<{values.dtypes[0][1]}>")
 
     def search(cell: Column, step: Column) -> Column:

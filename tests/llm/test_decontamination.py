@@ -65,7 +65,8 @@ def test_a_hash_hit_on_other_words_is_rejected(monkeypatch):
 def test_odd_rows_with_a_passage_are_dropped(odd_docs, make_docs):
     passage = prose("shared", 12)
     kept = decontamination.drop_contaminated(odd_docs, make_docs([(1, passage)], ITEM))
-    assert_documents(kept, [row for row in odd_documents() if passage not in (row[1] or "").lower()])
+    clean = [row for row in odd_documents() if passage not in (row[1] or "").lower()]
+    assert_documents(kept, clean)
 
 
 def test_empty_tables(odd_docs, no_docs, make_docs):

@@ -32,7 +32,8 @@ def model(spark, tmp_path_factory):
 
 def test_worked_by_hand(model, make_docs):
     texts = ["Kakakakaka!", "torikatorikato", "wexwexwexwexwex", "xb", "日本語", "12 + 3", "", None]
-    found = sorted(rows_of(language_id.identify_languages(make_docs(list(enumerate(texts))), model)))
+    docs = make_docs(list(enumerate(texts)))
+    found = sorted(rows_of(language_id.identify_languages(docs, model)))
     assert model.languages == ["kt", "zw"]
     assert [lang for _, lang, _ in found] == ["zw", "kt", "zw", "zw", "kt", "und", "und", "und"]
     assert [round(score, 1) for _, _, score in found] == [1, 1, 1, 1, 0, 0, 0, 0]

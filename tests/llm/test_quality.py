@@ -69,7 +69,8 @@ def test_ablations_count_what_one_rule_alone_decides(spoiled):
 
 def test_two_policy_versions_are_compared(spoiled):
     moves = quality.compare_policies(spoiled[1], quality.BASE_POLICY, quality.STANDARD_POLICY)
-    assert sorted(rows_of(moves.drop("n_words"))) == [(False, False, 2), (True, False, 7), (True, True, 2)]
+    expected = [(False, False, 2), (True, False, 7), (True, True, 2)]
+    assert sorted(rows_of(moves.drop("n_words"))) == expected
 
 
 def test_random_and_odd_texts_match_brute_force(make_docs):
@@ -77,7 +78,8 @@ def test_random_and_odd_texts_match_brute_force(make_docs):
     pieces = ["a ", "b ", "ab ", "A\n", "\n", "#\t", " ", "😀"]
     rows = odd_documents() + [(100 + n, "".join(draw.choices(pieces, k=n))) for n in range(300)]
     ledger = quality.build_ledger(with_clashing_columns(make_docs(rows)))
-    assert_same_rows(rows_of(ledger, "doc_id", *BASE), [(n, *brute_force(text)) for n, text in rows])
+    expected = [(n, *brute_force(text)) for n, text in rows]
+    assert_same_rows(rows_of(ledger, "doc_id", *BASE), expected)
 
 
 def test_empty_table(no_docs):

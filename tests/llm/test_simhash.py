@@ -56,7 +56,8 @@ def test_a_segment_has_one_or_six_nearby_codewords():
 
 @pytest.mark.parametrize("value", [0, -1, 0x3A5C_96F0_1B2D_E487])
 def test_every_error_of_up_to_three_bits_leaves_a_shared_key(value):
-    errors = [sum(1 << bit for bit in bits) for n in (1, 2, 3) for bits in combinations(range(64), n)]
+    places = (bits for count in (1, 2, 3) for bits in combinations(range(64), count))
+    errors = [sum(1 << bit for bit in bits) for bits in places]
     others = np.array(errors, np.uint64).view(np.int64) ^ value
     met = set()
     for (own, _, home), (keys, owners, _) in zip(fuzzy_keys(np.array([value])), fuzzy_keys(others)):
@@ -88,7 +89,7 @@ def test_odd_rows(odd_docs):
 
 def test_exactly_one_row_of_each_group_stays(make_docs):
     text, other = prose(1, 3000), prose(2, 50)
-    rows = [(5, text), (3, f"{text} more"), (None, text), (7, other), (7, other), (8, None), (9, " ")]
+    rows = [(5, text), (3, f"{text} more"), (None, text), *[(7, other)] * 2, (8, None), (9, " ")]
     kept = simhash.drop_near_duplicates(with_clashing_columns(make_docs(rows)))
     assert_documents(kept, [(3, f"{text} more"), (7, other), (8, None)])
 
@@ -103,5 +104,6 @@ def test_a_distance_beyond_the_promise_is_refused(no_docs):
 
 
 def test_sample_corpus_matches_brute_force(spark, sample_corpus):
-    expected = [(n, f"{value:016x}", first) for n, value, first in brute_force(stored_rows(sample_corpus))]
+    groups = brute_force(stored_rows(sample_corpus))
+    expected = [(n, f"{value:016x}", first) for n, value, first in groups]
     assert_same_rows(rows_of(queries.simhash_groups(spark, sample_corpus)), expected)
