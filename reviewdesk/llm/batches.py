@@ -66,17 +66,21 @@ def expand_texts(
     return rows.mapInArrow(expanded, StructType([*carried, *from_arrow_schema(fields)]))
 
 
+def flat_bytes(bodies: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end, and where each starts followed by their number."""
+    bodies = bodies.cast(pa.large_binary())
+    _, offsets, content = bodies.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(bodies) + 1, 8 * bodies.offset)
+    return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def split_before_spaces(bodies: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut UTF-8 texts before each space that follows a character which is surely not blank.
 
     Returns all the parts, and the index of each text's first part followed by their number.
     An empty text has no parts.
     """
-    bodies = bodies.cast(pa.large_binary())
-    _, offsets, content = bodies.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(bodies) + 1, 8 * bodies.offset)
-    data = np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
+    data, offsets = flat_bytes(bodies)
     spaces = np.flatnonzero(data == 0x20)
     last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
     # Outside ASCII, every blank and the word mark U+2581 starts with C2, E1, E2 or E3.

@@ -16,14 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reviewdesk.llm.planes import from_integers, pack, sort_keys, to_integers, unpack
+from reviewdesk.llm.planes import ascending, pack, sort_keys, unpack
 
 # These bound the sample and the broadcast borders. With more records, the ranges grow instead.
 _MAX_RANGES = 1 << 16
 _SAMPLES_PER_RANGE = 24
 
-_SLOT_BYTES = 4
-
 _FRAGMENT = pa.schema(
     dict.fromkeys(["range", "salt", "block", "size"], pa.int64()) | {"payload": pa.binary()}
 )
@@ -40,19 +38,18 @@ class Records(NamedTuple):
 
 @dataclass(frozen=True)
 class BlockStrings:
-    """Rows of ``block`` and packed ``symbols``: at most ``length`` in all, of ``width`` bytes."""
+    """Rows of ``block`` and its packed string of ``symbols``, at most ``length`` in all."""
 
     rows: DataFrame
-    width: int
     length: int
 
 
-class ByteOrder:
-    """Records that order as plain byte strings."""
+class FieldOrder:
+    """Records that order by their fields, first to last."""
 
     def sort(self, records: np.ndarray) -> np.ndarray:
         """The records' indices in ascending order."""
-        return np.argsort(sort_keys(records))
+        return ascending(sort_keys(records))
 
     def ties(self, ordered: np.ndarray) -> np.ndarray:
         """Whether each record after the first equals the one before it."""
@@ -66,7 +63,7 @@ class ByteOrder:
 def rank_records(
     blocks: DataFrame,
     describe: Callable[..., Records],
-    order: ByteOrder,
+    order: FieldOrder,
     most_records: int,
     range_size: int,
 ) -> BlockStrings:
@@ -80,25 +77,22 @@ def rank_records(
         partial(_sample, describe, _SAMPLES_PER_RANGE / range_size), "records binary"
     )
     borders, repeated = _choose_borders(sampled.toArrow()["records"].to_pylist(), order)
-    range_bytes = _bytes_for(len(repeated) + int(repeated.sum()))
-    rank_bytes = _bytes_for(16 * max(range_size, _SAMPLES_PER_RANGE))
+    # A rank is its range's number followed by these bits, which leave room for uneven ranges.
+    local_bits = (16 * max(range_size, _SAMPLES_PER_RANGE) - 1).bit_length()
+    rank_type = np.min_scalar_type(len(repeated) + int(repeated.sum()) + 1 << local_bits)
     ranked = (
         blocks.mapInArrow(
             partial(_scatter, describe, order, borders, repeated), from_arrow_schema(_FRAGMENT)
         )
         .groupBy("range", "salt")
         .applyInArrow(
-            lambda fragments: _rank_range(order, range_bytes, rank_bytes, fragments),
+            lambda fragments: _rank_range(order, local_bits, rank_type, fragments),
             from_arrow_schema(_FRAGMENT),
         )
         .groupBy("block")
         .applyInArrow(_gather, from_arrow_schema(_BLOCK))
     )
-    return BlockStrings(ranked, range_bytes + rank_bytes, most_records)
-
-
-def _bytes_for(largest: int) -> int:
-    return max(1, (largest.bit_length() + 7) // 8)
+    return BlockStrings(ranked, most_records)
 
 
 def _described(
@@ -106,7 +100,7 @@ def _described(
 ) -> Iterator[tuple[int, Records]]:
     for batch in batches:
         for block, *columns in zip(batch["block"], *batch.drop_columns(["block"]).columns):
-            records = describe(*(unpack(column.as_py()) for column in columns))
+            records = describe(*(unpack(column.as_py())[0] for column in columns))
             if len(records.slots):
                 yield block.as_py(), records
 
@@ -115,12 +109,15 @@ def _sample(
     describe: Callable[..., Records], rate: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block, records in _described(describe, batches):
-        drawn = np.flatnonzero(np.random.default_rng(block).random(len(records.slots)) < rate)
+        random, count = np.random.default_rng(block), len(records.slots)
+        drawn = random.choice(count, random.binomial(count, min(rate, 1)), replace=False)
         if len(drawn):
             yield pa.record_batch({"records": [pack(records.fetch(drawn))]})
 
 
-def _choose_borders(samples: list[bytes], order: ByteOrder) -> tuple[np.ndarray | None, np.ndarray]:
+def _choose_borders(
+    samples: list[bytes], order: FieldOrder
+) -> tuple[np.ndarray | None, np.ndarray]:
     """Distinct, evenly spaced records of the sample, and whether the sample repeats each."""
     if not samples:
         return None, np.zeros(0, bool)
@@ -133,7 +130,7 @@ def _choose_borders(samples: list[bytes], order: ByteOrder) -> tuple[np.ndarray
 
 def _scatter(
     describe: Callable[..., Records],
-    order: ByteOrder,
+    order: FieldOrder,
     borders: np.ndarray | None,
     repeated: np.ndarray,
     batches: Iterator[pa.RecordBatch],
@@ -148,7 +145,7 @@ def _scatter(
             uniform = order.search(borders[:, repeated], records, "right") > below
             ranges += below
         by_range = np.argsort(ranges.astype(np.min_scalar_type(ranges.max())), kind="stable")
-        payload = np.vstack([from_integers(slots, _SLOT_BYTES), records])
+        payload = np.vstack([slots.astype(np.uint32), records])
         fragments = [
             {
                 "range": ranges[own[0]],
@@ -169,29 +166,27 @@ def _split_runs(order: np.ndarray, labels: np.ndarray, planes: np.ndarray) -> It
 
 
 def _rank_range(
-    order: ByteOrder, range_bytes: int, rank_bytes: int, fragments: pa.Table
+    order: FieldOrder, local_bits: int, rank_type: np.dtype, fragments: pa.Table
 ) -> pa.Table:
     """Sort a range, compare neighbours, and answer each fragment with its slots and ranks."""
     parts = [unpack(payload.as_py()) for payload in fragments["payload"]]
     cuts = np.cumsum([part.shape[1] for part in parts])[:-1]
-    slots, records = np.split(np.hstack(parts), [_SLOT_BYTES])
+    slots, records = np.split(np.hstack(parts), [1])
     del parts
-    ascending = order.sort(records)
-    ties = order.ties(records.take(ascending, axis=1))
+    in_order = order.sort(records)
+    ties = order.ties(records.take(in_order, axis=1))
     has_equal = np.append(ties, False) | np.append(fragments["salt"][0].as_py() >= 0, ties)
-    ranks = np.empty(len(ascending), np.int64)
-    ranks[ascending] = 2 * np.cumsum(np.append(True, ~ties)) + has_equal
-    if ranks.max() >> 8 * rank_bytes:
+    local = 2 * np.cumsum(np.append(True, ~ties)) + has_equal
+    if local[-1] >> local_bits:
         raise OverflowError("a range has far more distinct records than its sample promised")
-    ranks |= fragments["range"][0].as_py() << 8 * rank_bytes
-    answers = np.split(np.vstack([slots, from_integers(ranks, range_bytes + rank_bytes)]), cuts, 1)
+    ranks = np.empty(len(local), rank_type)
+    ranks[in_order] = fragments["range"][0].as_py() << local_bits | local
+    answers = np.split(np.vstack([slots, ranks]), cuts, axis=1)
     return fragments.drop_columns("payload").append_column("payload", pa.array(map(pack, answers)))
 
 
 def _gather(answers: pa.Table) -> pa.Table:
-    payload = np.hstack([unpack(answer.as_py()) for answer in answers["payload"]])
-    slots = to_integers(payload[:_SLOT_BYTES])
-    symbols = np.zeros((len(payload) - _SLOT_BYTES, answers["size"][0].as_py()), np.uint8)
-    for plane, values in zip(symbols, payload[_SLOT_BYTES:]):
-        plane[slots] = values
-    return pa.table({"block": answers["block"][:1], "symbols": [pack(symbols)]}, _BLOCK)
+    slots, ranks = np.hstack([unpack(answer.as_py()) for answer in answers["payload"]])
+    symbols = np.zeros(answers["size"][0].as_py(), ranks.dtype)
+    symbols[slots] = ranks
+    return pa.table({"block": answers["block"][:1], "symbols": [pack(symbols[None])]}, _BLOCK)

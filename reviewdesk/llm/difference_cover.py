@@ -12,88 +12,100 @@ The text lies in blocks, and the symbol 0 separates its strings. No prefix cross
 so a block's names stay in that block at every level. Every sort runs across all blocks.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
-from reviewdesk.llm.block_ranking import BlockStrings, ByteOrder, Records, rank_records
-from reviewdesk.llm.planes import sort_keys
+from reviewdesk.llm.block_ranking import BlockStrings, FieldOrder, Records, rank_records
+from reviewdesk.llm.planes import ascending, pack, sort_keys, unpack
 from reviewdesk.sources.scratch import materialize_step
 
-# Prefixes this short are sorted as they are, since a third of them would hold no triple.
-_SHALLOW = 4
+# Prefixes this short are sorted as they are, being hardly longer than a merge record.
+_SHALLOW = 13
+
+# Where the three ranks and the tail start among the fields of a merge record.
+_RANKS, _TAIL = 2, 5
 
 
 def rank_suffixes(text: BlockStrings, depth: int, range_size: int) -> BlockStrings:
-    """The inverse suffix array: each position's rank by the ``depth`` symbols that start there.
+    """The inverse suffix array of bytes: each position's rank by the ``depth`` that start there.
 
     Equal prefixes share a rank, and it is odd exactly if there are several. A position with
     fewer symbols left in its string has rank 0. A task sorts about ``range_size`` suffixes.
     """
 
-    def rank() -> BlockStrings:
-        if depth <= _SHALLOW:
-            prefixes = partial(_all_prefixes, depth)
-            return rank_records(text.rows, prefixes, ByteOrder(), text.length, range_size)
-        sampled_depth = (depth - 2) // 3
-        sampled = rank_suffixes(_name_triples(text, range_size), sampled_depth, range_size)
-        ranks = sampled.rows.withColumnRenamed("symbols", "ranks")
-        return rank_records(
-            text.rows.join(ranks.hint("merge"), "block"),
-            partial(_merge_records, range(3 * sampled_depth, depth)),
-            _MergeOrder(text.width, sampled.width),
-            text.length,
-            range_size,
-        )
-
-    return _stored(rank, text, "suffix-ranks")
-
+    def stored(step: Callable[[], BlockStrings], label: str) -> BlockStrings:
+        with materialize_step(text.rows.sparkSession, label) as store:
+            result = step()
+            return replace(result, rows=store(result.rows))
 
-def _name_triples(text: BlockStrings, range_size: int) -> BlockStrings:
-    """Per block, the names of the triples at 1 modulo 3 followed by those at 2 modulo 3."""
-
-    def rank() -> BlockStrings:
-        most = 2 * text.length // 3 + 1
-        return rank_records(text.rows, _sampled_triples, ByteOrder(), most, range_size)
-
-    return _stored(rank, text, "triple-names")
+    def name_triples(level: BlockStrings) -> BlockStrings:
+        length = 2 * level.length // 3 + 1
+        if level is text:
+            spelled = F.arrow_udf(_spell_triples, "binary")("symbols")
+            return BlockStrings(level.rows.withColumn("symbols", spelled), length)
+        return rank_records(level.rows, _sampled_triples, FieldOrder(), length, range_size)
 
+    def rank(level: BlockStrings, depth: int) -> BlockStrings:
+        if depth <= _SHALLOW:
+            prefixes = partial(_all_prefixes, depth)
+            return rank_records(level.rows, prefixes, FieldOrder(), level.length, range_size)
+        third = (depth - 2) // 3
+        sampled = stored(lambda: rank(stored(lambda: name_triples(level), "names"), third), "ranks")
+        ranks = sampled.rows.withColumnRenamed("symbols", "ranks").hint("merge")
+        suffixes = partial(_merge_records, range(3 * third, depth))
+        blocks = level.rows.join(ranks, "block")
+        return rank_records(blocks, suffixes, _MergeOrder(), level.length, range_size)
 
-def _stored(rank: Callable[[], BlockStrings], source: BlockStrings, label: str) -> BlockStrings:
-    """Keep the result of a step, and free the tables and shuffle files that led to it."""
-    with materialize_step(source.rows.sparkSession, label) as store:
-        ranked = rank()
-        return replace(ranked, rows=store(ranked.rows))
+    return stored(lambda: rank(text, depth), "ranks")
 
 
-def _starts(symbols: np.ndarray, offsets: range | list[int]) -> np.ndarray:
+def _starts(symbols: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
     """Whether each position has a symbol, not a separator, at all these offsets from it."""
-    size = symbols.shape[1]
-    present = np.append(symbols.any(axis=0), np.zeros(max(offsets), bool))
-    return np.logical_and.reduce([present[offset : offset + size] for offset in offsets])
+    present = np.append(symbols != 0, np.zeros(max(offsets), bool))
+    return reduce(np.logical_and, (present[offset:][: len(symbols)] for offset in offsets))
 
 
 def _read(symbols: np.ndarray, positions: np.ndarray, offsets: range) -> list[np.ndarray]:
-    return [symbols.take(positions + offset, axis=1) for offset in offsets]
+    return [symbols[offset:].take(positions) for offset in offsets]
+
+
+def _spell(fields: Sequence[np.ndarray]) -> np.ndarray:
+    """Up to four bytes as one integer, which keeps their order."""
+    return reduce(lambda left, right: left << 8 | right, fields, np.uint32(0))
 
 
 def _all_prefixes(depth: int, symbols: np.ndarray) -> Records:
     at = np.flatnonzero(_starts(symbols, range(depth)))
-    return Records(
-        symbols.shape[1], at, lambda chosen: np.vstack(_read(symbols, at[chosen], range(depth)))
-    )
+    return Records(len(symbols), at, lambda some: np.stack(_read(symbols, at[some], range(depth))))
 
 
 def _sampled_triples(symbols: np.ndarray) -> Records:
-    """The last triple of each residue overruns the block, so a separator parts the two halves."""
-    third = (symbols.shape[1] + 2) // 3
+    """The triples at 1 modulo 3, followed by those at 2 modulo 3.
+
+    The last triple of each kind overruns the block, so a separator parts the two halves.
+    """
+    half = (len(symbols) + 2) // 3
     sampled = _starts(symbols, range(3))
     sampled[::3] = False
     at = np.flatnonzero(sampled)
-    slots = at // 3 + (at % 3 - 1) * third
-    return Records(2 * third, slots, lambda chosen: np.vstack(_read(symbols, at[chosen], range(3))))
+    slots = at // 3 + (at % 3 - 1) * half
+    return Records(2 * half, slots, lambda some: np.stack(_read(symbols, at[some], range(3))))
+
+
+def _spell_triples(blocks: pa.Array) -> pa.Array:
+    """Triples of bytes need no sort: as integers, they are in order and as short as a rank."""
+    named = []
+    for block in blocks:
+        triples = _sampled_triples(unpack(block.as_py())[0])
+        names = np.zeros(triples.size, np.uint32)
+        names[triples.slots] = _spell(triples.fetch(slice(None)))
+        named.append(pack(names[None]))
+    return pa.array(named, pa.binary())
 
 
 def _merge_records(tail: range, symbols: np.ndarray, sampled_ranks: np.ndarray) -> Records:
@@ -101,70 +113,55 @@ def _merge_records(tail: range, symbols: np.ndarray, sampled_ranks: np.ndarray)
 
     The ranks reach a multiple of three deep, and the tail holds the symbols beyond.
     """
-    ranks = np.zeros((len(sampled_ranks), 3 * sampled_ranks.shape[1] // 2), np.uint8)
-    ranks[:, 1::3], ranks[:, 2::3] = np.split(sampled_ranks, 2, axis=1)
-    known = ranks.any(axis=0, keepdims=True)
-    known[:, ::3] = True
-    whole = _starts(symbols, [0, 1, *tail]) & _starts(known, range(3))[: symbols.shape[1]]
+    ranks = np.zeros(3 * len(sampled_ranks) // 2, sampled_ranks.dtype)
+    ranks[1::3], ranks[2::3] = np.split(sampled_ranks, 2)
+    known = ranks != 0
+    known[::3] = True
+    whole = _starts(symbols, [0, 1, *tail]) & _starts(known, range(3))[: len(symbols)]
     at = np.concatenate([3 * np.flatnonzero(whole[residue::3]) + residue for residue in range(3)])
 
-    def fetch(chosen: np.ndarray | slice) -> np.ndarray:
-        own = at[chosen]
-        fields = _read(symbols, own, range(2)), _read(ranks, own, range(3)), _read(symbols, own, tail)
-        return np.vstack([planes for field in fields for planes in field])
-
-    return Records(symbols.shape[1], at, fetch)
+    def fetch(some: np.ndarray | slice) -> np.ndarray:
+        last = _read(symbols, at[some], tail)
+        last = [_spell(last)] if symbols.itemsize == 1 else last
+        first = _read(symbols, at[some], range(2))
+        return np.stack(first + _read(ranks, at[some], range(3)) + last)
 
+    return Records(len(symbols), at, fetch)
 
-@dataclass(frozen=True)
-class _MergeOrder(ByteOrder):
-    """The order of merge records. A record's *gap* is the one of its ranks that is not sampled."""
 
-    symbol_width: int
-    rank_width: int
+class _MergeOrder(FieldOrder):
+    """The order of merge records. Of a record's three ranks, that at 0 modulo 3 is 0."""
 
     def sort(self, records: np.ndarray) -> np.ndarray:
-        is_sampled = self._rank(records, 0).any(axis=0)
-        sampled, remaining = np.flatnonzero(is_sampled), np.flatnonzero(~is_sampled)
-        sampled = sampled[np.argsort(self._keys(records, 0, sampled))]
-        remaining = remaining[np.argsort(self._keys(records, 1, remaining))]
+        has_rank = records[_RANKS:_TAIL] != 0
+        sampled, remaining = np.flatnonzero(has_rank[0]), np.flatnonzero(~has_rank[0])
+        sampled = sampled[ascending(_merge_keys(records, 0, sampled))]
+        remaining = remaining[ascending(_merge_keys(records, 1, remaining))]
         places = np.zeros(len(remaining), np.int64)
         for step in (1, 2):
-            comparable = sampled[self._rank(records, step).any(axis=0)[sampled]]
-            sought = self._keys(records, step, remaining)
-            places += np.searchsorted(self._keys(records, step, comparable), sought)
+            comparable = _merge_keys(records, step, sampled[has_rank[step][sampled]])
+            places += np.searchsorted(comparable, _merge_keys(records, step, remaining))
         return np.insert(sampled, places, remaining)
 
     def ties(self, ordered: np.ndarray) -> np.ndarray:
         same = ordered[:, 1:] == ordered[:, :-1]
-        ties = same[: 2 * self.symbol_width].all(axis=0) & self._tail(same).all(axis=0)
-        for step in range(3):
-            known = self._rank(ordered, step).any(axis=0)
-            ties &= self._rank(same, step).all(axis=0) | ~known[1:] | ~known[:-1]
-        return ties
+        lacking = ordered[_RANKS:_TAIL] == 0
+        same[_RANKS:_TAIL] |= lacking[:, 1:] | lacking[:, :-1]
+        return same.all(axis=0)
 
     def search(self, ordered: np.ndarray, records: np.ndarray, side: str) -> np.ndarray:
         places = np.zeros(records.shape[1], np.int64)
-        ordered_gaps, gaps = self._gaps(ordered), self._gaps(records)
-        for gap in range(3):
-            own = np.flatnonzero(gaps == gap)
-            first, second = (step for step in range(3) if step != gap)
-            for step, others in ((first, ordered_gaps != first), (second, ordered_gaps == first)):
-                keys = self._keys(ordered, step, np.flatnonzero(others))
-                places[own] += np.searchsorted(keys, self._keys(records, step, own), side)
+        for lacking in range(3):
+            own = np.flatnonzero(records[_RANKS + lacking] == 0)
+            first, second = (step for step in range(3) if step != lacking)
+            has_first = ordered[_RANKS + first] != 0
+            for step, others in ((first, has_first), (second, ~has_first)):
+                keys = _merge_keys(ordered, step, np.flatnonzero(others))
+                places[own] += np.searchsorted(keys, _merge_keys(records, step, own), side)
         return places
 
-    def _keys(self, records: np.ndarray, step: int, chosen: np.ndarray) -> np.ndarray:
-        """Keys that order the chosen records, all of which have a rank ``step`` symbols in."""
-        head = records[: step * self.symbol_width]
-        fields = (head, self._rank(records, step), self._tail(records))
-        return sort_keys(np.vstack([field.take(chosen, axis=1) for field in fields]))
-
-    def _rank(self, records: np.ndarray, step: int) -> np.ndarray:
-        return records[2 * self.symbol_width + step * self.rank_width :][: self.rank_width]
-
-    def _tail(self, records: np.ndarray) -> np.ndarray:
-        return records[2 * self.symbol_width + 3 * self.rank_width :]
 
-    def _gaps(self, records: np.ndarray) -> np.ndarray:
-        return sum(step * ~self._rank(records, step).any(axis=0) for step in (1, 2))
+def _merge_keys(records: np.ndarray, step: int, chosen: np.ndarray) -> np.ndarray:
+    """Keys that order the chosen records, all of which have a rank ``step`` symbols in."""
+    fields = (*records[:step], records[_RANKS + step], *records[_TAIL:])
+    return sort_keys(np.stack([field.take(chosen) for field in fields]))

@@ -1,37 +1,33 @@
-"""Arrays of fixed-width records, held as byte planes.
+"""Matrices of unsigned integers, in which each column is a record and each row a field.
 
-Column ``i`` of a ``uint8`` matrix is record ``i``, most significant byte first, so records
-order as byte strings. Many thousands travel as one compressed Spark value, at a fraction of
-the bytes and time that a row for each would take.
+Many thousands of records travel as one Spark value, compressed as byte planes, at a fraction
+of the bytes and time that a row for each would take.
 """
 
 import numpy as np
 import zstandard
 
 
-def from_integers(values: np.ndarray, width: int) -> np.ndarray:
-    """The records of ``width`` bytes that spell these non-negative integers."""
-    return np.stack([(values >> 8 * byte).astype(np.uint8) for byte in reversed(range(width))])
+def sort_keys(records: np.ndarray) -> np.ndarray:
+    """One byte string per record, which orders as its fields do."""
+    fields = np.stack(records, axis=1, dtype=records.dtype.newbyteorder(">"))
+    return fields.view(f"S{len(records) * records.itemsize}").ravel()
 
 
-def to_integers(planes: np.ndarray) -> np.ndarray:
-    """The integers that records of up to seven bytes spell."""
-    values = np.zeros(planes.shape[1], np.int64)
-    for plane in planes:
-        values = values << 8 | plane
-    return values
+def ascending(keys: np.ndarray) -> np.ndarray:
+    """The order of byte strings. Sorting their first bytes as integers does most of the work."""
+    rough = np.argsort(keys.astype("S8").view(">u8").astype(np.uint64))
+    return rough[np.argsort(keys.take(rough), kind="stable")]
 
 
-def sort_keys(planes: np.ndarray) -> np.ndarray:
-    """One byte string per record, for sorting and searching."""
-    return np.frombuffer(planes.tobytes(order="F"), f"S{len(planes)}")
-
-
-def pack(planes: np.ndarray) -> bytes:
+def pack(records: np.ndarray) -> bytes:
     """The matrix as one compressed value."""
-    return bytes([len(planes)]) + zstandard.compress(planes.tobytes(), 1)
+    planes = np.ascontiguousarray(records.ravel().view(np.uint8).reshape(-1, records.itemsize).T)
+    return bytes([len(records), records.itemsize]) + zstandard.compress(planes, 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The matrix that :func:`pack` was given."""
-    return np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    n_fields, width = packed[:2]
+    planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8).reshape(width, -1)
+    return np.stack(planes, axis=1).view(f"u{width}").reshape(n_fields, -1)

@@ -11,6 +11,7 @@ array for ``min_bytes``, or if the stretch or text that holds it was counted twi
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ from reviewdesk.sources.scratch import materialize, materialize_step
 # A block holds at least this many stretches on average, which evens out their sizes.
 _STRETCHES_PER_BLOCK = 16
 
+# How far to look for a loop when choosing cuts. Longer ones just go into the array as they are.
+_LONGEST_PERIOD = 4096
+
 _STRETCH = pa.schema({"offset": pa.int64(), "content": pa.binary()})
 _LAYOUT = pa.schema(
     {"block": pa.int64(), "symbols": pa.binary(), "digests": pa.list_(pa.binary())}
@@ -99,7 +103,7 @@ def _copied_texts(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated_spans(texts: DataFrame, window: int, block_size: int) -> DataFrame:
-    """``row``, ``start`` and ``end`` of spans, perhaps overlapping, that cover all other repeats."""
+    """``row``, ``start`` and ``end`` of spans, which may overlap, for all other repeats."""
     spark = texts.sparkSession
     with materialize_step(spark, "suspect-windows") as store:
         suspects = store(suspect_windows(texts, window))
@@ -126,7 +130,7 @@ def _shared_prefix_spans(distinct: DataFrame, window: int, block_size: int) -> D
         block = F.pmod(F.xxhash64("digest"), F.lit(length // block_size + 1))
         dealt = distinct.select(block.alias("block"), "digest", "content").groupBy("block")
         blocks = store(dealt.applyInArrow(_lay_out, from_arrow_schema(_LAYOUT)))
-    text = BlockStrings(blocks.select("block", "symbols"), width=1, length=length)
+    text = BlockStrings(blocks.select("block", "symbols"), length)
     ranks = rank_suffixes(text, window, block_size).rows.withColumnRenamed("symbols", "ranks")
     return blocks.join(ranks.hint("merge"), "block").mapInArrow(
         partial(_covered_bytes, window), from_arrow_schema(_STRETCH_SPAN)
@@ -136,11 +140,29 @@ def _shared_prefix_spans(distinct: DataFrame, window: int, block_size: int) -> D
 def _stretches(window: int, most_windows: int, body: bytes, runs: list[dict]) -> list[tuple]:
     """Offset and bytes of stretches that hold the runs. No window lies in two stretches."""
     spans = _merged((run["first"], min(run["last"] + window, len(body))) for run in runs)
-    return [
-        (offset, body[offset : min(end, offset + most_windows + window - 1)])
-        for start, end in spans
-        for offset in range(start, end - window + 1, most_windows)
-    ]
+    stretches = []
+    for start, end in spans:
+        stop = end - window + 1
+        periodic = _period_cuts(body, start, stop, window, most_windows)
+        options = (
+            [(low, body[low : high + window - 1]) for low, high in pairwise([*cuts, stop])]
+            for cuts in (range(start, stop, most_windows), periodic)
+        )
+        stretches += min(options, key=lambda option: sum(map(len, {part for _, part in option})))
+    return stretches
+
+
+def _period_cuts(body: bytes, start: int, stop: int, window: int, most_windows: int) -> list[int]:
+    """Cuts whole periods apart wherever a text loops, so that its stretches come out equal."""
+    step = max(1, min(window // 4, most_windows))
+    cuts, at = [], start
+    while at < stop:
+        reach = min(at + most_windows, stop) + window - 1
+        again = body.find(body[at : at + window], at + step, min(reach, at + _LONGEST_PERIOD))
+        if not cuts or again >= 0 or at + step - cuts[-1] > most_windows:
+            cuts.append(at)
+        at = again if again >= 0 else at + step
+    return cuts
 
 
 def _lay_out(stretches: pa.Table) -> pa.Table:
@@ -155,7 +177,7 @@ def _covered_bytes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for batch in batches:
         for symbols, ranks, digests in zip(batch["symbols"], batch["ranks"], batch["digests"]):
             origins = np.append(0, np.flatnonzero(unpack(symbols.as_py())[0] == 0) + 1)
-            has_equal = unpack(ranks.as_py())[-1] % 2 == 1
+            has_equal = unpack(ranks.as_py())[0] % 2 == 1
             edges = np.flatnonzero(np.diff(has_equal, prepend=False, append=False))
             owners = np.searchsorted(origins, edges[::2], "right") - 1
             start, end = edges[::2] - origins[owners], edges[1::2] - origins[owners] + window - 1

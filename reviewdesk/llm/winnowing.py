@@ -13,15 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewdesk.llm.batches import byte_slices
+from reviewdesk.llm.batches import byte_slices, flat_bytes
 from reviewdesk.operators.joins import skew_join
 from reviewdesk.sources.scratch import materialize
 
 _BASE = 0x9E3779B97F4A7C15
 
-# Long texts are hashed this many windows at a time. A hash's low bits then carry its place.
-_WINDOWS_AT_ONCE = 1 << 15
-_PLACE_MASK = np.uint64((1 << 24) - 1)
+# Texts are hashed this many windows at a time, so that a gram's place fits in 16 bits.
+_WINDOWS_AT_ONCE = 1 << 14
+_SLICE_BYTES = 1 << 20
 
 _ANCHOR_COLUMNS = ["text_hash", "anchor", "first", "last", "periodic"]
 _ANCHOR_SCHEMA = "text_hash long, anchor long, first long, last long, periodic boolean"
@@ -59,33 +59,46 @@ def _anchor_batches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         for base in (pow(_BASE, -1, 1 << 64), _BASE)
     ]
     for batch in batches:
-        for part in (batch[rows] for rows in byte_slices(batch["body"])):
-            found = []
-            for text_hash, body in zip(part["text_hash"].to_pylist(), part["body"].to_pylist()):
-                data = np.frombuffer(body, np.uint8)
-                for start in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-                    stretch = data[start : start + _WINDOWS_AT_ONCE + window - 1]
-                    anchor, first, last, periodic = _anchors(stretch, window, *powers)
-                    owner = np.full(len(anchor), text_hash)
-                    found.append((owner, anchor, first + start, last + start, periodic))
-            yield pa.record_batch(list(map(np.concatenate, zip(*found))), _ANCHOR_COLUMNS)
-
-
-def _anchors(data: np.ndarray, window: int, falling: np.ndarray, rising: np.ndarray) -> tuple:
-    """Per run of windows with one anchor: it, both ends, and whether its gram recurs in the run."""
-    choices = max(1, window // 3)
+        for part in (batch[rows] for rows in byte_slices(batch["body"], _SLICE_BYTES)):
+            owners, *runs = _anchor_runs(*flat_bytes(part["body"]), window, powers)
+            yield pa.record_batch([part["text_hash"].take(owners), *runs], _ANCHOR_COLUMNS)
+
+
+def _anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, powers: list) -> tuple:
+    """Per run of windows with one anchor: the text, anchor, both ends, and whether it recurs."""
+    found = [
+        _least_grams(data, start, window, *powers)
+        for start in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE)
+    ]
+    anchor, place, first = map(np.concatenate, zip(*found))
+    last = np.append(first[1:] - 1, len(data) - window)
+    # The texts were hashed end to end, so windows that cross from one to the next are cut away.
+    owner = np.searchsorted(offsets, last, "right") - 1
+    first = np.maximum(first - offsets[owner], 0)
+    last = np.minimum(last, offsets[owner + 1] - window) - offsets[owner]
+    runs = np.stack([owner, anchor, place, first, last])
+    owner, anchor, place, first, last = runs[:, first <= last]
+    opens = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (np.diff(anchor) != 0)))
+    closes = np.append(opens[1:], len(owner)) - 1
+    return owner[opens], anchor[opens], first[opens], last[closes], place[opens] != place[closes]
+
+
+def _least_grams(
+    data: np.ndarray, start: int, window: int, falling: np.ndarray, rising: np.ndarray
+) -> tuple:
+    """Hash and place of each gram that is a window's least, and the first such window."""
+    data = data[start : start + _WINDOWS_AT_ONCE + window - 1]
+    choices = min(max(1, window // 3), _WINDOWS_AT_ONCE)
     gram = window - choices + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(data * falling[: len(data)], out=sums[1:])
     hashes = (sums[gram:] - sums[:-gram]) * rising[gram : len(sums)]
-    least = hashes & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64)
+    least = (hashes >> 48).astype(np.uint32) << 16 | np.arange(len(hashes), dtype=np.uint32)
     covered = 1
     while covered < choices:
         step = min(covered, choices - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
     moves = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-    anchors = hashes[least[moves] & _PLACE_MASK].view(np.int64)
-    changes = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1], [True]]))
-    bounds = np.append(moves, len(least))[changes]
-    return anchors[changes[:-1]], bounds[:-1], bounds[1:] - 1, changes[1:] - changes[:-1] > 1
+    places = (least[moves] & 0xFFFF).astype(np.int64)
+    return hashes[places].view(np.int64), start + places, start + moves
