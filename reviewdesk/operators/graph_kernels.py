@@ -1,5 +1,6 @@
-"""The last steps of the graph operators, run inside a task on a bounded number of edges."""
+"""The work of the graph operators inside one block, whose number of edges is bounded."""
 
+import heapq
 from collections import defaultdict
 from graphlib import TopologicalSorter
 
@@ -13,45 +14,36 @@ def _adjacency(sources: pd.Series, targets: pd.Series) -> defaultdict[str, list[
     return neighbours
 
 
-def label_components(edges: pd.DataFrame) -> pd.DataFrame:
-    """Label every node with one node of its component, by union-find."""
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for source, target in zip(edges["src"], edges["dst"]):
-        parent[root(source)] = root(target)
-    return pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "label"])
-
-
-def search_from_frontier(edges: pd.DataFrame) -> pd.DataFrame:
-    """Carry a breadth-first search on from the edges whose source has ``hops`` and ``origin``."""
+def shorten_paths(edges: pd.DataFrame) -> pd.DataFrame:
+    """Each node's best path along these edges, from any source that has ``hops`` and ``origin``."""
     onward = _adjacency(edges["src"], edges["dst"])
     started = edges.dropna(subset=["hops"])
-    frontier = dict(zip(started["src"], zip(started["hops"].astype(int), started["origin"])))
-    reached: dict[str, tuple[int, str]] = {}
-    while frontier:
-        offers: dict[str, tuple[int, str]] = {}
-        for node, (hops, origin) in frontier.items():
-            offer = (hops + 1, origin)
+    offers = list(zip(started["hops"].astype(int) + 1, started["origin"], started["dst"]))
+    heapq.heapify(offers)
+    reached: dict[str, tuple[str, int, str]] = {}
+    while offers:
+        hops, origin, node = heapq.heappop(offers)
+        if node not in reached:
+            reached[node] = (node, hops, origin)
             for target in onward[node]:
-                if target not in reached:
-                    offers[target] = min(offer, offers.get(target, offer))
-        reached.update(offers)
-        frontier = offers
-    found = [(node, hops, origin) for node, (hops, origin) in reached.items()]
-    return pd.DataFrame(found, columns=["node", "hops", "origin"])
+                heapq.heappush(offers, (hops + 1, origin, target))
+    return pd.DataFrame(list(reached.values()), columns=["node", "hops", "origin"])
 
 
 def find_covered(edges: pd.DataFrame) -> pd.DataFrame:
-    """The nodes of an acyclic graph that have a predecessor which is not itself covered."""
+    """The nodes that these edges of an acyclic graph show to have a picked predecessor.
+
+    ``outranked_by`` counts all predecessors of a source. It is picked if that many are here
+    and covered.
+    """
     predecessors = _adjacency(edges["dst"], edges["src"])
+    outranked_by = dict(zip(edges["src"], edges["outranked_by"]))
+    picked: set[str] = set()
     covered: set[str] = set()
     for node in TopologicalSorter(predecessors).static_order():
-        if not covered.issuperset(predecessors.get(node, ())):
+        better = predecessors.get(node, ())
+        if not picked.isdisjoint(better):
             covered.add(node)
+        elif covered.issuperset(better) and len(better) == outranked_by.get(node):
+            picked.add(node)
     return pd.DataFrame(sorted(covered), columns=["node"])

@@ -1,17 +1,16 @@
-"""Exact graph operators over an edge list with string ids in ``src`` and ``dst``.
+"""Exact graph operators over an edge list with ids in ``src`` and ``dst``.
 
-Each shrinks the graph in distributed passes of aggregates and skew-safe joins, so a hub's
-edges are never gathered. Every pass is stored, so a lost executor costs at most that pass.
-Long chains, which would take many more passes, are finished inside tasks, but only in
-pieces that have been counted and found small enough.
+All start from randomised contraction (Bögeholz, Brand and Todor, 2020), which merges
+neighbours into clusters in a logarithmic number of passes on a graph of any shape. The last
+clusters are the components. Searches take the largest clusters of a bounded size as blocks,
+settle each block inside a task, and so need a pass per block on a path, not per link.
+
+A hub's edges are never gathered. Every pass is stored, so a lost executor costs only that one.
 """
 
-from collections.abc import Callable
 from functools import reduce
 from itertools import count
-from math import ceil
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,29 +25,15 @@ cloudpickle.register_pickle_by_value(graph_kernels)
 TASK_EDGES = "spark.reviewdesk.graphTaskEdges"
 _DEFAULT_TASK_EDGES = 250_000
 
-# Passes before small components are first split off; the gap doubles after that.
-_FIRST_SPLIT = 4
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component`` (the smallest id in it) and that one's ``size``.
-
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020), which takes a logarithmic
-    number of passes on a graph of any shape.
-    """
-    edges = materialize(edges.select("src", "dst"), "edges")
-    contractions = []
-    for seed in count():
-        leaders = materialize(_choose_leaders(edges, seed), "leaders")
-        contractions.append(leaders)
-        edges = materialize(_contract(edges, leaders), "edges")
-        if edges.isEmpty():
-            break
-    labels = contractions.pop().withColumnRenamed("leader", "label")
-    for leaders in reversed(contractions):
-        labels = skew_join(
-            leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left"
-        ).selectExpr("node", "coalesce(label, leader) AS label")
+    """Each ``node`` with its ``component`` (the smallest id in it) and that one's ``size``."""
+    *lower, top = _contractions(materialize(edges.select("src", "dst"), "edges"))
+    labels = top.selectExpr("node", "leader AS label")
+    for leaders in reversed(lower):
+        labels = _join_end(leaders, "leader", labels, "left").selectExpr(
+            "node", "coalesce(label, leader) AS label"
+        )
     labels = materialize(labels, "labels")
     summary = labels.groupBy("label").agg(
         F.expr("min(node) AS component"), F.expr("count(*) AS size")
@@ -62,11 +47,28 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``hops`` is its distance to the nearest source and ``origin`` that source, the smallest
     among equally near ones.
     """
-    start = materialize(
-        sources.select("node").distinct().selectExpr("node", "0 AS hops", "node AS origin"), "start"
-    )
-    unvisited = materialize(_advance_frontier(_both_ways(edges), start), "edges")
-    return start.union(_settle(unvisited, _search_pass, graph_kernels.search_from_frontier))
+    blocks = _both_ways(_in_blocks(edges), "block")
+    ends = blocks.groupBy(F.expr("src AS node")).agg(F.expr("min(block) < max(block) AS shared"))
+    boundary = materialize(ends.where("shared").select("node"), "boundary")
+    paths = sources.select("node").distinct().selectExpr("node", "0 AS hops", "node AS origin")
+    paths = news = materialize(paths, "paths")
+    while not news.isEmpty():
+        offers = (
+            _join_end(blocks, "src", news, "left")
+            .groupBy("block")
+            .applyInPandas(graph_kernels.shorten_paths, paths.schema)
+        )
+        best = materialize(
+            paths.selectExpr("*", "false AS is_new")
+            .union(offers.selectExpr("*", "true"))
+            .groupBy("node")
+            .agg(F.expr("min(struct(hops, origin, is_new)) AS best"))
+            .select("node", "best.*"),
+            "paths",
+        )
+        paths = best.drop("is_new")
+        news = best.where("is_new").drop("is_new").join(boundary, "node", "left_semi")
+    return paths
 
 
 def covered_nodes(edges: DataFrame) -> DataFrame:
@@ -74,21 +76,54 @@ def covered_nodes(edges: DataFrame) -> DataFrame:
 
     Every edge must point from the better-ranked node to the other.
     """
-    return _settle(edges.select("src", "dst"), _cover_pass, graph_kernels.find_covered)
-
-
-def _task_edges(edges: DataFrame) -> int:
-    return int(edges.sparkSession.conf.get(TASK_EDGES, str(_DEFAULT_TASK_EDGES)))
+    edges = _in_blocks(edges)
+    results = [edges.selectExpr("dst AS node").where("false")]
+    while not edges.isEmpty():
+        outranked = edges.groupBy(F.expr("dst AS node")).agg(F.expr("count(*) AS outranked_by"))
+        covered = materialize(
+            _join_end(edges, "src", outranked, "left")
+            .fillna({"outranked_by": 0})
+            .groupBy("block")
+            .applyInPandas(graph_kernels.find_covered, results[0].schema)
+            .distinct(),
+            "covered",
+        )
+        results.append(covered)
+        undecided = _join_end(edges, "dst", covered, "left_anti")
+        edges = materialize(_join_end(undecided, "src", covered, "left_anti"), "edges")
+    return reduce(DataFrame.union, results)
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+def _both_ways(edges: DataFrame, *carried: str) -> DataFrame:
+    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *carried)
 
 
 def _join_end(edges: DataFrame, end: str, nodes: DataFrame, how: str) -> DataFrame:
     return skew_join(edges, nodes.withColumnRenamed("node", end), [end], how)
 
 
+def _contractions(edges: DataFrame, loads: DataFrame | None = None) -> list[DataFrame]:
+    """Each pass's ``leader`` for every ``node`` that still has an edge, until none has.
+
+    Given a ``load`` for each node, every pass also has the summed loads of its own nodes.
+    """
+    contractions = []
+    for seed in count():
+        leaders = _choose_leaders(edges, seed)
+        if loads is not None:
+            loads = _leader_loads(contractions[-1]) if contractions else loads
+            leaders = loads.join(leaders, "node", "left")
+        contractions.append(materialize(leaders, "leaders"))
+        edges = materialize(_contract(edges, contractions[-1]), "edges")
+        if edges.isEmpty():
+            return contractions
+
+
+def _leader_loads(level: DataFrame) -> DataFrame:
+    merged = level.where("leader IS NOT NULL").groupBy(F.expr("leader AS node"))
+    return merged.agg(F.expr("sum(load) AS load"))
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Give each node the one with the lowest hash among itself and its neighbours."""
     own, other = (f"struct(xxhash64({seed}, {end}) AS lot, {end} AS id)" for end in ("src", "dst"))
@@ -110,66 +145,30 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _advance_frontier(edges: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Drop the edges into the frontier, and mark those out of it with its hops and origin."""
-    return _join_end(_join_end(edges, "dst", frontier, "left_anti"), "src", frontier, "left")
-
-
-def _search_pass(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    reached = materialize(
-        edges.where("hops IS NOT NULL")
-        .groupBy(F.expr("dst AS node"))
-        .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(origin) AS origin")),
-        "reached",
-    )
-    return reached, _advance_frontier(edges.where("hops IS NULL").select("src", "dst"), reached)
-
-
-def _cover_pass(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes that nothing outranks are picked, and cover their neighbours."""
-    outranked = edges.selectExpr("dst AS node").distinct()
-    from_picked = _join_end(edges, "src", outranked, "left_anti")
-    covered = materialize(from_picked.selectExpr("dst AS node").distinct(), "covered")
-    undecided = _join_end(edges, "dst", covered, "left_anti")
-    return covered, _join_end(undecided, "src", covered, "left_anti")
-
+def _in_blocks(edges: DataFrame) -> DataFrame:
+    """The distinct edges, each with its ``block``: clusters that together fill about one task.
 
-def _settle(
-    edges: DataFrame,
-    run_pass: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
-    finish: Callable[[pd.DataFrame], pd.DataFrame],
-) -> DataFrame:
-    """Decide nodes pass by pass; ``run_pass`` gives those decided and the edges that remain.
-
-    ``finish`` does the work of all further passes on any set of whole components.
+    An edge goes with the cluster of its ``dst``. If that is a hub, which has more edges than a
+    task takes, it goes with its ``src``, and between two hubs it is placed by its hash.
     """
-    limit = _task_edges(edges)
-    results = []
-    next_split = _FIRST_SPLIT
-    for passes in count(1):
-        decided, remaining = run_pass(edges)
-        results.append(decided)
-        edges = materialize(remaining, "edges")
-        size = edges.count()
-        if size <= limit:
-            results.append(edges.groupBy().applyInPandas(finish, decided.schema))
-            break
-        if decided.isEmpty():
-            break
-        if passes == next_split:
-            small, edges = _split_off_small_components(edges, limit)
-            bucket = F.pmod(F.xxhash64("component"), F.lit(ceil(size / limit)))
-            results.append(small.groupBy(bucket).applyInPandas(finish, decided.schema))
-            next_split *= 2
-    return reduce(DataFrame.union, results)
-
-
-def _split_off_small_components(edges: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The edges of components with at most ``limit`` edges, with their component; and the rest."""
-    components = connected_components(edges).drop("size")
-    labelled = materialize(_join_end(edges, "src", components, "inner"), "edges")
-    large = labelled.groupBy("component").count().where(f"count > {limit}")
-    return (
-        skew_join(labelled, large, ["component"], "left_anti"),
-        skew_join(labelled, large, ["component"], "left_semi").drop("component"),
-    )
+    limit = int(edges.sparkSession.conf.get(TASK_EDGES, str(_DEFAULT_TASK_EDGES)))
+    edges = materialize(edges.select("src", "dst").distinct(), "edges")
+    clusters = materialize(_bounded_clusters(edges, limit), "clusters")
+    placed = edges
+    for end in ("src", "dst"):
+        placed = _join_end(placed, end, clusters.withColumnRenamed("cluster", f"of_{end}"), "left")
+    block = f"pmod(coalesce(of_dst, of_src, xxhash64(src, dst)), {edges.count() // limit + 1})"
+    return materialize(placed.selectExpr("src", "dst", f"{block} AS block"), "blocks")
+
+
+def _bounded_clusters(edges: DataFrame, limit: int) -> DataFrame:
+    """Each ``node`` with a hash for its largest ``cluster`` of at most ``limit`` edge ends."""
+    loads = _both_ways(edges).groupBy(F.expr("src AS node")).agg(F.expr("count(*) AS load"))
+    levels = _contractions(edges, loads)
+    own = f"IF(load <= {limit}, xxhash64({{}}, node), NULL)"
+    clusters = _leader_loads(levels[-1]).selectExpr("node", f"{own.format(len(levels))} AS cluster")
+    for number, level in reversed(list(enumerate(levels))):
+        clusters = _join_end(level, "leader", clusters, "left").selectExpr(
+            "node", f"coalesce(cluster, {own.format(number)}) AS cluster"
+        )
+    return clusters

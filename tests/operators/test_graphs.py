@@ -48,14 +48,32 @@ def test_covered_nodes(spark, edges, either_strategy):
     assert_same_rows(rows_of(graphs.covered_nodes(downhill)), expected)
 
 
-def test_many_long_chains_do_not_take_a_pass_per_link(spark, monkeypatch):
+@pytest.fixture
+def stored(monkeypatch):
+    """The label of every table that the operators store."""
+    labels, store = [], graphs.materialize
+    monkeypatch.setattr(
+        graphs, "materialize", lambda rows, label: labels.append(label) or store(rows, label)
+    )
+    return labels
+
+
+def test_many_long_chains_that_each_fit_a_block_take_one_pass(spark, stored):
     edges = [edge for prefix in "abcde" for edge in chain(prefix, 1000)]
     sources = [f"{prefix}0000" for prefix in "abcde"]
-    stored = []
-    store = graphs.materialize
-    monkeypatch.setattr(graphs, "materialize", lambda *args: stored.append(args) or store(*args))
     with session_settings(spark, {graphs.TASK_EDGES: "2500"}):
         nodes = spark.createDataFrame([(source,) for source in sources], "node string")
         found = rows_of(graphs.nearest_sources(frame_of(spark, edges), nodes))
     assert_same_rows(found, brute_force.nearest_sources(edges, sources))
-    assert len(stored) < 30
+    assert stored.count("paths") == 2 and len(stored) < 30
+
+
+def test_a_chain_of_many_blocks_takes_a_pass_per_block_not_per_link(spark, stored):
+    edges = chain("n", 300)
+    with session_settings(spark, {graphs.TASK_EDGES: "200"}):
+        start = spark.createDataFrame([("n0000",)], "node string")
+        found = rows_of(graphs.nearest_sources(frame_of(spark, edges), start))
+        covered = rows_of(graphs.covered_nodes(frame_of(spark, edges)))
+    assert_same_rows(found, brute_force.nearest_sources(edges, ["n0000"]))
+    assert_same_rows(covered, [(f"n{number:04d}",) for number in range(1, 300, 2)])
+    assert 2 < stored.count("paths") < 15 and 2 < stored.count("covered") < 15
