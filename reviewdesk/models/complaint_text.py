@@ -3,10 +3,7 @@
 from datetime import datetime
 from itertools import chain
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, IndexToString, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,17 +11,23 @@ from reviewdesk.functions.days import business_week, timestamp_literal
 from reviewdesk.functions.feedback import is_negative
 from reviewdesk.functions.text import words
 from reviewdesk.models.classifier import TRAINING_END
+from reviewdesk.models.topics import find_themes
+from reviewdesk.operators.joins import skew_join
 from reviewdesk.sources.scratch import materialize
 from reviewdesk.sources.tables import Source, open_tables
 
 _LANGUAGES = ("english", "russian")
-_KEYWORDS_PER_THEME = 5
 
 
 def _written_complaints(feedback: DataFrame) -> DataFrame:
     return feedback.where(is_negative()).where("created_at IS NOT NULL AND user_input != ''")
 
 
+def _with_text_id(rows: DataFrame) -> DataFrame:
+    """Add ``text_id``, which is the same for rows with the same set of ``terms``."""
+    return rows.withColumn("text_id", F.md5(F.array_join(F.sort_array("terms"), " ")))
+
+
 def complaint_group_model(
     spark: SparkSession, source: Source, training_end: datetime = TRAINING_END
 ) -> DataFrame:
@@ -38,37 +41,56 @@ def complaint_group_model(
         "created_at",
         "user_input",
         F.lower("comment_group").alias("label"),
-        # The empty term, which every text has, keeps the vocabulary from being empty.
+        # The empty term, which every text has, lets every text meet every group.
         F.array_append(F.array_distinct(words("user_input")), "").alias("terms"),
     )
     learned_from = F.isnotnull("label") & (F.col("created_at") < timestamp_literal(training_end))
     training = materialize(complaints.where(learned_from).select("label", "terms"), "examples")
-    others = complaints.where(~learned_from)
-    if training.isEmpty():
-        return others.drop("terms").withColumn("predicted_group", F.lit(None).cast("string"))
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="label", outputCol="group"),
-            CountVectorizer(inputCol="terms", outputCol="features"),
-            NaiveBayes(labelCol="group"),
-        ]
-    ).fit(training)
-    naming = IndexToString(
-        inputCol="prediction", outputCol="predicted_group", labels=model.stages[0].labels
-    )
-    return naming.transform(model.transform(others)).select(
+    others = _with_text_id(complaints.where(~learned_from))
+    texts = others.select("text_id", "terms").dropDuplicates(["text_id"])
+    return skew_join(others, _naive_bayes(training, texts), ["text_id"], "left").select(
         "cms_question_uuid", "created_at", "user_input", "label", "predicted_group"
     )
 
 
+def _naive_bayes(training: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``text_id`` with its ``predicted_group``, by add-one smoothing; none without training.
+
+    Counts stay in a table, so there is no limit on words or groups. Log probabilities are
+    summed as whole millionths, which gives the same result in any order.
+    """
+    counts = training.selectExpr("label", "explode(terms) AS term").groupBy("term", "label").count()
+    counts = materialize(counts, "term-counts")
+    vocabulary = counts.select("term").distinct()
+    groups = counts.groupBy("label").agg(
+        F.expr("bigint(1e6 * ln(max(count) + 1)) AS prior"),
+        F.expr(f"bigint(1e6 * ln(sum(count) + {vocabulary.count()})) AS cost_per_term"),
+    )
+    terms = texts.selectExpr("text_id", "explode(terms) AS term")
+    known = materialize(skew_join(terms, vocabulary, ["term"], "left_semi"), "known-terms")
+    gains = (
+        skew_join(known, counts, ["term"], "inner")
+        .groupBy("text_id", "label")
+        .agg(F.expr("sum(bigint(1e6 * ln(count + 1))) AS gain"))
+        .join(known.groupBy("text_id").agg(F.expr("count(*) AS n_terms")), "text_id")
+    )
+    cost = "n_terms * cost_per_term - gain - prior"
+    return (
+        skew_join(gains, groups, ["label"], "inner")
+        .groupBy("text_id")
+        .agg(F.expr(f"min(struct({cost}, label)).label AS predicted_group"))
+    )
+
+
 def complaint_themes(
-    spark: SparkSession, source: Source, themes: int = 8, seed: int = 1
+    spark: SparkSession, source: Source, themes: int = 8, seed: int = 1, refinements: int = 5
 ) -> DataFrame:
     """Recurring themes in the text of complaints, followed week by week.
 
     One row per week and ``theme``, with the theme's most typical ``keywords``, its
     ``complaints``, how many of those no fixed group caught (``ungrouped``), and its ``share``
-    of the week. Complaints that share no telling word with any other have a null theme.
+    of the week. Complaints that share no telling word with a theme have a null one. The
+    same complaints and ``seed`` always give the same themes.
     """
     complaints = materialize(
         _written_complaints(open_tables(spark, source).feedback)
@@ -81,8 +103,12 @@ def complaint_themes(
         ),
         "complaints",
     )
+    complaints = _with_text_id(complaints)
+    texts = complaints.groupBy("text_id").agg(
+        F.expr("any_value(terms) AS terms"), F.expr("count(*) AS copies")
+    )
     weekly = (
-        _with_themes(complaints, themes, seed)
+        skew_join(complaints, find_themes(texts, themes, seed, refinements), ["text_id"], "left")
         .groupBy("week", "theme", "keywords")
         .agg(
             F.expr("count(*) AS complaints"), F.expr("count_if(comment_group IS NULL) AS ungrouped")
@@ -95,24 +121,3 @@ def complaint_themes(
 def _stop_words() -> Column:
     listed = chain.from_iterable(map(StopWordsRemover.loadDefaultStopWords, _LANGUAGES))
     return F.split(F.lit(" ".join(listed)), " ")
-
-
-def _with_themes(texts: DataFrame, themes: int, seed: int) -> DataFrame:
-    """Add ``theme`` and ``keywords``, by k-means on the cosine between the rows' ``terms``."""
-    counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=2).fit(texts)
-    vocabulary = counter.vocabulary
-    vectors = counter.transform(texts)
-    has_words = F.size(F.unwrap_udt("features")["values"]) > 0
-    unthemed = vectors.where(~has_words).selectExpr(
-        "*", "int(NULL) AS theme", "string(NULL) AS keywords"
-    )
-    if not vocabulary:
-        return unthemed
-    clustering = KMeans(k=themes, seed=seed, distanceMeasure="cosine", predictionCol="theme")
-    model = clustering.fit(vectors.where(has_words))
-    keywords = [
-        ", ".join(vocabulary[i] for i in (-centre).argsort()[:_KEYWORDS_PER_THEME] if centre[i] > 0)
-        for centre in model.clusterCenters()
-    ]
-    themed = model.transform(vectors.where(has_words))
-    return themed.withColumn("keywords", F.get(F.lit(keywords), "theme")).unionByName(unthemed)

@@ -2,10 +2,10 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewdesk.functions.days import business_day, in_days
+from reviewdesk.functions.days import business_day
 from reviewdesk.sources.tables import Source, open_tables
 
 # Channels that are forecast separately; all the rest are forecast together as "other".
@@ -17,32 +17,32 @@ def question_volume_forecast(
     source: Source,
     first_day: date = date(2022, 3, 28),
     days: int = 14,
-    history_weeks: int = 8,
+    half_life_weeks: float = 8,
 ) -> DataFrame:
     """Questions expected per channel on each day from ``first_day``, beside the actual number.
 
-    The forecast is a straight-line trend through the weekly means of the last
-    ``history_weeks``, times the weekday's usual weight, times the channel's share. Pooling
-    the channels for trend and weekday keeps a small channel's noise out of its forecast.
+    The forecast is a straight-line trend through the weekly means of all earlier days, times
+    the weekday's usual weight, times the channel's share. A week counts half as much as one
+    ``half_life_weeks`` after it. Pooling the channels for trend and weekday keeps a small
+    channel's noise out of its forecast.
     """
-    grid = _daily_counts(open_tables(spark, source).questions, first_day, days, history_weeks)
-    # From here on there is one row per channel and day of a fixed span.
-    everything = Window.partitionBy()
-    opened = F.min(F.expr("IF(actual > 0, week, NULL)")).over(everything)
-    known = grid.withColumn("past", F.when(F.col("week").between(opened, -1), F.col("actual")))
-    weekly = known.withColumns(
-        {
-            "week_mean": F.avg("past").over(Window.partitionBy("week")),
-            "weekday_mean": F.avg("past").over(Window.partitionBy(F.weekday("day"))),
-            "channel_mean": F.avg("past").over(Window.partitionBy("channel")),
-        }
-    )
-    fitted = weekly.withColumns(
-        {
-            "mean": F.avg("past").over(everything),
-            "slope": F.regr_slope("week_mean", "week").over(everything),
-            "centre": F.regr_avgx("week_mean", "week").over(everything),
-        }
+    grid = _daily_counts(open_tables(spark, source).questions, first_day, days)
+    # From here on there is one row per channel and calendar day.
+    weight = F.when(F.col("week") < 0, F.pow(2.0, F.col("week") / half_life_weeks))
+
+    def mean(value: str, *within: Column | str) -> Column:
+        rows = Window.partitionBy(*within)
+        return F.try_divide(F.sum(weight * F.expr(value)).over(rows), F.sum(weight).over(rows))
+
+    means = {
+        "weekday_mean": mean("actual", F.weekday("day")),
+        "channel_mean": mean("actual", "channel"),
+        "mean": mean("actual"),
+        "centre": mean("week"),
+    }
+    trend = mean("(week - centre) * (actual - weekday_mean)")
+    fitted = grid.withColumns(means).withColumn(
+        "slope", F.try_divide(trend, mean("(week - centre) * (week - centre)"))
     )
     return fitted.where("week >= 0").selectExpr(
         "channel",
@@ -55,26 +55,27 @@ def question_volume_forecast(
     )
 
 
-def _daily_counts(
-    questions: DataFrame, first_day: date, days: int, history_weeks: int
-) -> DataFrame:
-    """Questions per channel and day, zeros included, with days and weeks from ``first_day``."""
-    start, end = first_day - timedelta(weeks=history_weeks), first_day + timedelta(days=days - 1)
+def _daily_counts(questions: DataFrame, first_day: date, days: int) -> DataFrame:
+    """Questions per channel and day since the first, with days and weeks from ``first_day``."""
+    end = first_day + timedelta(days=days - 1)
     kind = F.col("user_type_external")
-    asked = questions.where(in_days("created_at", start, end)).select(
-        business_day("created_at").alias("day"),
-        F.when(kind.isin(*_CHANNELS), kind).otherwise("other").alias("channel"),
-        F.lit(1).alias("questions"),
+    asked = (
+        questions.groupBy(
+            business_day("created_at").alias("day"),
+            F.when(kind.isin(*_CHANNELS), kind).otherwise("other").alias("channel"),
+        )
+        .count()
+        .where(F.col("day") <= end)
     )
     zeros = (
-        questions.sparkSession.range(0, 1, numPartitions=1)
-        .select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
+        asked.select(F.least(F.min("day"), F.lit(first_day)).alias("start"))
+        .select(F.explode(F.sequence("start", F.lit(end))).alias("day"))
         .select("day", F.explode(F.lit([*_CHANNELS, "other"])), F.lit(0))
     )
     return (
         asked.union(zeros)
         .groupBy("channel", "day")
-        .agg(F.expr("sum(questions) AS actual"))
+        .agg(F.expr("sum(count) AS actual"))
         .withColumn("ahead", F.datediff("day", F.lit(first_day)))
         .withColumn("week", F.expr("floor(ahead / 7)"))
     )

@@ -7,7 +7,14 @@ from datetime import date
 import pytest
 
 from reviewdesk.models.complaint_text import complaint_group_model, complaint_themes
-from tests.support import assert_same_rows, duckdb_rows, rating, rows_of
+from tests.support import (
+    SPLIT_EVERYTHING,
+    assert_same_rows,
+    duckdb_rows,
+    rating,
+    rows_of,
+    session_settings,
+)
 
 EARLY, LATE = "2022-03-01", "2022-03-20"
 
@@ -49,6 +56,23 @@ def test_with_at_most_one_group_to_learn(spark, make_tables, group):
     assert set(rows_of(complaint_group_model(spark, folder), "predicted_group")) == {(group,)}
 
 
+def test_a_rare_word_decides_however_large_the_vocabulary(spark, make_tables):
+    filler = " ".join(f"w{number}" for number in range(270_000))
+    feedback = [complaint(filler, EARLY, "a"), complaint(f"{filler} rare", EARLY, "b")]
+    folder = make_tables(feedback=[*feedback, complaint("rare", LATE), complaint("unseen", LATE)])
+    predicted = rows_of(complaint_group_model(spark, folder), "user_input", "predicted_group")
+    assert dict(predicted) == {"rare": "b", "unseen": "a"}
+
+
+def test_themes_do_not_depend_on_the_partitioning(spark, samples):
+    def themes():
+        return rows_of(complaint_themes(spark, samples / "sf0.01", refinements=1))
+
+    expected = themes()
+    with session_settings(spark, SPLIT_EVERYTHING):
+        assert_same_rows(themes(), expected)
+
+
 def test_planted_themes_are_found_and_followed_by_week(spark, make_tables):
     rng = random.Random(9)
     vocabularies = {

@@ -49,6 +49,16 @@ def test_a_steady_weekly_pattern_of_a_young_service_is_repeated(spark, make_tabl
         assert expected == pytest.approx(per_weekday[day.weekday()] if channel == "app" else 0)
 
 
+def test_a_day_long_ago_still_moves_the_forecast(spark, make_tables):
+    steady = [question(str(day), str(date(2021, 11, 1) + timedelta(day))) for day in range(147)]
+    burst = [question(f"burst{number}", "2021-11-02") for number in range(30)]
+    before, after = (
+        sum(row[3] for row in rows_of(question_volume_forecast(spark, make_tables(questions=rows))))
+        for rows in (steady, steady + burst)
+    )
+    assert before == pytest.approx(14) and after < 13
+
+
 def test_unknown_channels_are_pooled_and_a_collapse_stops_at_zero(spark, make_tables):
     questions = [
         *(question(f"burst{number}", "2022-03-07") for number in range(50)),
