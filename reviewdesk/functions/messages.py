@@ -1,9 +1,15 @@
 """Staff notes inside a question's JSON message thread."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "reviewdesk: end of document"
+# Drawn at random, so that no thread can hold it.
+_END_MARK = uuid.uuid4().hex
+
+# A note that is a whole number of more digits than Spark's decimals have, and would be rounded.
+_LONG_NUMBER = r'("text"\s*:\s*)(-?[1-9][0-9]{38,})(?=\s*[,}])'
 
 
 def json_document(text: str) -> Column:
@@ -12,7 +18,8 @@ def json_document(text: str) -> Column:
     Spark's parser ignores whatever follows the first value. The text is therefore parsed
     as the first element of an array, and accepted only if an end mark comes out second.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    exact = F.regexp_replace(text, _LONG_NUMBER, '$1"$2"')
+    wrapped = F.try_parse_json(F.concat(F.lit("["), exact, F.lit(f',"{_END_MARK}"]')))
     # Filtering a one-element array checks the parsed value without parsing it twice.
     accepted = F.filter(
         F.array(wrapped), lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
@@ -35,14 +42,17 @@ def containing(texts: Column, keyword: str) -> Column:
     return F.filter(texts, lambda text: text.contains(keyword.lower()))
 
 
-def matching_notes(keyword: str, messages: str = "messages") -> Column:
-    """The thread's notes that hold ``keyword``, in order; empty or null if there are none."""
-    matches = containing(notes(messages), keyword)
+def may_mention(keyword: str, messages: str = "messages") -> Column:
+    """A quick test on the raw thread that is true whenever a note holds ``keyword``."""
     if keyword.isascii() and keyword.isalpha():
         # JSON spells a letter as itself or as a \u escape, so most threads need no parsing.
-        possible = F.col(messages).contains("\\u") | F.lower(messages).contains(keyword.lower())
-        return F.when(possible, matches)
-    return matches
+        return F.col(messages).contains("\\u") | F.lower(messages).contains(keyword.lower())
+    return F.lit(True)
+
+
+def matching_notes(keyword: str, messages: str = "messages") -> Column:
+    """The thread's notes that hold ``keyword``, in order; empty or null if there are none."""
+    return F.when(may_mention(keyword, messages), containing(notes(messages), keyword))
 
 
 def mentions(keyword: str, messages: str = "messages") -> Column:

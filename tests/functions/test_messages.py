@@ -17,6 +17,8 @@ def test_only_an_objects_own_text_member_is_a_note(spark):
     elements = [
         ({"text": " ПРИВЕТ\n😀 "}, " привет\n😀 "),
         ({"text": 42}, "42"),
+        ({"text": -(10**39 + 7)}, "-1000000000000000000000000000000000000007"),
+        ({"text": f'"text": {10**40},'}, f'"text": {10**40},'),
         ({"text": True}, "true"),
         ({"text": None}, None),
         ({"Text": "a"}, None),
@@ -32,7 +34,7 @@ def test_only_an_objects_own_text_member_is_a_note(spark):
 
 def test_anything_but_exactly_one_array_has_no_notes(spark):
     good = '[{"text": "a"}]'
-    tails = [" x", good, "]", "}]", ",1", ',"k":1']
+    tails = [" x", good, "]", "}]", ",1", ',"k":1', ',"reviewdesk: end of document"']
     broken = ["", " ", good[:-1], good[:-3], "[1,]", "['a']", "[NaN]"]
     threads = [None, "null", '{"text": "a"}', *broken] + [good + tail for tail in tails]
     assert evaluate(spark, messages.notes(), threads) == [None] * len(threads)
