@@ -20,6 +20,13 @@ from reviewdesk.sources.versions import VersionedFolder
 
 _SUPPLIED = ("spark", "source", "data_dir")
 
+# Parameters that say where a job stores a table of its own. Left out, they would be scratch
+# space, which is removed when the command ends.
+_TARGETS = ("quarantine_dir", "sheet_dir", "store_dir", "table_dir")
+
+# A lookup must say whom it is about, even though Python callers have a default.
+_ALWAYS_STATED = ("user",)
+
 _INPUT_KINDS = {
     "parquet": Tables.from_parquet,
     "csv": Tables.from_csv,
@@ -33,7 +40,7 @@ def main(arguments: abc.Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
-        parameters = _bind(options.job, options)
+        parameters = _with_targets(_bind(options.job, options), options.output)
     except ValueError as error:
         parser.error(str(error))
     spark = build_session()
@@ -48,6 +55,15 @@ def main(arguments: abc.Sequence[str] | None = None) -> None:
             rows.show(truncate=40)
 
 
+def _with_targets(parameters: dict[str, Any], output: str | None) -> dict[str, Any]:
+    """Place each table that the job stores under ``output``, unless its own flag is given."""
+    missing = [name for name in _TARGETS if name in parameters and parameters[name] is None]
+    if missing and not output:
+        flag = missing[0].replace("_", "-")
+        raise ValueError(f"this job stores a table: give --{flag} or --output")
+    return parameters | {name: f"{output}/{name.removesuffix('_dir')}" for name in missing}
+
+
 def _publish(rows: DataFrame, folder: str, file_format: str) -> str:
     if file_format == "csv":
         return write_sheet(rows, folder)
@@ -83,7 +99,7 @@ def _add_flags(command: argparse.ArgumentParser, target: abc.Callable) -> None:
             _add_flags(command, parameter.annotation)
             continue
         default = parameter.default
-        required = default is parameter.empty
+        required = default is parameter.empty or parameter.name in _ALWAYS_STATED
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             required=required,

@@ -5,8 +5,9 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The service works at UTC+3, so its day turns at 21:00 UTC.
-UTC_OFFSET = timedelta(hours=3)
+from reviewdesk.policy import UTC_OFFSET_HOURS
+
+UTC_OFFSET = timedelta(hours=UTC_OFFSET_HOURS)
 
 
 def timestamp_literal(moment: datetime) -> Column:
@@ -16,9 +17,9 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def business_day(timestamp: str) -> Column:
+def business_day(timestamp: str, offset_hours: float = UTC_OFFSET_HOURS) -> Column:
     """The business day that a UTC timestamp falls on."""
-    return (F.col(timestamp) + UTC_OFFSET).cast("date")
+    return (F.col(timestamp) + timedelta(hours=offset_hours)).cast("date")
 
 
 def business_week(timestamp: str) -> Column:
@@ -26,20 +27,26 @@ def business_week(timestamp: str) -> Column:
     return F.trunc(business_day(timestamp), "week")
 
 
-def business_month(timestamp: str) -> Column:
+def business_month(timestamp: str, offset_hours: float = UTC_OFFSET_HOURS) -> Column:
     """The first date of the month of the timestamp's business day."""
-    return F.trunc(business_day(timestamp), "month")
+    return F.trunc(business_day(timestamp, offset_hours), "month")
 
 
-def in_days(timestamp: str, first_day: date, last_day: date | None = None) -> Column:
+def in_days(
+    timestamp: str,
+    first_day: date,
+    last_day: date | None = None,
+    offset_hours: float = UTC_OFFSET_HOURS,
+) -> Column:
     """Whether the timestamp's business day is in an inclusive range, open-ended by default.
 
     The bounds are shifted rather than the column, so that the test reaches the scan.
     """
-    start = timestamp_literal(datetime.combine(first_day, time.min) - UTC_OFFSET)
+    offset = timedelta(hours=offset_hours)
+    start = timestamp_literal(datetime.combine(first_day, time.min) - offset)
     if last_day is None:
         return F.col(timestamp) >= start
-    end = timestamp_literal(datetime.combine(last_day, time.max) - UTC_OFFSET)
+    end = timestamp_literal(datetime.combine(last_day, time.max) - offset)
     return F.col(timestamp).between(start, end)
 
 

@@ -50,14 +50,19 @@ def mistake(correctness_weight: float) -> Column:
     The value is formed as one exact fraction. In floating point, scores of 97 and 87 give a
     little more than 6, which would put the person in the wrong tier.
     """
+    lost, scale = mistake_fraction(correctness_weight)
+    return F.expr(f"({lost} DIV {scale}) + double({lost} % {scale}) / double({scale})")
+
+
+def mistake_fraction(correctness_weight: float) -> tuple[str, str]:
+    """SQL for the whole numerator and denominator of :func:`mistake`; the latter may be null."""
     weight, whole = Fraction(str(correctness_weight)).as_integer_ratio()
     scored, designed = (f"CAST({count} AS DECIMAL(38, 0))" for count in ("scored", "designed"))
     lost = (
         f"({weight} * {designed} * (100 * {scored} - correctness_sum)"
         f" + {whole - weight} * {scored} * (100 * {designed} - design_sum))"
     )
-    scale = f"nullif({whole} * {scored} * {designed}, 0)"
-    return F.expr(f"({lost} DIV {scale}) + double({lost} % {scale}) / double({scale})")
+    return lost, f"nullif({whole} * {scored} * {designed}, 0)"
 
 
 def expected_error_rate(policy: QueuePolicy) -> Column:

@@ -2,11 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewdesk.operators.skew import shuffle_partitions
-
 
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: str | None = None
@@ -41,28 +39,16 @@ def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name:
     return skew_join(rows, present, keys, "left").withColumn(name, F.isnotnull(name))
 
 
-def left_join_many(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
+def left_join_many(
+    parents: DataFrame, children: DataFrame, keys: Sequence[str], few_parents: bool = False
+) -> DataFrame:
     """A left join in which one parent may own most of the children.
 
     Spark can neither split the right side of a left join nor broadcast its left side. It
-    can do both for an inner join, so parents without children are added separately.
+    can do both for an inner join, so parents without children are added separately. With
+    ``few_parents`` they are told from the matched rows, so no other child is aggregated.
     """
     matched = skew_join(parents, children, keys, "inner")
-    childless = skew_join(parents, children.select(*keys).distinct(), keys, "left_anti")
+    present = (matched if few_parents else children).select(*keys).distinct()
+    childless = skew_join(parents, present, keys, "left_anti")
     return matched.unionByName(childless, allowMissingColumns=True)
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Column | None, how: str
-) -> DataFrame:
-    """Join to a table with one row per key, spreading the ``hot`` keys over all partitions.
-
-    For stateful streams, which run without adaptive execution. Hot rows are salted by their
-    content and input partition, and their lookup rows are repeated once per salt.
-    """
-    if hot is None:
-        return rows.join(lookup, list(keys), how)
-    salts = F.when(hot, shuffle_partitions(lookup)).otherwise(1)
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -11,7 +11,7 @@ from reviewdesk.functions.statuses import METHODIST, OPERATOR, is_reused
 from reviewdesk.operators.joins import flag_matches, skew_join
 from reviewdesk.operators.temporal import flag_within_interval
 from reviewdesk.plans.loading import logged_states
-from reviewdesk.plans.queue.cohorts import flag_newcomer_days, tenures
+from reviewdesk.plans.queue.cohorts import cohort_start, flag_newcomer_days, tenures
 from reviewdesk.plans.queue.reviewed import reviewed_questions
 from reviewdesk.policy import QueuePolicy
 from reviewdesk.sources.schemas import ASSESSMENTS, FEEDBACK, QUESTIONS, STAFF, STATUSES, VOTES
@@ -163,8 +163,9 @@ def answer_routing_audit(
 ) -> DataFrame:
     """Every logged answer per day, by the cohort that takes it or the rule that keeps it out."""
     tables = open_tables(spark, source)
+    dated = tables.statuses.withColumn("day", business_day("created_at", policy.utc_offset_hours))
     answers = skew_join(
-        tables.statuses.where("status = 'answered'").withColumn("day", business_day("created_at")),
+        dated.where("status = 'answered'"),
         tables.questions.selectExpr("uuid AS question_uuid", "true AS known"),
         ["question_uuid"],
         "left",
@@ -175,7 +176,7 @@ def answer_routing_audit(
         .when(F.isnull("known"), "unknown_question")
         .when(role.isNull() | ~role.isin(METHODIST, OPERATOR), "other_role")
         .when(is_reused(), "identical")
-        .when(day < policy.review_start, "before_start")
+        .when(day < cohort_start(policy), "before_start")
         .when(newcomer_day & (role == METHODIST), "newcomer")
         .when(newcomer_day, "operator_on_newcomer_day")
         .when(day < policy.regular_lane_start, "history_only")

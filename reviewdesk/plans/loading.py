@@ -13,8 +13,15 @@ from reviewdesk.functions.statuses import is_closing
 from reviewdesk.session import side_by_side
 from reviewdesk.sources.day_store import DayStore
 from reviewdesk.sources.incremental import KeyedTable
-from reviewdesk.sources.schemas import PRIMARY_KEYS, SCHEMAS, InvalidTableError, check_schema
-from reviewdesk.sources.scratch import scratch_path
+from reviewdesk.sources.schemas import (
+    DECLARED_SCHEMAS,
+    PRIMARY_KEYS,
+    QUESTIONS,
+    SCHEMAS,
+    InvalidTableError,
+    check_schema,
+)
+from reviewdesk.sources.scratch import materialize, scratch_path
 from reviewdesk.sources.tables import Source, Tables, open_tables, table_path
 from reviewdesk.sources.versions import VersionedFolder
 
@@ -64,6 +71,13 @@ def _count_values(cells: Iterable[DataFrame]) -> DataFrame:
     )
 
 
+def raw_table(spark: SparkSession, source: Source, table: str = QUESTIONS) -> DataFrame:
+    """Every row of one raw table, under its declared schema."""
+    if table not in DECLARED_SCHEMAS:
+        raise ValueError(f"table must be one of {', '.join(DECLARED_SCHEMAS)}")
+    return open_tables(spark, source)[table]
+
+
 def table_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """The row count of each raw table, as a quick check that a delivery is complete."""
     tables = open_tables(spark, source)
@@ -96,22 +110,25 @@ def source_tables_load(
     return column_profile(spark, dict(zip(SCHEMAS, side_by_side(spark, *loads))))
 
 
-def status_log_day_store(
-    spark: SparkSession,
-    source: Source,
-    first_day: date = date(2022, 1, 1),
-    last_day: date = date(2022, 3, 31),
-    reload_day: date | None = date(2022, 3, 7),
-    store_dir: str | None = None,
+def store_status_log(spark: SparkSession, source: Source, store_dir: str) -> DataFrame:
+    """Store the whole status log by business day, and summarise every day of it."""
+    DayStore(spark, store_dir).load(open_tables(spark, source).statuses)
+    return summarise_stored_days(spark, store_dir, date.min, date.max)
+
+
+def reload_status_day(spark: SparkSession, source: Source, store_dir: str, day: date) -> DataFrame:
+    """Replace one business day of the stored status log, and summarise it."""
+    DayStore(spark, store_dir).reload_day(open_tables(spark, source).statuses, day)
+    return summarise_stored_days(spark, store_dir, day, day)
+
+
+def summarise_stored_days(
+    spark: SparkSession, store_dir: str, first_day: date, last_day: date
 ) -> DataFrame:
-    """Store the status log by business day, reload one day, and summarise a range of days."""
-    statuses = open_tables(spark, source).statuses
-    store = DayStore(spark, store_dir or scratch_path(spark, "days"))
-    store.load(statuses)
-    if reload_day:
-        store.reload_day(statuses, reload_day)
+    """Rows, questions and times per day and status, over an inclusive range of stored days."""
     return (
-        store.read(first_day, last_day)
+        DayStore(spark, store_dir)
+        .read(first_day, last_day)
         .groupBy("day", "status")
         .agg(
             F.expr("count(*) AS row_count"),
@@ -161,10 +178,11 @@ def question_state_upsert(
 ) -> DataFrame:
     """Merge a batch of the status log into the stored table of each question's current state.
 
-    Only the batch's questions are written. Batches may come in any order or twice, so a load
-    that stopped resumes by delivering again. Returns the whole table.
+    Only the buckets of the batch's questions are read, and only those questions written.
+    Batches may come in any order or twice, so a load that stopped resumes by delivering again.
+    Returns the whole table.
     """
-    states = logged_states(open_tables(spark, source).statuses)
+    states = materialize(logged_states(open_tables(spark, source).statuses), "states")
     table_dir = table_dir or scratch_path(spark, "states")
     table = KeyedTable(spark, table_dir, states.schema.toDDL(), ["question_uuid"])
     table.merge(states, _latest_state)

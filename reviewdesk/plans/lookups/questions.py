@@ -33,8 +33,9 @@ def question_stages(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def waiting_line(spark: SparkSession, source: Source) -> DataFrame:
-    """Each unclosed question's place in line, oldest first."""
-    waiting = open_tables(spark, source).questions.where(~is_closing()).select("uuid", "created_at")
+    """Each unclosed question's place in line, oldest first. One without a status is unclosed."""
+    questions = open_tables(spark, source).questions
+    waiting = questions.where(~is_closing().eqNullSafe(True)).select("uuid", "created_at")
     return global_row_numbers(waiting, [F.asc_nulls_last("created_at"), "uuid"], "place")
 
 

@@ -141,7 +141,8 @@ def newcomer_day_work(
 ) -> DataFrame:
     """Everything that methodists logged on their newcomer days, for their mentors."""
     tables = open_tables(spark, source)
-    flagged = flag_newcomer_days(_dated_log(tables), tables, policy)
+    log = tables.statuses.withColumn("day", business_day("created_at", policy.utc_offset_hours))
+    flagged = flag_newcomer_days(log, tables, policy)
     return flagged.where("newcomer_day").select(*tables.statuses.columns)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewdesk.functions.days import business_day, in_days
 from reviewdesk.functions.links import question_link, user_link
-from reviewdesk.functions.messages import containing, matching_notes, mentions, notes
+from reviewdesk.functions.messages import containing, matching_notes, may_mention, mentions, notes
 from reviewdesk.functions.scores import review_label
 from reviewdesk.functions.statuses import METHODIST, is_own_answer
 from reviewdesk.operators.joins import left_join_many, skew_join
@@ -16,21 +16,21 @@ from reviewdesk.plans.queue.reviewed import with_assessor_names
 from reviewdesk.policy import LinkPrefixes, NoteSearch
 from reviewdesk.sources.scratch import materialize
 from reviewdesk.sources.sheets import export_sheet
-from reviewdesk.sources.tables import Source, Tables, open_tables
+from reviewdesk.sources.tables import Source, open_tables
 
 _QUESTION = ["question_uuid"]
 
 
 def _answers_in_range(statuses: DataFrame, search: NoteSearch) -> DataFrame:
-    in_range = in_days("created_at", search.first_day, search.last_day)
+    in_range = in_days("created_at", search.first_day, search.last_day, search.utc_offset_hours)
     return statuses.where(is_own_answer(METHODIST) & in_range).select(
         "created_at", "question_uuid", "assignee"
     )
 
 
-def _assessors(tables: Tables) -> DataFrame:
+def _assessors(assessments: DataFrame, staff: DataFrame) -> DataFrame:
     """The question and author's name of every assessment row, finished or not."""
-    return with_assessor_names(tables.assessments, tables.staff).select("question_uuid", "assessor")
+    return with_assessor_names(assessments, staff).select("question_uuid", "assessor")
 
 
 def with_matching_notes(questions: DataFrame, keyword: str) -> DataFrame:
@@ -57,9 +57,8 @@ def answer_notes(
     This is the base for any search in notes, so no keyword is applied.
     """
     tables = open_tables(spark, source)
-    answers = left_join_many(
-        _answers_in_range(tables.statuses, search), _assessors(tables), _QUESTION
-    )
+    assessors = _assessors(tables.assessments, tables.staff)
+    answers = left_join_many(_answers_in_range(tables.statuses, search), assessors, _QUESTION)
     questions = tables.questions.selectExpr(
         "uuid AS question_uuid",
         "messages",
@@ -92,17 +91,26 @@ def note_search(
     answer time; :func:`note_search_missed_answers` lists the answers that this hides.
     """
     tables = open_tables(spark, source)
-    # Notes and assessors are each reduced to the smallest per question before any join,
+    answers = _answers_in_range(tables.statuses, search)
+    # Only questions answered in the range have their thread parsed and their assessors compared.
+    answered = answers.select(*_QUESTION).distinct()
+    threads = tables.questions.where(may_mention(search.keyword))
+    threads, assessments = (
+        skew_join(rows, answered, _QUESTION, "left_semi")
+        for rows in (threads.withColumnRenamed("uuid", "question_uuid"), tables.assessments)
+    )
+    # Notes and assessors are each reduced to the smallest per question before they are joined,
     # which gives the row that sorting all their combinations would.
-    matched = with_matching_notes(tables.questions, search.keyword).select(
-        F.col("uuid").alias("question_uuid"),
+    matched = with_matching_notes(threads, search.keyword).select(
+        "question_uuid",
         F.array_min("hits").alias("note"),
         user_link(links).alias("user"),
         review_label().alias("assessing"),
     )
-    assessors = _assessors(tables).groupBy(*_QUESTION).agg(F.expr("min(assessor) AS assessor"))
+    named = _assessors(assessments, tables.staff)
+    assessors = named.groupBy(*_QUESTION).agg(F.expr("min(assessor) AS assessor"))
     shown = first_rows(
-        skew_join(_answers_in_range(tables.statuses, search), matched, _QUESTION, "inner"),
+        skew_join(answers, matched, _QUESTION, "inner"),
         ["created_at"],
         ["question_uuid", F.asc_nulls_last("assignee")],
     )

@@ -1,15 +1,20 @@
 """Several tasks in one question: who sends them, and what solving them earns."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewdesk.functions.days import business_day, business_month
+from reviewdesk.functions.days import business_day, business_month, period_number
 from reviewdesk.functions.messages import mentions
 from reviewdesk.functions.scores import review_label
 from reviewdesk.functions.statuses import METHODIST, is_own_answer
 from reviewdesk.operators.joins import skew_join
+from reviewdesk.operators.temporal import asof_join
 from reviewdesk.plans.notes import note_search
 from reviewdesk.policy import LinkPrefixes, NoteSearch, PayRates
+from reviewdesk.sources.files import matching_paths
+from reviewdesk.sources.scratch import materialize
 from reviewdesk.sources.sheets import csv_reader
 from reviewdesk.sources.tables import Source, open_tables
 
@@ -19,6 +24,17 @@ _RETURNED_SHEET = (
     "user string, how_solved string, assessor string, assessing string"
 )
 
+_MICROSECOND = timedelta(microseconds=1)
+
+# How a spreadsheet may save a time, given in microseconds, the most exact way first: unchanged,
+# cut or rounded to the second, and cut to the minute.
+_SAVED_TIMES = (
+    "at",
+    "at - at % 1000000",
+    "(at + 500000) DIV 1000000 * 1000000",
+    "at - at % 60000000",
+)
+
 
 def multi_task_users(
     spark: SparkSession, source: Source, keyword: str = NoteSearch.keyword
@@ -71,72 +87,138 @@ def multi_task_pay_basis(
 
 
 def read_returned_sheets(spark: SparkSession, sheets_dir: str) -> DataFrame:
-    """All rows of the hand-filled keyword sheets in a folder of CSV files."""
-    return csv_reader(spark, any_line_end=True).schema(_RETURNED_SHEET).load(sheets_dir)
+    """All rows of the hand-filled keyword sheets that lie in a folder as CSV files."""
+    files = matching_paths(spark, f"{sheets_dir}/*.[cC][sS][vV]")
+    if not files:
+        raise FileNotFoundError(f"there is no sheet in {sheets_dir}")
+    lines = csv_reader(spark, any_line_end=True).schema(_RETURNED_SHEET).load(files)
+    return lines.withColumn("created_at", F.expr("try_cast(created_at AS TIMESTAMP_NTZ)"))
+
+
+def match_lines(issued: DataFrame, lines: DataFrame, offset_hours: float) -> DataFrame:
+    """Give each returned line the time ``answered_at`` of its issued answer, or null.
+
+    A line belongs to the answer with its ``link``. Only where a question has several does its
+    time decide, which a spreadsheet may have shortened or moved to local time. A line that
+    fits none of them, or two equally well, belongs to none.
+    """
+    answers = issued.withColumn("at", period_number("created_at", _MICROSECOND))
+    only = "IF(min(created_at) = max(created_at), min(created_at), NULL)"
+    sole = answers.groupBy("link").agg(F.expr(f"{only} AS by_link"))
+    shifts = (0, timedelta(hours=offset_hours) // _MICROSECOND)
+    forms = ", ".join(f"{form} + {shift}" for shift in shifts for form in _SAVED_TIMES)
+    timed = (
+        answers.selectExpr("link", "created_at", f"posexplode(array({forms})) AS (form, saved)")
+        .groupBy("link", "saved", "form")
+        .agg(F.expr(f"{only} AS answer"))
+        .groupBy("link", "saved")
+        .agg(F.expr("min_by(answer, form) AS by_time"))
+    )
+    keyed = lines.select(
+        F.trim("link").alias("link"),
+        period_number("created_at", _MICROSECOND).alias("saved"),
+        "created_at",
+        "count",
+    )
+    found = skew_join(skew_join(keyed, sole, ["link"], "left"), timed, ["link", "saved"], "left")
+    answered_at = F.coalesce("by_link", "by_time").alias("answered_at")
+    return found.select("link", "created_at", "count", answered_at)
+
+
+def with_rates(issued: DataFrame, agreed: DataFrame, standard: PayRates) -> DataFrame:
+    """Add each answer's ``rate`` per task: the one agreed at its time, or else the standard one.
+
+    Of two amounts agreed for the same moment the higher holds. Incomplete rates are ignored.
+    """
+    # As a struct, a null name is a key like any other, which no rate has.
+    named = issued.withColumn("person", F.struct("assignee"))
+    rates = agreed.dropna().withColumn("person", F.struct("assignee")).drop("assignee")
+    by_label = (
+        F.when(F.expr("assessing = 'checked'"), standard.checked_rate)
+        .when(F.expr("assessing = 'edited'"), standard.edited_rate)
+        .otherwise(standard.unchecked_rate)
+    )
+    return asof_join(named, rates, ["person"], "created_at", "valid_from").select(
+        *issued.columns,
+        F.coalesce(F.expr("cents_per_task * 0.01"), by_label).alias("rate"),
+        F.isnull("cents_per_task").alias("is_standard"),
+    )
 
 
 def extra_task_pay(
-    issued: DataFrame, returned: DataFrame, rates: PayRates = PayRates()
+    answers: DataFrame, lines: DataFrame, offset_hours: float, max_tasks: int | None
 ) -> DataFrame:
     """Each methodist's monthly pay for the tasks beyond the first in a question.
 
-    ``issued`` is the keyword sheet that went out and ``returned`` its filled-in copies. Only
-    ``count`` is taken from those, so editing a name or label changes no one's pay. Each issued
-    answer is ``counted``, ``unfilled``, or ``held`` because its count is no plausible number or
-    its copies disagree. Returned rows that were never issued show as ``unknown``, under a null
-    name. Only counted answers are paid, once each.
+    Only ``count`` is taken from the matched ``lines``, so editing a name or label changes no
+    one's pay. Each of the rated ``answers`` is ``counted``, ``unfilled``, or ``held`` because
+    its count is not a plain number or its lines disagree. Lines without an answer show as
+    ``unknown``, under a null name. Only counted answers are paid, once each; ``standard_pay``
+    is the part of the pay for which no rate was agreed.
     """
+    plausible = "min(tasks) = max(tasks)"
+    if max_tasks is not None:
+        plausible += f" AND max(tasks) <= {max_tasks}"
     counts = (
-        returned.selectExpr(
-            "try_cast(created_at AS TIMESTAMP_NTZ) AS created_at",
+        lines.selectExpr(
             "link",
+            "answered_at IS NOT NULL AS issued",
+            "coalesce(answered_at, created_at) AS created_at",
             "trim(count) != '' AS filled",
-            "try_cast(count AS INT) AS tasks",
+            r"try_cast(regexp_extract(count, r'^ *([0-9]+) *\z') AS INT) AS tasks",
         )
-        .withColumn("plausible", F.col("tasks").between(0, rates.max_tasks))
-        .groupBy("created_at", "link")
+        .groupBy("link", "issued", "created_at")
         .agg(
             F.expr("count_if(filled) AS filled_copies"),
-            F.expr("count_if(filled) = count_if(plausible) AND min(tasks) = max(tasks) AS agreed"),
+            F.expr(f"count_if(filled) = count(tasks) AND {plausible} AS agreed"),
             F.expr("max(tasks) AS tasks"),
         )
     )
-    rate = (
-        F.when(F.expr("assessing = 'checked'"), rates.checked_rate)
-        .when(F.expr("assessing = 'edited'"), rates.edited_rate)
-        .otherwise(rates.unchecked_rate)
-    )
-    answers = (
-        issued.select("created_at", "link", "assignee", "assessing")
-        .join(counts, ["created_at", "link"], "full")
-        .withColumns({"month": business_month("created_at"), "rate": rate})
+    judged = (
+        answers.withColumn("issued", F.lit(True))
+        .join(counts, ["link", "issued", "created_at"], "full")
+        .withColumn("month", business_month("created_at", offset_hours))
         .selectExpr(
             "*",
-            """CASE WHEN assessing IS NULL THEN 'unknown'
+            """CASE WHEN NOT issued THEN 'unknown'
                     WHEN coalesce(filled_copies, 0) = 0 THEN 'unfilled'
                     WHEN agreed THEN 'counted'
                     ELSE 'held' END AS verdict""",
         )
         .selectExpr("*", "IF(verdict = 'counted', greatest(tasks - 1, 0), 0) AS extra")
     )
-    return answers.groupBy("assignee", "month").agg(
+    money = "CAST(coalesce(sum(extra * rate) FILTER (WHERE {}), 0) AS DECIMAL(20, 2))"
+    return judged.groupBy("assignee", "month").agg(
         *(
             F.expr(f"count_if(verdict = '{verdict}') AS {verdict}")
             for verdict in ("counted", "unfilled", "held", "unknown")
         ),
         F.expr("sum(extra) AS extra_tasks"),
-        F.expr("CAST(sum(extra * rate) AS DECIMAL(20, 2)) AS pay"),
+        F.expr(money.format("issued")).alias("pay"),
+        F.expr(money.format("is_standard")).alias("standard_pay"),
     )
 
 
 def multi_task_payroll(
     spark: SparkSession,
     source: Source,
-    returned_dir: str,
+    returned_dir: str | None = None,
     search: NoteSearch = NoteSearch(),
     links: LinkPrefixes = LinkPrefixes(),
     rates: PayRates = PayRates(),
 ) -> DataFrame:
-    """Each methodist's monthly pay for extra tasks, from a folder of filled-in keyword sheets."""
-    issued = note_search(spark, source, search, links)
-    return extra_task_pay(issued, read_returned_sheets(spark, returned_dir), rates)
+    """Each methodist's monthly pay for extra tasks, from the filled-in keyword sheets.
+
+    These are the CSV files in ``returned_dir``, which may be the folder that the sheet was
+    exported to, or else the table ``filled_sheet``. Agreed rates come from ``pay_rate``.
+    """
+    tables = open_tables(spark, source)
+    lines = read_returned_sheets(spark, returned_dir) if returned_dir else tables.filled_sheets
+    sheet = note_search(spark, tables, search, links)
+    issued = materialize(sheet.select("created_at", "link", "assignee", "assessing"), "issued")
+    return extra_task_pay(
+        with_rates(issued, tables.pay_rates, rates),
+        match_lines(issued, lines, search.utc_offset_hours),
+        search.utc_offset_hours,
+        rates.max_tasks,
+    )

@@ -1,9 +1,9 @@
 """Sorting each person's daily work into the cohorts that review quotas apply to."""
 
 from collections.abc import Collection
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewdesk.functions.days import business_day, in_days, timestamp_literal
@@ -26,26 +26,24 @@ COHORTS = tuple(COHORT_STATUS)
 # Quotas are set, and tasks ranked, per cohort, person and business day.
 WORK_DAY = ["cohort", "assignee", "day"]
 
-# Where the tenure of an account that is still open ends.
-OPEN_TENURE_END = datetime(2031, 12, 31)
 
-
-def tenures(staff: DataFrame) -> DataFrame:
+def tenures(staff: DataFrame, open_end: datetime = QueuePolicy.open_tenure_end) -> DataFrame:
     """Each account as a validity interval, under the status log's column names."""
-    end = F.coalesce("deleted_at", timestamp_literal(OPEN_TENURE_END))
+    end = F.coalesce("deleted_at", timestamp_literal(open_end))
     return staff.select("name", "role", "created_at", end).toDF(
         "assignee", "assignee_role", "valid_from", "valid_to"
     )
 
 
-def methodist_days(statuses: DataFrame, staff: DataFrame) -> DataFrame:
+def methodist_days(
+    statuses: DataFrame, staff: DataFrame, policy: QueuePolicy = QueuePolicy()
+) -> DataFrame:
     """Each (assignee, day) with work logged as a methodist during a methodist's tenure."""
     as_methodist = f"assignee_role = '{METHODIST}'"
     work = statuses.where(as_methodist).select("assignee", "created_at")
-    flagged = flag_within_interval(
-        work, tenures(staff).where(as_methodist), ["assignee"], "created_at", "employed"
-    )
-    day = business_day("created_at").alias("day")
+    accounts = tenures(staff, policy.open_tenure_end).where(as_methodist)
+    flagged = flag_within_interval(work, accounts, ["assignee"], "created_at", "employed")
+    day = business_day("created_at", policy.utc_offset_hours).alias("day")
     return flagged.where("employed").select("assignee", day).distinct()
 
 
@@ -63,7 +61,7 @@ def first_days(days: DataFrame, policy: QueuePolicy) -> DataFrame:
 
 def flag_newcomer_days(work: DataFrame, tables: Tables, policy: QueuePolicy) -> DataFrame:
     """Add ``newcomer_day`` to rows that have an assignee and a day."""
-    days = methodist_days(tables.statuses, tables.staff)
+    days = methodist_days(tables.statuses, tables.staff, policy)
     # Once stored, the table's size is known, and while it is small the work is not shuffled.
     newcomers = materialize(first_days(days, policy), "newcomers")
     return skew_join(work, newcomers, ["assignee", "day"], "left").selectExpr(
@@ -80,14 +78,18 @@ def cohort_tasks(
     on one row lets later steps count distinct questions with a plain count.
     """
     wanted_statuses = sorted({COHORT_STATUS[cohort] for cohort in cohorts})
-    work = _reviewable_work(tables.statuses.where(F.col("status").isin(wanted_statuses)), policy)
+    work = reviewable_work(tables.statuses.where(F.col("status").isin(wanted_statuses)), policy)
     if "answered" in wanted_statuses:
-        work = _split_answers(flag_newcomer_days(work, tables, policy))
-    questions = tables.questions.selectExpr(
+        work = split_answers(flag_newcomer_days(work, tables, policy), policy)
+    wanted = work.where(F.col("cohort").isin(list(cohorts)))
+    return skew_join(wanted, question_details(tables.questions), ["question_uuid"], "inner")
+
+
+def question_details(questions: DataFrame) -> DataFrame:
+    """What a task takes from its question."""
+    return questions.selectExpr(
         "uuid AS question_uuid", "popularity", "correctness_score", "design_score"
     )
-    wanted = work.where(F.col("cohort").isin(list(cohorts)))
-    return skew_join(wanted, questions, ["question_uuid"], "inner")
 
 
 def per_role(rows: DataFrame) -> DataFrame:
@@ -99,17 +101,23 @@ def per_role(rows: DataFrame) -> DataFrame:
     ).where("role IS NOT NULL")
 
 
-def _reviewable_work(statuses: DataFrame, policy: QueuePolicy) -> DataFrame:
+def reviewable_work(statuses: DataFrame, policy: QueuePolicy) -> DataFrame:
     """Distinct tasks from a single pass over the log, with the status as their ``cohort``."""
-    given_up = F.expr("status = 'failed'") | (
-        F.expr("status = 'canceled'") & in_days("created_at", policy.canceled_start)
-    )
+
+    def since(first_day: date) -> Column:
+        return in_days("created_at", first_day, offset_hours=policy.utc_offset_hours)
+
+    answers_start = min(policy.newcomer_start, policy.regular_start)
+    answered = is_own_answer(METHODIST, OPERATOR) & since(answers_start)
+    failed = F.expr("status = 'failed'") & since(policy.failed_start)
+    canceled = F.expr("status = 'canceled'") & since(policy.canceled_start)
     by_methodist = F.expr(f"assignee_role = '{METHODIST}'")
+    day = business_day("created_at", policy.utc_offset_hours).alias("day")
     return (
         statuses.where("assignee IS NOT NULL")
-        .where(in_days("created_at", policy.review_start))
-        .where(is_own_answer(METHODIST, OPERATOR) | (by_methodist & given_up))
-        .groupBy("status", "assignee", business_day("created_at").alias("day"), "question_uuid")
+        .where(since(min(answers_start, policy.failed_start, policy.canceled_start)))
+        .where(answered | (by_methodist & (failed | canceled)))
+        .groupBy("status", "assignee", day, "question_uuid")
         .agg(
             F.expr(f"bool_or(assignee_role = '{METHODIST}') AS as_methodist"),
             F.expr(f"bool_or(assignee_role = '{OPERATOR}') AS as_operator"),
@@ -118,9 +126,15 @@ def _reviewable_work(statuses: DataFrame, policy: QueuePolicy) -> DataFrame:
     )
 
 
-def _split_answers(work: DataFrame) -> DataFrame:
+def cohort_start(policy: QueuePolicy) -> Column:
+    """The first day that counts for an answer, given whether it is on a ``newcomer_day``."""
+    return F.when(F.col("newcomer_day"), policy.newcomer_start).otherwise(policy.regular_start)
+
+
+def split_answers(work: DataFrame, policy: QueuePolicy) -> DataFrame:
     """Divide answers into newcomer and regular; an operator's on a newcomer day are neither."""
-    return work.where("as_methodist OR NOT newcomer_day").selectExpr(
+    counted = work.where(F.expr("cohort != 'answered'") | (F.col("day") >= cohort_start(policy)))
+    return counted.where("as_methodist OR NOT newcomer_day").selectExpr(
         "* EXCEPT (cohort, as_operator, newcomer_day)",
         "as_operator AND NOT newcomer_day AS as_operator",
         """CASE WHEN cohort != 'answered' THEN cohort
@@ -137,7 +151,7 @@ def newcomer_days(
     The days need not be consecutive, and accounts that share a name are one person.
     """
     tables = open_tables(spark, source)
-    return first_days(methodist_days(tables.statuses, tables.staff), policy)
+    return first_days(methodist_days(tables.statuses, tables.staff, policy), policy)
 
 
 def task_cohorts(

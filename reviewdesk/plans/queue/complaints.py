@@ -13,7 +13,8 @@ from reviewdesk.sources.tables import Source, open_tables
 
 def complaint_rows(feedback: DataFrame, policy: QueuePolicy) -> DataFrame:
     """Recent quality complaints as (uuid, attempt_uuid, created_at), attempts still unchecked."""
-    counted = is_quality_complaint() & has_attempt() & in_days("created_at", policy.complaint_start)
+    recent = in_days("created_at", policy.complaint_start, offset_hours=policy.utc_offset_hours)
+    counted = is_quality_complaint() & has_attempt() & recent
     return (
         feedback.where(counted)
         .selectExpr("cms_question_uuid AS uuid", "attempt_uuid", "created_at")

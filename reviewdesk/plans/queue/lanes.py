@@ -56,55 +56,34 @@ def ranked_candidates(tasks: DataFrame) -> DataFrame:
     return row_numbers(candidates, WORK_DAY, order, "num").drop("popularity")
 
 
-def quota_entries(
+def quota_picks(
     tasks: DataFrame, policy: QueuePolicy, cohorts: Collection[str] = COHORTS
 ) -> DataFrame:
-    """Queue entries of the quota lanes: each candidate once for every quota it fits."""
+    """The rows of the quota lanes: each candidate once for every quota it fits."""
     queued = is_lane_open(policy)
     unmet = daily_quotas(tasks, policy, cohorts).where(queued).where("need_check > assessed")
-    picked = (
+    return (
         skew_join(ranked_candidates(tasks.where(queued)), unmet, WORK_DAY, "inner")
         .where("num <= need_check - assessed")
         .withColumnsRenamed({"cohort": "lane", "question_uuid": "uuid"})
     )
-    return _as_entries(picked, F.coalesce(_fixed_priority(), "day"))
 
 
-def shared_entries(
-    tables: Tables, cleared: DataFrame, policy: QueuePolicy, lanes: Collection[str] = SHARED_LANES
+def shared_candidates(
+    tables: Tables, policy: QueuePolicy, lanes: Collection[str] = SHARED_LANES
 ) -> DataFrame:
-    """Queue entries of the complaint and popular lanes, numbered in one range sort."""
+    """The questions of the complaint and popular lanes, before any are cleared."""
     parts = []
     if "negative_feedback" in lanes:
-        parts.append(_complained_about(tables, policy))
+        parts.append(complained_about(latest_complaints(tables.feedback, tables.questions, policy)))
     if "popular" in lanes:
-        parts.append(_popular_unscored(tables))
-    waiting = reduce(DataFrame.union, parts).join(
-        cleared.selectExpr("question_uuid AS uuid"), "uuid", "left_anti"
-    )
-    order = ["oldest_first", F.desc_nulls_first("newest_first"), "uuid"]
-    numbered = global_row_numbers(waiting, order, "num", keys=["lane"])
-    return _as_entries(numbered.withColumn("percent_assessed", F.lit(0.0)), _fixed_priority())
-
-
-def queue_entries(tables: Tables, policy: QueuePolicy) -> DataFrame:
-    """Every row of the queue, unsorted, with the ``lane`` it comes from."""
-    spark = tables.questions.sparkSession
-    tasks, cleared = side_by_side(
-        spark,
-        lambda: cohort_tasks(tables, policy),
-        lambda: materialize(cleared_questions(tables), "cleared"),
-    )
-    personal, shared = side_by_side(
-        spark,
-        lambda: quota_entries(materialize(flag_cleared(tasks, cleared), "tasks"), policy),
-        lambda: shared_entries(tables, cleared, policy),
-    )
-    return personal.union(shared)
+        parts.append(popular_unscored(tables.questions))
+    return reduce(DataFrame.union, parts)
 
 
-def _complained_about(tables: Tables, policy: QueuePolicy) -> DataFrame:
-    return latest_complaints(tables.feedback, tables.questions, policy).selectExpr(
+def complained_about(complaints: DataFrame) -> DataFrame:
+    """Complaints (``uuid``, ``created_at``) as candidates of their lane."""
+    return complaints.selectExpr(
         "'negative_feedback' AS lane",
         "'negative feedback' AS assignee",
         "uuid",
@@ -113,8 +92,9 @@ def _complained_about(tables: Tables, policy: QueuePolicy) -> DataFrame:
     )
 
 
-def _popular_unscored(tables: Tables) -> DataFrame:
-    return tables.questions.where(
+def popular_unscored(questions: DataFrame) -> DataFrame:
+    """The candidates of the popular lane."""
+    return questions.where(
         "popularity > 0 AND correctness_score IS NULL AND design_score IS NULL"
     ).selectExpr(
         "'popular' AS lane",
@@ -125,22 +105,51 @@ def _popular_unscored(tables: Tables) -> DataFrame:
     )
 
 
-def _fixed_priority() -> Column:
+def number_uncleared(candidates: DataFrame, cleared: DataFrame) -> DataFrame:
+    """The rows of the shared lanes: their uncleared candidates, numbered in one range sort."""
+    waiting = candidates.join(cleared.selectExpr("question_uuid AS uuid"), "uuid", "left_anti")
+    order = ["oldest_first", F.desc_nulls_first("newest_first"), "uuid"]
+    numbered = global_row_numbers(waiting, order, "num", keys=["lane"])
+    return numbered.selectExpr("*", "0D AS percent_assessed", "date(NULL) AS day")
+
+
+def as_entries(rows: DataFrame, *extra: str) -> DataFrame:
+    """A lane's rows in the queue's columns, followed by the SQL expressions ``extra``."""
     cases = " ".join(f"WHEN '{lane}' THEN DATE '{day}'" for lane, day in _FIXED_PRIORITY.items())
-    return F.expr(f"CASE lane {cases} END")
+    priority = f"CAST(CASE lane {cases} ELSE day END AS TIMESTAMP_NTZ) AS priority"
+    return rows.selectExpr("lane", "assignee", "uuid", "num", priority, "percent_assessed", *extra)
 
 
-def _as_entries(rows: DataFrame, priority: Column) -> DataFrame:
-    return rows.withColumn("priority", priority.cast("timestamp_ntz")).selectExpr(
-        "lane", "assignee", "uuid", "num", "priority", "percent_assessed"
+def queue_entries(tables: Tables, policy: QueuePolicy) -> DataFrame:
+    """Every row of the queue, unsorted, with the ``lane`` it comes from."""
+    tasks, cleared = side_by_side(
+        tables.questions.sparkSession,
+        lambda: cohort_tasks(tables, policy),
+        lambda: materialize(cleared_questions(tables), "cleared"),
+    )
+    return uncleared_entries(tasks, shared_candidates(tables, policy), cleared, policy)
+
+
+def uncleared_entries(
+    tasks: DataFrame, candidates: DataFrame, cleared: DataFrame, policy: QueuePolicy
+) -> DataFrame:
+    """The same from the cohorts' tasks, the shared lanes' candidates and the cleared questions."""
+    personal, shared = side_by_side(
+        tasks.sparkSession,
+        lambda: quota_picks(materialize(flag_cleared(tasks, cleared), "tasks"), policy),
+        lambda: number_uncleared(candidates, cleared),
     )
+    return as_entries(personal).union(as_entries(shared))
 
 
 def _single_lane(spark: SparkSession, source: Source, policy: QueuePolicy, lane: str) -> DataFrame:
     tables = open_tables(spark, source)
     if lane in SHARED_LANES:
-        return shared_entries(tables, cleared_questions(tables), policy, [lane]).drop("lane")
-    return quota_entries(flagged_tasks(tables, policy, [lane]), policy, [lane]).drop("lane")
+        candidates = shared_candidates(tables, policy, [lane])
+        rows = number_uncleared(candidates, cleared_questions(tables))
+    else:
+        rows = quota_picks(flagged_tasks(tables, policy, [lane]), policy, [lane])
+    return as_entries(rows).drop("lane")
 
 
 def review_candidates(

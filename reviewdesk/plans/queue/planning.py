@@ -24,9 +24,13 @@ def review_worklist(
     spark: SparkSession, source: Source, policy: QueuePolicy = QueuePolicy()
 ) -> DataFrame:
     """The queue with each question once, at its best place, numbered to be worked through."""
+    return worklist(queue_entries(open_tables(spark, source), policy))
+
+
+def worklist(entries: DataFrame) -> DataFrame:
+    """The worklist of the given queue entries."""
     per_question = (
-        queue_entries(open_tables(spark, source), policy)
-        .groupBy("uuid")
+        entries.groupBy("uuid")
         .agg(
             F.min(F.struct(*QUEUE_ORDER)).alias("best"),
             F.expr("count(*) AS entries"),

@@ -1,14 +1,11 @@
 """Publishing the queue as a table, and telling what changed between two publications."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdesk.plans.queue.lanes import review_queue
 from reviewdesk.policy import QueuePolicy
-from reviewdesk.sources.scratch import scratch_path
-from reviewdesk.sources.tables import Source, open_tables
+from reviewdesk.sources.tables import Source
 from reviewdesk.sources.versions import VersionedFolder
 
 
@@ -41,18 +38,13 @@ def queue_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def review_queue_refresh(
-    spark: SparkSession,
-    source: Source,
-    policy: QueuePolicy = QueuePolicy(),
-    since: datetime = datetime(2022, 3, 20, 12),
-    table_dir: str | None = None,
+    spark: SparkSession, source: Source, table_dir: str, policy: QueuePolicy = QueuePolicy()
 ) -> DataFrame:
-    """How the work that arrived from ``since`` (UTC) on changed the published queue.
+    """Replace the queue stored in ``table_dir``, and tell what changed since it was published.
 
-    Publishes the queue as it stood before that moment, replaces it with the current one, and
-    compares the two stored versions.
+    If nothing was, every entry counts as added.
     """
-    tables = open_tables(spark, source)
-    table_dir = table_dir or scratch_path(spark, "queue")
-    old = publish_queue(spark, tables.before(since), table_dir, policy)
-    return queue_changes(old, publish_queue(spark, tables, table_dir, policy))
+    table = VersionedFolder(spark, table_dir)
+    published = list(table.versions().values())[-1:]
+    new = publish_queue(spark, source, table_dir, policy)
+    return queue_changes(table.read(published, new.schema), new)

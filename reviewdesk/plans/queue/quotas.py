@@ -129,6 +129,13 @@ def trailing_mistake(
     return error_history(regular, policy).select(*_HISTORY)
 
 
+def expected_error_rates(
+    spark: SparkSession, source: Source, policy: QueuePolicy = QueuePolicy()
+) -> DataFrame:
+    """Each working day's error history, with the error rate (``future_percent``) to plan for."""
+    return sample_fraction(spark, source, policy).drop("fraction")
+
+
 def sample_fraction(
     spark: SparkSession, source: Source, policy: QueuePolicy = QueuePolicy()
 ) -> DataFrame:

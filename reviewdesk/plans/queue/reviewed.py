@@ -58,17 +58,25 @@ def confirmed_pairs(votes: DataFrame) -> DataFrame:
     return vote_tallies(votes).where("outcome = 'confirmed'").select(*PAIR)
 
 
+def direct_duplicates(votes: DataFrame) -> DataFrame:
+    """Each ``question_uuid`` with each ``duplicate`` that a pair confirms, in either direction."""
+    return confirmed_pairs(votes).selectExpr(
+        """stack(2, query_question_uuid, document_question_uuid,
+                    document_question_uuid, query_question_uuid) AS (question_uuid, duplicate)"""
+    )
+
+
 def cleared_questions(tables: Tables) -> DataFrame:
     """Each ``question_uuid`` that needs no review, and whether it was itself ``reviewed``.
 
     A review carries over one confirmed pair, in either direction, and no further.
     """
-    reviewed = reviewed_questions(tables.assessments)
-    both_ways = confirmed_pairs(tables.votes).selectExpr(
-        """stack(2, query_question_uuid, document_question_uuid,
-                    document_question_uuid, query_question_uuid) AS (question_uuid, duplicate)"""
-    )
-    duplicates = skew_join(both_ways, reviewed, ["question_uuid"], "left_semi")
+    return cleared_by(reviewed_questions(tables.assessments), direct_duplicates(tables.votes))
+
+
+def cleared_by(reviewed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The same for given ``reviewed`` questions and the ``pairs`` of :func:`direct_duplicates`."""
+    duplicates = skew_join(pairs, reviewed, ["question_uuid"], "left_semi")
     return (
         reviewed.selectExpr("question_uuid", "true AS reviewed")
         .union(duplicates.selectExpr("duplicate", "false"))

@@ -2,5 +2,5 @@
 SELECT day, status, count(*) AS row_count, count(DISTINCT question_uuid) AS questions,
        min(created_at) AS first_at, max(created_at) AS last_at
 FROM dated_statuses
-WHERE day BETWEEN DATE '2022-01-01' AND DATE '2022-03-31'
+WHERE day IS NOT NULL
 GROUP BY day, status

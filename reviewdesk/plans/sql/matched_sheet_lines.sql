@@ -1,0 +1,21 @@
+-- uses: note_search
+WITH lines AS (
+    SELECT row_number() OVER () AS line, trim(link, ' ') AS link, created_at, "count" AS entry
+    FROM filled_sheet
+), forms AS (
+    SELECT link, created_at AS answered_at, count(*) OVER (PARTITION BY link) AS answers,
+           [created_at, date_trunc('second', created_at),
+            date_trunc('second', created_at + INTERVAL 500 MILLISECOND),
+            date_trunc('minute', created_at)] AS saved
+    FROM note_search
+), fits AS (
+    SELECT line, answered_at,
+           coalesce(list_position(saved, created_at),
+                    list_position(saved, created_at - INTERVAL 3 HOUR) + 4,
+                    if(answers = 1, 9, NULL)) AS fit
+    FROM lines JOIN forms USING (link)
+    QUALIFY fit = min(fit) OVER (PARTITION BY line) AND count(*) OVER (PARTITION BY line, fit) = 1
+)
+SELECT link, created_at, answered_at, entry,
+       if(regexp_full_match(entry, ' *[0-9]+ *'), TRY_CAST(entry AS INTEGER), NULL) AS tasks
+FROM lines LEFT JOIN fits USING (line)

@@ -65,9 +65,10 @@ def newcomer_ramp(
     """
     tables = open_tables(spark, source)
     terms = scores.score_terms()
+    day = business_day("created_at", policy.utc_offset_hours).alias("day")
     answers = (
         tables.statuses.where(is_own_answer(METHODIST))
-        .select("assignee", business_day("created_at").alias("day"), "question_uuid")
+        .select("assignee", day, "question_uuid")
         .distinct()
     )
     daily = (
@@ -76,7 +77,7 @@ def newcomer_ramp(
         .agg(F.expr("count(*) AS answers"), *(F.sum(terms[name]).alias(name) for name in terms))
     )
     return (
-        number_days(methodist_days(tables.statuses, tables.staff))
+        number_days(methodist_days(tables.statuses, tables.staff, policy))
         .join(daily, ["assignee", "day"], "left")
         .groupBy(F.col("num").alias("day_num"))
         .agg(

@@ -41,11 +41,11 @@ def _shard(user: Column) -> Column:
     return F.pmod(F.xxhash64(user), F.lit(_HISTORY_SHARDS))
 
 
-def _with_feedback(questions: DataFrame, feedback: DataFrame) -> DataFrame:
+def _with_feedback(questions: DataFrame, feedback: DataFrame, few: bool = False) -> DataFrame:
     """Left-join the feedback, adding a ``_spread`` key that splits a hot question when sorted."""
     ratings = feedback.selectExpr("cms_question_uuid AS uuid", *_FROM_FEEDBACK)
     # Spark adds this filter to one half of the join. On both, the halves share a shuffle.
-    joined = left_join_many(questions.where("uuid IS NOT NULL"), ratings, ["uuid"])
+    joined = left_join_many(questions.where("uuid IS NOT NULL"), ratings, ["uuid"], few)
     return joined.withColumn("_spread", F.spark_partition_id())
 
 
@@ -56,7 +56,7 @@ def user_history(spark: SparkSession, source: Source, user: str = SHARED_LOGIN)
     """
     tables = open_tables(spark, source)
     asked = tables.questions.where(F.col("user_id_external") == user).select(*_FROM_QUESTION)
-    history = _with_feedback(asked, tables.feedback)
+    history = _with_feedback(asked, tables.feedback, few=True)
     return history.orderBy(*_newest_first(), "_spread").select(*_HISTORY)
 
 
@@ -91,6 +91,19 @@ def look_up_history(spark: SparkSession, table_dir: str, user: str) -> DataFrame
     return read_published(spark, table_dir).where(wanted).orderBy("question_num").select(*_HISTORY)
 
 
+def linked_questions(
+    spark: SparkSession, source: Source, links: LinkPrefixes = LinkPrefixes()
+) -> DataFrame:
+    """Every question in full, with the ``link`` to its page and to that of its ``user``."""
+    added = {"link": question_link("uuid", links), "user": user_link(links)}
+    return open_tables(spark, source).questions.withColumns(added)
+
+
+def labelled_questions(spark: SparkSession, source: Source) -> DataFrame:
+    """Every question in full, with its review label as ``assessing``."""
+    return open_tables(spark, source).questions.withColumn("assessing", review_label())
+
+
 def question_links_labels(
     spark: SparkSession, source: Source, links: LinkPrefixes = LinkPrefixes()
 ) -> DataFrame:

@@ -1,9 +1,12 @@
 """Business rules that a team adjusts: cutoff dates, review shares, links and pay rates."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
+# The service works at UTC+3, so its day turns at 21:00 UTC.
+UTC_OFFSET_HOURS = 3
+
 
 def _require(condition: bool, message: str) -> None:
     if not condition:
@@ -16,11 +19,19 @@ class QueuePolicy:
 
     # First business days that count. Regular answers before `regular_lane_start` are
     # not queued, but still serve as error history.
-    review_start: date = date(2021, 12, 24)
-    complaint_start: date = date(2022, 1, 20)
+    newcomer_start: date = date(2021, 12, 24)
+    regular_start: date = date(2021, 12, 24)
+    failed_start: date = date(2021, 12, 24)
     canceled_start: date = date(2022, 3, 1)
+    complaint_start: date = date(2022, 1, 20)
     regular_lane_start: date = date(2022, 3, 7)
 
+    # A business day is the date this many hours after UTC.
+    utc_offset_hours: float = UTC_OFFSET_HOURS
+
+    # Where the tenure of an account that is still open ends, in UTC.
+    open_tenure_end: datetime = datetime(2031, 12, 31)
+
     # Active days for which a methodist is a newcomer.
     newcomer_days: int = 3
 
@@ -64,6 +75,7 @@ class NoteSearch:
     keyword: str = "many"
     first_day: date = date(2022, 1, 1)
     last_day: date = date(2022, 3, 31)
+    utc_offset_hours: float = UTC_OFFSET_HOURS
 
     def __post_init__(self) -> None:
         _require(self.keyword != "", "keyword must not be empty")
@@ -83,16 +95,16 @@ class LinkPrefixes:
 
 @dataclass(frozen=True)
 class PayRates:
-    """Pay for each task beyond the first in one question, by the answer's review label."""
+    """Pay per task beyond the first, by the answer's review label, where no rate was agreed."""
 
     checked_rate: Decimal = Decimal("30.00")
     edited_rate: Decimal = Decimal("15.00")
     unchecked_rate: Decimal = Decimal("25.00")
 
-    # A larger hand-written count is taken for a typing error and held back.
-    max_tasks: int = 50
+    # If set, a larger hand-written count is taken for a typing error and held back.
+    max_tasks: int | None = None
 
     def __post_init__(self) -> None:
         lowest = min(self.checked_rate, self.edited_rate, self.unchecked_rate)
         _require(lowest >= 0, "rates must not be negative")
-        _require(self.max_tasks > 0, "max_tasks must be positive")
+        _require(self.max_tasks is None or self.max_tasks > 0, "max_tasks must be positive")

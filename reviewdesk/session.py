@@ -3,9 +3,12 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+_Result = TypeVar("_Result")
 
 # Results do not depend on any of these.
 RECOMMENDED_SETTINGS = {
@@ -37,7 +40,7 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+def side_by_side(spark: SparkSession, *steps: Callable[[], _Result]) -> list[_Result]:
     """Run independent steps at once, so that one's stages fill the slots another leaves idle.
 
     The steps keep the caller's job group and scratch scope.

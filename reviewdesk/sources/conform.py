@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampType
 
-from reviewdesk.sources.schemas import SCHEMAS, InvalidTableError
+from reviewdesk.sources.schemas import DECLARED_SCHEMAS, InvalidTableError
 
 # Columns that the service's database knows under another name.
 _DATABASE_NAMES = {"vote_order": "order"}
@@ -19,7 +19,7 @@ def conform(table: str, rows: DataFrame) -> DataFrame:
     """
     found = {field.name: field.dataType for field in rows.schema}
     columns = []
-    for field in SCHEMAS[table]:
+    for field in DECLARED_SCHEMAS[table]:
         name = field.name if field.name in found else _DATABASE_NAMES.get(field.name)
         if name not in found:
             raise InvalidTableError(f"{table}: column {field.name} is missing")

@@ -15,3 +15,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, sorted."""
     file_system, location = locate(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, rather than a folder or nothing."""
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path on the same file system. An existing target is an error."""
+    file_system, new = locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(locate(spark, source)[1], new):
+        raise OSError(f"cannot move {source} to {target}")

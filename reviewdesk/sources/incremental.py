@@ -1,71 +1,123 @@
-"""Parquet tables that change batch by batch, writing only what each batch changes.
+"""Parquet tables that change batch by batch, at a cost that follows the batch.
 
-A table is its last snapshot plus the numbered changes since. Writing a number again, as a
-stream does after a failure, leaves the table as it was.
+A table is a series of numbered changes. Writing a number again, as a stream does after a
+failure, leaves the table as it was. Every change is sorted by a hash bucket of its first
+key, so Parquet's page statistics let a batch skip the buckets that it doesn't touch. Small
+recent changes are merged now and then, while larger and older ones are left alone.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import chain, pairwise
 from os import PathLike
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdesk.operators.joins import skew_join
+from reviewdesk.sources.files import locate, matching_paths
 from reviewdesk.sources.versions import VersionedFolder, read_published
 
-# A snapshot is taken after this many changes, which bounds the folders that a read opens.
-_SNAPSHOT_EVERY = 20
+# Recent changes are merged when a read would open more folders than this.
+_MAX_FOLDERS = 20
+
+_BUCKETS = 4096
+_MAX_RANGES = 32
+_PAGE_ROWS = {"parquet.page.row.count.limit": "500"}
 
 
 class _IncrementalTable:
-    """The snapshots and changes of a table."""
+    """The changes of a table, and the merged runs of them."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str | PathLike,
         schema: str,
-        snapshot_every: int = _SNAPSHOT_EVERY,
+        keys: Sequence[str],
+        max_folders: int = _MAX_FOLDERS,
     ) -> None:
+        self._spark, self._path = spark, path
         self._changes = VersionedFolder(spark, f"{path}/changes")
-        self._snapshots = VersionedFolder(spark, f"{path}/snapshots")
-        self._schema = schema
-        self._snapshot_every = snapshot_every
+        self._schema = f"{schema}, _bucket int, _version bigint, _withdrawn boolean"
+        self._keys = list(keys)
+        self._max_folders = max_folders
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given version."""
-        return self._rows_in(self._live_folders(before))
+        return _visible(self._rows_in(self._live_folders(before), F.lit(True)))
+
+    def look_up(
+        self, wanted: DataFrame, before: int | None = None, within: Column | None = None
+    ) -> DataFrame:
+        """The rows that agree with a row of ``wanted``, whose columns include the first key.
+
+        Only their buckets are read. ``within``, a condition on keys, narrows the read further.
+        """
+        buckets = wanted.select(self._bucket()).distinct().take(_BUCKETS)
+        touched = F.expr(_among(sorted(row[0] for row in buckets)))
+        condition = touched if within is None else touched & within
+        rows = _visible(self._rows_in(self._live_folders(before), condition))
+        return skew_join(rows, wanted.distinct(), wanted.columns, "left_semi").select(*rows.columns)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a read nor a repeat of the last change needs, for retention."""
         last = self._changes.next_version() - 1
-        older = [*self._snapshots.versions(last).values(), *self._changes.versions(last).values()]
-        needed = self._live_folders(before=last)
-        return [folder for folder in older if folder not in needed]
+        needed = self._live_folders(before=last).values()
+        return [folder for folder in self._folders(last).values() if folder not in needed]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._keys[0]), F.lit(_BUCKETS)).cast("int").alias("_bucket")
 
     def _commit(self, rows: DataFrame, version: int) -> DataFrame:
-        folder = self._changes.write(rows.write.format("parquet"), version)
+        stamp = F.lit(version).cast("bigint").alias("_version", metadata={"keys": self._keys})
+        folder = self._write(self._changes, rows.select("*", self._bucket(), stamp), version)
         live = self._live_folders(before=version + 1)
-        if len(live) > self._snapshot_every:
-            self._snapshots.publish(self._rows_in(live), version)
-        return self._rows_in([folder])
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        """The last snapshot, if there is one, then the changes since."""
-        snapshots = self._snapshots.versions(before)
-        base = max(snapshots, default=-1)
-        changes = [
-            folder for version, folder in self._changes.versions(before).items() if version > base
-        ]
-        return [snapshots[base], *changes] if snapshots else changes
-
-    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
-        return self._changes.read(folders, self._schema)
+        if len(live) > self._max_folders:
+            recent = self._worth_merging(live)
+            runs = VersionedFolder(self._spark, f"{self._path}/merged/from-{min(recent)}")
+            merged = self._rows_in(recent, F.lit(True)).hint("rebalance", "_bucket")
+            self._write(runs, merged, version)
+        return _visible(self._changes.read([folder], self._schema))
+
+    def _write(self, target: VersionedFolder, rows: DataFrame, version: int) -> str:
+        writer = rows.sortWithinPartitions("_bucket", *self._keys).write.format("parquet")
+        return target.write(writer.options(**_PAGE_ROWS), version)
+
+    def _worth_merging(self, live: dict[int, str]) -> dict[int, str]:
+        """The newest folders, back to one that is larger than twice all after it."""
+        chosen, total = {}, 0
+        for first, folder in reversed(live.items()):
+            file_system, location = locate(self._spark, folder)
+            size = file_system.getContentSummary(location).getLength()
+            if len(chosen) > 1 and size > 2 * total:
+                break
+            chosen, total = {first: folder, **chosen}, total + size
+        return chosen
+
+    def _folders(self, before: int | None) -> dict[tuple[int, int], str]:
+        """Every complete folder, under the first and last version that it holds."""
+        found = {(number, number): path for number, path in self._changes.versions(before).items()}
+        for runs in matching_paths(self._spark, f"{self._path}/merged/from-*"):
+            for last, folder in VersionedFolder(self._spark, runs).versions(before).items():
+                found[int(runs.rsplit("-", 1)[1]), last] = folder
+        return found
+
+    def _live_folders(self, before: int | None) -> dict[int, str]:
+        """The fewest folders that hold every version once, oldest first, by their first one."""
+        live, covered = {}, -1
+        folders = self._folders(before)
+        for first, last in sorted(folders, key=lambda span: (span[0], -span[1])):
+            if first > covered:
+                live[first], covered = folders[first, last], last
+        return live
+
+    def _rows_in(self, folders: dict[int, str], condition: Column) -> DataFrame:
+        return self._changes.read(list(folders.values()), self._schema).where(condition)
 
 
 class AppendTable(_IncrementalTable):
-    """A table that only gains rows."""
+    """A table that only gains rows. Its keys say how it is looked up."""
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Store ``rows`` as change number ``version``, and return them as stored."""
@@ -78,23 +130,11 @@ class KeyedTable(_IncrementalTable):
     Keys must not be null.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str | PathLike,
-        schema: str,
-        keys: Sequence[str],
-        snapshot_every: int = _SNAPSHOT_EVERY,
-    ) -> None:
-        stored_schema = f"{schema}, _version bigint, _withdrawn boolean"
-        super().__init__(spark, path, stored_schema, snapshot_every)
-        self._keys = list(keys)
-
     @classmethod
     def open(cls, spark: SparkSession, path: str | PathLike) -> Self:
         """An existing table, with the columns and keys that its last change was written with."""
         stored = read_published(spark, f"{path}/changes")
-        schema = stored.drop("_version", "_withdrawn").schema.toDDL()
+        schema = stored.drop("_bucket", "_version", "_withdrawn").schema.toDDL()
         return cls(spark, path, schema, stored.schema["_version"].metadata["keys"])
 
     def upsert(
@@ -105,8 +145,7 @@ class KeyedTable(_IncrementalTable):
         if withdraw is not None:
             removals = withdraw.select(*self._keys, F.lit(True).alias("_withdrawn"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
-        stamp = F.lit(version).cast("bigint").alias("_version", metadata={"keys": self._keys})
-        return self._commit(rows.select("*", stamp), version)
+        return self._commit(rows, version)
 
     def merge(
         self,
@@ -118,17 +157,48 @@ class KeyedTable(_IncrementalTable):
 
         Repeating a version starts from the same stored rows, so nothing is counted twice.
         """
-        touched = rows.select(*self._keys).distinct()
-        stored = skew_join(self.read(before=version), touched, self._keys, "left_semi")
+        stored = self.look_up(rows.select(*self._keys), before=version)
         return self.upsert(combine(stored.unionByName(rows, allowMissingColumns=True)), version)
 
-    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
-        """For each key, the rows of the last folder that mentions it."""
-        rows = super()._rows_in(folders).where("_withdrawn IS NULL")
-        if len(folders) > 1:
-            later = super()._rows_in(folders[1:])
-            newest = later.groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
-            rows = skew_join(rows, newest, self._keys, "left").where(
-                "_newest IS NULL OR _version = _newest"
-            )
-        return rows.drop("_version", "_withdrawn", "_newest")
+    def _rows_in(self, folders: dict[int, str], condition: Column) -> DataFrame:
+        """For each key, the rows and withdrawals of the last folder that mentions it."""
+        rows = super()._rows_in(folders, condition)
+        if len(folders) < 2:
+            return rows
+        later = super()._rows_in(dict(list(folders.items())[1:]), condition)
+        newest = later.groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
+        joined = skew_join(rows, newest, self._keys, "left")
+        return joined.where("_newest IS NULL OR _version = _newest").select(*rows.columns)
+
+
+class ReplacedTable:
+    """A table that a batch either leaves alone or replaces whole."""
+
+    def __init__(self, spark: SparkSession, path: str | PathLike, schema: str) -> None:
+        self._versions = VersionedFolder(spark, path)
+        self._schema = schema
+
+    def read(self, before: int) -> DataFrame:
+        """The rows as they were before the given version."""
+        latest = list(self._versions.versions(before).values())[-1:]
+        return self._versions.read(latest, self._schema)
+
+    def replace(self, rows: DataFrame, version: int) -> DataFrame:
+        """Store ``rows`` as that version, and return them as stored."""
+        return self._versions.publish(rows, version)
+
+
+def _visible(stored: DataFrame) -> DataFrame:
+    return stored.where("_withdrawn IS NULL").drop("_bucket", "_version", "_withdrawn")
+
+
+def _among(buckets: Sequence[int]) -> str:
+    """A test for sorted buckets, with a few ranges around them by which Parquet can skip pages."""
+    if not buckets:
+        return "false"
+    widest_gaps = sorted(pairwise(buckets), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    ends = sorted(chain([buckets[0], buckets[-1]], *widest_gaps))
+    ranges = (f"_bucket >= {low} AND _bucket <= {high}" for low, high in zip(ends[::2], ends[1::2]))
+    is_sparse = 2 * len(buckets) < _BUCKETS
+    exact = f"_bucket IN ({', '.join(map(str, buckets))})" if is_sparse else "true"
+    return f"({' OR '.join(ranges)}) AND {exact}"

@@ -1,4 +1,4 @@
-"""Names and declared schemas of the six raw tables. Timestamps hold UTC, without a zone."""
+"""Names and declared schemas of the raw tables. Timestamps hold UTC, without a zone."""
 
 from pyspark.sql.types import (
     DataType,
@@ -16,6 +16,8 @@ STAFF = "cms_user"
 ASSESSMENTS = "cms_question_assessor_status"
 VOTES = "cms_job_duplicate"
 FEEDBACK = "cms_feedback"
+FILLED_SHEETS = "filled_sheet"
+PAY_RATES = "pay_rate"
 
 _TEXT, _INT, _LONG, _TIME = StringType(), IntegerType(), LongType(), TimestampNTZType()
 
@@ -24,6 +26,7 @@ def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+# The service's own six tables.
 SCHEMAS = {
     QUESTIONS: _schema(
         uuid=_TEXT,
@@ -66,6 +69,15 @@ SCHEMAS = {
     ),
 }
 
+# Those, and the two that only the payroll reads.
+DECLARED_SCHEMAS = {
+    **SCHEMAS,
+    FILLED_SHEETS: _schema(
+        sheet_id=_LONG, created_at=_TIME, link=_TEXT, count=_TEXT, how_solved=_TEXT
+    ),
+    PAY_RATES: _schema(assignee=_TEXT, valid_from=_TIME, cents_per_task=_INT),
+}
+
 # The only columns that jobs rely on being filled and unique.
 PRIMARY_KEYS = {QUESTIONS: "uuid", STAFF: "uuid"}
 

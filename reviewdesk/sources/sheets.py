@@ -1,13 +1,19 @@
-"""CSV sheets that people open and fill in, written and read without changing any value."""
+"""CSV sheets that people open and fill in, written and read without changing any value.
 
+An export lies directly in its folder, as ``sheet-<export>-<part>-of-<parts>.csv``. The names
+tell which files an export wrote and whether all of them are there.
+"""
+
+import re
 import uuid
+from collections import defaultdict
 from os import PathLike
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from reviewdesk.sources.files import locate, matching_paths, move
 from reviewdesk.sources.scratch import scratch_path
-from reviewdesk.sources.versions import VersionedFolder
 
 # Quotes are doubled, as spreadsheets expect. A fixed line end keeps the reader from
 # normalising line breaks inside a cell.
@@ -20,23 +26,41 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_SHEET_FILE = re.compile(r"/(sheet-(\d{6})-\d{5}-of-(\d{5})\.csv)$")
+
 
 def write_sheet(rows: DataFrame, folder: str | PathLike) -> str:
-    """Export ``rows`` as the current sheet of ``folder``, and return where its files lie.
+    """Export ``rows`` as the sheet of ``folder``, in place of an earlier one. Returns the folder.
 
-    The new export replaces an earlier one only once it is complete, and the earlier files,
-    which someone may have written in, are left as they are. A null becomes an empty cell
-    and an empty string becomes ``""``.
+    Once the new export is complete, the earlier one's files, which someone may have written
+    in, are set aside in the subfolder ``_replaced``. No other file is touched. A null becomes
+    an empty cell and an empty string becomes ``""``.
     """
-    writer = rows.write.format("csv").options(
-        **_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
-    )
-    return VersionedFolder(rows.sparkSession, folder).write(writer)
+    spark, run = rows.sparkSession, uuid.uuid4().hex[:8]
+    earlier = _exports(spark, folder)
+    number = max(earlier, default=(0, 0))[0] + 1
+    staging = f"{folder}/_staging-{run}"
+    rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(staging)
+    file_system, location = locate(spark, staging)
+    parts = matching_paths(spark, f"{staging}/part-*.csv")
+    for place, part in enumerate(parts, start=1):
+        # Its checksum file would follow the sheet, and make it unreadable once it is filled in.
+        file_system.delete(locate(spark, f"{staging}/.{part.rsplit('/', 1)[1]}.crc")[1], False)
+        move(spark, part, f"{folder}/sheet-{number:06d}-{place:05d}-of-{len(parts):05d}.csv")
+    file_system.delete(location, True)
+    for files in earlier.values():
+        for file in files:
+            move(spark, file, f"{folder}/_replaced/{_SHEET_FILE.search(file)[1]}.{run}.old")
+    return str(folder)
 
 
 def read_sheet(spark: SparkSession, folder: str | PathLike, schema: StructType | str) -> DataFrame:
-    """The rows of the current export in ``folder``."""
-    return csv_reader(spark).schema(schema).load(VersionedFolder(spark, folder).latest())
+    """The rows of the newest complete export in ``folder``."""
+    exports = sorted(_exports(spark, folder).items())
+    complete = [files for (_, parts), files in exports if len(files) == parts]
+    if not complete:
+        raise FileNotFoundError(f"no sheet has been exported to {folder}")
+    return csv_reader(spark).schema(schema).load(complete[-1])
 
 
 def export_sheet(rows: DataFrame, folder: str | None) -> DataFrame:
@@ -59,3 +83,12 @@ def csv_reader(spark: SparkSession, any_line_end: bool = False) -> DataFrameRead
     return spark.read.format("csv").options(
         **options, multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
+
+
+def _exports(spark: SparkSession, folder: str | PathLike) -> dict[tuple[int, int], list[str]]:
+    """The files in ``folder`` of each export, under its number and how many it wrote."""
+    found = defaultdict(list)
+    for file in matching_paths(spark, f"{folder}/sheet-*.csv"):
+        if named := _SHEET_FILE.search(file):
+            found[int(named[2]), int(named[3])].append(file)
+    return found

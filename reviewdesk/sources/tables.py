@@ -1,4 +1,4 @@
-"""Access to the six raw tables, wherever they are kept."""
+"""Access to the raw tables, wherever they are kept."""
 
 from __future__ import annotations
 
@@ -33,7 +33,8 @@ class Tables:
         """Read ``<data_dir>/<table>.parquet`` under the declared schemas."""
 
         def read(table: str) -> DataFrame:
-            return spark.read.schema(schemas.SCHEMAS[table]).parquet(table_path(data_dir, table))
+            reader = spark.read.schema(schemas.DECLARED_SCHEMAS[table])
+            return reader.parquet(table_path(data_dir, table))
 
         return cls(read)
 
@@ -90,6 +91,16 @@ class Tables:
         """End users' ratings of answers."""
         return self[schemas.FEEDBACK]
 
+    @property
+    def filled_sheets(self) -> DataFrame:
+        """Lines of keyword sheets that came back filled in by hand."""
+        return self[schemas.FILLED_SHEETS]
+
+    @property
+    def pay_rates(self) -> DataFrame:
+        """Rates agreed with staff, each valid until that person's next one."""
+        return self[schemas.PAY_RATES]
+
     def replacing(self, frames: Mapping[str, DataFrame]) -> Tables:
         """The same tables, with those named in ``frames`` swapped for the given rows."""
         return Tables(lambda table: frames[table] if table in frames else self[table])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewdesk.functions.days import business_day, period_number
 from reviewdesk.functions.statuses import METHODIST, is_own_answer
-from reviewdesk.operators.joins import salted_join, skew_join
+from reviewdesk.operators.joins import skew_join
 from reviewdesk.operators.temporal import merge_spans
 from reviewdesk.plans.notes import with_matching_notes
 from reviewdesk.policy import NoteSearch
@@ -65,11 +65,11 @@ def stream_note_matches(
 ) -> DataFrame:
     """Methodists' answers with the keyword in a note, each flagged once as it is logged."""
     job = LiveJob(spark, data_dir, settings)
-    matched = materialize(
+    matched = job.indexed(
         with_matching_notes(job.static.questions, keyword).selectExpr(
             "uuid AS question_uuid", "hits[0] AS note", "array_size(hits) AS matching_notes"
         ),
-        "matched",
+        "question_uuid",
     )
     answers = (
         job.stream(STATUSES)
@@ -77,11 +77,19 @@ def stream_note_matches(
         .select("question_uuid", "assignee", "created_at")
         .dropna()
     )
-    hot = job.hot_keys(STATUSES, "question_uuid")
-    joined = salted_join(answers, matched, ["question_uuid"], hot, "inner")
-    matches = first_occurrences(joined, answers.columns)
-    job.run(job.append_to(RESULT, matches))
-    return job.read_appended(RESULT, matches)
+    table = job.keyed_table(
+        RESULT, f"{answers.schema.toDDL()}, note string, matching_notes int", answers.columns
+    )
+
+    def append_new(batch: DataFrame, version: int) -> None:
+        notes = matched.look_up(batch.select("question_uuid"))
+        found = skew_join(batch, notes, ["question_uuid"], "inner").distinct()
+        found = materialize(found, "matches")
+        flagged = table.look_up(found.select(*batch.columns), before=version)
+        table.upsert(found.join(flagged, batch.columns, "left_anti"), version)
+
+    job.run(job.for_each_batch(answers, append_new))
+    return table.read()
 
 
 def stream_work_sessions(
@@ -101,7 +109,7 @@ def stream_work_sessions(
         RESULT,
         "assignee string, started_at timestamp_ntz, ended_at timestamp_ntz, "
         "events bigint, answered bigint",
-        ["assignee", "started_at"],
+        ["assignee", "ended_at"],
     )
 
     def extend_sessions(batch: DataFrame, version: int) -> None:
@@ -116,8 +124,12 @@ def stream_work_sessions(
             (F.min("created_at") - gap).alias("earliest"),
             (F.max("created_at") + gap).alias("latest"),
         )
+        reach = materialize(reach, "reach")
+        first_day = F.lit(reach.selectExpr("date(min(earliest))").first()[0])
+        recent = F.col("ended_at") >= first_day.cast("timestamp_ntz")
+        stored = table.look_up(reach.select("assignee"), before=version, within=recent)
         nearby = (
-            skew_join(table.read(before=version), reach, ["assignee"], "inner")
+            skew_join(stored, reach, ["assignee"], "inner")
             .where("ended_at >= earliest AND started_at <= latest")
             .drop("earliest", "latest")
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewdesk.functions.days import period_number, seconds_between
 from reviewdesk.functions.feedback import is_quality_complaint
 from reviewdesk.functions.statuses import is_closing
-from reviewdesk.operators.joins import salted_join, skew_join
+from reviewdesk.operators.joins import skew_join
 from reviewdesk.plans.feedback import complaint_times
 from reviewdesk.plans.queue.complaints import complaint_rows, known_attempts
 from reviewdesk.plans.queue.reviewed import cleared_questions
@@ -18,6 +18,10 @@ from reviewdesk.sources.scratch import materialize
 from reviewdesk.streaming.dedup import first_occurrences, thin_copies
 from reviewdesk.streaming.runner import RESULT, LiveJob, StreamSettings
 
+# A question's answers of one period are spread over this many state partitions. Stored state
+# depends on the number, so a job cannot resume with another.
+_ANSWER_SALTS = 16
+
 
 def stream_open_complaints(
     spark: SparkSession,
@@ -30,20 +34,26 @@ def stream_open_complaints(
     Questions, assessments and votes are read once, when the job starts.
     """
     job = LiveJob(spark, data_dir, settings)
-    attempts = materialize(known_attempts(job.static.questions), "attempts")
-    cleared = materialize(
-        cleared_questions(job.static).selectExpr("question_uuid AS uuid"), "cleared"
-    )
-    complaints = complaint_rows(job.stream(FEEDBACK), policy)
-    hot = job.hot_keys(FEEDBACK, "attempt_uuid")
-    still_open = (
-        salted_join(complaints, attempts, ["attempt_uuid"], hot, "left_semi")
-        .groupBy("uuid")
-        .agg(F.expr("min(created_at) AS first_at"), F.expr("max(created_at) AS latest_at"))
-        .join(cleared, "uuid", "left_anti")
+    attempts = job.indexed(known_attempts(job.static.questions), "attempt_uuid")
+    cleared = job.indexed(cleared_questions(job.static).selectExpr("question_uuid AS uuid"), "uuid")
+    table = job.keyed_table(
+        RESULT, "uuid string, first_at timestamp_ntz, latest_at timestamp_ntz", ["uuid"]
     )
-    table = job.keyed_table(RESULT, still_open.schema.toDDL(), ["uuid"])
-    job.run(job.for_each_batch(still_open, table.upsert).outputMode("update"))
+
+    def widest(spans: DataFrame) -> DataFrame:
+        return spans.groupBy("uuid").agg(
+            F.expr("min(first_at) AS first_at"), F.expr("max(latest_at) AS latest_at")
+        )
+
+    def add_complaints(batch: DataFrame, version: int) -> None:
+        known = attempts.look_up(batch.select("attempt_uuid"))
+        spans = skew_join(batch, known, ["attempt_uuid"], "left_semi").selectExpr(
+            "uuid", "created_at AS first_at", "created_at AS latest_at"
+        )
+        still_open = widest(spans).join(cleared.look_up(batch.select("uuid")), "uuid", "left_anti")
+        table.merge(materialize(still_open, "complaints"), widest, version)
+
+    job.run(job.for_each_batch(complaint_rows(job.stream(FEEDBACK), policy), add_complaints))
     return table.read()
 
 
@@ -56,7 +66,8 @@ def stream_answer_complaints(
     """Each answer with each quality complaint that follows it within ``within_hours``.
 
     Both sides are cut into periods of that length and joined by period as well as question.
-    That spreads a hot question's state, and compares only rows that lie close in time.
+    That compares only rows that lie close in time. Every answer is also salted by its own
+    content, and complaints go to all salts, so any question may turn hot at any time.
     """
     within = timedelta(hours=within_hours)
     job = LiveJob(spark, data_dir, settings)
@@ -65,17 +76,23 @@ def stream_answer_complaints(
         .where("status = 'answered'")
         .selectExpr("question_uuid", "assignee", "created_at AS answered_at")
         .dropna()
-    ).withColumn("period", period_number("answered_at", within))
+    ).withColumns(
+        {
+            "period": period_number("answered_at", within),
+            "salt": F.pmod(F.xxhash64("assignee", "answered_at"), F.lit(_ANSWER_SALTS)),
+        }
+    )
     # A complaint's answer lies in its own period or the one before.
     own_period = period_number("complained_at", within)
     complaints = first_occurrences(
         complaint_times(job.stream(FEEDBACK), is_quality_complaint())
     ).withColumn("period", F.explode(F.array(own_period, own_period - 1)))
+    every_salt = F.expr(f"explode(sequence(0L, {_ANSWER_SALTS - 1}L))")
     answered_at = F.col("answered_at")
     matches = (
-        answers.join(complaints, ["question_uuid", "period"])
+        answers.join(complaints.withColumn("salt", every_salt), ["question_uuid", "period", "salt"])
         .where(F.col("complained_at").between(answered_at, answered_at + within))
-        .drop("period")
+        .drop("period", "salt")
     )
     alerts = first_occurrences(matches).withColumn(
         "delay_seconds", seconds_between("answered_at", "complained_at")
@@ -99,20 +116,21 @@ def stream_overdue_questions(
     times = "uuid string, {} timestamp_ntz, closed_at timestamp_ntz"
     progress = job.keyed_table("progress", times.format("asked_at"), ["uuid"])
     overdue = job.keyed_table(RESULT, times.format("due_at"), ["uuid"])
-    clock = job.log("clock", "seen_at timestamp_ntz")
+    not_yet_due = job.replaced_table("not_yet_due", times.format("asked_at"))
+    clock = job.replaced_table("clock", "seen_at timestamp_ntz")
     due_at = F.col("asked_at") + timedelta(minutes=allowed_minutes)
 
     def update_flags(batch: DataFrame, version: int) -> None:
-        latest = "max(seen_at) AS seen_at"
-        clock.append(batch.selectExpr(latest), version)
-        then, now = (clock.read(end).selectExpr(latest).scalar() for end in (version, version + 1))
+        seen = clock.read(before=version).union(batch.select("seen_at"))
+        now = clock.replace(seen.selectExpr("max(seen_at) AS seen_at"), version).scalar()
         news = batch.where("uuid IS NOT NULL AND coalesce(asked_at, closed_at) IS NOT NULL")
         changed = progress.merge(news.drop("seen_at"), _first_closings, version)
         # Questions that the batch doesn't mention can still have fallen due in the meantime.
-        waiting = progress.read(before=version + 1).where(F.isnull("closed_at") & (due_at >= then))
-        flagged = changed.union(waiting).where(F.coalesce("closed_at", now) > due_at)
+        watched = changed.union(not_yet_due.read(before=version).join(changed, "uuid", "left_anti"))
+        not_yet_due.replace(watched.where(F.isnull("closed_at") & (due_at >= now)), version)
+        flagged = watched.where(F.coalesce("closed_at", now) > due_at)
         overdue.upsert(
-            flagged.select("uuid", due_at.alias("due_at"), "closed_at").distinct(),
+            flagged.select("uuid", due_at.alias("due_at"), "closed_at"),
             version,
             withdraw=changed.where(F.col("closed_at") <= due_at),
         )

@@ -1,27 +1,39 @@
-"""Live versions of the review queue, newcomer days and review coverage."""
+"""Live versions of newcomer days and review coverage."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdesk.functions.days import business_day
-from reviewdesk.functions.feedback import is_negative
 from reviewdesk.functions.scores import percent_assessed
 from reviewdesk.functions.statuses import METHODIST, OPERATOR, is_own_answer
 from reviewdesk.operators.joins import flag_matches, skew_join
 from reviewdesk.plans.queue.cohorts import first_days, methodist_days
-from reviewdesk.plans.queue.lanes import SHARED_LANES, queue_entries
-from reviewdesk.plans.queue.reviewed import cleared_questions, reviews
+from reviewdesk.plans.queue.reviewed import reviews
 from reviewdesk.policy import QueuePolicy
-from reviewdesk.sources.schemas import ASSESSMENTS, FEEDBACK, STATUSES
+from reviewdesk.sources.incremental import KeyedTable
+from reviewdesk.sources.schemas import ASSESSMENTS, STATUSES
 from reviewdesk.sources.scratch import materialize
-from reviewdesk.sources.tables import Tables
 from reviewdesk.streaming.runner import RESULT, LiveJob, StreamSettings
 
+FIRST_DAYS = "assignee string, day date, num bigint"
+
 _PERSON_DAY = ["assignee", "day"]
 
 
+def revise_first_days(
+    table: KeyedTable, staff: DataFrame, policy: QueuePolicy, batch: DataFrame, version: int
+) -> DataFrame:
+    """Merge a batch of status rows into the stored newcomer days, and return its people's."""
+
+    def keep_first(days: DataFrame) -> DataFrame:
+        return first_days(days.select(*_PERSON_DAY).distinct(), policy)
+
+    arrived = first_days(methodist_days(batch, staff, policy), policy)
+    return table.merge(materialize(arrived, "days"), keep_first, version)
+
+
 def stream_newcomer_days(
     spark: SparkSession,
     data_dir: str,
@@ -33,16 +45,9 @@ def stream_newcomer_days(
     Only the first days are kept, since a day that has been pushed out can never return.
     """
     job = LiveJob(spark, data_dir, settings)
-    table = job.keyed_table(RESULT, "assignee string, day date, num bigint", ["assignee"])
-
-    def keep_first(days: DataFrame) -> DataFrame:
-        return first_days(days.select(*_PERSON_DAY).distinct(), policy)
-
-    def revise_days(batch: DataFrame, version: int) -> None:
-        arrived = first_days(methodist_days(batch, job.static.staff), policy)
-        table.merge(materialize(arrived, "days"), keep_first, version)
-
-    job.run(job.for_each_batch(job.stream(STATUSES), revise_days))
+    table = job.keyed_table(RESULT, FIRST_DAYS, ["assignee"])
+    revise = partial(revise_first_days, table, job.static.staff, policy)
+    job.run(job.for_each_batch(job.stream(STATUSES), revise))
     return table.read()
 
 
@@ -55,7 +60,11 @@ def stream_review_coverage(
     counts of the days it touches, whether the answer or its review came first.
     """
     job = LiveJob(spark, data_dir, settings)
-    facts = job.log("facts", "question_uuid string, assignee string, day date, is_review boolean")
+    facts = job.log(
+        "facts",
+        "question_uuid string, assignee string, day date, is_review boolean",
+        ["question_uuid"],
+    )
     table = job.keyed_table(
         RESULT,
         "assignee string, day date, total_solved bigint, assessed bigint, percent_assessed double",
@@ -63,8 +72,7 @@ def stream_review_coverage(
     )
 
     def add_to_days(batch: DataFrame, version: int) -> None:
-        touched = batch.select("question_uuid").distinct()
-        known = skew_join(facts.read(before=version), touched, ["question_uuid"], "left_semi")
+        known = facts.look_up(batch.select("question_uuid"), before=version)
         new = facts.append(batch.distinct().exceptAll(known), version)
         table.merge(materialize(_coverage_gains(known, new), "gains"), _sum_coverage, version)
 
@@ -101,68 +109,3 @@ def _sum_counts(counts: DataFrame) -> DataFrame:
 
 def _sum_coverage(counts: DataFrame) -> DataFrame:
     return _sum_counts(counts).withColumn("percent_assessed", percent_assessed())
-
-
-def stream_review_queue(
-    spark: SparkSession,
-    data_dir: str,
-    settings: StreamSettings = StreamSettings(),
-    policy: QueuePolicy = QueuePolicy(),
-) -> DataFrame:
-    """The review queue, kept current while status changes, assessments and feedback arrive.
-
-    A person's quota lanes depend on nobody else's work, so a batch rebuilds them only for the
-    people it affects. The complaint and popular lanes are numbered across the whole table and
-    are rebuilt whole. Each batch commits all its changes at once.
-    """
-    job = LiveJob(spark, data_dir, settings)
-    incoming = _pack(
-        {
-            STATUSES: job.stream(STATUSES).where("assignee IS NOT NULL"),
-            ASSESSMENTS: reviews(job.stream(ASSESSMENTS)),
-            FEEDBACK: job.stream(FEEDBACK).where(is_negative()),
-        }
-    )
-    arrivals = job.log("arrivals", incoming.schema.toDDL())
-    queue = job.keyed_table(
-        RESULT,
-        "part string, assignee string, uuid string, num bigint, priority timestamp_ntz, "
-        "percent_assessed double",
-        ["part"],
-    )
-    own_part, shared_part = F.expr("concat('staff:', assignee)"), F.lit("shared")
-    part = F.when(F.col("lane").isin(*SHARED_LANES), shared_part).otherwise(own_part)
-
-    def update_queue(batch: DataFrame, version: int) -> None:
-        new = _unpack(job.static, arrivals.append(batch, version))
-        so_far = _unpack(job.static, arrivals.read(before=version + 1))
-        affected = materialize(_affected_staff(so_far, new), "affected")
-        their_work = skew_join(so_far.statuses, affected, ["assignee"], "left_semi")
-        entries = queue_entries(so_far.replacing({STATUSES: their_work}), policy)
-        rebuilt = affected.select(own_part).union(spark.range(1).select(shared_part)).toDF("part")
-        queue.upsert(entries.withColumn("part", part).drop("lane"), version, withdraw=rebuilt)
-
-    job.run(job.for_each_batch(incoming, update_queue))
-    return queue.read().drop("part")
-
-
-def _pack(streams: dict[str, DataFrame]) -> DataFrame:
-    """Several tables as one stream with a struct column each, so they share a checkpoint."""
-    packed = [rows.selectExpr(f"struct(*) AS {table}") for table, rows in streams.items()]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
-
-
-def _unpack(static: Tables, packed: DataFrame) -> Tables:
-    """The static tables, with the streamed ones taken from ``packed`` instead."""
-    return static.replacing(
-        {
-            table: packed.where(f"{table} IS NOT NULL").select(f"{table}.*")
-            for table in packed.columns
-        }
-    )
-
-
-def _affected_staff(so_far: Tables, new: Tables) -> DataFrame:
-    """Everyone with a new status row, or with work on a question that a new review clears."""
-    relieved = skew_join(so_far.statuses, cleared_questions(new), ["question_uuid"], "left_semi")
-    return new.statuses.select("assignee").union(relieved.select("assignee")).distinct()

@@ -7,13 +7,12 @@ from math import ceil
 from os import PathLike
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reviewdesk.operators.skew import find_hot_groups
 from reviewdesk.session import is_local
-from reviewdesk.sources.files import locate, matching_paths
-from reviewdesk.sources.incremental import AppendTable, KeyedTable
+from reviewdesk.sources.files import is_file, locate, matching_paths
+from reviewdesk.sources.incremental import AppendTable, KeyedTable, ReplacedTable
 from reviewdesk.sources.schemas import SCHEMAS
 from reviewdesk.sources.scratch import scratch_path, scratch_scope
 from reviewdesk.sources.tables import Tables, table_path
@@ -24,7 +23,7 @@ RESULT = "result"
 # A replay takes stored history in at least this many batches.
 _REPLAY_BATCHES = 3
 
-_STATE_ON_DISK = {
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -82,9 +81,19 @@ class LiveJob:
         """A table of this job's that takes upserts."""
         return KeyedTable(self._spark, self.path(name), schema, keys)
 
-    def log(self, name: str, schema: str) -> AppendTable:
-        """A table of this job's that each batch adds to."""
-        return AppendTable(self._spark, self.path(name), schema)
+    def log(self, name: str, schema: str, keys: Sequence[str]) -> AppendTable:
+        """A table of this job's that each batch adds to, to be looked up by ``keys``."""
+        return AppendTable(self._spark, self.path(name), schema, keys)
+
+    def replaced_table(self, name: str, schema: str) -> ReplacedTable:
+        """A table of this job's that a batch may replace whole."""
+        return ReplacedTable(self._spark, self.path(name), schema)
+
+    def indexed(self, rows: DataFrame, key: str) -> AppendTable:
+        """A scratch copy of static rows, in which a batch can look ``key`` up without a scan."""
+        table = AppendTable(self._spark, scratch_path(self._spark, key), rows.schema.toDDL(), [key])
+        table.append(rows, 0)
+        return table
 
     def stream(self, table: str) -> DataFrame:
         """A raw table as a stream, under its declared schema."""
@@ -93,13 +102,12 @@ class LiveJob:
         if not self._settings.state_dir:
             path, files = self._replay_files(table)
             files_per_batch = min(files_per_batch, files // _REPLAY_BATCHES)
+        elif is_file(self._spark, path):
+            # A file stream takes a folder or a pattern, so this one matches just the file.
+            path = "{}/{{{}}}".format(*path.rsplit("/", 1))
         reader = self._spark.readStream.schema(SCHEMAS[table])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
-    def hot_keys(self, table: str, key: str) -> Column | None:
-        """A predicate for the values of ``key`` that are hot in what has arrived so far."""
-        return find_hot_groups(self.static[table], [key])
-
     def append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """A query that appends ``rows`` to the Parquet table ``name``, each exactly once."""
         return self._writer(name, rows).format("parquet").option("path", self.path(name))
@@ -144,7 +152,7 @@ class LiveJob:
 
     def _preferred_settings(self) -> dict[str, str]:
         file_system, _ = locate(self._spark, str(self._state_dir))
-        preferred = dict(_STATE_ON_DISK)
+        preferred = dict(STATE_ON_DISK)
         if file_system.getUri().getScheme() == "file":
             preferred |= _MOUNTED_CHECKPOINTS
         if is_local(self._spark):

@@ -14,6 +14,7 @@ _ANCHORS = [
     *(datetime(2022, 3, day, 21) for day in (6, 7, 8, 21, 22)),
     datetime(2022, 3, 13, 2, 30),
 ]
+_LOCAL_OFFSET = timedelta(hours=3)
 _TICK = timedelta(microseconds=1)
 _OFFSETS = [
     timedelta(minutes=minutes) + ticks * _TICK
@@ -37,7 +38,7 @@ _THREADS = [
 
 
 def awkward_tables(seed=0):
-    """Rows for all six tables, keyed as ``write_tables`` takes them."""
+    """Rows for all tables, keyed as ``write_tables`` takes them."""
     rng = random.Random(seed)
     question_ids = [f"q{number:03d}" for number in range(150)]
     account_ids = [f"u{number}" for number in range(14)]
@@ -123,7 +124,19 @@ def awkward_tables(seed=0):
             "score_description": pick("helped", "did not help"),
         }
 
-    return {
+    def make_line():
+        answer = rng.choice(tables["statuses"])
+        time = answer["created_at"] or _ANCHORS[0]
+        return {
+            "created_at": pick(time, time.replace(second=0, microsecond=0), time + _LOCAL_OFFSET),
+            "link": pick(f"https://cms.example/question/{answer['question_uuid']} "),
+            "count": pick("3", " 03 ", "3", "0", "120", "", " ", "+3", "3\n", "9" * 30),
+        }
+
+    def make_rate():
+        return {"assignee": pick(*names), "valid_from": moment(), "cents_per_task": pick(0, 5, 999)}
+
+    tables = {
         "questions": [make_question(question_id) for question_id in question_ids],
         "statuses": with_repeats(make_status, 1500),
         "staff": [make_account(account_id) for account_id in account_ids],
@@ -131,3 +144,6 @@ def awkward_tables(seed=0):
         "votes": with_repeats(make_vote, 350),
         "feedback": with_repeats(make_rating, 250),
     }
+    tables["filled_sheets"] = with_repeats(make_line, 900)
+    tables["pay_rates"] = with_repeats(make_rate, 25)
+    return tables

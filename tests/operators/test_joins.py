@@ -31,12 +31,11 @@ def lookup(spark):
 def test_same_rows_as_a_plain_join(facts, lookup, how):
     expected = rows_of(facts.join(lookup, "key", how))
     assert_same_rows(rows_of(joins.skew_join(facts, lookup, ["key"], how)), expected)
-    for hot in (None, F.col("key") == "hot"):
-        assert_same_rows(rows_of(joins.salted_join(facts, lookup, ["key"], hot, how)), expected)
 
 
-def test_left_join_many_keeps_childless_parents(facts, lookup):
-    found = rows_of(joins.left_join_many(lookup, facts, ["key"]))
+@pytest.mark.parametrize("few_parents", [False, True])
+def test_left_join_many_keeps_childless_parents(facts, lookup, few_parents):
+    found = rows_of(joins.left_join_many(lookup, facts, ["key"], few_parents))
     assert_same_rows(found, rows_of(lookup.join(facts, "key", "left")))
 
 

@@ -1,6 +1,7 @@
 """Validated loads, merged states and quarantined threads."""
 
 import random
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -44,6 +45,16 @@ def test_loading_twice_equals_loading_once(spark, make_tables, tmp_path):
     assert rows_of(read_published(spark, f"{store_dir}/{STAFF}"), "name") == [("ann",)]
 
 
+def test_reloading_a_day_leaves_the_summary_of_the_stored_log_as_it_was(spark, awkward, tmp_path):
+    store_dir, day = str(tmp_path / "days"), date(2022, 3, 7)
+    summary = loading.store_status_log(spark, awkward, store_dir)
+    assert_matches_sql(summary, awkward, plain_sql("daily_status_summary"))
+    reloaded = rows_of(loading.reload_status_day(spark, awkward, store_dir, day))
+    assert_same_rows(reloaded, [row for row in rows_of(summary) if row[0] == day])
+    afterwards = loading.summarise_stored_days(spark, store_dir, date.min, date.max)
+    assert_same_rows(rows_of(afterwards), rows_of(summary))
+
+
 def test_states_do_not_depend_on_how_the_log_is_delivered(spark, make_tables, tmp_path):
     log = awkward_tables()["statuses"]
     random.Random(7).shuffle(log)

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from reviewdesk import LinkPrefixes, NoteSearch
+from reviewdesk import LinkPrefixes, NoteSearch, PayRates
 from reviewdesk.plans import notes, payroll
 from tests.support import account, assert_same_rows, assessment, at, question, rows_of, status
 
@@ -54,10 +54,61 @@ def test_keyword_and_days_are_parameters(spark, two_at_once):
     assert found(11) == []
 
 
-def test_exporting_twice_leaves_each_row_once(spark, two_at_once, tmp_path):
+def test_a_sheet_exported_twice_is_filled_in_and_paid_where_it_lies(spark, two_at_once, tmp_path):
+    folder = tmp_path / "sheet"
+    with pytest.raises(FileNotFoundError, match="no sheet"):
+        payroll.multi_task_payroll(spark, two_at_once, str(folder))
     for _ in range(2):
-        exported = notes.note_sheet_export(spark, two_at_once, sheet_dir=str(tmp_path / "sheet"))
+        exported = notes.note_sheet_export(spark, two_at_once, sheet_dir=str(folder))
     assert rows_of(exported) == rows_of(notes.note_search(spark, two_at_once))
+    (file,) = folder.rglob("*.csv")
+    (line,) = csv.DictReader(file.read_text().splitlines())
+    with open(file, "w", newline="") as saved:
+        filled = line | {"count": "4", "created_at": line["created_at"].split(".")[0]}
+        csv.writer(saved).writerows([filled.keys(), filled.values()])
+    pay = payroll.multi_task_payroll(spark, two_at_once, str(folder))
+    assert rows_of(pay, "assignee", "counted", "pay") == [("ann", 1, Decimal(3 * 30))]
+
+
+def test_shortened_times_tell_answers_apart_and_agreed_rates_apply(spark, make_tables):
+    answers = {"ann": "10:00:01.7", "bob": "10:00:40.2", "eve": "11:00:00.1", "joe": "12:30:59.9"}
+    lines = [
+        ("q/busy", "10:00:01", "2"),
+        ("q/busy", "10:00", "9"),
+        ("q/busy ", "14:00", "103"),
+        ("q/busy", None, "9"),
+        ("q/sole", None, "03"),
+    ]
+    rates = [("ann", "09:00", 100), ("ann", "10:00:01.7", 250), ("ann", "10:01", 900)]
+    rates += [("eve", "08:00", 10), ("eve", "08:00", 20), ("eve", "09:00", None), ("joe", None, 1)]
+
+    def on_the_day(time):
+        return time and at(f"2022-03-10 {time}")
+
+    folder = make_tables(
+        questions=[question(q, messages=thread("many")) for q in ("busy", "sole")],
+        statuses=[
+            status("sole" if name == "joe" else "busy", name, f"2022-03-10 {time}")
+            for name, time in answers.items()
+        ],
+        filled_sheets=[{"link": q, "created_at": on_the_day(t), "count": n} for q, t, n in lines],
+        pay_rates=[
+            {"assignee": name, "valid_from": on_the_day(time), "cents_per_task": cents}
+            for name, time, cents in rates
+        ],
+    )
+    march = date(2022, 3, 1)
+    assert_same_rows(
+        rows_of(payroll.multi_task_payroll(spark, folder, links=LINKS)),
+        [
+            ("ann", march, 1, 0, 0, 0, 1, Decimal("2.50"), 0),
+            ("bob", march, 0, 1, 0, 0, 0, 0, 0),
+            ("eve", march, 1, 0, 0, 0, 102, Decimal("20.40"), 0),
+            ("joe", march, 1, 0, 0, 0, 2, 50, 50),
+            (None, march, 0, 0, 0, 1, 0, 0, 0),
+            (None, None, 0, 0, 0, 1, 0, 0, 0),
+        ],
+    )
 
 
 def test_only_plausible_agreed_counts_of_issued_answers_are_paid(spark, make_tables, tmp_path):
@@ -88,7 +139,8 @@ def test_only_plausible_agreed_counts_of_issued_answers_are_paid(spark, make_tab
         for time, link, count in lines:
             sheet.writerow([time, link, "eve", "many,\nreally", count, "-", "", "", "checked"])
 
-    pay = payroll.multi_task_payroll(spark, folder, str(returned), links=LINKS)
+    settings = {"links": LINKS, "rates": PayRates(max_tasks=50)}
+    pay = payroll.multi_task_payroll(spark, folder, str(returned), **settings).drop("standard_pay")
     assert pay.columns[2:] == ["counted", "unfilled", "held", "unknown", "extra_tasks", "pay"]
     assert_same_rows(
         rows_of(pay),

@@ -31,9 +31,11 @@ def test_no_single_partition_nested_loop_or_python_step(spark, folder, job):
 
 def test_the_sheets_days_reach_the_scan_and_question_bodies_are_not_read(spark, folder):
     sheet = note_search(spark, folder)
-    (log,) = scans(sheet, "cms_question_status")
-    assert "GreaterThanOrEqual(created_at,2021-12-31T21:00)" in log
-    assert "EqualTo(status,answered)" in log
+    logs = scans(sheet, "cms_question_status")
+    assert logs
+    for log in logs:
+        assert "GreaterThanOrEqual(created_at,2021-12-31T21:00)" in log
+        assert "EqualTo(status,answered)" in log
     (questions,) = scans(sheet, "cms_question")
     assert "body_searchable" not in questions
 
@@ -44,6 +46,31 @@ def test_the_user_reaches_the_scan_and_threads_are_not_read(spark, folder):
     assert all("EqualTo(user_id_external," in scan and "messages" not in scan for scan in found)
 
 
+def steps_above(frame, column):
+    """For each scan that has ``column``, the joins and aggregates that it passes, in order."""
+
+    def walk(node, above):
+        name, children = node.nodeName(), node.children()
+        if name in ("Join", "Aggregate"):
+            above = [str(node.joinType()) if name == "Join" else name, *above]
+        if children.isEmpty() and column in node.schema().fieldNames():
+            yield above
+        for number in range(children.size()):
+            yield from walk(children.apply(number), above)
+
+    return list(walk(frame._jdf.queryExecution().optimizedPlan(), []))
+
+
+def test_only_the_users_own_feedback_is_aggregated(spark, folder):
+    paths = steps_above(user_history(spark, folder), "cms_question_uuid")
+    assert {path[0] for path in paths} == {"Inner"}
+
+
+@pytest.mark.parametrize("column", ["author_uuid", "messages"])
+def test_assessments_and_threads_are_first_narrowed_to_the_sheets_answers(spark, folder, column):
+    assert {path[0] for path in steps_above(note_search(spark, folder), column)} == {"LeftSemi"}
+
+
 def test_all_four_cohorts_take_two_passes_over_the_log(spark, folder, monkeypatch):
     # Leaving the newcomer days unstored brings their pass into the same plan.
     monkeypatch.setattr(cohorts, "materialize", lambda rows, label: rows)

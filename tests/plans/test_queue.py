@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from reviewdesk import QueuePolicy
+from reviewdesk import QueuePolicy, Tables
 from reviewdesk.plain_sql import plain_sql
 from reviewdesk.plans.queue import (
     assignments,
@@ -195,7 +195,11 @@ def test_a_refresh_reports_every_change_and_leaves_the_current_queue(spark, make
         for assignee, uuid, num, priority, _ in sorted(queue, key=lambda row: -row[2]):
             best[assignee, uuid, priority][version] = num
 
-    changes = rows_of(publishing.review_queue_refresh(spark, folder, table_dir=table_dir))
+    first = publishing.review_queue_refresh(
+        spark, Tables.from_parquet(spark, folder).before(since), table_dir
+    )
+    assert set(rows_of(first, "change")) == {("added",)}
+    changes = rows_of(publishing.review_queue_refresh(spark, folder, table_dir))
     assert_same_rows([row[:5] for row in changes], [(*key, *nums) for key, nums in best.items()])
     kinds = Counter((old is None, new is None, old == new, kind) for *_, old, new, kind in changes)
     assert set(kinds) == {

@@ -2,7 +2,9 @@
 
 import pytest
 
-from reviewdesk.plans import users
+from reviewdesk import LinkPrefixes
+from reviewdesk.plans import loading, users
+from reviewdesk.plans.lookups.questions import waiting_line
 from tests.support import final_plan, question, rating, rows_of
 
 # A made-up id that would break a query built by pasting text together.
@@ -28,6 +30,24 @@ def test_history_is_newest_first_with_a_row_per_rating(spark, folder, either_str
     assert rows_of(users.user_history(spark, folder, "nobody")) == []
 
 
+def test_every_question_keeps_its_row_whatever_is_null(spark, make_tables):
+    chat = {"user_type_external": "chat"}
+    folder = make_tables(
+        questions=[
+            question("a", "2022-03-01", (100, 100), user_id_external="7", status="failed", **chat),
+            question("b", "2022-03-02", (0, 5), status="new", **chat),
+            question("c", None, (100, None)),
+        ]
+    )
+    linked = users.linked_questions(spark, folder, LinkPrefixes("q/", (("chat", "u/"),)))
+    assert sorted(rows_of(linked, "link", "user")) == [("q/a", "u/7"), ("q/b", None), ("q/c", "-")]
+    labels = rows_of(users.labelled_questions(spark, folder), "uuid", "assessing")
+    assert dict(labels) == {"a": "checked", "b": "edited", "c": "-"}
+    statuses = rows_of(loading.raw_table(spark, folder), "uuid", "status")
+    assert dict(statuses) == {"a": "failed", "b": "new", "c": None}
+    assert dict(rows_of(waiting_line(spark, folder), "uuid", "place")) == {"b": 1, "c": 2}
+
+
 def test_a_stored_history_is_looked_up_in_one_shard(spark, folder, tmp_path):
     table_dir = str(tmp_path / "histories")
     users.user_history_all(spark, folder, table_dir)

@@ -6,7 +6,13 @@ import pytest
 
 from reviewdesk.session import side_by_side
 from reviewdesk.sources.files import matching_paths
-from reviewdesk.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path, scratch_scope
+from reviewdesk.sources.scratch import (
+    CHECKPOINT_DIR,
+    materialize,
+    materialize_step,
+    scratch_path,
+    scratch_scope,
+)
 
 
 def session_without_checkpoint_dir(master):
@@ -27,6 +33,13 @@ def test_a_scope_removes_what_was_made_inside_it_and_nothing_else(spark):
     assert outside.count() == 3
 
 
+def test_a_step_keeps_its_result_and_nothing_else(spark):
+    with materialize_step(spark, "step-result") as store:
+        result = store(materialize(spark.range(3), "step-helper").distinct())
+    (kept,) = matching_paths(spark, f"{spark.conf.get(CHECKPOINT_DIR)}/*/step-*")
+    assert "step-result" in kept and result.count() == 3
+
+
 def test_only_a_local_session_falls_back_to_a_temporary_folder():
     assert scratch_path(session_without_checkpoint_dir("local[2]"), "x").startswith("file://")
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):

@@ -27,9 +27,17 @@ def test_every_value_survives(spark, tmp_path):
 
 def test_a_second_export_replaces_the_first(spark, tmp_path):
     write_sheet(spark.range(3), tmp_path)
+    (tmp_path / "sheet-of-my-own.csv").write_text("id\n7\n")
     write_sheet(spark.range(2), tmp_path)
     assert_same_rows(rows_of(read_sheet(spark, tmp_path, "id long")), [(0,), (1,)])
 
+    def cells(pattern):
+        lines = (file.read_text().split()[1:] for file in tmp_path.rglob(pattern))
+        return sorted(cell for own in lines for cell in own)
+
+    assert cells("*.csv") == ["0", "1", "7"]
+    assert cells("_replaced/*.old") == ["0", "1", "2"]
+
 
 def test_a_sheet_with_other_columns_is_refused(spark, tmp_path):
     write_sheet(spark.range(3), tmp_path)

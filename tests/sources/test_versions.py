@@ -1,4 +1,4 @@
-"""Stored tables under repeats, stopped writes and snapshots."""
+"""Stored tables under repeats, stopped writes and merged changes."""
 
 import random
 from pathlib import Path
@@ -30,9 +30,9 @@ def test_a_stopped_publication_leaves_the_earlier_one_readable(spark, tmp_path):
     assert rows_of(read_published(spark, tmp_path)) == [(5,)]
 
 
-def test_upserts_and_withdrawals_follow_a_dictionary_across_snapshots(spark, tmp_path):
+def test_upserts_and_withdrawals_follow_a_dictionary_across_merges(spark, tmp_path):
     rng = random.Random(6)
-    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], max_folders=2)
     assert rows_of(table.read()) == []
     expected = {}
     for version in range(7):
@@ -50,9 +50,9 @@ def test_upserts_and_withdrawals_follow_a_dictionary_across_snapshots(spark, tmp
     assert superseded and not superseded & {Path(file).parent.name for file in needed}
 
 
-@pytest.mark.parametrize("snapshot_every", [1, 20])
-def test_merging_a_version_again_does_not_count_it_twice(spark, tmp_path, snapshot_every):
-    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], snapshot_every)
+@pytest.mark.parametrize("max_folders", [1, 20])
+def test_merging_a_version_again_does_not_count_it_twice(spark, tmp_path, max_folders):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], max_folders)
     table.merge(spark.createDataFrame([("a", 1), ("b", 1)], SCHEMA), add_up, version=0)
     for _ in range(2):
         changed = table.merge(spark.createDataFrame([("a", 10)], SCHEMA), add_up, version=1)
@@ -61,7 +61,7 @@ def test_merging_a_version_again_does_not_count_it_twice(spark, tmp_path, snapsh
 
 
 def test_an_append_table_holds_each_batch_once_in_few_folders(spark, tmp_path):
-    table = AppendTable(spark, tmp_path, "id bigint", snapshot_every=2)
+    table = AppendTable(spark, tmp_path, "id bigint", ["id"], max_folders=2)
     for version in (0, 1, 2, 2, 3, 4, 5, 5):
         table.append(spark.range(version, version + 1, numPartitions=1), version)
     assert_same_rows(rows_of(table.read()), [(number,) for number in range(6)])

@@ -10,7 +10,7 @@ from reviewdesk.catalog import jobs
 from reviewdesk.operators.skew import HOT_GROUP_ROWS
 from reviewdesk.plain_sql import plain_sql
 from reviewdesk.sources.incremental import KeyedTable
-from reviewdesk.streaming import StreamSettings, activity, alerts, read_live_table, review
+from reviewdesk.streaming import StreamSettings, activity, alerts, queue, read_live_table, review
 from tests.awkward_data import awkward_tables
 from tests.support import (
     account,
@@ -20,6 +20,7 @@ from tests.support import (
     at,
     question,
     rows_of,
+    run_selected,
     session_settings,
     status,
     vote,
@@ -29,6 +30,7 @@ from tests.support import (
 # The tables that each job reads as streams.
 UPSERTING = {
     "stream_newcomer_days": ["statuses"],
+    "stream_note_matches": ["statuses"],
     "stream_open_complaints": ["feedback"],
     "stream_overdue_questions": ["questions", "statuses"],
     "stream_review_coverage": ["statuses", "assessments"],
@@ -38,7 +40,6 @@ UPSERTING = {
 }
 APPENDING = {
     "stream_answer_complaints": ["statuses", "feedback"],
-    "stream_note_matches": ["statuses"],
     "stream_status_ingest": ["statuses"],
 }
 STREAMED = UPSERTING | APPENDING
@@ -84,6 +85,23 @@ def test_shuffled_deliveries_with_restarts(deliver, tmp_path, monkeypatch, name)
     assert_same_rows(rows_of(stored, *result.columns), rows_of(result))
 
 
+@pytest.fixture(scope="module")
+def resumed_results(request, spark, samples, tmp_path_factory):
+    states = tmp_path_factory.mktemp("states")
+
+    def run_twice(name):
+        settings = StreamSettings(str(states / name))
+        jobs()[name](spark, str(samples / "sf0.001"), settings)
+        return jobs()[name](spark, str(samples / "sf0.001"), settings)
+
+    return run_selected(request, run_twice)
+
+
+@pytest.mark.parametrize("name", STREAMED)
+def test_tables_that_are_single_files_can_be_resumed(resumed_results, samples, name):
+    assert_matches_sql(resumed_results[name].result(), samples / "sf0.001", plain_sql(name))
+
+
 def test_unusable_rows_are_quarantined(spark, deliver, tmp_path):
     good, bad = status("q1", None, "2022-03-01"), status("q2", "ann", None)
     deliver(activity.stream_status_ingest, statuses=[good, bad])
@@ -126,7 +144,7 @@ def test_the_clock_raises_a_flag_and_a_timely_closing_withdraws_it(deliver):
 
 def test_a_review_withdraws_its_question_and_that_ones_duplicates(deliver):
     def queued(**rows):
-        return rows_of(deliver(review.stream_review_queue, **rows), "assignee", "uuid")
+        return rows_of(deliver(queue.stream_review_queue, **rows), "assignee", "uuid")
 
     work = [("ann", "q1"), ("bob", "q2"), ("eve", "q3")]
     before = queued(

@@ -25,6 +25,8 @@ TABLES = {
     "assessments": schemas.ASSESSMENTS,
     "votes": schemas.VOTES,
     "feedback": schemas.FEEDBACK,
+    "filled_sheets": schemas.FILLED_SHEETS,
+    "pay_rates": schemas.PAY_RATES,
 }
 
 # Makes a few rows take the paths that are meant for very many.
@@ -124,12 +126,12 @@ def rating(question_id, when, score=0, **columns):
 
 
 def write_tables(folder, **rows):
-    """Add one Parquet file to each given table, and make sure that all six exist."""
+    """Add one Parquet file to each given table, and make sure that all exist."""
     for short_name, table in TABLES.items():
         path = Path(table_path(folder, table))
         if short_name in rows or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
-            schema = to_arrow_schema(schemas.SCHEMAS[table])
+            schema = to_arrow_schema(schemas.DECLARED_SCHEMAS[table])
             content = pa.Table.from_pylist(list(rows.get(short_name, [])), schema)
             pq.write_table(content, path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)

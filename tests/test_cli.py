@@ -53,6 +53,23 @@ def test_a_loaded_store_serves_as_input(spark, folder, tmp_path, capsys):
     assert "q1" in capsys.readouterr().out
 
 
+def test_a_table_that_a_job_stores_outlives_the_command(spark, make_tables, tmp_path, capsys):
+    # The thread is cut off on purpose.
+    folder = make_tables(questions=[question("q", messages="[")])
+    command = ["messages_validation", "--input", folder]
+    main([*command, "--output", str(tmp_path / "out")])
+    assert rows_of(read_published(spark, tmp_path / "out/quarantine")) == [("q", "malformed", "[")]
+    with pytest.raises(SystemExit):
+        main(command)
+    assert "--quarantine-dir or --output" in capsys.readouterr().err
+
+
+def test_a_history_needs_its_user(folder, capsys):
+    with pytest.raises(SystemExit):
+        main(["user_history", "--input", folder])
+    assert "required: --user" in capsys.readouterr().err
+
+
 def test_an_impossible_setting_is_a_usage_error(folder, capsys):
     with pytest.raises(SystemExit):
         main(["review_queue", "--input", folder, "--newcomer-share", "2"])
