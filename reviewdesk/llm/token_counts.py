@@ -114,7 +114,7 @@ def _encode_chunks(
             row["n_tokens"] = len(offsets)
             for side, zone in (("head", 0), ("tail", max(0, len(text) - overlap))):
                 places = range(zone + 1, min(zone + overlap, len(text)))
-                stable = [place for place in places if encoder.is_stable(text[place - 1 : place + 1])]
+                stable = [at for at in places if encoder.is_stable(text[at - 1 : at + 1])]
                 row[side] = [(row["start"] + at, n) for at, n in _tokens_before(offsets, stable)]
         yield pa.RecordBatch.from_pylist(rows, _ENCODED)
 

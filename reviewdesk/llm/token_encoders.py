@@ -36,6 +36,10 @@ _LOCAL_NORMALISERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
+# The commonest part of a text: a space, plain letters and perhaps a punctuation mark. Those
+# normalisers and splits make it one word, spelled letter by letter, and the mark another.
+_PLAIN_WORD = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ÿА-я]+)([,.;:!?]?)")
+
 # An encoding takes far more memory than its text, so few are held at a time.
 _ENCODED_BYTES = 1 << 17
 
@@ -52,6 +56,9 @@ class JsonEncoder:
         settings = json.loads(definition)
         added = settings["added_tokens"]
         self._bound_pairs = {a + b for token in added for a, b in pairwise(token["content"])}
+        self._added_tokens = re.compile(
+            "|".join(re.escape(token["content"]) for token in added) or "(?!)"
+        )
         self.can_cut = (
             all(step in _LOCAL_NORMALISERS for step in _steps(settings["normalizer"]))
             and _splits_words(_steps(settings["pre_tokenizer"]))
@@ -72,7 +79,34 @@ class JsonEncoder:
             return self._whole_counts(bodies)
         parts, first_parts = split_before_spaces(bodies)
         parts = parts.dictionary_encode()
-        return run_sums(self._whole_counts(parts.dictionary)[parts.indices.to_numpy()], first_parts)
+        return run_sums(self._part_counts(parts.dictionary)[parts.indices.to_numpy()], first_parts)
+
+    def _part_counts(self, parts: pa.Array) -> np.ndarray:
+        """Plain words go straight to the model, since keeping track of offsets costs the most."""
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling()
+        marks = {mark: len(tokenize(mark)) for mark in ("", *",.;:!?")}
+
+        def count(part: str) -> int:
+            plain = _PLAIN_WORD.fullmatch(part)
+            if not plain or self._added_tokens.search(part):
+                return -1
+            return len(tokenize(plain[1].translate(spelling))) + marks[plain[2]]
+
+        counts = np.fromiter(map(count, parts.cast(pa.large_string()).to_pylist()), np.int64)
+        counts[counts < 0] = self._whole_counts(parts.filter(counts < 0))
+        return counts
+
+    def _spelling(self) -> dict[int, str]:
+        """What the model is given for the space and for each letter of a plain word."""
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def prepared(text: str) -> str:
+            normalised = normaliser.normalize_str(text) if normaliser else text
+            return splitter.pre_tokenize_str(normalised)[0][0]
+
+        letters = (chr(code) for code in range(ord("я") + 1) if _PLAIN_WORD.match(f" {chr(code)}"))
+        spelling = {letter: prepared(letter) for letter in letters}
+        return str.maketrans(spelling | {" ": prepared(" a")[:-1]})
 
     def _whole_counts(self, bodies: pa.Array) -> np.ndarray:
         texts, counts = bodies.cast(pa.large_string()), np.zeros(len(bodies), np.int64)
