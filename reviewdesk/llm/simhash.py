@@ -13,7 +13,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reviewdesk.llm.batches import map_texts
@@ -124,7 +124,7 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     )
 
 
-def _copies_of_a_row() -> Window:
+def _copies_of_a_row() -> WindowSpec:
     return Window.partitionBy("row").orderBy(F.col("doc").dropFields("text").cast("string"))
 
 
