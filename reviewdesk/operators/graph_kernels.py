@@ -1,9 +1,11 @@
-"""The work of the graph operators inside one block, whose number of edges is bounded."""
+"""The work of the graph operators inside a task, on a bounded number of edges at a time."""
 
 import heapq
 from collections import defaultdict
+from collections.abc import Iterator
 from graphlib import TopologicalSorter
 
+import numpy as np
 import pandas as pd
 
 
@@ -14,6 +16,31 @@ def _adjacency(sources: pd.Series, targets: pd.Series) -> defaultdict[str, list[
     return neighbours
 
 
+def smallest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the smallest that the edges (two rows of ends) connect each to."""
+    root = np.arange(n_nodes)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root
+
+
+def propose_leaders(limit: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per ``limit`` edges, each ``node`` with the one of least ``lot`` that they connect it to."""
+    for batch in batches:
+        for edges in (batch[start : start + limit] for start in range(0, len(batch), limit)):
+            codes, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"]]))
+            lots = np.empty(len(nodes), np.int64)
+            lots[codes] = np.append(edges["src_lot"], edges["dst_lot"])
+            by_lot = np.argsort(lots)
+            place = np.argsort(by_lot)
+            leader = by_lot[smallest_connected(place[codes].reshape(2, -1), len(nodes))[place]]
+            yield pd.DataFrame({"node": nodes, "lot": lots[leader], "leader": nodes[leader]})
+
+
 def shorten_paths(edges: pd.DataFrame) -> pd.DataFrame:
     """Each node's best path along these edges, from any source that has ``hops`` and ``origin``."""
     onward = _adjacency(edges["src"], edges["dst"])

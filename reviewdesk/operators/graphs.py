@@ -8,7 +8,8 @@ settle each block inside a task, and so need a pass per block on a path, not per
 A hub's edges are never gathered. Every pass is stored, so a lost executor costs only that one.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from itertools import count
 
 from pyspark import cloudpickle
@@ -28,7 +29,7 @@ _DEFAULT_TASK_EDGES = 250_000
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component`` (the smallest id in it) and that one's ``size``."""
-    *lower, top = _contractions(materialize(edges.select("src", "dst"), "edges"))
+    *lower, top = _contractions(materialize(edges.select("src", "dst"), "edges"), _far_leaders)
     labels = top.selectExpr("node", "leader AS label")
     for leaders in reversed(lower):
         labels = _join_end(leaders, "leader", labels, "left").selectExpr(
@@ -94,6 +95,10 @@ def covered_nodes(edges: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, results)
 
 
+def _task_edges(edges: DataFrame) -> int:
+    return int(edges.sparkSession.conf.get(TASK_EDGES, str(_DEFAULT_TASK_EDGES)))
+
+
 def _both_ways(edges: DataFrame, *carried: str) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *carried)
 
@@ -102,14 +107,16 @@ def _join_end(edges: DataFrame, end: str, nodes: DataFrame, how: str) -> DataFra
     return skew_join(edges, nodes.withColumnRenamed("node", end), [end], how)
 
 
-def _contractions(edges: DataFrame, loads: DataFrame | None = None) -> list[DataFrame]:
+def _contractions(
+    edges: DataFrame, choose: Callable[[DataFrame, int], DataFrame], loads: DataFrame | None = None
+) -> list[DataFrame]:
     """Each pass's ``leader`` for every ``node`` that still has an edge, until none has.
 
     Given a ``load`` for each node, every pass also has the summed loads of its own nodes.
     """
     contractions = []
     for seed in count():
-        leaders = _choose_leaders(edges, seed)
+        leaders = choose(edges, seed)
         if loads is not None:
             loads = _leader_loads(contractions[-1]) if contractions else loads
             leaders = loads.join(leaders, "node", "left")
@@ -124,7 +131,7 @@ def _leader_loads(level: DataFrame) -> DataFrame:
     return merged.agg(F.expr("sum(load) AS load"))
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _near_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Give each node the one with the lowest hash among itself and its neighbours."""
     own, other = (f"struct(xxhash64({seed}, {end}) AS lot, {end} AS id)" for end in ("src", "dst"))
     return (
@@ -134,6 +141,18 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _far_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """The same among all nodes that one batch of edges connects it to, which saves passes."""
+    kind = edges.schema["src"].dataType.simpleString()
+    propose = partial(graph_kernels.propose_leaders, _task_edges(edges))
+    return (
+        edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_lot" for end in ("src", "dst")))
+        .mapInPandas(propose, f"node {kind}, lot long, leader {kind}")
+        .groupBy("node")
+        .agg(F.expr("min(struct(lot, leader)).leader AS leader"))
+    )
+
+
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges between different leaders."""
     half = _join_end(edges, "src", leaders, "inner").selectExpr("leader AS other", "dst")
@@ -151,7 +170,7 @@ def _in_blocks(edges: DataFrame) -> DataFrame:
     An edge goes with the cluster of its ``dst``. If that is a hub, which has more edges than a
     task takes, it goes with its ``src``, and between two hubs it is placed by its hash.
     """
-    limit = int(edges.sparkSession.conf.get(TASK_EDGES, str(_DEFAULT_TASK_EDGES)))
+    limit = _task_edges(edges)
     edges = materialize(edges.select("src", "dst").distinct(), "edges")
     clusters = materialize(_bounded_clusters(edges, limit), "clusters")
     placed = edges
@@ -164,7 +183,7 @@ def _in_blocks(edges: DataFrame) -> DataFrame:
 def _bounded_clusters(edges: DataFrame, limit: int) -> DataFrame:
     """Each ``node`` with a hash for its largest ``cluster`` of at most ``limit`` edge ends."""
     loads = _both_ways(edges).groupBy(F.expr("src AS node")).agg(F.expr("count(*) AS load"))
-    levels = _contractions(edges, loads)
+    levels = _contractions(edges, _near_leaders, loads)
     own = f"IF(load <= {limit}, xxhash64({{}}, node), NULL)"
     clusters = _leader_loads(levels[-1]).selectExpr("node", f"{own.format(len(levels))} AS cluster")
     for number, level in reversed(list(enumerate(levels))):
