@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reviewdesk.llm.batches import map_texts
 from reviewdesk.llm.columns import row_key, text_bytes
 from reviewdesk.llm.golay import MAX_DISTANCE, fuzzy_keys
+from reviewdesk.operators.graph_kernels import smallest_connected
 from reviewdesk.operators.graphs import connected_components
 from reviewdesk.operators.joins import skew_join
 from reviewdesk.operators.skew import shuffle_partitions
@@ -163,13 +164,6 @@ def _verify_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Itera
 def _spanning_forest(links: np.ndarray) -> pa.RecordBatch:
     """One edge from each node to the smallest node that these links connect it to."""
     nodes, ends = np.unique(links, return_inverse=True)
-    ends = ends.reshape(links.shape)
-    root = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
+    root = smallest_connected(ends.reshape(links.shape), len(nodes))
     joined = nodes != nodes[root]
     return pa.record_batch({"src": nodes[joined], "dst": nodes[root[joined]]})
