@@ -28,6 +28,7 @@ RULES = {
     "shouting": "100 * n_capitals > 50 * word_chars",
     "trailing_off": "100 * n_ellipsis_lines > 30 * n_lines AND n_ellipsis_lines > 1",
     "only_bullets": "100 * n_bullet_lines > 90 * n_lines AND n_bullet_lines > 1",
+    "stuttering": "100 * n_echo_words > 40 * n_words",
 }
 
 
@@ -125,8 +126,8 @@ def measurements(text: Column) -> Column:
     """A struct of the counts that the rules go by.
 
     Words are separated by ASCII white space, and only lines with a word count. A duplicate
-    line equals an earlier one, and ``n_repeat_words`` counts the words inside any five-word
-    window that the text holds twice or more.
+    line equals an earlier one, an echo is a word that equals the one before it, and
+    ``n_repeat_words`` counts the words inside any five-word window that the text holds twice.
     """
 
     def occurrences(regex: str) -> Column:
@@ -145,6 +146,7 @@ def measurements(text: Column) -> Column:
             "n_words": F.size(words),
             "word_chars": total_length(words),
             "n_repeat_words": _repeated_words(words),
+            "n_echo_words": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
             "n_letterless_words": F.size(F.filter(words, lambda word: ~word.rlike(r"\p{L}"))),
             "n_symbols": occurrences("[#*$%&|<>]"),
             "n_capitals": occurrences(r"\p{Lu}"),

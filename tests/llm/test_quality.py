@@ -32,6 +32,7 @@ SPOILED = [
     (" ".join(WORDS) + ("\n" + "x" * 90) * 2, ["repeated_line_text"]),
     ("\n".join(f"{prose(n, 8)}... " for n in range(3)), ["trailing_off"]),
     ("\n".join(f"- {prose(n, 8)}" for n in range(3)), ["only_bullets"]),
+    (" ".join(f"{word} {word}" for word in WORDS), ["stuttering"]),
     (f"Yes.\n{prose(1, 20)}\nYes.", []),
 ]
 
@@ -69,7 +70,7 @@ def test_ablations_count_what_one_rule_alone_decides(spoiled):
 
 def test_two_policy_versions_are_compared(spoiled):
     moves = quality.compare_policies(spoiled[1], quality.BASE_POLICY, quality.STANDARD_POLICY)
-    expected = [(False, False, 2), (True, False, 7), (True, True, 2)]
+    expected = [(False, False, 2), (True, False, 8), (True, True, 2)]
     assert sorted(rows_of(moves.drop("n_words"))) == expected
 
 
