@@ -22,6 +22,8 @@ from reviewdesk.llm.planes import ascending, pack, sort_keys, unpack
 _MAX_RANGES = 1 << 16
 _SAMPLES_PER_RANGE = 24
 
+_MAX_BLOCK_STRIDE = 8
+
 _FRAGMENT = pa.schema(
     dict.fromkeys(["range", "salt", "block", "size"], pa.int64()) | {"payload": pa.binary()}
 )
@@ -38,7 +40,10 @@ class Records(NamedTuple):
 
 @dataclass(frozen=True)
 class BlockStrings:
-    """Rows of ``block`` and its packed string of ``symbols``, at most ``length`` in all."""
+    """Rows of ``block`` and its packed string of ``symbols``, at most ``length`` in all.
+
+    Blocks are numbered from 0, and the text is dealt out to them at random.
+    """
 
     rows: DataFrame
     length: int
@@ -57,6 +62,12 @@ class FieldOrder:
 
     def search(self, ordered: np.ndarray, records: np.ndarray, side: str) -> np.ndarray:
         """Where each record would go among the ``ordered`` ones, to this side of its equals."""
+        places = np.searchsorted(ordered[0], records[0])
+        undecided = np.flatnonzero(ordered[0].take(places, mode="clip") == records[0])
+        places[undecided] = self._search_all_fields(ordered, records.take(undecided, axis=1), side)
+        return places
+
+    def _search_all_fields(self, ordered: np.ndarray, records: np.ndarray, side: str) -> np.ndarray:
         return np.searchsorted(sort_keys(ordered), sort_keys(records), side)
 
 
@@ -73,8 +84,10 @@ def rank_records(
     Slots without a record hold 0, and a block without any gives no row.
     """
     range_size = max(range_size, most_records // _MAX_RANGES)
-    sampled = blocks.mapInArrow(
-        partial(_sample, describe, _SAMPLES_PER_RANGE / range_size), "records binary"
+    # Blocks are dealt alike, so where there are many, a few of them give equally good borders.
+    stride = min(_MAX_BLOCK_STRIDE, most_records // (4 * range_size) + 1)
+    sampled = blocks.where(f"block % {stride} = 0").mapInArrow(
+        partial(_sample, describe, stride * _SAMPLES_PER_RANGE / range_size), "records binary"
     )
     borders, repeated = _choose_borders(sampled.toArrow()["records"].to_pylist(), order)
     # A rank is its range's number followed by these bits, which leave room for uneven ranges.
@@ -152,17 +165,23 @@ def _scatter(
                 "salt": block if uniform[own[0]] else -1,
                 "block": block,
                 "size": size,
-                "payload": pack(part),
+                "payload": pack(_with_slot_gaps(part)),
             }
             for own, part in _split_runs(by_range, ranges, payload)
         ]
         yield pa.RecordBatch.from_pylist(fragments, _FRAGMENT)
 
 
-def _split_runs(order: np.ndarray, labels: np.ndarray, planes: np.ndarray) -> Iterator[tuple]:
+def _with_slot_gaps(fragment: np.ndarray) -> np.ndarray:
+    """Replace the slots, which mostly rise, by their differences, which compress far better."""
+    fragment[0, 1:] = np.diff(fragment[0].astype(np.uint32))
+    return fragment
+
+
+def _split_runs(order: np.ndarray, labels: np.ndarray, records: np.ndarray) -> Iterator[tuple]:
     """The indices and the records of each run of equal labels, taken in this order."""
     cuts = np.flatnonzero(np.diff(labels[order])) + 1
-    return zip(np.split(order, cuts), np.split(planes.take(order, axis=1), cuts, axis=1))
+    return zip(np.split(order, cuts), np.split(records.take(order, axis=1), cuts, axis=1))
 
 
 def _rank_range(
@@ -186,7 +205,8 @@ def _rank_range(
 
 
 def _gather(answers: pa.Table) -> pa.Table:
-    slots, ranks = np.hstack([unpack(answer.as_py()) for answer in answers["payload"]])
-    symbols = np.zeros(answers["size"][0].as_py(), ranks.dtype)
-    symbols[slots] = ranks
+    fragments = [unpack(answer.as_py()) for answer in answers["payload"]]
+    symbols = np.zeros(answers["size"][0].as_py(), fragments[0].dtype)
+    for gaps, ranks in fragments:
+        symbols[np.cumsum(gaps, dtype=np.uint32)] = ranks
     return pa.table({"block": answers["block"][:1], "symbols": [pack(symbols[None])]}, _BLOCK)

@@ -89,11 +89,9 @@ def _sampled_triples(symbols: np.ndarray) -> Records:
 
     The last triple of each kind overruns the block, so a separator parts the two halves.
     """
-    half = (len(symbols) + 2) // 3
-    sampled = _starts(symbols, range(3))
-    sampled[::3] = False
-    at = np.flatnonzero(sampled)
-    slots = at // 3 + (at % 3 - 1) * half
+    half, whole = (len(symbols) + 2) // 3, _starts(symbols, range(3))
+    first, second = np.flatnonzero(whole[1::3]), np.flatnonzero(whole[2::3])
+    at, slots = np.append(3 * first + 1, 3 * second + 2), np.append(first, half + second)
     return Records(2 * half, slots, lambda some: np.stack(_read(symbols, at[some], range(3))))
 
 
@@ -149,7 +147,7 @@ class _MergeOrder(FieldOrder):
         same[_RANKS:_TAIL] |= lacking[:, 1:] | lacking[:, :-1]
         return same.all(axis=0)
 
-    def search(self, ordered: np.ndarray, records: np.ndarray, side: str) -> np.ndarray:
+    def _search_all_fields(self, ordered: np.ndarray, records: np.ndarray, side: str) -> np.ndarray:
         places = np.zeros(records.shape[1], np.int64)
         for lacking in range(3):
             own = np.flatnonzero(records[_RANKS + lacking] == 0)

@@ -9,6 +9,7 @@ no more than one of them. A window is repeated if its suffix agrees with a neigh
 array for ``min_bytes``, or if the stretch or text that holds it was counted twice.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -31,6 +32,9 @@ from reviewdesk.sources.scratch import materialize, materialize_step
 # A block holds at least this many stretches on average, which evens out their sizes.
 _STRETCHES_PER_BLOCK = 16
 
+# One anchor in this many starts a new stretch.
+_RUNS_PER_STRETCH = 17
+
 # How far to look for a loop when choosing cuts. Longer ones just go into the array as they are.
 _LONGEST_PERIOD = 4096
 
@@ -138,30 +142,41 @@ def _shared_prefix_spans(distinct: DataFrame, window: int, block_size: int) -> D
 
 
 def _stretches(window: int, most_windows: int, body: bytes, runs: list[dict]) -> list[tuple]:
-    """Offset and bytes of stretches that hold the runs. No window lies in two stretches."""
+    """Offset and bytes of stretches that hold the runs. No window lies in two stretches.
+
+    Any cuts would do. These depend on the content, so that a passage falls into the same
+    stretches wherever it occurs.
+    """
     spans = _merged((run["first"], min(run["last"] + window, len(body))) for run in runs)
+    landmarks = sorted(run["first"] for run in runs if run["anchor"] % _RUNS_PER_STRETCH == 0)
+
+    def cut_at(cuts: list[int]) -> list[tuple]:
+        return [
+            (offset, body[offset : min(offset + most_windows, high) + window - 1])
+            for low, high in pairwise(cuts)
+            for offset in range(low, high, most_windows)
+        ]
+
     stretches = []
     for start, end in spans:
         stop = end - window + 1
-        periodic = _period_cuts(body, start, stop, window, most_windows)
-        options = (
-            [(low, body[low : high + window - 1]) for low, high in pairwise([*cuts, stop])]
-            for cuts in (range(start, stop, most_windows), periodic)
-        )
-        stretches += min(options, key=lambda option: sum(map(len, {part for _, part in option})))
+        inside = landmarks[bisect_left(landmarks, start) : bisect_left(landmarks, stop)]
+        loops = cut_at([start, *_period_cuts(body, start, stop, window), stop])
+        shrinks = sum(map(len, {content for _, content in loops})) < end - start
+        stretches += loops if shrinks else cut_at([start, *inside, stop])
     return stretches
 
 
-def _period_cuts(body: bytes, start: int, stop: int, window: int, most_windows: int) -> list[int]:
+def _period_cuts(body: bytes, start: int, stop: int, window: int) -> list[int]:
     """Cuts whole periods apart wherever a text loops, so that its stretches come out equal."""
-    step = max(1, min(window // 4, most_windows))
+    step = max(1, window // 4)
     cuts, at = [], start
     while at < stop:
-        reach = min(at + most_windows, stop) + window - 1
-        again = body.find(body[at : at + window], at + step, min(reach, at + _LONGEST_PERIOD))
-        if not cuts or again >= 0 or at + step - cuts[-1] > most_windows:
+        reach = min(at + _LONGEST_PERIOD, stop) + window - 1
+        again = body.find(body[at : at + window], at + step, reach)
+        if again >= 0:
             cuts.append(at)
-        at = again if again >= 0 else at + step
+        at = max(again, at + step)
     return cuts
 
 

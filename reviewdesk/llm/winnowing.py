@@ -24,14 +24,14 @@ _WINDOWS_AT_ONCE = 1 << 14
 _SLICE_BYTES = 1 << 20
 
 _ANCHOR_COLUMNS = ["text_hash", "anchor", "first", "last", "periodic"]
-_ANCHOR_SCHEMA = "text_hash long, anchor long, first long, last long, periodic boolean"
+_ANCHOR_SCHEMA = "text_hash long, anchor long, first int, last int, periodic boolean"
 
 
 def suspect_windows(bodies: DataFrame, window: int) -> DataFrame:
     """For the XXH64 of a ``body`` as ``text_hash``, the ``runs`` of its windows that may repeat.
 
-    A run gives the ``first`` and ``last`` start. Only other places in the same text and
-    places in different texts count as repeats; copies of a whole text do not.
+    A run gives the ``first`` and ``last`` start, and their ``anchor``. Only other places in the
+    same text and places in different texts count as repeats; copies of a whole text do not.
     """
     long_enough = bodies.where(F.octet_length("body") >= window)
     anchors = materialize(
@@ -49,7 +49,7 @@ def suspect_windows(bodies: DataFrame, window: int) -> DataFrame:
     return (
         skew_join(anchors, shared, ["anchor"], "left_semi")
         .groupBy("text_hash")
-        .agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+        .agg(F.collect_set(F.struct("first", "last", "anchor")).alias("runs"))
     )
 
 
@@ -80,7 +80,8 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, powers: lis
     owner, anchor, place, first, last = runs[:, first <= last]
     opens = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (np.diff(anchor) != 0)))
     closes = np.append(opens[1:], len(owner)) - 1
-    return owner[opens], anchor[opens], first[opens], last[closes], place[opens] != place[closes]
+    first, last = first[opens].astype(np.int32), last[closes].astype(np.int32)
+    return owner[opens], anchor[opens], first, last, place[opens] != place[closes]
 
 
 def _least_grams(
