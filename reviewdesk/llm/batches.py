@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 8 << 20
+_SPLIT_BYTES = 1 << 20
 
 
 def byte_slices(bodies: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -25,7 +26,7 @@ def byte_slices(bodies: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def map_texts(
     bodies: Column,
-    prepare: Callable[[], Callable[[pa.Array], pa.Array]],
+    prepare: Callable[[], Callable[[pa.Array], pa.Array | pa.ChunkedArray]],
     result: pa.DataType,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
@@ -35,8 +36,12 @@ def map_texts(
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:
-            parts = [compute(batch[rows]) for rows in byte_slices(batch, slice_bytes)]
-            yield pa.chunked_array(parts, result).combine_chunks()
+            for rows in byte_slices(batch, slice_bytes):
+                values = compute(batch[rows])
+                yield from values.chunks if isinstance(values, pa.ChunkedArray) else [values]
+                del values
+                # Workers are reused, and would otherwise each keep the most they ever needed.
+                pa.default_memory_pool().release_unused()
 
     return mapped(bodies)
 
@@ -95,6 +100,19 @@ def split_before_spaces(bodies: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts, np.searchsorted(cuts, offsets)
 
 
+def distinct_parts(bodies: pa.Array) -> tuple[pa.Array, list[tuple[slice, np.ndarray, np.ndarray]]]:
+    """The distinct parts of :func:`split_before_spaces`, and the texts in small groups.
+
+    A group has its rows, the number of each of its parts, and the index of each text's first.
+    """
+    slices = list(byte_slices(bodies, _SPLIT_BYTES))
+    splits = (split_before_spaces(bodies[rows]) for rows in slices)
+    local, first_parts = zip(*((parts.dictionary_encode(), firsts) for parts, firsts in splits))
+    unified = pa.chunked_array(local).unify_dictionaries().chunks
+    numbers = (chunk.indices.to_numpy() for chunk in unified)
+    return unified[0].dictionary, list(zip(slices, numbers, first_parts))
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of ``values`` between each two consecutive offsets; 0 for an empty run."""
     filled = offsets[:-1] < offsets[1:]

@@ -6,7 +6,8 @@ cuts its texts at those points and searches each distinct part once.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import starmap
 from os import PathLike
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewdesk.llm.batches import byte_slices, map_texts, split_before_spaces
+from reviewdesk.llm.batches import byte_slices, distinct_parts, map_texts
 from reviewdesk.llm.columns import text_bytes
 from reviewdesk.llm.piece_transducer import START, WORD, WORD_MARK, PieceTransducer
 from reviewdesk.llm.sources import read_tokenizer
@@ -38,19 +39,15 @@ def encode_pieces(docs: DataFrame, model_path: str | PathLike) -> DataFrame:
     """
     shipped = _ship(docs.sparkSession, model_path)
 
-    def prepare() -> Callable[[pa.Array], pa.Array]:
+    def prepare() -> Callable[[pa.Array], pa.ChunkedArray]:
         machine = PieceTransducer(**shipped.value)
         accepts = machine.pair_acceptor()
 
-        def encode(bodies: pa.Array) -> pa.Array:
-            ids = _encode(machine, accepts, bodies)
-            same = [
-                pc.equal(_decode(machine, ids[rows]).cast(bodies.type), bodies[rows])
-                for rows in byte_slices(bodies)
-            ]
-            return pa.StructArray.from_arrays([ids, pa.concat_arrays(same)], fields=list(_ENCODING))
+        def checked(bodies: pa.Array, ids: pa.Array) -> pa.Array:
+            same = pc.equal(_decode(machine, ids).cast(bodies.type), bodies)
+            return pa.StructArray.from_arrays([ids, same], fields=list(_ENCODING))
 
-        return encode
+        return lambda bodies: pa.chunked_array(starmap(checked, _encode(machine, accepts, bodies)))
 
     encoding = map_texts(text_bytes(), prepare, _ENCODING, _SLICE_BYTES)
     return docs.select("doc_id", encoding.alias("encoding")).select("doc_id", "encoding.*")
@@ -76,20 +73,25 @@ def _ship(spark: SparkSession, model_path: str | PathLike) -> Broadcast:
     return spark.sparkContext.broadcast(vars(machine))
 
 
-def _encode(machine: PieceTransducer, accepts: Callable, bodies: pa.Array) -> pa.Array:
-    parts, first_parts = split_before_spaces(bodies)
-    parts = parts.dictionary_encode()
-    distinct, searches = parts.dictionary, parts.indices.to_numpy().copy()
+def _encode(
+    machine: PieceTransducer, accepts: Callable, bodies: pa.Array
+) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The texts a few at a time, with their ids."""
+    distinct, groups = distinct_parts(bodies)
     # A part that opens a text meets the normaliser in another state, so it is searched again.
-    opening = np.unique(first_parts)[:-1]
-    openers, which = np.unique(searches[opening], return_inverse=True)
-    searches[opening] = len(distinct) + which
-    found = [
-        _search(machine, accepts, distinct, WORD),
-        _search(machine, accepts, distinct.take(openers), START),
-    ]
-    ids = pa.concat_arrays(found).take(searches)
-    return pa.ListArray.from_arrays(ids.offsets.take(first_parts), ids.values)
+    openings = [np.unique(first_parts)[:-1] for _, _, first_parts in groups]
+    openers = np.unique(np.hstack([parts[at] for (_, parts, _), at in zip(groups, openings)]))
+    found = pa.concat_arrays(
+        [
+            _search(machine, accepts, distinct, WORD),
+            _search(machine, accepts, distinct.take(openers), START),
+        ]
+    )
+    for (rows, parts, first_parts), opening in zip(groups, openings):
+        searches = parts.copy()
+        searches[opening] = len(distinct) + np.searchsorted(openers, parts[opening])
+        ids = found.take(searches)
+        yield bodies[rows], pa.ListArray.from_arrays(ids.offsets.take(first_parts), ids.values)
 
 
 def _search(machine: PieceTransducer, accepts: Callable, parts: pa.Array, state: int) -> pa.Array:
@@ -109,13 +111,13 @@ def _decode(machine: PieceTransducer, ids: pa.Array) -> pa.Array:
     offsets = offsets - offsets[0]
     is_known = (numbers >= 0) & (numbers < len(machine.pieces))
     numbers = np.where(is_known, numbers, machine.unknown_id)
-    surfaces = pa.array(machine.surfaces, pa.binary()).take(numbers)
+    surfaces = machine.surfaces.take(numbers)
     bodies = pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces), b"")
     # A first word mark is the dummy prefix, unless the normaliser leaves leading spaces alone.
     drops_mark = machine.normalise(" ", START) != WORD_MARK
     texts = []
     for body, start, stop in zip(bodies, offsets, offsets[1:]):
-        spelling = (machine.pieces[n] for n in numbers[start:stop] if machine.surfaces[n])
+        spelling = (machine.pieces[n] for n in numbers[start:stop] if machine.surfaces[n].as_py())
         skipped = drops_mark and next(spelling, "").startswith(WORD_MARK)
         texts.append(_repaired(body.as_py()[skipped:]))
     return pa.array(texts, pa.string())

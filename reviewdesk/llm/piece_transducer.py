@@ -23,6 +23,7 @@ from math import inf
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from sentencepiece import sentencepiece_model_pb2 as proto
 
 WORD_MARK = "▁"
@@ -53,7 +54,7 @@ class PieceTransducer:
     byte_ids: np.ndarray
     pieces: list[str]
     merge_scores: dict[str, float]
-    surfaces: list[bytes]
+    surfaces: pa.Array
     unknown_id: int
 
     @classmethod
@@ -79,7 +80,7 @@ class PieceTransducer:
             byte_ids,
             pieces,
             scores if trainer.model_type == trainer.BPE else {},
-            surfaces,
+            pa.array(surfaces, pa.binary()),
             trainer.unk_id,
         )
 
