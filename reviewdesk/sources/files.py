@@ -1,5 +1,8 @@
 """Paths on any file system that the session can reach (local, HDFS, object stores)."""
 
+from collections.abc import Iterable
+from hashlib import sha256
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -23,6 +26,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def signature(spark: SparkSession, files: Iterable[str], salt: str = "") -> str:
+    """A short text that changes with ``salt``, and whenever a file comes, goes or is rewritten."""
+    digest, file_system = sha256(salt.encode()), None
+    for file in sorted(files):
+        location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file))
+        file_system = file_system or locate(spark, location.toString())[0]
+        found = file_system.getFileStatus(location)
+        digest.update(f"\n{file} {found.getLen()} {found.getModificationTime()}".encode())
+    return digest.hexdigest()[:16]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a new path on the same file system. An existing target is an error."""
     file_system, new = locate(spark, target)

@@ -60,6 +60,10 @@ class _IncrementalTable:
         rows = _visible(self._rows_in(self._live_folders(before), condition))
         return skew_join(rows, wanted.distinct(), wanted.columns, "left_semi").select(*rows.columns)
 
+    def exists(self) -> bool:
+        """Whether any change has been stored."""
+        return bool(self._changes.versions())
+
     def superseded_folders(self) -> list[str]:
         """Folders that neither a read nor a repeat of the last change needs, for retention."""
         last = self._changes.next_version() - 1

@@ -66,10 +66,12 @@ def stream_note_matches(
     """Methodists' answers with the keyword in a note, each flagged once as it is logged."""
     job = LiveJob(spark, data_dir, settings)
     matched = job.indexed(
+        "notes",
         with_matching_notes(job.static.questions, keyword).selectExpr(
             "uuid AS question_uuid", "hits[0] AS note", "array_size(hits) AS matching_notes"
         ),
         "question_uuid",
+        keyword,
     )
     answers = (
         job.stream(STATUSES)

@@ -34,8 +34,9 @@ def stream_open_complaints(
     Questions, assessments and votes are read once, when the job starts.
     """
     job = LiveJob(spark, data_dir, settings)
-    attempts = job.indexed(known_attempts(job.static.questions), "attempt_uuid")
-    cleared = job.indexed(cleared_questions(job.static).selectExpr("question_uuid AS uuid"), "uuid")
+    attempts = job.indexed("attempts", known_attempts(job.static.questions), "attempt_uuid")
+    cleared_ids = cleared_questions(job.static).selectExpr("question_uuid AS uuid")
+    cleared = job.indexed("cleared", cleared_ids, "uuid")
     table = job.keyed_table(
         RESULT, "uuid string, first_at timestamp_ntz, latest_at timestamp_ntz", ["uuid"]
     )

@@ -68,11 +68,12 @@ class _LiveQueue:
     def __init__(self, job: LiveJob, policy: QueuePolicy) -> None:
         static = job.static
         self._static, self._policy = static, policy
+        details = cohorts.question_details(static.questions)
         self._questions, self._duplicates, self._attempts = side_by_side(
-            static.questions.sparkSession,
-            lambda: job.indexed(cohorts.question_details(static.questions), "question_uuid"),
-            lambda: job.indexed(direct_duplicates(static.votes), "question_uuid"),
-            lambda: job.indexed(known_attempts(static.questions), "attempt_uuid"),
+            details.sparkSession,
+            lambda: job.indexed("questions", details, "question_uuid"),
+            lambda: job.indexed("duplicates", direct_duplicates(static.votes), "question_uuid"),
+            lambda: job.indexed("attempts", known_attempts(static.questions), "attempt_uuid"),
         )
         self._first_days = job.keyed_table("first_days", FIRST_DAYS, ["assignee"])
         self._work = job.log("work", _WORK, _PERSON_DAY)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reviewdesk.session import is_local
-from reviewdesk.sources.files import is_file, locate, matching_paths
+from reviewdesk.sources.files import is_file, locate, matching_paths, signature
 from reviewdesk.sources.incremental import AppendTable, KeyedTable, ReplacedTable
 from reviewdesk.sources.schemas import SCHEMAS
 from reviewdesk.sources.scratch import scratch_path, scratch_scope
@@ -89,10 +89,15 @@ class LiveJob:
         """A table of this job's that a batch may replace whole."""
         return ReplacedTable(self._spark, self.path(name), schema)
 
-    def indexed(self, rows: DataFrame, key: str) -> AppendTable:
-        """A scratch copy of static rows, in which a batch can look ``key`` up without a scan."""
-        table = AppendTable(self._spark, scratch_path(self._spark, key), rows.schema.toDDL(), [key])
-        table.append(rows, 0)
+    def indexed(self, name: str, rows: DataFrame, key: str, parameters: str = "") -> AppendTable:
+        """A copy of rows from a static table, in which a batch looks ``key`` up without a scan.
+
+        It is kept with the state, and made anew when that table or the ``parameters`` change.
+        """
+        folder = f"indexes/{name}-{signature(self._spark, rows.inputFiles(), parameters)}"
+        table = self.log(folder, rows.schema.toDDL(), [key])
+        if not table.exists():
+            table.append(rows, 0)
         return table
 
     def stream(self, table: str) -> DataFrame:

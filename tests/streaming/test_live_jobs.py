@@ -156,6 +156,18 @@ def test_a_review_withdraws_its_question_and_that_ones_duplicates(deliver):
     assert queued(assessments=[assessment("q1")]) == [("eve", "q3")]
 
 
+def test_a_static_table_that_changed_between_runs_is_read_again(deliver):
+    def flagged(name):
+        # The note is made up for the test.
+        asked = question(name, messages='[{"text": "many"}]')
+        answer = status(name, "ann", "2022-03-01")
+        matches = deliver(activity.stream_note_matches, questions=[asked], statuses=[answer])
+        return sorted(rows_of(matches, "question_uuid"))
+
+    assert flagged("q1") == [("q1",)]
+    assert flagged("q2") == [("q1",), ("q2",)]
+
+
 def test_a_replay_comes_in_several_batches(spark, samples, monkeypatch):
     versions, upsert = [], KeyedTable.upsert
 
