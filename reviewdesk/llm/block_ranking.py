@@ -77,11 +77,13 @@ def rank_records(
     order: FieldOrder,
     most_records: int,
     range_size: int,
+    parity_only: bool = False,
 ) -> BlockStrings:
     """For each block, the ranks of the records that ``describe`` makes of its other columns.
 
     Ranks keep the records' order and ties, and are odd exactly if another record is equal.
-    Slots without a record hold 0, and a block without any gives no row.
+    Slots without a record hold 0, and a block without any gives no row. ``parity_only``
+    keeps just the last bit of each rank.
     """
     range_size = max(range_size, most_records // _MAX_RANGES)
     # Blocks are dealt alike, so where there are many, a few of them give equally good borders.
@@ -92,14 +94,15 @@ def rank_records(
     borders, repeated = _choose_borders(sampled.toArrow()["records"].to_pylist(), order)
     # A rank is its range's number followed by these bits, which leave room for uneven ranges.
     local_bits = (16 * max(range_size, _SAMPLES_PER_RANGE) - 1).bit_length()
-    rank_type = np.min_scalar_type(len(repeated) + int(repeated.sum()) + 1 << local_bits)
+    range_bits = (len(repeated) + int(repeated.sum())).bit_length()
+    mask = 1 if parity_only else (1 << range_bits + local_bits) - 1
     ranked = (
         blocks.mapInArrow(
             partial(_scatter, describe, order, borders, repeated), from_arrow_schema(_FRAGMENT)
         )
         .groupBy("range", "salt")
         .applyInArrow(
-            lambda fragments: _rank_range(order, local_bits, rank_type, fragments),
+            lambda fragments: _rank_range(order, local_bits, mask, fragments),
             from_arrow_schema(_FRAGMENT),
         )
         .groupBy("block")
@@ -184,9 +187,7 @@ def _split_runs(order: np.ndarray, labels: np.ndarray, records: np.ndarray) -> I
     return zip(np.split(order, cuts), np.split(records.take(order, axis=1), cuts, axis=1))
 
 
-def _rank_range(
-    order: FieldOrder, local_bits: int, rank_type: np.dtype, fragments: pa.Table
-) -> pa.Table:
+def _rank_range(order: FieldOrder, local_bits: int, mask: int, fragments: pa.Table) -> pa.Table:
     """Sort a range, compare neighbours, and answer each fragment with its slots and ranks."""
     parts = [unpack(payload.as_py()) for payload in fragments["payload"]]
     cuts = np.cumsum([part.shape[1] for part in parts])[:-1]
@@ -198,8 +199,8 @@ def _rank_range(
     local = 2 * np.cumsum(np.append(True, ~ties)) + has_equal
     if local[-1] >> local_bits:
         raise OverflowError("a range has far more distinct records than its sample promised")
-    ranks = np.empty(len(local), rank_type)
-    ranks[in_order] = fragments["range"][0].as_py() << local_bits | local
+    ranks = np.empty(len(local), np.min_scalar_type(mask))
+    ranks[in_order] = (fragments["range"][0].as_py() << local_bits | local) & mask
     answers = np.split(np.vstack([slots, ranks]), cuts, axis=1)
     return fragments.drop_columns("payload").append_column("payload", pa.array(map(pack, answers)))
 

@@ -31,11 +31,14 @@ _SHALLOW = 13
 _RANKS, _TAIL = 2, 5
 
 
-def rank_suffixes(text: BlockStrings, depth: int, range_size: int) -> BlockStrings:
+def rank_suffixes(
+    text: BlockStrings, depth: int, range_size: int, parity_only: bool = False
+) -> BlockStrings:
     """The inverse suffix array of bytes: each position's rank by the ``depth`` that start there.
 
     Equal prefixes share a rank, and it is odd exactly if there are several. A position with
     fewer symbols left in its string has rank 0. A task sorts about ``range_size`` suffixes.
+    With ``parity_only``, just the last bit of each rank is sent back and stored.
     """
 
     def stored(step: Callable[[], BlockStrings], label: str) -> BlockStrings:
@@ -51,15 +54,14 @@ def rank_suffixes(text: BlockStrings, depth: int, range_size: int) -> BlockStrin
         return rank_records(level.rows, _sampled_triples, FieldOrder(), length, range_size)
 
     def rank(level: BlockStrings, depth: int) -> BlockStrings:
+        settings = level.length, range_size, parity_only and level is text
         if depth <= _SHALLOW:
-            prefixes = partial(_all_prefixes, depth)
-            return rank_records(level.rows, prefixes, FieldOrder(), level.length, range_size)
+            return rank_records(level.rows, partial(_all_prefixes, depth), FieldOrder(), *settings)
         third = (depth - 2) // 3
         sampled = stored(lambda: rank(stored(lambda: name_triples(level), "names"), third), "ranks")
         ranks = sampled.rows.withColumnRenamed("symbols", "ranks").hint("merge")
         suffixes = partial(_merge_records, range(3 * third, depth))
-        blocks = level.rows.join(ranks, "block")
-        return rank_records(blocks, suffixes, _MergeOrder(), level.length, range_size)
+        return rank_records(level.rows.join(ranks, "block"), suffixes, _MergeOrder(), *settings)
 
     return stored(lambda: rank(text, depth), "ranks")
 

@@ -3,15 +3,15 @@
 A byte goes if it lies in a window of ``min_bytes`` that also starts anywhere else, in the same
 document or another. All occurrences go, and windows never cross documents.
 
-The suffix array is built over the distinct stretches that winnowing could not prove unique.
-Equal texts and equal stretches are counted first and sorted once, so a group of copies costs
-no more than one of them. A window is repeated if its suffix agrees with a neighbour in the
-array for ``min_bytes``, or if the stretch or text that holds it was counted twice.
+The suffix array is built over the distinct stretches that winnowing, first coarse and then
+fine, could not prove unique. Equal texts and equal stretches are counted first and sorted once,
+so a group of copies costs no more than one of them. A window is repeated if its suffix agrees
+with a neighbour in the array for ``min_bytes``, or if what holds it was counted twice.
 """
 
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -32,13 +32,16 @@ from reviewdesk.sources.scratch import materialize, materialize_step
 # A block holds at least this many stretches on average, which evens out their sizes.
 _STRETCHES_PER_BLOCK = 16
 
-# One anchor in this many starts a new stretch.
-_RUNS_PER_STRETCH = 17
+# For each pass of winnowing: a window's bytes per gram to choose from, and one in how many
+# anchors starts a new stretch.
+_PASSES = ((2, 17), (12, None))
 
 # How far to look for a loop when choosing cuts. Longer ones just go into the array as they are.
 _LONGEST_PERIOD = 4096
 
-_STRETCH = pa.schema({"offset": pa.int64(), "content": pa.binary()})
+_DIGEST = "unhex(sha2(body, 256)) AS digest"
+
+_STRETCH = pa.schema({"skipped": pa.int64(), "content": pa.binary()})
 _LAYOUT = pa.schema(
     {"block": pa.int64(), "symbols": pa.binary(), "digests": pa.list_(pa.binary())}
 )
@@ -83,9 +86,9 @@ def _cut_spans(docs: DataFrame, window: int, block_size: int) -> DataFrame:
     def cut(bodies: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(list(map(_cut, bodies.to_pylist(), spans.to_pylist())), _CUT)
 
-    texts = docs.select(row_key(), text_bytes().alias("body"))
+    texts = docs.select(row_key(), F.lit(0).alias("offset"), text_bytes().alias("body"))
     with materialize_step(docs.sparkSession, "repeated-spans") as store:
-        found = _copied_texts(texts, window).union(_repeated_spans(texts, window, block_size))
+        found = _repeated_spans(texts.where(F.octet_length("body") >= window), window, block_size)
         spans = store(found.groupBy("row").agg(F.expr("collect_set(struct(start, end)) AS spans")))
     return (
         attach(docs, spans)
@@ -94,61 +97,75 @@ def _cut_spans(docs: DataFrame, window: int, block_size: int) -> DataFrame:
     )
 
 
-def _copied_texts(texts: DataFrame, window: int) -> DataFrame:
-    """``row``, ``start`` and ``end`` of the whole texts that occur more than once."""
-    digests = materialize(
-        texts.where(F.octet_length("body") >= window).selectExpr(
-            "row", "0 AS start", "octet_length(body) AS end", "unhex(sha2(body, 256)) AS digest"
-        ),
-        "text-digests",
+def _repeated_spans(stretches: DataFrame, window: int, block_size: int) -> DataFrame:
+    """``row``, ``start`` and ``end`` of spans, which may overlap, that cover all repeats.
+
+    A stretch is the ``body`` of bytes at an ``offset`` of a ``row``; the first are whole texts.
+    """
+    most_windows = max(1, block_size // _STRETCHES_PER_BLOCK)
+    places = [_places(stretches)]
+    for bytes_per_choice, spacing in _PASSES:
+        cut_out = partial(_stretches, window, most_windows, spacing)
+        stretches = _narrowed(stretches, window, window // bytes_per_choice, cut_out)
+        places.append(_places(stretches))
+    shared = _shared_prefix_spans(stretches, window, block_size)
+    spans = skew_join(places[-1], shared, ["digest"], "inner").selectExpr(
+        "row", "offset + start AS start", "offset + end AS end"
     )
-    copied = digests.groupBy("digest").count().where("count > 1")
-    return skew_join(digests, copied, ["digest"], "left_semi").select("row", "start", "end")
+    return reduce(DataFrame.union, map(_copies, places), spans)
 
 
-def _repeated_spans(texts: DataFrame, window: int, block_size: int) -> DataFrame:
-    """``row``, ``start`` and ``end`` of spans, which may overlap, for all other repeats."""
-    spark = texts.sparkSession
-    with materialize_step(spark, "suspect-windows") as store:
-        suspects = store(suspect_windows(texts, window))
-    with materialize_step(spark, "stretches") as store:
-        hashed = texts.withColumn("text_hash", F.xxhash64("body"))
+def _narrowed(stretches: DataFrame, window: int, choices: int, cut_out: Callable) -> DataFrame:
+    """The parts of the stretches in which a window may repeat one of another stretch or place."""
+    with materialize_step(stretches.sparkSession, "suspect-windows") as store:
+        suspects = store(suspect_windows(stretches, window, choices))
+    with materialize_step(stretches.sparkSession, "stretches") as store:
+        hashed = stretches.withColumn("text_hash", F.xxhash64("body"))
         marked = skew_join(hashed, suspects, ["text_hash"], "inner").drop("text_hash")
-        cut_out = partial(_stretches, window, max(1, block_size // _STRETCHES_PER_BLOCK))
-        stretches = expand_texts(marked, ["body", "runs"], cut_out, _STRETCH)
-        stretches = store(stretches.withColumn("digest", F.unhex(F.sha2("content", 256))))
-    with materialize_step(spark, "distinct-stretches") as store:
-        summary = F.any_value("content").alias("content"), F.count("*").alias("copies")
-        distinct = store(stretches.groupBy("digest").agg(*summary))
-    copied = distinct.where("copies > 1").selectExpr("digest", "0", "octet_length(content)")
-    repeated = _shared_prefix_spans(distinct, window, block_size).union(copied)
-    return skew_join(stretches.drop("content"), repeated, ["digest"], "inner").selectExpr(
-        "row", "offset + start AS start", "offset + end AS end"
+        parts = expand_texts(marked, ["body", "runs"], cut_out, _STRETCH)
+        return store(parts.selectExpr("row", "offset + skipped AS offset", "content AS body"))
+
+
+def _places(stretches: DataFrame) -> DataFrame:
+    sized = stretches.selectExpr("row", "offset", "octet_length(body) AS size", _DIGEST)
+    return materialize(sized, "places")
+
+
+def _copies(places: DataFrame) -> DataFrame:
+    """The spans of the stretches that occur more than once."""
+    copied = places.groupBy("digest").count().where("count > 1")
+    return skew_join(places, copied, ["digest"], "left_semi").selectExpr(
+        "row", "offset AS start", "offset + size AS end"
     )
 
 
-def _shared_prefix_spans(distinct: DataFrame, window: int, block_size: int) -> DataFrame:
+def _shared_prefix_spans(stretches: DataFrame, window: int, block_size: int) -> DataFrame:
     """``digest``, ``start`` and ``end`` of what neighbours in the suffix array have in common."""
-    length = distinct.agg(F.sum(F.octet_length("content") + 1)).first()[0] or 0
-    with materialize_step(distinct.sparkSession, "text-blocks") as store:
+    with materialize_step(stretches.sparkSession, "text-blocks") as store:
+        distinct = stretches.selectExpr(_DIGEST, "body").dropDuplicates(["digest"])
+        distinct = materialize(distinct, "distinct-stretches")
+        length = distinct.agg(F.sum(F.octet_length("body") + 1)).first()[0] or 0
         block = F.pmod(F.xxhash64("digest"), F.lit(length // block_size + 1))
-        dealt = distinct.select(block.alias("block"), "digest", "content").groupBy("block")
+        dealt = distinct.withColumn("block", block).groupBy("block")
         blocks = store(dealt.applyInArrow(_lay_out, from_arrow_schema(_LAYOUT)))
     text = BlockStrings(blocks.select("block", "symbols"), length)
-    ranks = rank_suffixes(text, window, block_size).rows.withColumnRenamed("symbols", "ranks")
+    ranks = rank_suffixes(text, window, block_size, parity_only=True).rows
+    ranks = ranks.withColumnRenamed("symbols", "ranks")
     return blocks.join(ranks.hint("merge"), "block").mapInArrow(
         partial(_covered_bytes, window), from_arrow_schema(_STRETCH_SPAN)
     )
 
 
-def _stretches(window: int, most_windows: int, body: bytes, runs: list[dict]) -> list[tuple]:
+def _stretches(
+    window: int, most_windows: int, spacing: int | None, body: bytes, runs: list[dict]
+) -> list[tuple]:
     """Offset and bytes of stretches that hold the runs. No window lies in two stretches.
 
     Any cuts would do. These depend on the content, so that a passage falls into the same
     stretches wherever it occurs.
     """
     spans = _merged((run["first"], min(run["last"] + window, len(body))) for run in runs)
-    landmarks = sorted(run["first"] for run in runs if run["anchor"] % _RUNS_PER_STRETCH == 0)
+    landmarks = sorted(run["first"] for run in runs if spacing and run["anchor"] % spacing == 0)
 
     def cut_at(cuts: list[int]) -> list[tuple]:
         return [
@@ -182,7 +199,7 @@ def _period_cuts(body: bytes, start: int, stop: int, window: int) -> list[int]:
 
 def _lay_out(stretches: pa.Table) -> pa.Table:
     """End each stretch with FF, which UTF-8 never has, and add 1 so that it becomes symbol 0."""
-    joined = b"".join(content + b"\xff" for content in stretches["content"].to_pylist())
+    joined = b"".join(body + b"\xff" for body in stretches["body"].to_pylist())
     symbols = np.frombuffer(joined, np.uint8)[None] + np.uint8(1)
     columns = [stretches["block"][:1], [pack(symbols)], [stretches["digest"].to_pylist()]]
     return pa.table(columns, schema=_LAYOUT)

@@ -27,16 +27,17 @@ _ANCHOR_COLUMNS = ["text_hash", "anchor", "first", "last", "periodic"]
 _ANCHOR_SCHEMA = "text_hash long, anchor long, first int, last int, periodic boolean"
 
 
-def suspect_windows(bodies: DataFrame, window: int) -> DataFrame:
+def suspect_windows(bodies: DataFrame, window: int, choices: int) -> DataFrame:
     """For the XXH64 of a ``body`` as ``text_hash``, the ``runs`` of its windows that may repeat.
 
     A run gives the ``first`` and ``last`` start, and their ``anchor``. Only other places in the
     same text and places in different texts count as repeats; copies of a whole text do not.
+    A window has ``choices`` grams: fewer give more anchors, and fewer false suspects.
     """
     long_enough = bodies.where(F.octet_length("body") >= window)
     anchors = materialize(
         long_enough.select(F.xxhash64("body").alias("text_hash"), "body").mapInArrow(
-            partial(_anchor_batches, window), _ANCHOR_SCHEMA
+            partial(_anchor_batches, window, min(max(choices, 1), _WINDOWS_AT_ONCE)), _ANCHOR_SCHEMA
         ),
         "anchors",
     )
@@ -53,21 +54,25 @@ def suspect_windows(bodies: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _anchor_batches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchor_batches(
+    window: int, choices: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     powers = [
         np.cumprod(np.full(_WINDOWS_AT_ONCE + window, base, np.uint64))
         for base in (pow(_BASE, -1, 1 << 64), _BASE)
     ]
     for batch in batches:
         for part in (batch[rows] for rows in byte_slices(batch["body"], _SLICE_BYTES)):
-            owners, *runs = _anchor_runs(*flat_bytes(part["body"]), window, powers)
+            owners, *runs = _anchor_runs(*flat_bytes(part["body"]), window, choices, powers)
             yield pa.record_batch([part["text_hash"].take(owners), *runs], _ANCHOR_COLUMNS)
 
 
-def _anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, powers: list) -> tuple:
+def _anchor_runs(
+    data: np.ndarray, offsets: np.ndarray, window: int, choices: int, powers: list
+) -> tuple:
     """Per run of windows with one anchor: the text, anchor, both ends, and whether it recurs."""
     found = [
-        _least_grams(data, start, window, *powers)
+        _least_grams(data, start, window, choices, *powers)
         for start in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE)
     ]
     anchor, place, first = map(np.concatenate, zip(*found))
@@ -85,11 +90,10 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, powers: lis
 
 
 def _least_grams(
-    data: np.ndarray, start: int, window: int, falling: np.ndarray, rising: np.ndarray
+    data: np.ndarray, start: int, window: int, choices: int, falling: np.ndarray, rising: np.ndarray
 ) -> tuple:
     """Hash and place of each gram that is a window's least, and the first such window."""
     data = data[start : start + _WINDOWS_AT_ONCE + window - 1]
-    choices = min(max(1, window // 3), _WINDOWS_AT_ONCE)
     gram = window - choices + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(data * falling[: len(data)], out=sums[1:])

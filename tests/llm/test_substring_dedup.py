@@ -42,14 +42,15 @@ def summary(result):
     ]
 
 
-@pytest.mark.parametrize("depth", [4, 50])
-def test_ranks_order_all_suffixes_across_blocks(make_docs, depth):
+# The largest range size makes ranks wider than 32 bits, as they are in a large corpus.
+@pytest.mark.parametrize("depth, range_size", [(4, 200), (50, 200), (50, 1 << 30)])
+def test_ranks_order_all_suffixes_across_blocks(make_docs, depth, range_size):
     draw = random.Random(depth)
     blocks = [bytes(draw.choices([0, 1, 2], [1, 300, 12], k=size)) for size in (900, 901, 902, 2)]
     blocks += [b"\1" * 1500, blocks[0][100:]]
     packed = [(n, pack(np.frombuffer(block, np.uint8)[None])) for n, block in enumerate(blocks)]
     rows = make_docs(packed, pa.schema({"block": pa.int64(), "symbols": pa.binary()}))
-    ranked = rank_suffixes(BlockStrings(rows, sum(map(len, blocks))), depth, range_size=200)
+    ranked = rank_suffixes(BlockStrings(rows, sum(map(len, blocks))), depth, range_size)
     found = Counter()
     for number, ranks in rows_of(ranked.rows):
         for start, rank in enumerate(unpack(ranks)[0].tolist()):
