@@ -54,7 +54,7 @@ def expand_texts(
 ) -> DataFrame:
     """A row for each tuple of ``expand(*arguments)``, after the input row's other columns.
 
-    The first argument is the text.
+    The first argument is the text. Arrays of numbers are passed as NumPy arrays.
     """
     carried = [field for field in rows.schema if field.name not in arguments]
     names = [field.name for field in carried]
@@ -62,7 +62,7 @@ def expand_texts(
     def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch[run] for run in byte_slices(batch[arguments[0]])):
-                found = list(map(expand, *(part[name].to_pylist() for name in arguments)))
+                found = list(map(expand, *(_values(part[name]) for name in arguments)))
                 parents = np.repeat(np.arange(len(found)), [len(each) for each in found])
                 values = pa.array([value for each in found for value in each], pa.struct(fields))
                 columns = [*(part[name].take(parents) for name in names), *values.flatten()]
@@ -71,6 +71,12 @@ def expand_texts(
     return rows.mapInArrow(expanded, StructType([*carried, *from_arrow_schema(fields)]))
 
 
+def _values(column: pa.Array) -> list:
+    if pa.types.is_list(column.type):
+        return [cell.values.to_numpy() for cell in column]
+    return column.to_pylist()
+
+
 def flat_bytes(bodies: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and where each starts followed by their number."""
     bodies = bodies.cast(pa.large_binary())

@@ -10,9 +10,10 @@ with a neighbour in the array for ``min_bytes``, or if what holds it was counted
 """
 
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +26,22 @@ from reviewdesk.llm.block_ranking import BlockStrings
 from reviewdesk.llm.columns import attach, row_key, text_bytes, whole_text
 from reviewdesk.llm.difference_cover import rank_suffixes
 from reviewdesk.llm.planes import pack, unpack
-from reviewdesk.llm.winnowing import suspect_windows
+from reviewdesk.llm.winnowing import covered_spans, suspect_windows
 from reviewdesk.operators.joins import skew_join
 from reviewdesk.sources.scratch import materialize, materialize_step
 
 # A block holds at least this many stretches on average, which evens out their sizes.
 _STRETCHES_PER_BLOCK = 16
 
-# For each pass of winnowing: a window's bytes per gram to choose from, and one in how many
-# anchors starts a new stretch.
-_PASSES = ((2, 17), (12, None))
+# In a large corpus, blocks grow up to this size, so that what each sends to a range stays large.
+_LARGEST_BLOCK = 1 << 22
+_FRAGMENT_RECORDS = 256
+
+# A window's bytes per gram to choose from, in the coarse and the fine pass of winnowing.
+_COARSE, _FINE = 2, 12
+
+# One coarse anchor in this many starts a new stretch.
+_LANDMARK_SPACING = 17
 
 # How far to look for a loop when choosing cuts. Longer ones just go into the array as they are.
 _LONGEST_PERIOD = 4096
@@ -55,7 +62,7 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 400, block_size: int = 1
 
     Spans are maximal runs of UTF-8 bytes, from ``start`` to before ``end``, and may split a
     character. Repeated rows are copies of each other. A task holds about ``block_size``
-    suffixes at a time, which has no bearing on the result.
+    suffixes at a time, or more in a very large corpus; that has no bearing on the result.
     """
     return _cut_spans(docs.select("doc_id", "text"), min_bytes, block_size).select(
         "doc.doc_id",
@@ -97,35 +104,33 @@ def _cut_spans(docs: DataFrame, window: int, block_size: int) -> DataFrame:
     )
 
 
-def _repeated_spans(stretches: DataFrame, window: int, block_size: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: int, block_size: int) -> DataFrame:
     """``row``, ``start`` and ``end`` of spans, which may overlap, that cover all repeats.
 
     A stretch is the ``body`` of bytes at an ``offset`` of a ``row``; the first are whole texts.
     """
-    most_windows = max(1, block_size // _STRETCHES_PER_BLOCK)
-    places = [_places(stretches)]
-    for bytes_per_choice, spacing in _PASSES:
-        cut_out = partial(_stretches, window, most_windows, spacing)
-        stretches = _narrowed(stretches, window, window // bytes_per_choice, cut_out)
-        places.append(_places(stretches))
-    shared = _shared_prefix_spans(stretches, window, block_size)
+    spark = texts.sparkSession
+    cut_out = partial(_stretches, window, max(1, block_size // _STRETCHES_PER_BLOCK))
+
+    def narrowed(stretches: DataFrame, bodies: DataFrame, *settings: int | None) -> DataFrame:
+        with materialize_step(spark, "suspect-windows") as store:
+            suspects = store(suspect_windows(bodies, window, *settings))
+        with materialize_step(spark, "stretches") as store:
+            hashed = stretches.withColumn("text_hash", F.xxhash64("body"))
+            marked = skew_join(hashed, suspects, ["text_hash"], "inner").drop("text_hash")
+            parts = expand_texts(marked, ["body", "runs", "landmarks"], cut_out, _STRETCH)
+            return store(parts.selectExpr("row", "offset + skipped AS offset", "content AS body"))
+
+    coarse = narrowed(texts, texts, window // _COARSE, _LANDMARK_SPACING)
+    fine = narrowed(coarse, coarse.select("body").distinct(), window // _FINE, None)
+    places = [_places(stretches) for stretches in (texts, coarse, fine)]
+    shared = _shared_prefix_spans(fine, window, block_size)
     spans = skew_join(places[-1], shared, ["digest"], "inner").selectExpr(
         "row", "offset + start AS start", "offset + end AS end"
     )
     return reduce(DataFrame.union, map(_copies, places), spans)
 
 
-def _narrowed(stretches: DataFrame, window: int, choices: int, cut_out: Callable) -> DataFrame:
-    """The parts of the stretches in which a window may repeat one of another stretch or place."""
-    with materialize_step(stretches.sparkSession, "suspect-windows") as store:
-        suspects = store(suspect_windows(stretches, window, choices))
-    with materialize_step(stretches.sparkSession, "stretches") as store:
-        hashed = stretches.withColumn("text_hash", F.xxhash64("body"))
-        marked = skew_join(hashed, suspects, ["text_hash"], "inner").drop("text_hash")
-        parts = expand_texts(marked, ["body", "runs"], cut_out, _STRETCH)
-        return store(parts.selectExpr("row", "offset + skipped AS offset", "content AS body"))
-
-
 def _places(stretches: DataFrame) -> DataFrame:
     sized = stretches.selectExpr("row", "offset", "octet_length(body) AS size", _DIGEST)
     return materialize(sized, "places")
@@ -145,6 +150,7 @@ def _shared_prefix_spans(stretches: DataFrame, window: int, block_size: int) ->
         distinct = stretches.selectExpr(_DIGEST, "body").dropDuplicates(["digest"])
         distinct = materialize(distinct, "distinct-stretches")
         length = distinct.agg(F.sum(F.octet_length("body") + 1)).first()[0] or 0
+        block_size = max(block_size, min(isqrt(_FRAGMENT_RECORDS * length), _LARGEST_BLOCK))
         block = F.pmod(F.xxhash64("digest"), F.lit(length // block_size + 1))
         dealt = distinct.withColumn("block", block).groupBy("block")
         blocks = store(dealt.applyInArrow(_lay_out, from_arrow_schema(_LAYOUT)))
@@ -157,15 +163,14 @@ def _shared_prefix_spans(stretches: DataFrame, window: int, block_size: int) ->
 
 
 def _stretches(
-    window: int, most_windows: int, spacing: int | None, body: bytes, runs: list[dict]
+    window: int, most_windows: int, body: bytes, runs: np.ndarray, landmarks: np.ndarray
 ) -> list[tuple]:
     """Offset and bytes of stretches that hold the runs. No window lies in two stretches.
 
     Any cuts would do. These depend on the content, so that a passage falls into the same
     stretches wherever it occurs.
     """
-    spans = _merged((run["first"], min(run["last"] + window, len(body))) for run in runs)
-    landmarks = sorted(run["first"] for run in runs if spacing and run["anchor"] % spacing == 0)
+    landmarks = sorted(landmarks.tolist())
 
     def cut_at(cuts: list[int]) -> list[tuple]:
         return [
@@ -175,8 +180,8 @@ def _stretches(
         ]
 
     stretches = []
-    for start, end in spans:
-        stop = end - window + 1
+    for start, end in covered_spans(runs, window):
+        stop = min(end, len(body)) - window + 1
         inside = landmarks[bisect_left(landmarks, start) : bisect_left(landmarks, stop)]
         loops = cut_at([start, *_period_cuts(body, start, stop, window), stop])
         shrinks = sum(map(len, {content for _, content in loops})) < end - start

@@ -27,12 +27,12 @@ _ANCHOR_COLUMNS = ["text_hash", "anchor", "first", "last", "periodic"]
 _ANCHOR_SCHEMA = "text_hash long, anchor long, first int, last int, periodic boolean"
 
 
-def suspect_windows(bodies: DataFrame, window: int, choices: int) -> DataFrame:
+def suspect_windows(bodies: DataFrame, window: int, choices: int, spacing: int | None) -> DataFrame:
     """For the XXH64 of a ``body`` as ``text_hash``, the ``runs`` of its windows that may repeat.
 
-    A run gives the ``first`` and ``last`` start, and their ``anchor``. Only other places in the
-    same text and places in different texts count as repeats; copies of a whole text do not.
-    A window has ``choices`` grams: fewer give more anchors, and fewer false suspects.
+    Only other places in the same text and places in different texts count as repeats; copies
+    of a whole text do not. A window has ``choices`` grams: fewer give more anchors, and fewer
+    false suspects. ``landmarks`` are the starts of one run in ``spacing``, chosen by its anchor.
     """
     long_enough = bodies.where(F.octet_length("body") >= window)
     anchors = materialize(
@@ -50,10 +50,21 @@ def suspect_windows(bodies: DataFrame, window: int, choices: int) -> DataFrame:
     return (
         skew_join(anchors, shared, ["anchor"], "left_semi")
         .groupBy("text_hash")
-        .agg(F.collect_set(F.struct("first", "last", "anchor")).alias("runs"))
+        .agg(
+            F.expr("collect_set(shiftleft(bigint(first), 32) + last) AS runs"),
+            F.collect_set(F.when(F.col("anchor") % spacing == 0, F.col("first"))).alias("landmarks"),
+        )
     )
 
 
+def covered_spans(runs: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
+    """Start and end of the maximal spans of bytes that the windows of these ``runs`` cover."""
+    runs = np.sort(runs)
+    starts, ends = runs >> 32, np.maximum.accumulate(runs & 0xFFFFFFFF) + window
+    gaps = np.flatnonzero(starts[1:] > ends[:-1])
+    return zip([int(starts[0]), *starts[gaps + 1].tolist()], [*ends[gaps].tolist(), int(ends[-1])])
+
+
 def _anchor_batches(
     window: int, choices: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
