@@ -1,12 +1,11 @@
 """Ranking the records of many blocks against each other, by a distributed sample sort.
 
-Each block cuts its records into fragments by range, Spark shuffles a range's fragments to one
-task that sorts them, and a second shuffle takes the ranks back to their blocks. A value that
-the sample shows more than once and that borders a range gets a range to itself. Such a range
-needs no order, so it stays split by block however many records it has.
+Each block cuts its distinct records into fragments by range, Spark shuffles a range's fragments
+to one task that sorts them, and a second shuffle takes the ranks back to their blocks, where a
+record's repeats get its rank too. So however common a value is, a block sends it only once.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -16,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reviewdesk.llm.planes import ascending, pack, sort_keys, unpack
+from reviewdesk.llm.planes import ascending, first_equals, pack, sort_keys, unpack
 
 # These bound the sample and the broadcast borders. With more records, the ranges grow instead.
 _MAX_RANGES = 1 << 16
@@ -24,18 +23,19 @@ _SAMPLES_PER_RANGE = 24
 
 _MAX_BLOCK_STRIDE = 8
 
+# A fragment of a negative range lists its block's repeats, and passes the sort untouched.
 _FRAGMENT = pa.schema(
-    dict.fromkeys(["range", "salt", "block", "size"], pa.int64()) | {"payload": pa.binary()}
+    dict.fromkeys(["range", "block", "size"], pa.int64()) | {"payload": pa.binary()}
 )
 _BLOCK = pa.schema({"block": pa.int64(), "symbols": pa.binary()})
 
 
 class Records(NamedTuple):
-    """A block's records, made on demand by ``fetch``. Their ranks fill ``slots`` of ``size``."""
+    """A block's records, as one array per field. Their ranks fill ``slots`` of ``size``."""
 
     size: int
     slots: np.ndarray
-    fetch: Callable[[np.ndarray | slice], np.ndarray]
+    fields: Sequence[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -60,15 +60,15 @@ class FieldOrder:
         """Whether each record after the first equals the one before it."""
         return (ordered[:, 1:] == ordered[:, :-1]).all(axis=0)
 
-    def search(self, ordered: np.ndarray, records: np.ndarray, side: str) -> np.ndarray:
-        """Where each record would go among the ``ordered`` ones, to this side of its equals."""
+    def search(self, ordered: np.ndarray, records: np.ndarray) -> np.ndarray:
+        """Where each record would go among the ``ordered`` ones, after its equals."""
         places = np.searchsorted(ordered[0], records[0])
         undecided = np.flatnonzero(ordered[0].take(places, mode="clip") == records[0])
-        places[undecided] = self._search_all_fields(ordered, records.take(undecided, axis=1), side)
+        places[undecided] = self._search_all_fields(ordered, records.take(undecided, axis=1))
         return places
 
-    def _search_all_fields(self, ordered: np.ndarray, records: np.ndarray, side: str) -> np.ndarray:
-        return np.searchsorted(sort_keys(ordered), sort_keys(records), side)
+    def _search_all_fields(self, ordered: np.ndarray, records: np.ndarray) -> np.ndarray:
+        return np.searchsorted(sort_keys(ordered), sort_keys(records), "right")
 
 
 def rank_records(
@@ -91,16 +91,14 @@ def rank_records(
     sampled = blocks.where(f"block % {stride} = 0").mapInArrow(
         partial(_sample, describe, stride * _SAMPLES_PER_RANGE / range_size), "records binary"
     )
-    borders, repeated = _choose_borders(sampled.toArrow()["records"].to_pylist(), order)
+    borders = _choose_borders(sampled.toArrow()["records"].to_pylist(), order)
     # A rank is its range's number followed by these bits, which leave room for uneven ranges.
     local_bits = (16 * max(range_size, _SAMPLES_PER_RANGE) - 1).bit_length()
-    range_bits = (len(repeated) + int(repeated.sum())).bit_length()
+    range_bits = borders.shape[1].bit_length()
     mask = 1 if parity_only else (1 << range_bits + local_bits) - 1
     ranked = (
-        blocks.mapInArrow(
-            partial(_scatter, describe, order, borders, repeated), from_arrow_schema(_FRAGMENT)
-        )
-        .groupBy("range", "salt")
+        blocks.mapInArrow(partial(_scatter, describe, order, borders), from_arrow_schema(_FRAGMENT))
+        .groupBy("range")
         .applyInArrow(
             lambda fragments: _rank_range(order, local_bits, mask, fragments),
             from_arrow_schema(_FRAGMENT),
@@ -124,53 +122,48 @@ def _described(
 def _sample(
     describe: Callable[..., Records], rate: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for block, records in _described(describe, batches):
-        random, count = np.random.default_rng(block), len(records.slots)
-        drawn = random.choice(count, random.binomial(count, min(rate, 1)), replace=False)
+    for block, (_, slots, fields) in _described(describe, batches):
+        distinct = np.flatnonzero(first_equals(fields) == np.arange(len(slots)))
+        drawn = distinct[np.random.default_rng(block).random(len(distinct)) < rate]
         if len(drawn):
-            yield pa.record_batch({"records": [pack(records.fetch(drawn))]})
+            yield pa.record_batch({"records": [pack(_payload(slots, fields, drawn)[1:])]})
+
+
+def _payload(slots: np.ndarray, fields: Sequence[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    """The chosen records as one matrix, with their slots as its first row."""
+    return np.stack([slots[chosen].astype(np.uint32), *(field.take(chosen) for field in fields)])
 
 
-def _choose_borders(
-    samples: list[bytes], order: FieldOrder
-) -> tuple[np.ndarray | None, np.ndarray]:
-    """Distinct, evenly spaced records of the sample, and whether the sample repeats each."""
+def _choose_borders(samples: list[bytes], order: FieldOrder) -> np.ndarray:
+    """Distinct, evenly spaced records of the sample."""
     if not samples:
-        return None, np.zeros(0, bool)
+        return np.zeros((0, 0), np.uint32)
     records = np.hstack([unpack(sample) for sample in samples])
     records = records[:, order.sort(records)]
     values = np.cumsum(np.append(False, ~order.ties(records)))
     chosen = np.unique(values[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE])
-    return records[:, np.searchsorted(values, chosen)], np.bincount(values)[chosen] > 1
+    return records[:, np.searchsorted(values, chosen)]
 
 
 def _scatter(
     describe: Callable[..., Records],
     order: FieldOrder,
-    borders: np.ndarray | None,
-    repeated: np.ndarray,
+    borders: np.ndarray,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for block, (size, slots, fetch) in _described(describe, batches):
-        records = fetch(slice(None))
-        ranges, uniform = np.zeros(len(slots), np.int64), np.zeros(len(slots), bool)
-        if len(repeated):
-            ranges += order.search(borders, records, "right")
-        if repeated.any():
-            below = order.search(borders[:, repeated], records, "left")
-            uniform = order.search(borders[:, repeated], records, "right") > below
-            ranges += below
+    for block, (size, slots, fields) in _described(describe, batches):
+        slots = slots.astype(np.uint32)
+        distances = slots - slots.take(first_equals(fields))
+        distinct, repeats = np.flatnonzero(distances == 0), np.flatnonzero(distances != 0)
+        payload = _payload(slots, fields, distinct)
+        ranges = order.search(borders, payload[1:]) if borders.size else np.zeros_like(distinct)
         by_range = np.argsort(ranges.astype(np.min_scalar_type(ranges.max())), kind="stable")
-        payload = np.vstack([slots.astype(np.uint32), records])
+        parts = {ranges[own[0]]: part for own, part in _split_runs(by_range, ranges, payload)}
+        if len(repeats):
+            parts[-1 - block] = np.stack([slots[repeats], distances[repeats]])
         fragments = [
-            {
-                "range": ranges[own[0]],
-                "salt": block if uniform[own[0]] else -1,
-                "block": block,
-                "size": size,
-                "payload": pack(_with_slot_gaps(part)),
-            }
-            for own, part in _split_runs(by_range, ranges, payload)
+            {"range": number, "block": block, "size": size, "payload": pack(_with_slot_gaps(part))}
+            for number, part in parts.items()
         ]
         yield pa.RecordBatch.from_pylist(fragments, _FRAGMENT)
 
@@ -189,25 +182,35 @@ def _split_runs(order: np.ndarray, labels: np.ndarray, records: np.ndarray) -> I
 
 def _rank_range(order: FieldOrder, local_bits: int, mask: int, fragments: pa.Table) -> pa.Table:
     """Sort a range, compare neighbours, and answer each fragment with its slots and ranks."""
+    number = fragments["range"][0].as_py()
+    if number < 0:
+        return fragments
     parts = [unpack(payload.as_py()) for payload in fragments["payload"]]
     cuts = np.cumsum([part.shape[1] for part in parts])[:-1]
     slots, records = np.split(np.hstack(parts), [1])
     del parts
     in_order = order.sort(records)
     ties = order.ties(records.take(in_order, axis=1))
-    has_equal = np.append(ties, False) | np.append(fragments["salt"][0].as_py() >= 0, ties)
+    has_equal = np.append(ties, False) | np.append(False, ties)
     local = 2 * np.cumsum(np.append(True, ~ties)) + has_equal
     if local[-1] >> local_bits:
         raise OverflowError("a range has far more distinct records than its sample promised")
     ranks = np.empty(len(local), np.min_scalar_type(mask))
-    ranks[in_order] = (fragments["range"][0].as_py() << local_bits | local) & mask
+    ranks[in_order] = (number << local_bits | local) & mask
     answers = np.split(np.vstack([slots, ranks]), cuts, axis=1)
     return fragments.drop_columns("payload").append_column("payload", pa.array(map(pack, answers)))
 
 
 def _gather(answers: pa.Table) -> pa.Table:
+    """Put a block's ranks in their slots, and give each repeat that of its first, made odd."""
+    answers = answers.sort_by([("range", "descending")])
     fragments = [unpack(answer.as_py()) for answer in answers["payload"]]
     symbols = np.zeros(answers["size"][0].as_py(), fragments[0].dtype)
-    for gaps, ranks in fragments:
-        symbols[np.cumsum(gaps, dtype=np.uint32)] = ranks
+    for number, (gaps, values) in zip(answers["range"].to_pylist(), fragments):
+        slots = np.cumsum(gaps, dtype=np.uint32)
+        if number >= 0:
+            symbols[slots] = values
+        else:
+            firsts = (slots - values).astype(np.int64)
+            symbols[slots] = symbols[firsts] = symbols.take(firsts) | 1
     return pa.table({"block": answers["block"][:1], "symbols": [pack(symbols[None])]}, _BLOCK)

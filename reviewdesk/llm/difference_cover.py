@@ -57,7 +57,7 @@ def rank_suffixes(
         settings = level.length, range_size, parity_only and level is text
         if depth <= _SHALLOW:
             return rank_records(level.rows, partial(_all_prefixes, depth), FieldOrder(), *settings)
-        third = (depth - 2) // 3
+        third = _third(depth)
         sampled = stored(lambda: rank(stored(lambda: name_triples(level), "names"), third), "ranks")
         ranks = sampled.rows.withColumnRenamed("symbols", "ranks").hint("merge")
         suffixes = partial(_merge_records, range(3 * third, depth))
@@ -66,6 +66,16 @@ def rank_suffixes(
     return stored(lambda: rank(text, depth), "ranks")
 
 
+def sampling_period(depth: int) -> int:
+    """Equal passages of a block are sampled alike at every level if a multiple of this apart."""
+    return 1 if depth <= _SHALLOW else 3 * sampling_period(_third(depth))
+
+
+def _third(depth: int) -> int:
+    """How many whole triples lie within ``depth`` from each of a suffix's first three positions."""
+    return (depth - 2) // 3
+
+
 def _starts(symbols: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
     """Whether each position has a symbol, not a separator, at all these offsets from it."""
     present = np.append(symbols != 0, np.zeros(max(offsets), bool))
@@ -83,7 +93,7 @@ def _spell(fields: Sequence[np.ndarray]) -> np.ndarray:
 
 def _all_prefixes(depth: int, symbols: np.ndarray) -> Records:
     at = np.flatnonzero(_starts(symbols, range(depth)))
-    return Records(len(symbols), at, lambda some: np.stack(_read(symbols, at[some], range(depth))))
+    return Records(len(symbols), at, _read(symbols, at, range(depth)))
 
 
 def _sampled_triples(symbols: np.ndarray) -> Records:
@@ -94,7 +104,7 @@ def _sampled_triples(symbols: np.ndarray) -> Records:
     half, whole = (len(symbols) + 2) // 3, _starts(symbols, range(3))
     first, second = np.flatnonzero(whole[1::3]), np.flatnonzero(whole[2::3])
     at, slots = np.append(3 * first + 1, 3 * second + 2), np.append(first, half + second)
-    return Records(2 * half, slots, lambda some: np.stack(_read(symbols, at[some], range(3))))
+    return Records(2 * half, slots, _read(symbols, at, range(3)))
 
 
 def _spell_triples(blocks: pa.Array) -> pa.Array:
@@ -103,7 +113,7 @@ def _spell_triples(blocks: pa.Array) -> pa.Array:
     for block in blocks:
         triples = _sampled_triples(unpack(block.as_py())[0])
         names = np.zeros(triples.size, np.uint32)
-        names[triples.slots] = _spell(triples.fetch(slice(None)))
+        names[triples.slots] = _spell(triples.fields)
         named.append(pack(names[None]))
     return pa.array(named, pa.binary())
 
@@ -119,14 +129,10 @@ def _merge_records(tail: range, symbols: np.ndarray, sampled_ranks: np.ndarray)
     known[::3] = True
     whole = _starts(symbols, [0, 1, *tail]) & _starts(known, range(3))[: len(symbols)]
     at = np.concatenate([3 * np.flatnonzero(whole[residue::3]) + residue for residue in range(3)])
-
-    def fetch(some: np.ndarray | slice) -> np.ndarray:
-        last = _read(symbols, at[some], tail)
-        last = [_spell(last)] if symbols.itemsize == 1 else last
-        first = _read(symbols, at[some], range(2))
-        return np.stack(first + _read(ranks, at[some], range(3)) + last)
-
-    return Records(len(symbols), at, fetch)
+    last = _read(symbols, at, tail)
+    last = [_spell(last)] if symbols.itemsize == 1 else last
+    fields = _read(symbols, at, range(2)) + _read(ranks, at, range(3)) + last
+    return Records(len(symbols), at, fields)
 
 
 class _MergeOrder(FieldOrder):
@@ -149,7 +155,7 @@ class _MergeOrder(FieldOrder):
         same[_RANKS:_TAIL] |= lacking[:, 1:] | lacking[:, :-1]
         return same.all(axis=0)
 
-    def _search_all_fields(self, ordered: np.ndarray, records: np.ndarray, side: str) -> np.ndarray:
+    def _search_all_fields(self, ordered: np.ndarray, records: np.ndarray) -> np.ndarray:
         places = np.zeros(records.shape[1], np.int64)
         for lacking in range(3):
             own = np.flatnonzero(records[_RANKS + lacking] == 0)
@@ -157,7 +163,7 @@ class _MergeOrder(FieldOrder):
             has_first = ordered[_RANKS + first] != 0
             for step, others in ((first, has_first), (second, ~has_first)):
                 keys = _merge_keys(ordered, step, np.flatnonzero(others))
-                places[own] += np.searchsorted(keys, _merge_keys(records, step, own), side)
+                places[own] += np.searchsorted(keys, _merge_keys(records, step, own), "right")
         return places
 
 

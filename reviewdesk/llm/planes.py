@@ -4,9 +4,14 @@ Many thousands of records travel as one Spark value, compressed as byte planes,
 of the bytes and time that a row for each would take.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import zstandard
 
+# An odd multiplier whose products have well-mixed high bits: 2 ** 64 over the golden ratio.
+HASH_BASE = 0x9E3779B97F4A7C15
+
 
 def sort_keys(records: np.ndarray) -> np.ndarray:
     """One byte string per record, which orders as its fields do."""
@@ -20,6 +25,28 @@ def ascending(keys: np.ndarray) -> np.ndarray:
     return rough[np.argsort(keys.take(rough), kind="stable")]
 
 
+def first_equals(fields: Sequence[np.ndarray]) -> np.ndarray:
+    """For each record, the index of the first that equals it.
+
+    Candidates are found by hash and then compared, so after a collision a record just stands
+    for itself.
+    """
+    own = np.arange(len(fields[0]))
+    keys = np.zeros(len(own), np.uint64)
+    for field in fields:
+        keys += field
+        keys *= HASH_BASE
+    index_mask = (1 << len(own).bit_length()) - 1
+    keys = np.sort(keys.view(np.int64) & ~index_mask | own)
+    order = keys & index_mask
+    keys -= order
+    opens = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    first = np.empty_like(own)
+    first[order] = np.repeat(order[opens], np.diff(opens, append=len(own)))
+    same = np.logical_and.reduce([field.take(first) == field for field in fields])
+    return np.where(same, first, own)
+
+
 def pack(records: np.ndarray) -> bytes:
     """The matrix as one compressed value."""
     planes = np.ascontiguousarray(records.ravel().view(np.uint8).reshape(-1, records.itemsize).T)

@@ -13,7 +13,6 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +23,13 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from reviewdesk.llm.batches import expand_texts
 from reviewdesk.llm.block_ranking import BlockStrings
 from reviewdesk.llm.columns import attach, row_key, text_bytes, whole_text
-from reviewdesk.llm.difference_cover import rank_suffixes
-from reviewdesk.llm.planes import pack, unpack
+from reviewdesk.llm.difference_cover import rank_suffixes, sampling_period
+from reviewdesk.llm.planes import unpack
+from reviewdesk.llm.text_blocks import PARTS_PER_BLOCK, deal_into_blocks, origins_of
 from reviewdesk.llm.winnowing import covered_spans, suspect_windows
 from reviewdesk.operators.joins import skew_join
 from reviewdesk.sources.scratch import materialize, materialize_step
 
-# A block holds at least this many stretches on average, which evens out their sizes.
-_STRETCHES_PER_BLOCK = 16
-
-# In a large corpus, blocks grow up to this size, so that what each sends to a range stays large.
-_LARGEST_BLOCK = 1 << 22
-_FRAGMENT_RECORDS = 256
-
 # A window's bytes per gram to choose from, in the coarse and the fine pass of winnowing.
 _COARSE, _FINE = 2, 12
 
@@ -49,9 +42,6 @@ _LONGEST_PERIOD = 4096
 _DIGEST = "unhex(sha2(body, 256)) AS digest"
 
 _STRETCH = pa.schema({"skipped": pa.int64(), "content": pa.binary()})
-_LAYOUT = pa.schema(
-    {"block": pa.int64(), "symbols": pa.binary(), "digests": pa.list_(pa.binary())}
-)
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _STRETCH_SPAN = pa.schema([pa.field("digest", pa.binary()), *_SPAN])
 _CUT = pa.struct({"spans": pa.list_(_SPAN), "kept": pa.binary(), "text": pa.string()})
@@ -110,7 +100,7 @@ def _repeated_spans(texts: DataFrame, window: int, block_size: int) -> DataFrame
     A stretch is the ``body`` of bytes at an ``offset`` of a ``row``; the first are whole texts.
     """
     spark = texts.sparkSession
-    cut_out = partial(_stretches, window, max(1, block_size // _STRETCHES_PER_BLOCK))
+    cut_out = partial(_stretches, window, max(1, block_size // PARTS_PER_BLOCK))
 
     def narrowed(stretches: DataFrame, bodies: DataFrame, *settings: int | None) -> DataFrame:
         with materialize_step(spark, "suspect-windows") as store:
@@ -146,14 +136,10 @@ def _copies(places: DataFrame) -> DataFrame:
 
 def _shared_prefix_spans(stretches: DataFrame, window: int, block_size: int) -> DataFrame:
     """``digest``, ``start`` and ``end`` of what neighbours in the suffix array have in common."""
-    with materialize_step(stretches.sparkSession, "text-blocks") as store:
-        distinct = stretches.selectExpr(_DIGEST, "body").dropDuplicates(["digest"])
-        distinct = materialize(distinct, "distinct-stretches")
-        length = distinct.agg(F.sum(F.octet_length("body") + 1)).first()[0] or 0
-        block_size = max(block_size, min(isqrt(_FRAGMENT_RECORDS * length), _LARGEST_BLOCK))
-        block = F.pmod(F.xxhash64("digest"), F.lit(length // block_size + 1))
-        dealt = distinct.withColumn("block", block).groupBy("block")
-        blocks = store(dealt.applyInArrow(_lay_out, from_arrow_schema(_LAYOUT)))
+    distinct = stretches.selectExpr(_DIGEST, "body").dropDuplicates(["digest"])
+    blocks, length, block_size = deal_into_blocks(
+        distinct, block_size, period=sampling_period(window), margin=window // _FINE
+    )
     text = BlockStrings(blocks.select("block", "symbols"), length)
     ranks = rank_suffixes(text, window, block_size, parity_only=True).rows
     ranks = ranks.withColumnRenamed("symbols", "ranks")
@@ -202,18 +188,10 @@ def _period_cuts(body: bytes, start: int, stop: int, window: int) -> list[int]:
     return cuts
 
 
-def _lay_out(stretches: pa.Table) -> pa.Table:
-    """End each stretch with FF, which UTF-8 never has, and add 1 so that it becomes symbol 0."""
-    joined = b"".join(body + b"\xff" for body in stretches["body"].to_pylist())
-    symbols = np.frombuffer(joined, np.uint8)[None] + np.uint8(1)
-    columns = [stretches["block"][:1], [pack(symbols)], [stretches["digest"].to_pylist()]]
-    return pa.table(columns, schema=_LAYOUT)
-
-
 def _covered_bytes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for symbols, ranks, digests in zip(batch["symbols"], batch["ranks"], batch["digests"]):
-            origins = np.append(0, np.flatnonzero(unpack(symbols.as_py())[0] == 0) + 1)
+            origins = origins_of(unpack(symbols.as_py())[0])
             has_equal = unpack(ranks.as_py())[0] % 2 == 1
             edges = np.flatnonzero(np.diff(has_equal, prepend=False, append=False))
             owners = np.searchsorted(origins, edges[::2], "right") - 1

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewdesk.llm.batches import byte_slices, flat_bytes
+from reviewdesk.llm.planes import HASH_BASE
 from reviewdesk.operators.joins import skew_join
 from reviewdesk.sources.scratch import materialize
 
-_BASE = 0x9E3779B97F4A7C15
-
 # Texts are hashed this many windows at a time, so that a gram's place fits in 16 bits.
 _WINDOWS_AT_ONCE = 1 << 14
 _SLICE_BYTES = 1 << 20
@@ -70,7 +69,7 @@ def _anchor_batches(
 ) -> Iterator[pa.RecordBatch]:
     powers = [
         np.cumprod(np.full(_WINDOWS_AT_ONCE + window, base, np.uint64))
-        for base in (pow(_BASE, -1, 1 << 64), _BASE)
+        for base in (pow(HASH_BASE, -1, 1 << 64), HASH_BASE)
     ]
     for batch in batches:
         for part in (batch[rows] for rows in byte_slices(batch["body"], _SLICE_BYTES)):

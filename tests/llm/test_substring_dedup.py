@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reviewdesk.llm import queries
+from reviewdesk.llm import planes, queries
 from reviewdesk.llm.block_ranking import BlockStrings
 from reviewdesk.llm.difference_cover import rank_suffixes
-from reviewdesk.llm.planes import pack, unpack
+from reviewdesk.llm.planes import first_equals, pack, unpack
 from reviewdesk.llm.substring_dedup import dedup_substrings, drop_repeated_substrings
+from reviewdesk.llm.text_blocks import deal_into_blocks, origins_of
 from tests.llm.corpus import assert_documents, odd_documents, stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -63,6 +64,29 @@ def test_ranks_order_all_suffixes_across_blocks(make_docs, depth, range_size):
     assert all(rank % 2 == (count > 1) for (_, rank), count in (+found).items())
 
 
+def test_records_are_only_ever_folded_into_equal_ones(monkeypatch):
+    records = np.array([[1, 2, 1, 2, 1, 3], [7, 7, 7, 7, 8, 7]], np.uint32)
+    assert first_equals(records).tolist() == [0, 1, 0, 1, 4, 5]
+    # With this base, all hashes collide.
+    monkeypatch.setattr(planes, "HASH_BASE", 0)
+    assert first_equals(records).tolist() == [0, 1, 0, 3, 4, 5]
+
+
+def test_a_common_passage_is_aligned_and_spread_over_blocks(make_docs):
+    passage = bytes(random.Random(0).choices(b"abcdefgh ", k=120))
+    bodies = {b"%d" % n: b"<%04d" % n + passage + b"%04d>" % n for n in range(2000)}
+    schema = pa.schema({"digest": pa.binary(), "body": pa.binary()})
+    dealt = deal_into_blocks(make_docs(list(bodies.items()), schema), 20_000, period=27, margin=5)
+    for _, packed, digests in rows_of(dealt.rows):
+        symbols = unpack(packed)[0]
+        text = (symbols - np.uint8(1)).tobytes()
+        assert len(text) < 2 * dealt.block_size
+        assert len(set(origins_of(symbols) % 27)) == 1
+        for origin, digest in zip(origins_of(symbols), digests, strict=True):
+            assert text.startswith(bodies.pop(bytes(digest)) + b"\xff", origin)
+    assert not bodies
+
+
 def test_worked_by_hand(make_docs):
     rows = [(1, "xabcdy"), (2, "abcd"), (3, "zzzzz"), (4, "qqqq"), (5, "ab"), (6, "cd"), (7, None)]
     rows += [(8, "uvwé!"), (9, "uvwè?")]
