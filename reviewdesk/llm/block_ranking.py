@@ -23,9 +23,10 @@ _SAMPLES_PER_RANGE = 24
 
 _MAX_BLOCK_STRIDE = 8
 
-# A fragment of a negative range lists its block's repeats, and passes the sort untouched.
+# One fragment of each block also carries its ``repeats``, which pass the sort untouched.
 _FRAGMENT = pa.schema(
-    dict.fromkeys(["range", "block", "size"], pa.int64()) | {"payload": pa.binary()}
+    dict.fromkeys(["range", "block", "size"], pa.int64())
+    | dict.fromkeys(["repeats", "payload"], pa.binary())
 )
 _BLOCK = pa.schema({"block": pa.int64(), "symbols": pa.binary()})
 
@@ -158,13 +159,13 @@ def _scatter(
         payload = _payload(slots, fields, distinct)
         ranges = order.search(borders, payload[1:]) if borders.size else np.zeros_like(distinct)
         by_range = np.argsort(ranges.astype(np.min_scalar_type(ranges.max())), kind="stable")
-        parts = {ranges[own[0]]: part for own, part in _split_runs(by_range, ranges, payload)}
-        if len(repeats):
-            parts[-1 - block] = np.stack([slots[repeats], distances[repeats]])
         fragments = [
-            {"range": number, "block": block, "size": size, "payload": pack(_with_slot_gaps(part))}
-            for number, part in parts.items()
+            dict(range=ranges[own[0]], block=block, size=size, payload=pack(_with_slot_gaps(part)))
+            for own, part in _split_runs(by_range, ranges, payload)
         ]
+        if len(repeats):
+            listed = _with_slot_gaps(np.stack([slots[repeats], distances[repeats]]))
+            fragments[block % len(fragments)]["repeats"] = pack(listed)
         yield pa.RecordBatch.from_pylist(fragments, _FRAGMENT)
 
 
@@ -182,9 +183,6 @@ def _split_runs(order: np.ndarray, labels: np.ndarray, records: np.ndarray) -> I
 
 def _rank_range(order: FieldOrder, local_bits: int, mask: int, fragments: pa.Table) -> pa.Table:
     """Sort a range, compare neighbours, and answer each fragment with its slots and ranks."""
-    number = fragments["range"][0].as_py()
-    if number < 0:
-        return fragments
     parts = [unpack(payload.as_py()) for payload in fragments["payload"]]
     cuts = np.cumsum([part.shape[1] for part in parts])[:-1]
     slots, records = np.split(np.hstack(parts), [1])
@@ -196,21 +194,20 @@ def _rank_range(order: FieldOrder, local_bits: int, mask: int, fragments: pa.Tab
     if local[-1] >> local_bits:
         raise OverflowError("a range has far more distinct records than its sample promised")
     ranks = np.empty(len(local), np.min_scalar_type(mask))
-    ranks[in_order] = (number << local_bits | local) & mask
+    ranks[in_order] = (fragments["range"][0].as_py() << local_bits | local) & mask
     answers = np.split(np.vstack([slots, ranks]), cuts, axis=1)
     return fragments.drop_columns("payload").append_column("payload", pa.array(map(pack, answers)))
 
 
 def _gather(answers: pa.Table) -> pa.Table:
     """Put a block's ranks in their slots, and give each repeat that of its first, made odd."""
-    answers = answers.sort_by([("range", "descending")])
     fragments = [unpack(answer.as_py()) for answer in answers["payload"]]
     symbols = np.zeros(answers["size"][0].as_py(), fragments[0].dtype)
-    for number, (gaps, values) in zip(answers["range"].to_pylist(), fragments):
+    for gaps, ranks in fragments:
+        symbols[np.cumsum(gaps, dtype=np.uint32)] = ranks
+    for repeats in answers["repeats"].drop_null():
+        gaps, distances = unpack(repeats.as_py())
         slots = np.cumsum(gaps, dtype=np.uint32)
-        if number >= 0:
-            symbols[slots] = values
-        else:
-            firsts = (slots - values).astype(np.int64)
-            symbols[slots] = symbols[firsts] = symbols.take(firsts) | 1
+        firsts = (slots - distances).astype(np.int64)
+        symbols[slots] = symbols[firsts] = symbols.take(firsts) | 1
     return pa.table({"block": answers["block"][:1], "symbols": [pack(symbols[None])]}, _BLOCK)
