@@ -1,11 +1,12 @@
 """Running array code on Arrow batches of texts, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType
@@ -13,6 +14,22 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 8 << 20
 _SPLIT_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, limit: int = 1 << 20) -> Iterator[None]:
+    """Have the jobs inside the block hand Python about ``limit`` bytes at a time.
+
+    Buffers of that size are reused, whereas larger ones are grown anew by every task.
+    """
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
 
 def byte_slices(bodies: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of values that hold at most ``limit`` bytes, or else a single value."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from reviewdesk.llm.batches import expand_texts
+from reviewdesk.llm.batches import expand_texts, small_batches
 from reviewdesk.llm.block_ranking import BlockStrings
 from reviewdesk.llm.columns import attach, row_key, text_bytes, whole_text
 from reviewdesk.llm.difference_cover import rank_suffixes, sampling_period
@@ -44,7 +44,7 @@ _DIGEST = "unhex(sha2(body, 256)) AS digest"
 _STRETCH = pa.schema({"skipped": pa.int64(), "content": pa.binary()})
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _STRETCH_SPAN = pa.schema([pa.field("digest", pa.binary()), *_SPAN])
-_CUT = pa.struct({"spans": pa.list_(_SPAN), "kept": pa.binary(), "text": pa.string()})
+_CUT = pa.struct({"spans": pa.list_(_SPAN), "kept": pa.binary()})
 
 
 def dedup_substrings(docs: DataFrame, min_bytes: int = 400, block_size: int = 1 << 19) -> DataFrame:
@@ -54,11 +54,12 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 400, block_size: int = 1
     character. Repeated rows are copies of each other. A task holds about ``block_size``
     suffixes at a time, or more in a very large corpus; that has no bearing on the result.
     """
+    body = whole_text("doc.text").cast("binary")
     return _cut_spans(docs.select("doc_id", "text"), min_bytes, block_size).select(
         "doc.doc_id",
-        F.octet_length("body").cast("long").alias("n_bytes"),
+        F.octet_length(body).cast("long").alias("n_bytes"),
         F.coalesce("cut.spans", F.array()).alias("spans"),
-        F.coalesce("cut.kept", "body").alias("kept"),
+        F.coalesce("cut.kept", body).alias("kept"),
     )
 
 
@@ -66,32 +67,33 @@ def drop_repeated_substrings(
     docs: DataFrame, min_bytes: int = 400, block_size: int = 1 << 19
 ) -> DataFrame:
     """``docs`` without the spans, or any character that they split. A null text stays null."""
-    text = F.coalesce("cut.text", "doc.text")
+    text = F.coalesce(F.col("cut.kept").cast("string"), "doc.text")
     return (
-        _cut_spans(docs, min_bytes, block_size)
+        _cut_spans(docs, min_bytes, block_size, whole_characters=True)
         .select(F.col("doc").withField("text", text).alias("doc"))
         .select("doc.*")
     )
 
 
-def _cut_spans(docs: DataFrame, window: int, block_size: int) -> DataFrame:
-    """Each row as ``doc`` with its ``body``, and what is left of it as ``cut`` if any byte goes."""
+def _cut_spans(
+    docs: DataFrame, window: int, block_size: int, whole_characters: bool = False
+) -> DataFrame:
+    """Each row as ``doc``, with what is left of its text as ``cut`` if any byte goes."""
     if window < 1:
         raise ValueError("a repeat needs at least one byte")
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(bodies: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(list(map(_cut, bodies.to_pylist(), spans.to_pylist())), _CUT)
+        cuts = map(partial(_cut, whole_characters), bodies.to_pylist(), spans.to_pylist())
+        return pa.array(list(cuts), _CUT)
 
     texts = docs.select(row_key(), F.lit(0).alias("offset"), text_bytes().alias("body"))
-    with materialize_step(docs.sparkSession, "repeated-spans") as store:
+    spark = docs.sparkSession
+    with small_batches(spark), materialize_step(spark, "repeated-spans") as store:
         found = _repeated_spans(texts.where(F.octet_length("body") >= window), window, block_size)
         spans = store(found.groupBy("row").agg(F.expr("collect_set(struct(start, end)) AS spans")))
-    return (
-        attach(docs, spans)
-        .withColumn("body", whole_text("doc.text").cast("binary"))
-        .withColumn("cut", cut(F.when(F.isnotnull("spans"), F.col("body")), "spans"))
-    )
+    to_cut = F.when(F.isnotnull("spans"), whole_text("doc.text").cast("binary"))
+    return attach(docs, spans).withColumn("cut", cut(to_cut, "spans"))
 
 
 def _repeated_spans(texts: DataFrame, window: int, block_size: int) -> DataFrame:
@@ -209,10 +211,12 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _cut(body: bytes | None, spans: list[dict] | None) -> tuple | None:
+def _cut(whole_characters: bool, body: bytes | None, spans: list[dict] | None) -> tuple | None:
     if body is None:
         return None
     removed = _merged((span["start"], span["end"]) for span in spans)
     starts, ends = zip(*removed)
     kept = [body[low:high] for low, high in zip([0, *ends], [*starts, len(body)])]
-    return removed, b"".join(kept), "".join(part.decode(errors="ignore") for part in kept)
+    if whole_characters:
+        kept = [part.decode(errors="ignore").encode() for part in kept]
+    return removed, b"".join(kept)
