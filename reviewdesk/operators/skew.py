@@ -1,10 +1,13 @@
-"""Finding the groups that are too large for one task."""
+"""Finding the groups that are too large for one task, and the width that a shuffle needs."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewdesk.session import held_setting
+
 HOT_GROUP_ROWS = "spark.reviewdesk.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = 50_000
 
@@ -14,6 +17,9 @@ _SAMPLED_ROWS = 100
 # Any group beyond the largest 10,000 holds under 0.01% of the rows and needs no splitting.
 _MAX_HOT_GROUPS = 10_000
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_PARTITION_BYTES = 32 << 20
+
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate on ``keys`` that marks the oversized groups, or None if there are none.
@@ -39,5 +45,14 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's full shuffle width. A repartition that states it is never coalesced."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's full shuffle width. A repartition that states it is never coalesced.
+
+    Spark does drop that repartition if the rows were just shuffled by the very same keys.
+    """
+    return int(rows.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def shuffles_sized_for(spark: SparkSession, n_bytes: int) -> AbstractContextManager:
+    """Widen the shuffles inside the block, if the session's are too narrow for that much input."""
+    width = max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), n_bytes // _PARTITION_BYTES)
+    return held_setting(spark, _SHUFFLE_PARTITIONS, str(width))

@@ -1,8 +1,10 @@
 """Creating the Spark session, and sharing it between steps that run side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +26,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For each setting that is being held: its own value, followed by that of each holder.
+_held: dict[tuple[SparkSession, str], list[str | None]] = {}
+_HOLDING = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,6 +46,31 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+@contextmanager
+def held_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting this value inside the block. It must be one that changes no result.
+
+    Blocks in several threads may overlap in any order. The latest that is still open decides,
+    and the last to end puts the session's own value back.
+    """
+    with _HOLDING:
+        own = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        _held.setdefault((spark, key), [own]).append(value)
+    try:
+        yield
+    finally:
+        with _HOLDING:
+            values = _held[spark, key]
+            del values[-1 - values[::-1].index(value)]
+            if len(values) == 1:
+                del _held[spark, key]
+            if values[-1] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, values[-1])
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], _Result]) -> list[_Result]:
     """Run independent steps at once, so that one's stages fill the slots another leaves idle.
 

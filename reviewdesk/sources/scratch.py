@@ -3,14 +3,14 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewdesk.session import is_local
+from reviewdesk.session import held_setting, is_local
 from reviewdesk.sources.files import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -61,18 +61,26 @@ def materialize_step(spark: SparkSession, label: str) -> Iterator[Callable[[Data
     files of each job in it, so a long chain of steps needs only the disk of the largest.
     """
     store = partial(_store, scratch_path(spark, label))
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        with scratch_scope(spark):
-            yield store
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    with _freeing_all_inside(spark):
+        yield store
 
 
-def _store(path: str, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def materialize_chain(
+    rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
+) -> DataFrame:
+    """Pass ``rows`` through labelled steps, each of which reads the stored result of the last.
+
+    A step's table is removed as soon as the next is complete, so at most two exist at once.
+    """
+    spark, previous = rows.sparkSession, None
+    for label, step in steps:
+        path = scratch_path(spark, label)
+        with _freeing_all_inside(spark):
+            rows = _store(path, step(rows))
+        if previous:
+            _remove(spark, previous)
+        previous = path
+    return rows
 
 
 @contextmanager
@@ -85,5 +93,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for path in made:
-            file_system, location = locate(spark, path)
-            file_system.delete(location, True)
+            _remove(spark, path)
+
+
+@contextmanager
+def _freeing_all_inside(spark: SparkSession) -> Iterator[None]:
+    with held_setting(spark, _FREE_SHUFFLE_FILES, "true"), scratch_scope(spark):
+        yield
+
+
+def _store(path: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    file_system, location = locate(spark, own_path)
+    file_system.delete(location, True)

@@ -4,11 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from reviewdesk.session import side_by_side
+from reviewdesk.session import held_setting, side_by_side
 from reviewdesk.sources.files import matching_paths
 from reviewdesk.sources.scratch import (
     CHECKPOINT_DIR,
     materialize,
+    materialize_chain,
     materialize_step,
     scratch_path,
     scratch_scope,
@@ -40,6 +41,30 @@ def test_a_step_keeps_its_result_and_nothing_else(spark):
     assert "step-result" in kept and result.count() == 3
 
 
+def test_a_chain_holds_one_table_between_its_steps_and_leaves_its_input(spark):
+    def tables():
+        return matching_paths(spark, f"{spark.conf.get(CHECKPOINT_DIR)}/*/chained-*")
+
+    def step(rows):
+        seen.append(len(tables()))
+        return rows.selectExpr("id + 1 AS id")
+
+    seen, start = [], materialize(spark.range(1), "start")
+    assert materialize_chain(start, [("chained", step)] * 4).first().id == 4
+    assert seen == [0, 1, 1, 1] and len(tables()) == 1
+    assert start.count() == 1
+
+
+def test_a_setting_returns_to_its_own_value_whichever_holder_ends_first(spark):
+    key = "spark.sql.files.openCostInBytes"
+    first, second = held_setting(spark, key, "1"), held_setting(spark, key, "2")
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "2"
+    assert spark.conf.get(key, None) is None
+
+
 def test_only_a_local_session_falls_back_to_a_temporary_folder():
     assert scratch_path(session_without_checkpoint_dir("local[2]"), "x").startswith("file://")
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
