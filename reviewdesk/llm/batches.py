@@ -1,7 +1,7 @@
 """Running array code on Arrow batches of texts, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -11,24 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType
 
+from reviewdesk.session import held_setting
+
 SLICE_BYTES = 8 << 20
 _SPLIT_BYTES = 1 << 20
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-@contextmanager
-def small_batches(spark: SparkSession, limit: int = 1 << 20) -> Iterator[None]:
+def small_batches(spark: SparkSession, limit: int = 1 << 20) -> AbstractContextManager:
     """Have the jobs inside the block hand Python about ``limit`` bytes at a time.
 
     Buffers of that size are reused, whereas larger ones are grown anew by every task.
     """
-    before = spark.conf.get(_BATCH_BYTES)
-    spark.conf.set(_BATCH_BYTES, limit)
-    try:
-        yield
-    finally:
-        spark.conf.set(_BATCH_BYTES, before)
+    return held_setting(spark, _BATCH_BYTES, str(limit))
 
 
 def byte_slices(bodies: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -136,6 +132,13 @@ def distinct_parts(bodies: pa.Array) -> tuple[pa.Array, list[tuple[slice, np.nda
     return unified[0].dictionary, list(zip(slices, numbers, first_parts))
 
 
+def run_borders(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, followed by the number of values."""
+    is_border = np.ones(len(values) + 1, bool)
+    is_border[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_border)
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of ``values`` between each two consecutive offsets; 0 for an empty run."""
     filled = offsets[:-1] < offsets[1:]

@@ -3,6 +3,7 @@
 Each block cuts its distinct records into fragments by range, Spark shuffles a range's fragments
 to one task that sorts them, and a second shuffle takes the ranks back to their blocks, where a
 record's repeats get its rank too. So however common a value is, a block sends it only once.
+Each range has a task of its own, whatever the session's shuffle width.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -25,10 +26,10 @@ _MAX_BLOCK_STRIDE = 8
 
 # One fragment of each block also carries its ``repeats``, which pass the sort untouched.
 _FRAGMENT = pa.schema(
-    dict.fromkeys(["range", "block", "size"], pa.int64())
+    {"range": pa.int32(), "block": pa.int32(), "size": pa.int64()}
     | dict.fromkeys(["repeats", "payload"], pa.binary())
 )
-_BLOCK = pa.schema({"block": pa.int64(), "symbols": pa.binary()})
+_BLOCK = pa.schema({"block": pa.int32(), "symbols": pa.binary()})
 
 
 class Records(NamedTuple):
@@ -99,17 +100,26 @@ def rank_records(
     mask = 1 if parity_only else (1 << range_bits + local_bits) - 1
     ranked = (
         blocks.mapInArrow(partial(_scatter, describe, order, borders), from_arrow_schema(_FRAGMENT))
+        .repartitionById(borders.shape[1] + 1, "range")
         .groupBy("range")
         .applyInArrow(
             lambda fragments: _rank_range(order, local_bits, mask, fragments),
             from_arrow_schema(_FRAGMENT),
         )
+        .repartitionById(most_records // range_size + 1, "block")
         .groupBy("block")
         .applyInArrow(_gather, from_arrow_schema(_BLOCK))
     )
     return BlockStrings(ranked, most_records)
 
 
+def beside_ranks(text: BlockStrings, ranks: BlockStrings, task_size: int) -> DataFrame:
+    """The blocks that have ``ranks``, with those, dealt out evenly by ``task_size`` symbols."""
+    width = text.length // task_size + 1
+    dealt = ranks.rows.withColumnRenamed("symbols", "ranks").repartitionById(width, "block")
+    return text.rows.repartitionById(width, "block").join(dealt.hint("merge"), "block")
+
+
 def _described(
     describe: Callable[..., Records], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[int, Records]]:

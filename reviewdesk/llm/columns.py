@@ -2,20 +2,18 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewdesk.operators.joins import skew_join
-
 
 def whole_text(column: str = "text") -> Column:
     """The text, with null read as empty and any bytes that are not UTF-8 as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def text_bytes() -> Column:
+def text_bytes(column: str = "text") -> Column:
     """The UTF-8 bytes of :func:`whole_text`."""
-    return whole_text().cast("binary")
+    return whole_text(column).cast("binary")
 
 
 def row_key() -> Column:
@@ -24,14 +22,6 @@ def row_key() -> Column:
     return F.unhex(F.md5(F.concat_ws(":", *parts))).alias("row")
 
 
-def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as the struct ``doc``, beside the findings under its key ``row``.
-
-    Inside the struct, the document's columns cannot clash with those of the findings.
-    """
-    return skew_join(docs.select(row_key(), F.struct("*").alias("doc")), findings, ["row"], "left")
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if array functions loop over it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

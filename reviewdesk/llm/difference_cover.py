@@ -20,7 +20,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from reviewdesk.llm.block_ranking import BlockStrings, FieldOrder, Records, rank_records
+from reviewdesk.llm.block_ranking import (
+    BlockStrings,
+    FieldOrder,
+    Records,
+    beside_ranks,
+    rank_records,
+)
 from reviewdesk.llm.planes import ascending, pack, sort_keys, unpack
 from reviewdesk.sources.scratch import materialize_step
 
@@ -59,9 +65,9 @@ def rank_suffixes(
             return rank_records(level.rows, partial(_all_prefixes, depth), FieldOrder(), *settings)
         third = _third(depth)
         sampled = stored(lambda: rank(stored(lambda: name_triples(level), "names"), third), "ranks")
-        ranks = sampled.rows.withColumnRenamed("symbols", "ranks").hint("merge")
         suffixes = partial(_merge_records, range(3 * third, depth))
-        return rank_records(level.rows.join(ranks, "block"), suffixes, _MergeOrder(), *settings)
+        blocks = beside_ranks(level, sampled, range_size)
+        return rank_records(blocks, suffixes, _MergeOrder(), *settings)
 
     return stored(lambda: rank(text, depth), "ranks")
 

@@ -4,16 +4,18 @@ A line's key is the line without ASCII white space at its ends and with A-Z in l
 A key of ``min_length`` code points or more stays only in the document with the smallest id
 that holds it, where all its lines stay.
 
-Every task enters its documents' keys into a once-seen and a twice-seen filter, and these
-partial filters are merged shard by shard. Only lines that the twice-seen filter suspects are
-shuffled with their text, and there the whole keys are compared, so a false alarm costs time
-but never a line.
+1. Every input split enters its documents' keys into a once-seen and a twice-seen filter.
+2. These partial filters are merged shard by shard, and each split gets back the words of the
+   twice-seen filter that its own keys can match.
+3. Only the lines that pass are shuffled. There the whole keys are compared, so a false alarm
+   costs time but never a line.
+4. The numbers of the lines to drop go back to their splits, where the texts are edited.
 
 The filters are blocked: a key sets one bit in each byte of a single 64-bit word. They are
-kept as tables of their non-empty words, so they grow with the corpus but no task holds one.
+kept as their non-empty words, so they grow with the corpus but no task or broadcast holds one.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,26 +23,23 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reviewdesk.llm.batches import byte_slices, expand_texts
-from reviewdesk.llm.columns import attach, indices, let, row_key, text_bytes, whole_text
+from reviewdesk.llm.batches import small_batches
+from reviewdesk.llm.columns import indices, let, text_bytes, whole_text
+from reviewdesk.llm.splits import PLACE, SplitTable, attach, by_split, store_by_split, with_places
 from reviewdesk.operators.joins import skew_join
-from reviewdesk.sources.scratch import materialize
-
-# A twice-seen filter with more words than this is joined by a shuffle of line hashes.
-MAX_BROADCAST_WORDS = 1_000_000
+from reviewdesk.sources.scratch import materialize, materialize_step
 
 _SHARD_WORDS = 4096
-_FILTER_SCHEMA = "word long, once long, twice long"
-_LINE_FIELDS = pa.schema(
-    {"line": pa.int32(), "key": pa.binary(), "word": pa.int64(), "mask": pa.int64()}
-)
 
 # For 12 bits of a hash, a 32-bit mask with one bit in each byte.
 _HALF_MASKS = [
     sum(1 << 8 * byte + (bits >> 3 * byte & 7) for byte in range(4)) for bits in range(4096)
 ]
 
+_LineReader = Callable[[bytes], Iterator[tuple[int, bytes, int, int]]]
+
 
 def dedup_lines(docs: DataFrame, min_length: int = 10, bits_per_line: int = 24) -> DataFrame:
     """Per row: ``doc_id``, the remaining ``text``, ``n_lines`` before, and ``dropped_lines``.
@@ -49,9 +48,8 @@ def dedup_lines(docs: DataFrame, min_length: int = 10, bits_per_line: int = 24)
     Rows with the same id count as one document, and a null id comes after every other.
     ``bits_per_line`` sizes the filters and has no bearing on the result.
     """
-    docs = docs.select("doc_id", whole_text().alias("text"))
-    text = F.col("doc.text")
-    return attach(docs, _dropped_lines(docs, min_length, bits_per_line)).select(
+    text = whole_text("doc.text")
+    return _with_dropped_lines(docs.select("doc_id", "text"), min_length, bits_per_line).select(
         "doc.doc_id",
         _without_lines(text, F.col("dropped")).alias("text"),
         _line_count(text).alias("n_lines"),
@@ -63,101 +61,109 @@ def drop_shared_lines(docs: DataFrame, min_length: int = 10, bits_per_line: int
     """``docs`` with the texts of :func:`dedup_lines`. No row goes, and a null text stays null."""
     remaining = _without_lines(F.col("doc.text"), F.col("dropped"))
     return (
-        attach(docs, _dropped_lines(docs, min_length, bits_per_line))
+        _with_dropped_lines(docs, min_length, bits_per_line)
         .select(F.col("doc").withField("text", remaining).alias("doc"))
         .select("doc.*")
     )
 
 
-def _dropped_lines(docs: DataFrame, min_length: int, bits_per_line: int) -> DataFrame:
-    """Each ``row`` that loses lines, with their numbers in ``dropped``."""
-    n_lines = docs.agg(F.sum(_line_count(whole_text()))).first()[0] or 0
+def merge_filters(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
+    """Fold filter entries into one per word. A bit that two entries saw once is seen twice."""
+    order = np.argsort(word)
+    word, once, twice = word[order], once[order], twice[order]
+    step = 1
+    while (same := word[step:] == word[:-step]).any():
+        earlier_once, earlier_twice = once[:-step] * same, twice[:-step] * same
+        twice[step:] |= earlier_twice | earlier_once & once[step:]
+        once[step:] |= earlier_once
+        step *= 2
+    last = np.diff(word, append=-1) != 0
+    return pa.record_batch({"word": word[last], "once": once[last], "twice": twice[last]})
+
+
+def _with_dropped_lines(docs: DataFrame, min_length: int, bits_per_line: int) -> DataFrame:
+    """Each row as ``doc``, with the numbers of the lines that it loses, if any, as ``dropped``."""
+    spark, placed = docs.sparkSession, with_places(docs)
+    texts = placed.select(*PLACE, "doc.doc_id", text_bytes("doc.text").alias("body"))
+    n_lines = placed.agg(F.sum(_line_count(whole_text("doc.text")))).first()[0] or 0
     read_lines = partial(_keyed_lines, min_length, n_lines * bits_per_line // 64 + 1)
-    twice = materialize(_twice_seen_filter(docs, read_lines), "twice-seen")
-    suspects = materialize(_suspected_lines(docs, twice, read_lines), "suspected-lines")
-    owners = suspects.groupBy("key").agg(F.min("doc_id").alias("owner"))
-    return (
-        skew_join(suspects, owners, ["key"], "inner")
-        .where("NOT (doc_id <=> owner)")
-        .groupBy("row")
-        .agg(F.collect_set("line").alias("dropped"))
-    )
+    with small_batches(spark), materialize_step(spark, "dropped-lines") as store:
+        twice = store_by_split(_twice_seen_words(texts, read_lines), "twice-seen")
+        suspects = materialize(_suspected_lines(texts, twice, read_lines), "suspected-lines")
+        owners = suspects.groupBy("key").agg(F.min("doc_id").alias("owner"))
+        dropped = store(
+            skew_join(suspects, owners, ["key"], "inner")
+            .where("NOT (doc_id <=> owner)")
+            .groupBy(*PLACE)
+            .agg(F.collect_list("line").alias("dropped"))
+        )
+    return attach(placed, dropped)
 
 
-def _keyed_lines(
-    min_length: int, n_words: int, body: bytes, wanted: list[int] | None = None
-) -> list[tuple]:
-    """Number, key, filter word and signed bit mask of each (wanted) line that is long enough."""
-    lines = body.lower().split(b"\n")
-    found = []
-    for number in range(len(lines)) if wanted is None else wanted:
-        key = lines[number].strip()
+def _keyed_lines(min_length: int, n_words: int, body: bytes) -> Iterator[tuple]:
+    """Number, key, filter word and signed bit mask of each line that is long enough."""
+    for number, line in enumerate(body.lower().split(b"\n")):
+        key = line.strip()
         if len(key) >= 4 * min_length or len(key.decode(errors="replace")) >= min_length:
             code = xxhash.xxh3_64_intdigest(key)
             mask = _HALF_MASKS[code & 4095] << 32 | _HALF_MASKS[code >> 12 & 4095]
-            found.append((number, key, (code >> 24) % n_words, mask - (mask >> 63 << 64)))
-    return found
+            yield number, key, (code >> 24) % n_words, mask - (mask >> 63 << 64)
+
 
+def _twice_seen_words(texts: DataFrame, read_lines: _LineReader) -> DataFrame:
+    """Per ``split``, each ``word`` of the twice-seen filter that one of its keys can match."""
 
-def _twice_seen_filter(docs: DataFrame, read_lines: partial) -> DataFrame:
-    """Each ``word`` of the twice-seen filter that some key can match, with its bits ``twice``."""
+    def entries_of(batch: pa.RecordBatch) -> np.ndarray:
+        entries = [
+            entry
+            for body in batch["body"].to_pylist()
+            for entry in {key: rest for _, key, *rest in read_lines(body)}.values()
+        ]
+        return np.array(entries, np.int64).reshape(-1, 2)
 
     def partial_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in byte_slices(batch["body"]):
-                entries = [
-                    entry
-                    for body in batch["body"][rows].to_pylist()
-                    for entry in {key: rest for _, key, *rest in read_lines(body)}.values()
-                ]
-                word, mask = np.array(entries, np.int64).reshape(-1, 2).T
-                yield merge_filters(word, mask, np.zeros_like(mask))
+        for split, own in by_split(batches):
+            word, mask = np.vstack([entries_of(batch) for batch in own]).T
+            merged = merge_filters(word, mask, np.zeros_like(mask))
+            yield merged.append_column("split", pa.array(np.full(len(merged), split)))
 
     def merge_shard(shard: pa.Table) -> pa.Table:
-        merged = merge_filters(*(shard[name].to_numpy() for name in ("word", "once", "twice")))
-        can_match = merged["twice"].to_numpy().view(np.uint8).reshape(-1, 8).all(axis=1)
-        return pa.table(merged.filter(can_match))
+        word, once, twice = (shard[name].to_numpy() for name in ("word", "once", "twice"))
+        merged = merge_filters(word, once, twice)
+        twice = merged["twice"].to_numpy()[np.searchsorted(merged["word"].to_numpy(), word)]
+        can_match = (once & twice).view(np.uint8).reshape(-1, 8).all(axis=1)
+        return pa.table({"split": shard["split"], "word": word, "twice": twice}).filter(can_match)
 
     return (
-        docs.select(text_bytes().alias("body"))
-        .mapInArrow(partial_filters, _FILTER_SCHEMA)
+        texts.select("split", "body")
+        .mapInArrow(partial_filters, "word long, once long, twice long, split long")
         .withColumn("shard", F.expr(f"word div {_SHARD_WORDS}"))
         .groupBy("shard")
-        .applyInArrow(merge_shard, _FILTER_SCHEMA)
-        .drop("once")
+        .applyInArrow(merge_shard, "split long, word long, twice long")
     )
 
 
-def merge_filters(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
-    """Fold filter entries into one per word. A bit that two entries saw once is seen twice."""
-    order = np.argsort(word)
-    word, once, twice = word[order], once[order], twice[order]
-    step = 1
-    while (same := word[step:] == word[:-step]).any():
-        earlier_once, earlier_twice = once[:-step] * same, twice[:-step] * same
-        twice[step:] |= earlier_twice | earlier_once & once[step:]
-        once[step:] |= earlier_once
-        step *= 2
-    last = np.diff(word, append=-1) != 0
-    return pa.record_batch({"word": word[last], "once": once[last], "twice": twice[last]})
-
+def _suspected_lines(texts: DataFrame, twice: SplitTable, read_lines: _LineReader) -> DataFrame:
+    """Place, ``doc_id``, ``line`` and ``key`` of the lines that pass the twice-seen filter."""
 
-def _suspected_lines(docs: DataFrame, twice: DataFrame, read_lines: partial) -> DataFrame:
-    """``row``, ``doc_id``, ``line`` and ``key`` of the lines that pass the twice-seen filter."""
-    texts = docs.select(row_key(), "doc_id", text_bytes().alias("body"))
-    lines = expand_texts(texts, ["body"], read_lines, _LINE_FIELDS)
-    passes = "twice & mask = mask"
-    if twice.count() <= MAX_BROADCAST_WORDS:
-        suspects = skew_join(lines, F.broadcast(twice), ["word"], "left_semi", passes)
-    else:
-        wanted = (
-            skew_join(lines.drop("key"), twice, ["word"], "left_semi", passes)
-            .groupBy("row")
-            .agg(F.collect_set("line").alias("wanted"))
-        )
-        chosen = skew_join(texts, wanted, ["row"], "inner")
-        suspects = expand_texts(chosen, ["body", "wanted"], read_lines, _LINE_FIELDS)
-    return suspects.select("row", "doc_id", "line", "key")
+    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, own in by_split(batches):
+            bits = dict(zip(*twice.read(split).to_pydict().values()))
+            for batch in own:
+                found = [
+                    (row, number, key)
+                    for row, body in enumerate(batch["body"].to_pylist())
+                    for number, key, word, mask in read_lines(body)
+                    if bits.get(word, 0) & mask == mask
+                ]
+                if found:
+                    rows, numbers, keys = zip(*found)
+                    lines = batch.drop_columns("body").take(pa.array(rows))
+                    lines = lines.append_column("line", pa.array(numbers, pa.int32()))
+                    yield lines.append_column("key", pa.array(keys, pa.binary()))
+
+    schema = StructType(list(texts.drop("body").schema)).add("line", "integer").add("key", "binary")
+    return texts.mapInArrow(suspects, schema)
 
 
 def _line_count(text: Column) -> Column:

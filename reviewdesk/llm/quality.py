@@ -10,7 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewdesk.llm.columns import attach, indices, let, row_key, whole_text
+from reviewdesk.llm.columns import indices, let, row_key, whole_text
+from reviewdesk.llm.splits import PLACE, attach, with_places
+from reviewdesk.operators.joins import skew_join
 from reviewdesk.sources.scratch import materialize
 
 REPEAT_WINDOW = 5
@@ -85,8 +87,11 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFra
 
 def keep_passing(docs: DataFrame, ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The rows of ``docs`` that the ledger lists, with the same text, and the policy keeps."""
-    verdicts = ledger.select("row", policy.keeps().alias("kept")).distinct()
-    return attach(docs, verdicts).where("kept").select("doc.*")
+    placed = with_places(docs)
+    keys = placed.select(*PLACE, "doc.doc_id", "doc.text").select(*PLACE, row_key().alias("key"))
+    passing = ledger.where(policy.keeps()).selectExpr("row AS key").distinct()
+    kept = skew_join(keys, passing, ["key"], "left_semi").selectExpr(*PLACE, "true AS kept")
+    return attach(placed, kept).where("kept").select("doc.*")
 
 
 def ablations(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:

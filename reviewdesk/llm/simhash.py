@@ -13,17 +13,18 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewdesk.llm.batches import map_texts
-from reviewdesk.llm.columns import row_key, text_bytes
+from reviewdesk.llm.columns import text_bytes
 from reviewdesk.llm.golay import MAX_DISTANCE, fuzzy_keys
+from reviewdesk.llm.splits import PLACE, attach, with_places
 from reviewdesk.operators.graph_kernels import smallest_connected
 from reviewdesk.operators.graphs import connected_components
 from reviewdesk.operators.joins import skew_join
 from reviewdesk.operators.skew import shuffle_partitions
-from reviewdesk.sources.scratch import materialize
+from reviewdesk.sources.scratch import materialize, materialize_step
 
 # Fingerprints per part of a bucket; a tile compares two parts.
 PART_SIZE = 1024
@@ -43,21 +44,17 @@ def near_duplicate_groups(
     have fingerprint 0 and are linked like any other. A null id is never the smallest, so
     ``component_id`` is null only where a whole group lacks ids.
     """
-    return _groups(docs, shingle_words, max_distance).drop("row", "first_row")
+    groups = _groups(with_places(docs.select("doc_id", "text")), shingle_words, max_distance)
+    return groups.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """Exactly one row of ``docs`` per group: that with the smallest id, ties going by a hash."""
-    firsts = _groups(docs, shingle_words, max_distance).where("row = first_row").select("row")
-    return (
-        docs.select(row_key(), F.struct("*").alias("doc"))
-        .withColumn("copy", F.row_number().over(_copies_of_a_row()))
-        .where("copy = 1")
-        .join(firsts.distinct(), "row", "left_semi")
-        .select("doc.*")
-    )
+    placed = with_places(docs)
+    surplus = _groups(placed, shingle_words, max_distance).where("surplus")
+    return attach(placed, surplus.select(*PLACE, "surplus")).where("surplus IS NULL").select("doc.*")
 
 
 def fingerprint(body: Column, shingle_words: int = 3) -> Column:
@@ -78,12 +75,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataFra
     """Edges ``src``, ``dst`` that connect the same ``fingerprint`` values as all links would."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys find all pairs only up to {MAX_DISTANCE} bits apart")
-    keys = (
-        fingerprints.select("fingerprint")
-        .distinct()
-        .repartition(shuffle_partitions(fingerprints), "fingerprint")
-        .mapInArrow(_key_batches, "key int, fingerprint long, home boolean")
-    )
+    keys = materialize(spread_keys(fingerprints), "keys")
     buckets = (
         keys.groupBy("key")
         .agg(F.count("*").alias("size"), F.max("home").alias("has_home"))
@@ -106,29 +98,42 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataFra
     return tiles.mapInArrow(partial(_verify_tiles, max_distance), "src long, dst long")
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    value = fingerprint(text_bytes(), shingle_words).alias("fingerprint")
-    prints = materialize(docs.select(row_key(), "doc_id", value), "fingerprints")
-    components = connected_components(link_fingerprints(prints, max_distance))
-    linked = components.selectExpr("node AS fingerprint", "component")
-    members = materialize(
-        skew_join(prints, linked, ["fingerprint"], "left").withColumn(
-            "component", F.coalesce("component", "fingerprint")
-        ),
-        "members",
+def spread_keys(fingerprints: DataFrame) -> DataFrame:
+    """The forty or so keys of each distinct ``fingerprint``, made at the full shuffle width."""
+    return (
+        fingerprints.select("fingerprint")
+        .distinct()
+        .repartition(shuffle_partitions(fingerprints), F.xxhash64("fingerprint"))
+        .mapInArrow(_key_batches, "key int, fingerprint long, home boolean")
     )
+
+
+def _groups(placed: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Per place: id, fingerprint, ``component_id``, and whether it is ``surplus`` to the first."""
+    spark = placed.sparkSession
+    value = fingerprint(text_bytes("doc.text"), shingle_words).alias("fingerprint")
+    prints = placed.select(*PLACE, "doc.doc_id", F.xxhash64("doc.text").alias("lot"), value)
+    with materialize_step(spark, "members") as store:
+        prints = materialize(prints, "fingerprints")
+        components = connected_components(link_fingerprints(prints, max_distance))
+        linked = components.selectExpr("node AS fingerprint", "component")
+        members = store(
+            skew_join(prints, linked, ["fingerprint"], "left").withColumn(
+                "component", F.coalesce("component", "fingerprint")
+            )
+        )
     firsts = members.groupBy("component").agg(
-        F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, row)) AS first")
+        F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, lot, split, row)) AS first")
     )
     return skew_join(members, firsts, ["component"], "inner").selectExpr(
-        "row", "doc_id", "fingerprint", "first.doc_id AS component_id", "first.row AS first_row"
+        *PLACE,
+        "doc_id",
+        "fingerprint",
+        "first.doc_id AS component_id",
+        "split != first.split OR row != first.row AS surplus",
     )
 
 
-def _copies_of_a_row() -> WindowSpec:
-    return Window.partitionBy("row").orderBy(F.col("doc").dropFields("text").cast("string"))
-
-
 def _simhash(body: bytes, shingle_words: int) -> int:
     words = body.lower().split()
     width = min(shingle_words, len(words))

@@ -7,27 +7,33 @@ The suffix array is built over the distinct stretches that winnowing, first coar
 fine, could not prove unique. Equal texts and equal stretches are counted first and sorted once,
 so a group of copies costs no more than one of them. A window is repeated if its suffix agrees
 with a neighbour in the array for ``min_bytes``, or if what holds it was counted twice.
+
+Only suspect stretches are shuffled, never the texts, and every shuffle is as wide as the
+counted bytes require.
 """
 
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from reviewdesk.llm.batches import expand_texts, small_batches
-from reviewdesk.llm.block_ranking import BlockStrings
-from reviewdesk.llm.columns import attach, row_key, text_bytes, whole_text
+from reviewdesk.llm.batches import expand_texts, map_texts, small_batches
+from reviewdesk.llm.block_ranking import BlockStrings, beside_ranks
+from reviewdesk.llm.columns import let, text_bytes
 from reviewdesk.llm.difference_cover import rank_suffixes, sampling_period
 from reviewdesk.llm.planes import unpack
+from reviewdesk.llm.splits import PLACE, attach, with_places
 from reviewdesk.llm.text_blocks import PARTS_PER_BLOCK, deal_into_blocks, origins_of
 from reviewdesk.llm.winnowing import covered_spans, suspect_windows
+from reviewdesk.llm.words import AS_WRITTEN, Words
 from reviewdesk.operators.joins import skew_join
+from reviewdesk.operators.skew import shuffles_sized_for
 from reviewdesk.sources.scratch import materialize, materialize_step
 
 # A window's bytes per gram to choose from, in the coarse and the fine pass of winnowing.
@@ -39,12 +45,14 @@ _LANDMARK_SPACING = 17
 # How far to look for a loop when choosing cuts. Longer ones just go into the array as they are.
 _LONGEST_PERIOD = 4096
 
+# A word's code has four bytes. Only the first has its high bit set, and none is FF.
+_CODE_BYTES, _CODE_BITS, _CODE_START = 4, 0x7F7F7F3F, 0x80
+
 _DIGEST = "unhex(sha2(body, 256)) AS digest"
 
 _STRETCH = pa.schema({"skipped": pa.int64(), "content": pa.binary()})
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _STRETCH_SPAN = pa.schema([pa.field("digest", pa.binary()), *_SPAN])
-_CUT = pa.struct({"spans": pa.list_(_SPAN), "kept": pa.binary()})
 
 
 def dedup_substrings(docs: DataFrame, min_bytes: int = 400, block_size: int = 1 << 19) -> DataFrame:
@@ -54,12 +62,12 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 400, block_size: int = 1
     character. Repeated rows are copies of each other. A task holds about ``block_size``
     suffixes at a time, or more in a very large corpus; that has no bearing on the result.
     """
-    body = whole_text("doc.text").cast("binary")
-    return _cut_spans(docs.select("doc_id", "text"), min_bytes, block_size).select(
+    body = text_bytes("doc.text")
+    return _with_spans(docs.select("doc_id", "text"), body, min_bytes, block_size).select(
         "doc.doc_id",
         F.octet_length(body).cast("long").alias("n_bytes"),
-        F.coalesce("cut.spans", F.array()).alias("spans"),
-        F.coalesce("cut.kept", body).alias("kept"),
+        "spans",
+        _without_spans(body, whole_characters=False).cast("binary").alias("kept"),
     )
 
 
@@ -67,72 +75,111 @@ def drop_repeated_substrings(
     docs: DataFrame, min_bytes: int = 400, block_size: int = 1 << 19
 ) -> DataFrame:
     """``docs`` without the spans, or any character that they split. A null text stays null."""
-    text = F.coalesce(F.col("cut.kept").cast("string"), "doc.text")
+    body = text_bytes("doc.text")
+    cut = F.when(F.size("spans") > 0, _without_spans(body, whole_characters=True))
     return (
-        _cut_spans(docs, min_bytes, block_size, whole_characters=True)
-        .select(F.col("doc").withField("text", text).alias("doc"))
+        _with_spans(docs, body, min_bytes, block_size)
+        .select(F.col("doc").withField("text", F.coalesce(cut, "doc.text")).alias("doc"))
         .select("doc.*")
     )
 
 
-def _cut_spans(
-    docs: DataFrame, window: int, block_size: int, whole_characters: bool = False
+def find_repeated_passages(
+    docs: DataFrame, min_words: int = 51, block_size: int = 1 << 19
 ) -> DataFrame:
-    """Each row as ``doc``, with what is left of its text as ``cut`` if any byte goes."""
-    if window < 1:
-        raise ValueError("a repeat needs at least one byte")
+    """``docs`` with ``passages`` in place of ``text``: its repeats measured in words, not bytes.
 
-    @F.arrow_udf(from_arrow_type(_CUT))
-    def cut(bodies: pa.Array, spans: pa.Array) -> pa.Array:
-        cuts = map(partial(_cut, whole_characters), bodies.to_pylist(), spans.to_pylist())
-        return pa.array(list(cuts), _CUT)
+    A passage (``first_word`` from 0, ``n_words``) is a maximal run of words that lie in a window
+    of ``min_words`` which also starts anywhere else. Words are parted by ASCII white space.
+    The suffix array is built over a 27-bit hash of each word, so one end in a hundred million
+    lies a word too far out.
+    """
 
-    texts = docs.select(row_key(), F.lit(0).alias("offset"), text_bytes().alias("body"))
-    spark = docs.sparkSession
-    with small_batches(spark), materialize_step(spark, "repeated-spans") as store:
-        found = _repeated_spans(texts.where(F.octet_length("body") >= window), window, block_size)
-        spans = store(found.groupBy("row").agg(F.expr("collect_set(struct(start, end)) AS spans")))
-    to_cut = F.when(F.isnotnull("spans"), whole_text("doc.text").cast("binary"))
-    return attach(docs, spans).withColumn("cut", cut(to_cut, "spans"))
+    def in_words(span: Column) -> Column:
+        first, stop = F.ceil(span["start"] / _CODE_BYTES), F.floor(span["end"] / _CODE_BYTES)
+        return F.struct(first.alias("first_word"), (stop - first).alias("n_words"))
+
+    codes = map_texts(text_bytes(), lambda: _word_codes, pa.binary())
+    with small_batches(docs.sparkSession):
+        coded = materialize(docs.withColumn("text", codes), "word-codes")
+    found = F.col("doc").withField("passages", F.transform("spans", in_words)).dropFields("text")
+    return (
+        _with_spans(coded, F.col("doc.text"), _CODE_BYTES * min_words, block_size)
+        .select(found.alias("doc"))
+        .select("doc.*")
+    )
+
+
+def _word_codes(bodies: pa.Array) -> pa.Array:
+    words = Words.of(bodies, AS_WRITTEN)
+    codes = words.hashes().astype("<u4") & _CODE_BITS | _CODE_START
+    buffers = [None, pa.py_buffer(_CODE_BYTES * words.offsets), pa.py_buffer(codes)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bodies), buffers).cast(pa.binary())
 
 
-def _repeated_spans(texts: DataFrame, window: int, block_size: int) -> DataFrame:
-    """``row``, ``start`` and ``end`` of spans, which may overlap, that cover all repeats.
+def _with_spans(docs: DataFrame, body: Column, window: int, block_size: int) -> DataFrame:
+    """Each row as ``doc``, with the maximal ``spans`` of its ``body`` that are repeated."""
+    if window < 1:
+        raise ValueError("a repeat cannot be empty")
+    spark, placed = docs.sparkSession, with_places(docs)
+    texts = placed.select(*PLACE, F.lit(0).alias("offset"), body.alias("body"))
+    merged = F.arrow_udf(_merge_spans, from_arrow_type(pa.list_(_SPAN)))
+    with small_batches(spark), materialize_step(spark, "repeated-spans") as store:
+        outlines = _outlines(texts).where(f"size >= {window}")
+        with shuffles_sized_for(spark, outlines.agg(F.sum("size")).first()[0] or 0):
+            spans = store(
+                _repeated_spans(texts, outlines, window, block_size)
+                .groupBy(*PLACE)
+                .agg(F.expr("collect_set(struct(start, end)) AS spans"))
+                .withColumn("spans", merged("spans"))
+            )
+    return attach(placed, spans).withColumn("spans", F.coalesce("spans", F.array()))
+
+
+def _repeated_spans(
+    texts: DataFrame, outlines: DataFrame, window: int, block_size: int
+) -> DataFrame:
+    """Place, ``start`` and ``end`` of spans, which may overlap, that cover all repeats.
 
-    A stretch is the ``body`` of bytes at an ``offset`` of a ``row``; the first are whole texts.
+    A stretch is the ``body`` of bytes at an ``offset`` of a text; the first are whole texts.
     """
     spark = texts.sparkSession
     cut_out = partial(_stretches, window, max(1, block_size // PARTS_PER_BLOCK))
 
-    def narrowed(stretches: DataFrame, bodies: DataFrame, *settings: int | None) -> DataFrame:
+    def suspects_among(bodies: DataFrame, *settings: int | None) -> DataFrame:
         with materialize_step(spark, "suspect-windows") as store:
-            suspects = store(suspect_windows(bodies, window, *settings))
-        with materialize_step(spark, "stretches") as store:
-            hashed = stretches.withColumn("text_hash", F.xxhash64("body"))
-            marked = skew_join(hashed, suspects, ["text_hash"], "inner").drop("text_hash")
-            parts = expand_texts(marked, ["body", "runs", "landmarks"], cut_out, _STRETCH)
-            return store(parts.selectExpr("row", "offset + skipped AS offset", "content AS body"))
-
-    coarse = narrowed(texts, texts, window // _COARSE, _LANDMARK_SPACING)
-    fine = narrowed(coarse, coarse.select("body").distinct(), window // _FINE, None)
-    places = [_places(stretches) for stretches in (texts, coarse, fine)]
+            return store(suspect_windows(bodies, window, *settings))
+
+    def narrowed(marked: DataFrame) -> DataFrame:
+        parts = expand_texts(marked, ["body", "runs", "landmarks"], cut_out, _STRETCH)
+        stretches = parts.selectExpr(*PLACE, "offset + skipped AS offset", "content AS body")
+        return materialize(stretches, "stretches")
+
+    suspects = suspects_among(texts, window // _COARSE, _LANDMARK_SPACING)
+    runs = skew_join(outlines, suspects, ["text_hash"], "inner").select(*PLACE, "runs", "landmarks")
+    coarse = narrowed(attach(texts, runs).where("runs IS NOT NULL"))
+    suspects = suspects_among(coarse.select("body").distinct(), window // _FINE, None)
+    hashed = coarse.withColumn("text_hash", F.xxhash64("body"))
+    fine = narrowed(skew_join(hashed, suspects, ["text_hash"], "inner"))
+    levels = [outlines, _outlines(coarse), _outlines(fine)]
     shared = _shared_prefix_spans(fine, window, block_size)
-    spans = skew_join(places[-1], shared, ["digest"], "inner").selectExpr(
-        "row", "offset + start AS start", "offset + end AS end"
+    spans = skew_join(levels[-1], shared, ["digest"], "inner").selectExpr(
+        *PLACE, "offset + start AS start", "offset + end AS end"
     )
-    return reduce(DataFrame.union, map(_copies, places), spans)
+    return reduce(DataFrame.union, map(_copies, levels), spans)
 
 
-def _places(stretches: DataFrame) -> DataFrame:
-    sized = stretches.selectExpr("row", "offset", "octet_length(body) AS size", _DIGEST)
-    return materialize(sized, "places")
+def _outlines(stretches: DataFrame) -> DataFrame:
+    """The stretches with the ``size``, ``text_hash`` and ``digest`` of their bodies instead."""
+    described = ["octet_length(body) AS size", "xxhash64(body) AS text_hash", _DIGEST]
+    return materialize(stretches.selectExpr(*PLACE, "offset", *described), "outlines")
 
 
-def _copies(places: DataFrame) -> DataFrame:
+def _copies(outlines: DataFrame) -> DataFrame:
     """The spans of the stretches that occur more than once."""
-    copied = places.groupBy("digest").count().where("count > 1")
-    return skew_join(places, copied, ["digest"], "left_semi").selectExpr(
-        "row", "offset AS start", "offset + size AS end"
+    copied = outlines.groupBy("digest").count().where("count > 1")
+    return skew_join(outlines, copied, ["digest"], "left_semi").selectExpr(
+        *PLACE, "offset AS start", "offset + size AS end"
     )
 
 
@@ -143,9 +190,8 @@ def _shared_prefix_spans(stretches: DataFrame, window: int, block_size: int) ->
         distinct, block_size, period=sampling_period(window), margin=window // _FINE
     )
     text = BlockStrings(blocks.select("block", "symbols"), length)
-    ranks = rank_suffixes(text, window, block_size, parity_only=True).rows
-    ranks = ranks.withColumnRenamed("symbols", "ranks")
-    return blocks.join(ranks.hint("merge"), "block").mapInArrow(
+    ranks = rank_suffixes(text, window, block_size, parity_only=True)
+    return beside_ranks(BlockStrings(blocks, length), ranks, block_size).mapInArrow(
         partial(_covered_bytes, window), from_arrow_schema(_STRETCH_SPAN)
     )
 
@@ -201,22 +247,35 @@ def _covered_bytes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             yield pa.record_batch([digests.values.take(owners), start, end], schema=_STRETCH_SPAN)
 
 
-def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(merged[-1][1], end))
-        else:
-            merged.append((start, end))
-    return merged
-
-
-def _cut(whole_characters: bool, body: bytes | None, spans: list[dict] | None) -> tuple | None:
-    if body is None:
-        return None
-    removed = _merged((span["start"], span["end"]) for span in spans)
-    starts, ends = zip(*removed)
-    kept = [body[low:high] for low, high in zip([0, *ends], [*starts, len(body)])]
-    if whole_characters:
-        kept = [part.decode(errors="ignore").encode() for part in kept]
-    return removed, b"".join(kept)
+def _merge_spans(texts: pa.Array) -> pa.Array:
+    def merged(spans: list[dict]) -> list[tuple[int, int]]:
+        runs: list[tuple[int, int]] = []
+        for start, end in sorted((span["start"], span["end"]) for span in spans):
+            if runs and start <= runs[-1][1]:
+                runs[-1] = (runs[-1][0], max(runs[-1][1], end))
+            else:
+                runs.append((start, end))
+        return runs
+
+    return pa.array([merged(spans) for spans in texts.to_pylist()], pa.list_(_SPAN))
+
+
+def _without_spans(body: Column, whole_characters: bool) -> Column:
+    """The bytes between the ``spans`` as a string, which is UTF-8 only with whole characters."""
+    starts = F.array_prepend(F.col("spans.end"), F.lit(0))
+    stops = F.concat(F.col("spans.start"), F.array(F.octet_length(body)))
+
+    def joined(content: Column) -> Column:
+        def on_character(at: Column, step: int) -> Column:
+            def is_border(place: Column) -> Column:
+                return ~F.substring(content, place + 1, 1).between(b"\x80", b"\xbf")
+
+            return F.filter(F.sequence(at, at + 3 * step), is_border)[0] if whole_characters else at
+
+        def gap(start: Column, stop: Column) -> Column:
+            start, stop = on_character(start, 1), on_character(stop, -1)
+            return F.substring(content, start + 1, stop - start).cast("string")
+
+        return F.array_join(F.zip_with(starts, stops, gap), "")
+
+    return let(body, joined)

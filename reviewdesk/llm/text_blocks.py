@@ -32,7 +32,7 @@ _GRAM_BYTES = 32
 
 _PIVOT = pa.struct({"family": pa.int64(), "place": pa.int64()})
 _LAYOUT = pa.schema(
-    {"block": pa.int64(), "symbols": pa.binary(), "digests": pa.list_(pa.binary())}
+    {"block": pa.int32(), "symbols": pa.binary(), "digests": pa.list_(pa.binary())}
 )
 
 
@@ -68,7 +68,7 @@ def deal_into_blocks(strings: DataFrame, block_size: int, period: int, margin: i
         part = F.xxhash64("family", F.pmod(F.xxhash64("digest"), "n_parts"))
         blocks = (
             skew_join(members, large, ["family"], "left")
-            .withColumn("block", F.pmod(part, F.lit(length // block_size + 1)))
+            .withColumn("block", F.pmod(part, F.lit(length // block_size + 1)).cast("int"))
             .groupBy("block")
             .applyInArrow(lambda dealt: _lay_out(period, dealt), from_arrow_schema(_LAYOUT))
         )

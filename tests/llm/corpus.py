@@ -2,6 +2,7 @@
 
 import random
 import uuid
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +13,10 @@ from tests.support import assert_same_rows, rows_of
 DOCUMENT = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
 
 # Names that the operators use for columns of their own.
-CLASHING = ("row", "doc", "body", "key", "found", "spans", "_route", "dropped", "weight", "copy")
+CLASHING = (
+    *("row", "doc", "body", "key", "found", "spans", "_route", "dropped", "weight", "copy"),
+    *("split", "surplus", "word", "part", "mask", "node", "digest", "_found"),
+)
 
 
 def prose(seed, n_words, syllables=("ka", "to", "ri", "mu", "sé", "lo", "ne", "vi", "da", "pu")):
@@ -75,6 +79,7 @@ def stored_rows(folder, name="documents", columns=DOCUMENT.names):
 
 def sql_rows(folder, sql):
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for name in ("documents", "benchmark", "labels"):
+            if Path(folder, f"{name}.parquet").exists():
+                connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return connection.execute(sql).fetchall()

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from reviewdesk.llm import line_dedup, queries
+from reviewdesk.llm import line_dedup, queries, splits
 from reviewdesk.plain_sql import plain_sql
 from tests.llm.corpus import assert_documents, odd_documents, sql_rows
 from tests.support import assert_same_rows, rows_of
@@ -47,9 +47,9 @@ def test_worked_by_hand(make_docs):
     ]
 
 
-@pytest.mark.parametrize("broadcast_words, bits_per_line", [(10**6, 24), (0, 24), (10**6, 0)])
-def test_odd_rows_with_any_filter(odd_docs, monkeypatch, broadcast_words, bits_per_line):
-    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_WORDS", broadcast_words)
+@pytest.mark.parametrize("split_rows, bits_per_line", [(1000, 24), (2, 24), (1000, 0)])
+def test_odd_rows_with_any_filter(odd_docs, monkeypatch, split_rows, bits_per_line):
+    monkeypatch.setattr(splits, "SPLIT_ROWS", split_rows)
     edited = line_dedup.drop_shared_lines(odd_docs, bits_per_line=bits_per_line)
     assert_documents(edited, brute_force(odd_documents()))
 

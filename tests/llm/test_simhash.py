@@ -17,7 +17,7 @@ from tests.llm.corpus import (
     stored_rows,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 
 
 def plain_fingerprint(text):
@@ -81,6 +81,13 @@ def test_crowded_buckets_and_long_chains_lose_no_link(make_docs, monkeypatch):
     assert groups_of(signed, links) == groups_of(signed, close_pairs(signed))
 
 
+def test_keys_are_made_once_at_the_full_shuffle_width(spark):
+    keys = simhash.spread_keys(spark.range(1000).selectExpr("xxhash64(id) AS fingerprint"))
+    plan = final_plan(keys)
+    assert plan.count("MapInArrow") == 1 and ", 8), REPARTITION_BY_NUM" in plan
+    assert keys.selectExpr("spark_partition_id()").distinct().count() == 8
+
+
 def test_odd_rows(odd_docs):
     found = rows_of(simhash.near_duplicate_groups(odd_docs))
     unsigned = [(doc_id, value % 2**64, component) for doc_id, value, component in found]
