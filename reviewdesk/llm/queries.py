@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from reviewdesk.llm import language_id, quality
 from reviewdesk.llm.columns import text_bytes
 from reviewdesk.llm.decontamination import find_contamination
+from reviewdesk.llm.filter_audit import audit_filters, measure
+from reviewdesk.llm.jaccard_join import similarity_groups
 from reviewdesk.llm.line_dedup import dedup_lines
 from reviewdesk.llm.piece_coding import encode_pieces
 from reviewdesk.llm.secret_scan import ENTROPY_KIND, PATTERNS, find_secrets
 from reviewdesk.llm.sharding import assign_shards
 from reviewdesk.llm.simhash import near_duplicate_groups
-from reviewdesk.llm.sources import read_benchmark, read_documents, tokenizer_path
-from reviewdesk.llm.substring_dedup import dedup_substrings
+from reviewdesk.llm.sources import read_benchmark, read_documents, read_labels, tokenizer_path
+from reviewdesk.llm.substring_dedup import dedup_substrings, find_repeated_passages
 from reviewdesk.llm.token_counts import count_tokens
 from reviewdesk.sources.scratch import materialize
 
@@ -41,15 +43,23 @@ def shared_lines(spark: SparkSession, data_dir: Folder) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: Folder) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
+    """How much of each document lies in repeats of 400 bytes, and a digest of the rest.
+
+    Fifty words can be shorter than that, so the rest is also searched for ``passages`` of over
+    50 words that it still holds twice. They stay in it. ``n_repeats`` counts both kinds.
+    """
     removed = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"
-    return dedup_substrings(read_documents(spark, data_dir)).select(
+    cut = dedup_substrings(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         F.expr(removed).alias("n_removed"),
         _count("spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+        F.col("kept").alias("text"),
     )
+    found = find_repeated_passages(cut, min_words=51)
+    return found.withColumn("n_repeats", F.col("n_spans") + _count("passages"))
 
 
 def hilbert_shards(spark: SparkSession, data_dir: Folder, n_shards: int = 24) -> DataFrame:
@@ -158,5 +168,15 @@ def document_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def filter_interactions(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """Per source, what each of five filters removes and costs, in each of their 120 orders."""
+    return audit_filters(measure(read_documents(spark, data_dir), read_labels(spark, data_dir)))
+
+
+def jaccard_groups(spark: SparkSession, data_dir: Folder) -> DataFrame:
+    """Each document's group of texts that are linked by sharing 80% of their five-word shingles."""
+    return similarity_groups(read_documents(spark, data_dir), shingle_words=5, min_percent=80)
+
+
 def _count(elements: Column | str) -> Column:
     return F.size(elements).cast("long")

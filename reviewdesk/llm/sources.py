@@ -21,6 +21,11 @@ def read_benchmark(spark: SparkSession, data_dir: str | PathLike) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "benchmark"))
 
 
+def read_labels(spark: SparkSession, data_dir: str | PathLike) -> DataFrame:
+    """``<data_dir>/labels.parquet``: ``quality`` and ``toxic``, 0 or 1, for some ``doc_id``."""
+    return spark.read.parquet(table_path(data_dir, "labels"))
+
+
 def tokenizer_path(name: str, folder: str | PathLike | None = None) -> str:
     """A tokenizer file in ``folder``, which defaults to the variable ``TOKENIZER_DIR``."""
     folder = folder or os.environ.get(TOKENIZER_DIR)

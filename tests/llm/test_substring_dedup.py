@@ -1,6 +1,7 @@
 """The distributed suffix sort, and the spans it removes, equal brute force."""
 
 import random
+import re
 from collections import Counter
 from hashlib import sha256
 from itertools import compress, groupby
@@ -10,13 +11,17 @@ import pyarrow as pa
 import pytest
 
 from reviewdesk.llm import planes, queries
-from reviewdesk.llm.block_ranking import BlockStrings
+from reviewdesk.llm.block_ranking import BlockStrings, FieldOrder, Records, rank_records
 from reviewdesk.llm.difference_cover import rank_suffixes
 from reviewdesk.llm.planes import first_equals, pack, unpack
-from reviewdesk.llm.substring_dedup import dedup_substrings, drop_repeated_substrings
+from reviewdesk.llm.substring_dedup import (
+    dedup_substrings,
+    drop_repeated_substrings,
+    find_repeated_passages,
+)
 from reviewdesk.llm.text_blocks import deal_into_blocks, origins_of
 from tests.llm.corpus import assert_documents, odd_documents, stored_rows, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 
 
 def brute_force(rows, window):
@@ -36,6 +41,22 @@ def brute_force(rows, window):
         yield doc_id, len(body), kept.count(0), n_spans, bytes(compress(body, kept))
 
 
+def plain_passages(texts, window):
+    """Per text, the first word and length of each run of words in repeated windows."""
+    texts = [(text or "").encode().split() for text in texts]
+
+    def windows(words):
+        return (tuple(words[i : i + window]) for i in range(len(words) - window + 1))
+
+    counts = Counter(each for words in texts for each in windows(words))
+    for words in texts:
+        hit = bytearray(len(words))
+        for start, each in enumerate(windows(words)):
+            if counts[each] > 1:
+                hit[start : start + window] = b"x" * window
+        yield tuple((run.start(), len(run[0])) for run in re.finditer(b"x+", hit))
+
+
 def summary(result):
     return [
         (doc_id, size, sum(end - start for start, end in spans), len(spans), bytes(kept))
@@ -50,7 +71,7 @@ def test_ranks_order_all_suffixes_across_blocks(make_docs, depth, range_size):
     blocks = [bytes(draw.choices([0, 1, 2], [1, 300, 12], k=size)) for size in (900, 901, 902, 2)]
     blocks += [b"\1" * 1500, blocks[0][100:]]
     packed = [(n, pack(np.frombuffer(block, np.uint8)[None])) for n, block in enumerate(blocks)]
-    rows = make_docs(packed, pa.schema({"block": pa.int64(), "symbols": pa.binary()}))
+    rows = make_docs(packed, pa.schema({"block": pa.int32(), "symbols": pa.binary()}))
     ranked = rank_suffixes(BlockStrings(rows, sum(map(len, blocks))), depth, range_size)
     found = Counter()
     for number, ranks in rows_of(ranked.rows):
@@ -64,6 +85,19 @@ def test_ranks_order_all_suffixes_across_blocks(make_docs, depth, range_size):
     assert all(rank % 2 == (count > 1) for (_, rank), count in (+found).items())
 
 
+@pytest.mark.parametrize("n_blocks", [3, 12])
+def test_the_width_of_a_sort_follows_its_records(spark, n_blocks):
+    def describe(symbols):
+        return Records(len(symbols), np.arange(len(symbols)), [symbols])
+
+    symbols = np.random.default_rng(0).permutation(500 * n_blocks).astype(np.uint32)
+    packed = [(n, pack(block[None])) for n, block in enumerate(symbols.reshape(n_blocks, -1))]
+    blocks = spark.createDataFrame(packed, "block int, symbols binary")
+    plan = final_plan(rank_records(blocks, describe, FieldOrder(), len(symbols), 500).rows)
+    widths = [int(width) for width in re.findall(r"Exchange .*, (\d+)\), REPARTITION", plan)]
+    assert plan.count("Exchange") == 2 and widths == pytest.approx([n_blocks] * 2, abs=2)
+
+
 def test_records_are_only_ever_folded_into_equal_ones(monkeypatch):
     records = np.array([[1, 2, 1, 2, 1, 3], [7, 7, 7, 7, 8, 7]], np.uint32)
     assert first_equals(records).tolist() == [0, 1, 0, 1, 4, 5]
@@ -103,14 +137,30 @@ def test_odd_rows_and_dense_repeats_in_small_blocks(make_docs):
     assert_same_rows(summary(result), list(brute_force(rows, 14)))
 
 
+def test_passages_of_odd_rows_and_dense_repeats(make_docs):
+    draw = random.Random(0)
+    rows = odd_documents()
+    rows += [(100 + n, " ".join(draw.choices(["a", "A", "é\n"], k=90))) for n in range(20)]
+    found = find_repeated_passages(with_clashing_columns(make_docs(rows)), min_words=8).collect()
+    expected = zip((doc_id for doc_id, _ in rows), plain_passages([text for _, text in rows], 8))
+    assert_same_rows([(row.doc_id, tuple(row.passages)) for row in found], list(expected))
+    assert {row.spans for row in found} == {"mine"}
+
+
 def test_empty_table(no_docs):
     assert rows_of(dedup_substrings(no_docs, min_bytes=6)) == []
+    assert rows_of(find_repeated_passages(no_docs, min_words=2)) == []
 
 
 def test_sample_corpus_matches_brute_force(spark, sample_corpus):
-    expected = [
-        (*counts, sha256(kept).hexdigest())
-        for *counts, kept in brute_force(stored_rows(sample_corpus), 400)
-    ]
+    cut = list(brute_force(stored_rows(sample_corpus), 400))
+    expected = [(*counts, sha256(kept).hexdigest()) for *counts, kept in cut]
     assert any(n_spans > 1 for _, _, _, n_spans, _ in expected)
-    assert_same_rows(rows_of(queries.repeated_substrings(spark, sample_corpus)), expected)
+    report = queries.repeated_substrings(spark, sample_corpus).collect()
+    assert_same_rows([row[:5] for row in report], expected)
+    passages = list(plain_passages([kept.decode(errors="replace") for *_, kept in cut], 51))
+    assert any(passages)
+    assert_same_rows(
+        [(row.doc_id, tuple(row.passages), row.n_repeats) for row in report],
+        [(row[0], own, row[3] + len(own)) for row, own in zip(cut, passages)],
+    )
