@@ -2,7 +2,6 @@
 
 from datetime import date, datetime
 from fractions import Fraction
-from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,7 @@ from reviewdesk.plans.queue.quotas import error_history
 from reviewdesk.plans.queue.reviewed import cleared_by, direct_duplicates, reviewed_questions
 from reviewdesk.policy import QueuePolicy
 from reviewdesk.session import side_by_side
-from reviewdesk.sources.scratch import materialize, materialize_step
+from reviewdesk.sources.scratch import RunningTable, materialize, materialize_step
 from reviewdesk.sources.tables import Source, open_tables
 
 # The change of settings that is under discussion.
@@ -91,27 +90,24 @@ def review_backlog_schedule(
         lambda: materialize(reviewed_questions(tables.assessments), "reviewed"),
     )
 
-    def worklist_after(done: list[DataFrame]) -> DataFrame:
-        with materialize_step(spark, "worklist") as store:
-            so_far = reduce(DataFrame.union, (day.select("uuid") for day in done), reviewed)
-            cleared = materialize(cleared_by(so_far, duplicates), "cleared")
-            entries = lanes.uncleared_entries(tasks, waiting, cleared, policy)
-            return store(worklist(entries).select("uuid", "position"))
-
-    days: list[DataFrame] = []
-    current = initial = worklist_after(days)
-    backlog = initial.count()
-    capacity = daily_capacity or ceil(backlog / 5)
-    while backlog or not days:
-        days.append(
-            current.where(F.col("position") <= capacity).selectExpr(
-                "uuid", f"{len(days) + 1} AS day_num", "position", f"{backlog}L AS backlog"
-            )
-        )
-        current = worklist_after(days) if backlog else current
-        backlog = current.count()
-    first_places = initial.withColumnRenamed("position", "initial_position")
-    return reduce(DataFrame.union, days).join(first_places, "uuid", "left")
+    def with_next_day(schedule: DataFrame) -> DataFrame:
+        """The schedule so far, and under a null ``day_num`` the worklist that it leaves."""
+        cleared = cleared_by(reviewed.union(schedule.select("uuid")), duplicates)
+        entries = lanes.uncleared_entries(tasks, waiting, materialize(cleared, "cleared"), policy)
+        pending = worklist(entries).select("uuid", "position")
+        return schedule.unionByName(pending, allowMissingColumns=True)
+
+    nothing = spark.read.schema("uuid string, day_num int, position long, backlog long").parquet()
+    with materialize_step(spark, "worklist") as store:
+        schedule = initial = store(with_next_day(nothing))
+    capacity = daily_capacity or ceil(initial.count() / 5)
+    running, day = RunningTable(spark), 0
+    while backlog := schedule.where("day_num IS NULL").count():
+        day += 1
+        done = schedule.where(F.col("position") <= capacity)
+        with running.step("schedule") as store:
+            schedule = store(with_next_day(done.fillna({"day_num": day, "backlog": backlog})))
+    return schedule.join(initial.selectExpr("uuid", "position AS initial_position"), "uuid", "left")
 
 
 def expected_error_backtest(

@@ -3,7 +3,7 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
@@ -65,22 +65,22 @@ def materialize_step(spark: SparkSession, label: str) -> Iterator[Callable[[Data
         yield store
 
 
-def materialize_chain(
-    rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
-) -> DataFrame:
-    """Pass ``rows`` through labelled steps, each of which reads the stored result of the last.
+class RunningTable:
+    """The latest result of a series of steps, each of which reads only that of the one before."""
 
-    A step's table is removed as soon as the next is complete, so at most two exist at once.
-    """
-    spark, previous = rows.sparkSession, None
-    for label, step in steps:
-        path = scratch_path(spark, label)
-        with _freeing_all_inside(spark):
-            rows = _store(path, step(rows))
-        if previous:
-            _remove(spark, previous)
-        previous = path
-    return rows
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._path: str | None = None
+
+    @contextmanager
+    def step(self, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Like :func:`materialize_step`, but once it succeeds the earlier result is removed too."""
+        path = scratch_path(self._spark, label)
+        with _freeing_all_inside(self._spark):
+            yield partial(_store, path)
+        if self._path:
+            _remove(self._spark, self._path)
+        self._path = path
 
 
 @contextmanager

@@ -8,8 +8,8 @@ from reviewdesk.session import held_setting, side_by_side
 from reviewdesk.sources.files import matching_paths
 from reviewdesk.sources.scratch import (
     CHECKPOINT_DIR,
+    RunningTable,
     materialize,
-    materialize_chain,
     materialize_step,
     scratch_path,
     scratch_scope,
@@ -41,18 +41,14 @@ def test_a_step_keeps_its_result_and_nothing_else(spark):
     assert "step-result" in kept and result.count() == 3
 
 
-def test_a_chain_holds_one_table_between_its_steps_and_leaves_its_input(spark):
-    def tables():
-        return matching_paths(spark, f"{spark.conf.get(CHECKPOINT_DIR)}/*/chained-*")
-
-    def step(rows):
-        seen.append(len(tables()))
-        return rows.selectExpr("id + 1 AS id")
-
-    seen, start = [], materialize(spark.range(1), "start")
-    assert materialize_chain(start, [("chained", step)] * 4).first().id == 4
-    assert seen == [0, 1, 1, 1] and len(tables()) == 1
-    assert start.count() == 1
+def test_a_running_table_keeps_one_result_between_its_steps_and_leaves_its_input(spark):
+    running = RunningTable(spark)
+    rows = start = materialize(spark.range(1), "start")
+    for _ in range(3):
+        with running.step("running") as store:
+            rows = store(rows.selectExpr("id + 1 AS id"))
+        assert len(matching_paths(spark, f"{spark.conf.get(CHECKPOINT_DIR)}/*/running-*")) == 1
+    assert rows.first().id == 3 and start.count() == 1
 
 
 def test_a_setting_returns_to_its_own_value_whichever_holder_ends_first(spark):
