@@ -66,3 +66,8 @@ def elapsed(timestamp: str) -> Column:
 def period_number(timestamp: str, length: timedelta) -> Column:
     """Which of the back-to-back periods of this ``length`` the timestamp falls in."""
     return F.call_function("div", elapsed(timestamp), F.lit(length))
+
+
+def microseconds(timestamp: str) -> Column:
+    """The timestamp as a number of microseconds since the year 1."""
+    return period_number(timestamp, timedelta(microseconds=1))

@@ -109,8 +109,12 @@ def number_uncleared(candidates: DataFrame, cleared: DataFrame) -> DataFrame:
     """The rows of the shared lanes: their uncleared candidates, numbered in one range sort."""
     waiting = candidates.join(cleared.selectExpr("question_uuid AS uuid"), "uuid", "left_anti")
     order = ["oldest_first", F.desc_nulls_first("newest_first"), "uuid"]
-    numbered = global_row_numbers(waiting, order, "num", keys=["lane"])
-    return numbered.selectExpr("*", "0D AS percent_assessed", "date(NULL) AS day")
+    return without_person(global_row_numbers(waiting, order, "num", keys=["lane"]))
+
+
+def without_person(shared: DataFrame) -> DataFrame:
+    """Rows of a shared lane, with the columns that others take from a person's work day."""
+    return shared.selectExpr("*", "0D AS percent_assessed", "date(NULL) AS day")
 
 
 def as_entries(rows: DataFrame, *extra: str) -> DataFrame:

@@ -4,6 +4,6 @@ Rows can arrive weeks late and must still count, so no job uses a watermark. Sta
 in RocksDB or in Parquet tables on shared storage, never on the executors' heaps.
 """
 
-from reviewdesk.streaming.runner import StreamSettings, read_live_table
+from reviewdesk.streaming.runner import StreamSettings, read_live_table, read_queue_head
 
-__all__ = ["StreamSettings", "read_live_table"]
+__all__ = ["StreamSettings", "read_live_table", "read_queue_head"]

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdesk.functions.days import period_number, seconds_between
@@ -13,14 +13,18 @@ from reviewdesk.plans.feedback import complaint_times
 from reviewdesk.plans.queue.complaints import complaint_rows, known_attempts
 from reviewdesk.plans.queue.reviewed import cleared_questions
 from reviewdesk.policy import QueuePolicy
+from reviewdesk.sources.incremental import AppendTable
 from reviewdesk.sources.schemas import FEEDBACK, QUESTIONS, STATUSES
 from reviewdesk.sources.scratch import materialize
-from reviewdesk.streaming.dedup import first_occurrences, thin_copies
 from reviewdesk.streaming.runner import RESULT, LiveJob, StreamSettings
 
-# A question's answers of one period are spread over this many state partitions. Stored state
-# depends on the number, so a job cannot resume with another.
-_ANSWER_SALTS = 16
+# An event is an answer or, without an assignee, a complaint.
+_EVENTS = "slot string, question_uuid string, assignee string, at timestamp_ntz, period bigint"
+_ALERT_KEY = ["question_uuid", "assignee", "answered_at", "complained_at"]
+_ALERTS = (
+    "question_uuid string, assignee string, answered_at timestamp_ntz, "
+    "complained_at timestamp_ntz, delay_seconds bigint"
+)
 
 
 def stream_open_complaints(
@@ -66,40 +70,36 @@ def stream_answer_complaints(
 ) -> DataFrame:
     """Each answer with each quality complaint that follows it within ``within_hours``.
 
-    Both sides are cut into periods of that length and joined by period as well as question.
-    That compares only rows that lie close in time. Every answer is also salted by its own
-    content, and complaints go to all salts, so any question may turn hot at any time.
+    Every distinct answer and complaint is stored once, under a *slot*: its kind, its question
+    and a period of that length. A batch looks up the slots that its own rows can match, and
+    joins under adaptive execution, which splits whichever question it measures to be hot.
     """
     within = timedelta(hours=within_hours)
     job = LiveJob(spark, data_dir, settings)
-    answers = thin_copies(
-        job.stream(STATUSES)
-        .where("status = 'answered'")
-        .selectExpr("question_uuid", "assignee", "created_at AS answered_at")
-        .dropna()
-    ).withColumns(
-        {
-            "period": period_number("answered_at", within),
-            "salt": F.pmod(F.xxhash64("assignee", "answered_at"), F.lit(_ANSWER_SALTS)),
-        }
+    events = job.log("events", _EVENTS, ["slot"])
+    alerts = job.log(RESULT, _ALERTS, _ALERT_KEY)
+
+    def add_events(batch: DataFrame, version: int) -> None:
+        own_slot = _slot("assignee IS NULL", "period")
+        timed = batch.distinct().withColumn("period", period_number("at", within))
+        arrived = materialize(timed.select(own_slot, "*"), "events")
+        seen = events.look_up(arrived.select("slot"), before=version)
+        fresh = events.append(arrived.subtract(seen), version)
+        # New answers meet all complaints so far, and new complaints only the earlier answers.
+        matches = [
+            _partners(fresh.where(f"assignee IS {test}"), events, before, within)
+            for test, before in (("NOT NULL", version + 1), ("NULL", version))
+        ]
+        delay = seconds_between("answered_at", "complained_at").alias("delay_seconds")
+        alerts.append(DataFrame.union(*matches).select("*", delay), version)
+
+    answered = job.stream(STATUSES).where("status = 'answered'")
+    answers = answered.selectExpr("question_uuid", "assignee", "created_at AS at").dropna()
+    complaints = complaint_times(job.stream(FEEDBACK), is_quality_complaint()).selectExpr(
+        "question_uuid", "string(NULL) AS assignee", "complained_at AS at"
     )
-    # A complaint's answer lies in its own period or the one before.
-    own_period = period_number("complained_at", within)
-    complaints = first_occurrences(
-        complaint_times(job.stream(FEEDBACK), is_quality_complaint())
-    ).withColumn("period", F.explode(F.array(own_period, own_period - 1)))
-    every_salt = F.expr(f"explode(sequence(0L, {_ANSWER_SALTS - 1}L))")
-    answered_at = F.col("answered_at")
-    matches = (
-        answers.join(complaints.withColumn("salt", every_salt), ["question_uuid", "period", "salt"])
-        .where(F.col("complained_at").between(answered_at, answered_at + within))
-        .drop("period", "salt")
-    )
-    alerts = first_occurrences(matches).withColumn(
-        "delay_seconds", seconds_between("answered_at", "complained_at")
-    )
-    job.run(job.append_to(RESULT, alerts))
-    return job.read_appended(RESULT, alerts)
+    job.run(job.for_each_batch(answers.union(complaints), add_events))
+    return alerts.read()
 
 
 def stream_overdue_questions(
@@ -148,6 +148,28 @@ def stream_overdue_questions(
     return overdue.read()
 
 
+def _slot(is_complaint: str, period: str) -> Column:
+    return F.expr(f"concat(if({is_complaint}, 'c', 'a'), {period}, ':', question_uuid) AS slot")
+
+
+def _partners(fresh: DataFrame, events: AppendTable, before: int, within: timedelta) -> DataFrame:
+    """The matches of these events with those of the other kind that are stored ``before``."""
+    # A complaint lies in the period of its answer, or in the next.
+    periods = "explode(array(period, period + if(assignee IS NULL, -1, 1))) AS near"
+    seeking = fresh.selectExpr("*", periods).select(
+        _slot("assignee IS NOT NULL", "near"), F.struct("assignee", "at").alias("own")
+    )
+    stored = events.look_up(seeking.select("slot"), before)
+    pairs = skew_join(seeking, stored, ["slot"], "inner").selectExpr(
+        "question_uuid",
+        "coalesce(assignee, own.assignee) AS assignee",
+        "if(assignee IS NULL, own.at, at) AS answered_at",
+        "if(assignee IS NULL, at, own.at) AS complained_at",
+    )
+    answered_at = F.col("answered_at")
+    return pairs.where(F.col("complained_at").between(answered_at, answered_at + within))
+
+
 def _first_closings(events: DataFrame) -> DataFrame:
     """Reduce each known question to one row, with its first closing since it was asked.
 

@@ -1,10 +1,12 @@
 """The review queue as a live table, revised only where a batch bears on it."""
 
+from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewdesk.functions.days import microseconds
 from reviewdesk.operators.joins import flag_matches, skew_join
 from reviewdesk.plans.queue import cohorts, lanes
 from reviewdesk.plans.queue.complaints import complaint_rows, known_attempts
@@ -16,6 +18,7 @@ from reviewdesk.sources.schemas import ASSESSMENTS, FEEDBACK, STATUSES
 from reviewdesk.sources.scratch import materialize
 from reviewdesk.streaming.review import FIRST_DAYS, revise_first_days
 from reviewdesk.streaming.runner import RESULT, LiveJob, StreamSettings
+from reviewdesk.streaming.waiting_lines import LINE_COLUMNS, revise_lines, with_numbers
 
 _PERSON_DAY = ["assignee", "day"]
 _QUESTION = ["question_uuid"]
@@ -25,15 +28,16 @@ _WORK = (
     "as_operator boolean, popularity int, correctness_score int, design_score int"
 )
 _WORKERS = "question_uuid string, assignee string, day date"
-_ENTRY = "assignee string, uuid string, num bigint, priority timestamp_ntz, percent_assessed double"
-_WAITING = (
-    "lane string, assignee string, uuid string, oldest_first timestamp_ntz, "
-    "newest_first timestamp_ntz, num bigint"
+_STORED = (
+    "part string, assignee string, uuid string, num bigint, priority timestamp_ntz, "
+    f"percent_assessed double, {LINE_COLUMNS}"
 )
 
-# The queue is stored in parts: a person's entries of one day, or one entry of a shared lane.
+# The queue is stored in parts: a person's entries of one day, or a row of the shared lanes' lines.
 _DAY_PART = "concat(string(day), ':', assignee) AS part"
-_SHARED_PART = "concat(lane, ':', uuid) AS part"
+
+# The turn of a popular question without a time, which comes before the newest.
+_FIRST_TURN = -(1 << 62)
 
 
 def stream_review_queue(
@@ -45,8 +49,8 @@ def stream_review_queue(
     """The review queue, kept current while status changes, assessments and feedback arrive.
 
     A batch rebuilds only the days of a person that it touches, and those whose error history
-    they are. The complaint and popular lanes are renumbered only after a review or complaint,
-    and only the entries that move are written. Each batch commits all its changes at once.
+    they are. The complaint and popular lanes are numbered on reading, so a review or complaint
+    writes a few rows however long they are. Each batch commits all its changes at once.
     """
     job = LiveJob(spark, data_dir, settings)
     streams = {
@@ -56,10 +60,9 @@ def stream_review_queue(
     }
     # As one stream with a struct column for each, the three share a checkpoint.
     packed = [rows.selectExpr(f"struct(*) AS {name}") for name, rows in streams.items()]
-    incoming = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
     queue = _LiveQueue(job, policy)
-    job.run(job.for_each_batch(incoming, queue.apply))
-    return queue.entries.read().drop("part")
+    job.run(job.for_each_batch(_stacked(packed), queue.apply))
+    return with_numbers(queue.entries.read())
 
 
 class _LiveQueue:
@@ -79,8 +82,7 @@ class _LiveQueue:
         self._work = job.log("work", _WORK, _PERSON_DAY)
         self._workers = job.log("workers", _WORKERS, _QUESTION)
         self._cleared = job.log("cleared", "question_uuid string, reviewed boolean", _QUESTION)
-        self._waiting = job.replaced_table("waiting", _WAITING)
-        self.entries = job.keyed_table(RESULT, f"part string, {_ENTRY}", ["part"])
+        self.entries = job.keyed_table(RESULT, _STORED, ["part"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Enter a batch into the state, and revise the parts of the queue that it bears on."""
@@ -101,12 +103,11 @@ class _LiveQueue:
         if touched:
             steps.append(partial(self._rebuild_days, reduce(DataFrame.union, touched), version))
         if arrived.reviews or arrived.complaints or version == 0:
-            steps.append(partial(self._renumber_shared, complaints, cleared, version))
+            steps.append(partial(self._revise_shared, complaints, cleared, version))
         if steps:
-            entries, parts = (
-                reduce(DataFrame.unionByName, each) for each in zip(*side_by_side(spark, *steps))
-            )
-            self.entries.upsert(entries.drop("lane"), version, withdraw=parts)
+            entries, parts = map(_stacked, zip(*side_by_side(spark, *steps)))
+            complete = _stacked([spark.read.schema(_STORED).parquet(), entries.drop("lane")])
+            self.entries.upsert(complete, version, withdraw=parts)
 
     def _enter_work(self, statuses: DataFrame, version: int) -> DataFrame:
         """Store new tasks and newcomer days, and return the days whose quotas may change."""
@@ -150,25 +151,29 @@ class _LiveQueue:
         worked = touched.join(work.select(*_PERSON_DAY).distinct(), _PERSON_DAY)
         return entries, worked.selectExpr(_DAY_PART)
 
-    def _renumber_shared(
+    def _revise_shared(
         self, complaints: DataFrame, cleared: DataFrame, version: int
     ) -> tuple[DataFrame, DataFrame]:
-        """The entries of the shared lanes that are new or moved, and the parts that are gone."""
+        """The rows of the shared lanes that are new or changed, and the parts that are gone."""
         attempts = self._attempts.look_up(complaints.select("attempt_uuid"))
         counted = skew_join(complaints, attempts, ["attempt_uuid"], "left_semi")
+        joining = lanes.complained_about(counted)
+        if version == 0:
+            joining = joining.union(lanes.popular_unscored(self._static.questions))
+        oldest, newest = microseconds("oldest_first"), microseconds("newest_first")
+        turn = F.coalesce(oldest, -newest, F.lit(_FIRST_TURN))
+        turns = joining.withColumns({"turn": turn, "num": F.lit(None).cast("long")})
+        entries = lanes.as_entries(lanes.without_person(turns), "lane AS line", "turn")
         settled = self._cleared.look_up(complaints.selectExpr("uuid AS question_uuid"), version)
-        before = self._waiting.read(before=version)
-        known = before.drop("num") if version else lanes.popular_unscored(self._static.questions)
-        waiting = (
-            known.unionByName(lanes.complained_about(counted))
-            .groupBy("lane", "assignee", "uuid", "newest_first")
-            .agg(F.expr("max(oldest_first) AS oldest_first"))
+        leaving = cleared.union(settled.select(*_QUESTION)).select(
+            F.col("question_uuid").alias("uuid"),
+            F.explode(F.lit(list(lanes.SHARED_LANES))).alias("line"),
         )
-        numbered = lanes.number_uncleared(waiting, cleared.union(settled.select(*_QUESTION)))
-        after = self._waiting.replace(numbered, version)
-        moved = after.join(before, ["lane", "uuid", "num"], "left_anti")
-        gone = before.join(after, ["lane", "uuid"], "left_anti")
-        return lanes.as_entries(moved, _SHARED_PART), gone.selectExpr(_SHARED_PART)
+        return revise_lines(self.entries, entries.drop("lane"), leaving, version)
+
+
+def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
 def _spread(days: DataFrame, first: int, last: int) -> DataFrame:

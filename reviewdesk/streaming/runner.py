@@ -16,6 +16,7 @@ from reviewdesk.sources.incremental import AppendTable, KeyedTable, ReplacedTabl
 from reviewdesk.sources.schemas import SCHEMAS
 from reviewdesk.sources.scratch import scratch_path, scratch_scope
 from reviewdesk.sources.tables import Tables, table_path
+from reviewdesk.streaming.waiting_lines import with_numbers
 
 # The name under which every job keeps its main table.
 RESULT = "result"
@@ -182,7 +183,13 @@ def read_live_table(spark: SparkSession, state_dir: str | PathLike) -> DataFrame
     path = f"{state_dir}/{RESULT}"
     if matching_paths(spark, f"{path}/_spark_metadata"):
         return spark.read.parquet(path)
-    return KeyedTable.open(spark, path).read()
+    rows = KeyedTable.open(spark, path).read()
+    return with_numbers(rows) if "bucket_size" in rows.columns else rows
+
+
+def read_queue_head(spark: SparkSession, state_dir: str | PathLike, first: int) -> DataFrame:
+    """The entries of a live review queue up to number ``first``, without numbering the rest."""
+    return with_numbers(KeyedTable.open(spark, f"{state_dir}/{RESULT}").read(), first)
 
 
 @contextmanager

@@ -4,13 +4,21 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from reviewdesk.catalog import jobs
 from reviewdesk.sources.incremental import AppendTable, KeyedTable
-from reviewdesk.streaming import StreamSettings, alerts
-from reviewdesk.streaming.runner import STATE_ON_DISK
-from tests.support import at, question, rating, rows_of, session_settings, status, write_tables
+from reviewdesk.streaming import StreamSettings, alerts, queue, read_queue_head
+from tests.support import (
+    SPLIT_EVERYTHING,
+    assessment,
+    at,
+    question,
+    rating,
+    rows_of,
+    session_settings,
+    status,
+    write_tables,
+)
 
 HISTORY = 3000
 START = at("2022-03-08")
@@ -19,7 +27,9 @@ START = at("2022-03-08")
 def history():
     times = [str(START + timedelta(minutes=15 * n)) for n in range(HISTORY)]
     return {
-        "questions": [question(f"q{n}", times[n], popularity=1) for n in range(HISTORY)],
+        "questions": [
+            question(f"q{n}", times[n], popularity=1, attempt_uuid="a") for n in range(HISTORY)
+        ],
         "statuses": [status(f"q{n}", f"person{n % 300}", times[n]) for n in range(HISTORY)],
     }
 
@@ -37,6 +47,23 @@ def scanned_rows(frame):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+@pytest.fixture
+def deliver(spark, tmp_path, monkeypatch):
+    """Land rows and run a job on them; return its table and how many rows it wrote."""
+    state, whole_reads, read = tmp_path / "state", [], KeyedTable.read
+    for kind in (AppendTable, KeyedTable):
+        monkeypatch.setattr(kind, "read", lambda table: whole_reads.append(table) or read(table))
+
+    def land_and_run(job, **rows):
+        before, folder = stored_rows(state), write_tables(tmp_path / "landing", **rows)
+        whole_reads.clear()
+        table = job(spark, folder, StreamSettings(str(state)))
+        assert len(whole_reads) == 1, "only the result that the job returns is read whole"
+        return table, sum(n for file, n in stored_rows(state).items() if file not in before)
+
+    return land_and_run
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -46,18 +73,29 @@ def scanned_rows(frame):
         "stream_work_sessions",
     ],
 )
-def test_one_more_status_row_writes_little_and_scans_no_state(spark, tmp_path, monkeypatch, name):
-    settings, whole_reads = StreamSettings(str(tmp_path / "state")), []
-    jobs()[name](spark, write_tables(tmp_path / "landing", **history()), settings)
-    before = stored_rows(tmp_path / "state")
-    for kind in (AppendTable, KeyedTable):
-        monkeypatch.setattr(kind, "read", lambda table: whole_reads.append(table) or spark.range(0))
-    folder = write_tables(tmp_path / "landing", statuses=[status("q7", "person8", "2022-04-09")])
-    jobs()[name](spark, folder, settings)
-    written = {file: n for file, n in stored_rows(tmp_path / "state").items() if file not in before}
-    assert 0 < sum(written.values()) <= 5
-    assert not any("waiting" in file.parts for file in written)
-    assert len(whole_reads) == 1, "only the result that the job returns is read whole"
+def test_one_more_status_row_writes_little_and_scans_no_state(deliver, name):
+    deliver(jobs()[name], **history())
+    _, written = deliver(jobs()[name], statuses=[status("q7", "person8", "2022-04-09")])
+    assert 0 < written <= 5
+
+
+def test_a_change_at_the_head_of_a_long_lane_writes_a_few_rows(spark, deliver, tmp_path):
+    def complaint(number, time):
+        return rating(f"q{number}", time, attempt_uuid="a")
+
+    def lane(entries, name):
+        return sorted(rows_of(entries.where(f"assignee = '{name}'"), "num", "uuid"))
+
+    job, newest = queue.stream_review_queue, HISTORY - 1
+    feedback = [complaint(n, str(START + timedelta(minutes=n))) for n in range(1, HISTORY)]
+    deliver(job, questions=history()["questions"], feedback=feedback)
+    entries, written = deliver(job, assessments=[assessment(f"q{newest}")])
+    assert written <= 5
+    assert lane(entries, "popular question") == [(n, f"q{newest - n}") for n in range(1, HISTORY)]
+    _, written = deliver(job, feedback=[complaint(0, "2022-02-01"), complaint(1, "2022-04-01")])
+    assert written <= 5
+    head = read_queue_head(spark, tmp_path / "state", first=2)
+    assert lane(head, "negative feedback") == [(1, "q0"), (2, "q2")]
 
 
 def test_a_lookup_reads_a_small_part_and_merging_leaves_old_rows_alone(spark, tmp_path):
@@ -75,16 +113,25 @@ def test_a_lookup_reads_a_small_part_and_merging_leaves_old_rows_alone(spark, tm
     assert sorted(rows_of(found, "amount")) == [(n,) for n in range(5)]
 
 
-def test_a_question_that_turns_hot_after_a_restart_is_spread(spark, tmp_path):
+def test_a_complaint_is_stored_once_however_often_it_arrives(deliver):
+    job, feedback = alerts.stream_answer_complaints, [rating("q", "2022-03-01 11:00")] * 3
+    assert [deliver(job, feedback=feedback)[1] for _ in range(2)] == [1, 0]
+
+
+def test_a_question_that_turns_hot_after_a_restart_is_spread(spark, deliver, tmp_path):
+    job = alerts.stream_answer_complaints
     answers = [status("hot", f"person{n}", "2022-03-01 10:00") for n in range(2000)]
-    settings, landing = StreamSettings(str(tmp_path / "state")), tmp_path / "landing"
-    alerts.stream_answer_complaints(spark, write_tables(landing, statuses=answers[:2]), settings)
-    write_tables(landing, statuses=answers, feedback=[rating("hot", "2022-03-01 11:00")] * 2)
-    matches = alerts.stream_answer_complaints(spark, str(landing), settings)
+    small_means_hot = SPLIT_EVERYTHING | {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.files.maxPartitionBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with session_settings(spark, small_means_hot):
+        deliver(job, statuses=answers[:2])
+        deliver(job, statuses=answers)
+        matches, _ = deliver(job, feedback=[rating("hot", "2022-03-01 11:00")] * 2)
     assert sorted(rows_of(matches, "assignee")) == sorted((row["assignee"],) for row in answers)
-    state = spark.read.format("statestore").options(operatorId=1, joinSide="left")
-    with session_settings(spark, STATE_ON_DISK):
-        rows = state.load(f"{settings.state_dir}/checkpoints/result")
-        held = rows.groupBy("partition_id").count()
-        most, total = held.select(F.max("count"), F.sum("count")).first()
-    assert total >= 2000 and most < total / 3
+    for table in ("events", "result"):
+        per_task = stored_rows(tmp_path / "state" / table).values()
+        assert sum(per_task) >= 2000 and max(per_task) < sum(per_task) / 3

@@ -9,7 +9,7 @@ import pytest
 from reviewdesk.catalog import jobs
 from reviewdesk.operators.skew import HOT_GROUP_ROWS
 from reviewdesk.plain_sql import plain_sql
-from reviewdesk.sources.incremental import KeyedTable
+from reviewdesk.sources.incremental import AppendTable, KeyedTable
 from reviewdesk.streaming import StreamSettings, activity, alerts, queue, read_live_table, review
 from tests.awkward_data import awkward_tables
 from tests.support import (
@@ -66,15 +66,16 @@ def test_shuffled_deliveries_with_restarts(deliver, tmp_path, monkeypatch, name)
     def third(number):
         return {table: rows[table][number::3] for table in STREAMED[name]}
 
-    def upsert_and_fail(*args, **kwargs):
-        upsert(*args, **kwargs)
+    def write_and_fail(*args, **kwargs):
+        write(*args, **kwargs)
         raise RuntimeError("stopped between the write and its checkpoint")
 
     deliver(job, **rows | third(0))
-    if name in UPSERTING:
-        upsert = KeyedTable.upsert
+    if name != "stream_status_ingest":
+        method = (KeyedTable, "upsert") if name in UPSERTING else (AppendTable, "append")
+        write = getattr(*method)
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped between"):
-            patch.setattr(KeyedTable, "upsert", upsert_and_fail)
+            patch.setattr(*method, write_and_fail)
             deliver(job, **third(1))
     else:
         deliver(job, **third(1))
