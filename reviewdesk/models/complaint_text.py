@@ -41,8 +41,7 @@ def complaint_group_model(
         "created_at",
         "user_input",
         F.lower("comment_group").alias("label"),
-        # The empty term, which every text has, lets every text meet every group.
-        F.array_append(F.array_distinct(words("user_input")), "").alias("terms"),
+        F.array_distinct(words("user_input")).alias("terms"),
     )
     learned_from = F.isnotnull("label") & (F.col("created_at") < timestamp_literal(training_end))
     training = materialize(complaints.where(learned_from).select("label", "terms"), "examples")
@@ -58,28 +57,48 @@ def _naive_bayes(training: DataFrame, texts: DataFrame) -> DataFrame:
 
     Counts stay in a table, so there is no limit on words or groups. Log probabilities are
     summed as whole millionths, which gives the same result in any order.
+
+    A text is scored for the groups that know one of its words. All others charge it only for
+    its number of words, so they are represented by the cheapest for that number.
     """
-    counts = training.selectExpr("label", "explode(terms) AS term").groupBy("term", "label").count()
-    counts = materialize(counts, "term-counts")
+    # The empty term stands for the example itself, and counts as one more word of every text.
+    terms = training.selectExpr("label", "explode(array_append(terms, '')) AS term")
+    counts = materialize(terms.groupBy("term", "label").count(), "term-counts")
     vocabulary = counts.select("term").distinct()
     groups = counts.groupBy("label").agg(
-        F.expr("bigint(1e6 * ln(max(count) + 1)) AS prior"),
-        F.expr(f"bigint(1e6 * ln(sum(count) + {vocabulary.count()})) AS cost_per_term"),
+        F.expr(f"bigint(1e6 * ln(sum(count) + {vocabulary.count()})) AS per_term"),
+        F.expr("2 * bigint(1e6 * ln(max(count) + 1)) AS prior"),
     )
     terms = texts.selectExpr("text_id", "explode(terms) AS term")
     known = materialize(skew_join(terms, vocabulary, ["term"], "left_semi"), "known-terms")
+    mentions = known.select("text_id").union(texts.select("text_id"))
+    lengths = mentions.groupBy("text_id").agg(F.expr("count(*) AS n_terms"))
     gains = (
         skew_join(known, counts, ["term"], "inner")
         .groupBy("text_id", "label")
         .agg(F.expr("sum(bigint(1e6 * ln(count + 1))) AS gain"))
-        .join(known.groupBy("text_id").agg(F.expr("count(*) AS n_terms")), "text_id")
+        .join(lengths, "text_id")
+    )
+    by_words = skew_join(gains, groups, ["label"], "inner").selectExpr(
+        "text_id", "struct(n_terms * per_term - prior - gain AS cost, label) AS offer"
     )
-    cost = "n_terms * cost_per_term - gain - prior"
-    return (
-        skew_join(gains, groups, ["label"], "inner")
-        .groupBy("text_id")
-        .agg(F.expr(f"min(struct({cost}, label)).label AS predicted_group"))
+    offer = "struct(n_terms * rival.per_term - rival.prior AS cost, rival.label AS label)"
+    by_length = lengths.withColumn("rivals", _unbeaten(groups)).selectExpr(
+        "text_id", f"array_min(transform(rivals, rival -> {offer})) AS offer"
     )
+    best = F.expr("min(offer).label AS predicted_group")
+    return by_words.union(by_length).groupBy("text_id").agg(best)
+
+
+def _unbeaten(groups: DataFrame) -> Column:
+    """The groups that no other beats in both ``prior`` and cost ``per_term``, as one array.
+
+    A prior stands for a number of examples, so of n examples there are under sqrt(2n) priors.
+    """
+    cheapest = groups.groupBy("prior").agg(F.expr("min(struct(per_term, label, prior)) AS rival"))
+    record = F.min("rival.per_term").over(Window.orderBy(F.desc("prior")))
+    unbeaten = cheapest.withColumn("record", record).where("rival.per_term = record")
+    return unbeaten.agg(F.collect_list("rival")).scalar()
 
 
 def complaint_themes(

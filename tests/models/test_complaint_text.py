@@ -3,10 +3,13 @@
 import random
 from collections import Counter
 from datetime import date
+from math import log
 
 import pytest
 
+from reviewdesk.models import complaint_text
 from reviewdesk.models.complaint_text import complaint_group_model, complaint_themes
+from reviewdesk.operators.joins import skew_join
 from tests.support import (
     SPLIT_EVERYTHING,
     assert_same_rows,
@@ -64,6 +67,41 @@ def test_a_rare_word_decides_however_large_the_vocabulary(spark, make_tables):
     assert dict(predicted) == {"rare": "b", "unseen": "a"}
 
 
+def test_thousands_of_groups_equal_scoring_them_all_without_meeting_every_text(
+    spark, make_tables, monkeypatch
+):
+    draw = random.Random(0)
+
+    def terms(most):
+        return {f"w{draw.randrange(6000)}" for _ in range(draw.randint(0, most))}
+
+    examples = [(f"g{int(3000 * draw.random() ** 3)}", terms(4) | {""}) for _ in range(9000)]
+    texts = [terms(draw.choice([2, 300])) for _ in range(200)]
+    counts = {label: Counter() for label, _ in examples}
+    for label, own in examples:
+        counts[label].update(own)
+    vocabulary = set().union(*counts.values())
+
+    def cost(label, text):
+        own, known = counts[label], text | {""}
+        gain = sum(int(1e6 * log(own[term] + 1)) for term in ["", *known & own.keys()])
+        return len(known) * int(1e6 * log(own.total() + len(vocabulary))) - gain, label
+
+    def counting_join(*arguments):
+        joined.append(skew_join(*arguments))
+        return joined[-1]
+
+    joined = []
+    monkeypatch.setattr(complaint_text, "skew_join", counting_join)
+    feedback = [complaint(" ".join(own) + "!", EARLY, label) for label, own in examples]
+    feedback += [complaint(" ".join(own) + "!", LATE, None, str(n)) for n, own in enumerate(texts)]
+    predicted = complaint_group_model(spark, make_tables(feedback=feedback))
+    known = enumerate(text & vocabulary for text in texts)
+    expected = [(str(n), min(cost(label, own) for label in counts)[1]) for n, own in known]
+    assert_same_rows(rows_of(predicted, "cms_question_uuid", "predicted_group"), expected)
+    assert max(rows.count() for rows in joined) < len(texts) * len(counts) / 5
+
+
 def test_themes_do_not_depend_on_the_partitioning(spark, samples):
     def themes():
         return rows_of(complaint_themes(spark, samples / "sf0.01", refinements=1))
