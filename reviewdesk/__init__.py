@@ -4,7 +4,7 @@ Every job is a function of ``(spark, source)`` that returns a DataFrame, where `
 is a folder holding the six raw tables or a :class:`Tables` built from any other storage.
 """
 
-from reviewdesk.policy import LinkPrefixes, NoteSearch, PayRates, QueuePolicy
+from reviewdesk.policy import LinkPrefixes, NoteSearch, QueuePolicy
 from reviewdesk.sources.tables import Tables
 
-__all__ = ["LinkPrefixes", "NoteSearch", "PayRates", "QueuePolicy", "Tables"]
+__all__ = ["LinkPrefixes", "NoteSearch", "QueuePolicy", "Tables"]

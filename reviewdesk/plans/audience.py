@@ -1,9 +1,12 @@
-"""Who uses the service, from fixed-size sketches instead of a shuffle of every user."""
+"""Who uses the service, how heavily, and whether they come back."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewdesk.functions.days import business_day
+from reviewdesk.functions.days import business_day, business_week
+from reviewdesk.functions.feedback import is_negative
+from reviewdesk.operators.joins import flag_matches
+from reviewdesk.sources.scratch import materialize
 from reviewdesk.sources.tables import Source, open_tables
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
@@ -55,3 +58,44 @@ def approx_heavy_users(spark: SparkSession, source: Source, min_share: float = 0
         .where("user_id_external IS NOT NULL")
         .where(F.expr("questions / total_questions") >= min_share)
     )
+
+
+def asker_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """Each week's new askers through the later weeks, by how their first question went.
+
+    Their ``experience`` is ``unanswered`` if that question never got an answer, ``complained`` if
+    it was rated down for any reason, and otherwise ``answered``. A group of ``users`` has a row
+    for every week since its first in which anyone asked, with those of them who were ``active``.
+    """
+    tables = open_tables(spark, source)
+    user, question, group = "user_id_external", ["question_uuid"], ["first_week", "experience"]
+    opener = "min(struct(created_at, uuid)).uuid AS question_uuid"
+    first = f"min(struct(week AS first_week, question_uuid)) OVER (PARTITION BY {user}) AS first"
+    # Reduced to weeks first, the busiest login brings no more rows to its window than any other.
+    weekly = (
+        tables.questions.where(f"{user} IS NOT NULL AND created_at IS NOT NULL")
+        .groupBy(user, business_week("created_at").alias("week"))
+        .agg(F.expr("count(*) AS questions"), F.expr(opener))
+        .selectExpr("week", "questions", first)
+        .select("week", "questions", "first.*")
+    )
+    answers = tables.statuses.where("status = 'answered'")
+    complaints = tables.feedback.where(is_negative()).select("cms_question_uuid").toDF(*question)
+    flagged = flag_matches(weekly, answers, question, "answered")
+    experience = "IF(answered, IF(complained, 'complained', 'answered'), 'unanswered') experience"
+    activity = materialize(
+        flag_matches(flagged, complaints, question, "complained")
+        .groupBy("first_week", F.expr(experience), "week")
+        .agg(F.expr("count(*) AS active"), F.expr("sum(questions) AS questions")),
+        "activity",
+    )
+    # From here on there are at most three rows for each pair of calendar weeks.
+    calendar = activity.agg(F.collect_set("week")).scalar()
+    return (
+        activity.where("week = first_week")
+        .select(*group, F.col("active").alias("users"), calendar.alias("weeks"))
+        .selectExpr(*group, "explode(filter(weeks, week -> week >= first_week)) AS week", "users")
+        .join(activity, [*group, "week"], "left")
+        .fillna(0)
+        .selectExpr("*", "active / users AS retention")
+    )

@@ -1,22 +1,21 @@
 """Several tasks in one question: who sends them, and what solving them earns."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewdesk.functions.days import business_day, business_month, period_number
+from reviewdesk.functions.days import business_day, business_month, microseconds
 from reviewdesk.functions.messages import mentions
 from reviewdesk.functions.scores import review_label
 from reviewdesk.functions.statuses import METHODIST, is_own_answer
 from reviewdesk.operators.joins import skew_join
 from reviewdesk.operators.temporal import asof_join
 from reviewdesk.plans.notes import note_search
-from reviewdesk.policy import LinkPrefixes, NoteSearch, PayRates
+from reviewdesk.policy import LinkPrefixes, NoteSearch
 from reviewdesk.sources.files import matching_paths
-from reviewdesk.sources.scratch import materialize
+from reviewdesk.sources.scratch import materialize, scratch_path
 from reviewdesk.sources.sheets import csv_reader
-from reviewdesk.sources.tables import Source, open_tables
+from reviewdesk.sources.tables import Source, Tables, open_tables
+from reviewdesk.sources.versions import VersionedFolder
 
 # The keyword sheet as it comes back. Any cell may have been edited, so all are read as text.
 _RETURNED_SHEET = (
@@ -24,16 +23,10 @@ _RETURNED_SHEET = (
     "user string, how_solved string, assessor string, assessing string"
 )
 
-_MICROSECOND = timedelta(microseconds=1)
+_LINE = ["sheet_id", "created_at", "link", "count", "how_solved"]
 
-# How a spreadsheet may save a time, given in microseconds, the most exact way first: unchanged,
-# cut or rounded to the second, and cut to the minute.
-_SAVED_TIMES = (
-    "at",
-    "at - at % 1000000",
-    "(at + 500000) DIV 1000000 * 1000000",
-    "at - at % 60000000",
-)
+# How a spreadsheet may save a time, in microseconds: unchanged, or cut to seconds or minutes.
+_SAVED_TIMES = "array(at, at - at % 1000000, at - at % 60000000)"
 
 
 def multi_task_users(
@@ -87,116 +80,110 @@ def multi_task_pay_basis(
 
 
 def read_returned_sheets(spark: SparkSession, sheets_dir: str) -> DataFrame:
-    """All rows of the hand-filled keyword sheets that lie in a folder as CSV files."""
+    """All rows of the hand-filled keyword sheets that lie in a folder as CSV files.
+
+    A sheet's id is the CRC-32 of its file name.
+    """
     files = matching_paths(spark, f"{sheets_dir}/*.[cC][sS][vV]")
     if not files:
         raise FileNotFoundError(f"there is no sheet in {sheets_dir}")
     lines = csv_reader(spark, any_line_end=True).schema(_RETURNED_SHEET).load(files)
-    return lines.withColumn("created_at", F.expr("try_cast(created_at AS TIMESTAMP_NTZ)"))
+    created_at = F.expr("try_cast(created_at AS TIMESTAMP_NTZ)")
+    return lines.withColumns({"created_at": created_at, "sheet_id": F.crc32("_metadata.file_name")})
 
 
-def match_lines(issued: DataFrame, lines: DataFrame, offset_hours: float) -> DataFrame:
-    """Give each returned line the time ``answered_at`` of its issued answer, or null.
+def reconcile(answers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each returned line with its answer, ``tasks`` and ``verdict``, and each answer without one.
 
-    A line belongs to the answer with its ``link``. Only where a question has several does its
-    time decide, which a spreadsheet may have shortened or moved to local time. A line that
-    fits none of them, or two equally well, belongs to none.
+    ``answers`` is the sheet as it was sent out. A line belongs to the earliest answer with its
+    link and its time, which may have been cut to seconds or minutes. Only its count is used, so
+    editing a name changes no one's pay. The verdict is the first of these that applies:
+
+    - ``missing``: an answer for which no line came back;
+    - ``unmatched``: a line that belongs to no answer;
+    - ``blank``, or ``unreadable`` if the count is not one to four digits between spaces;
+    - ``disputed``: the answer's readable lines, on whichever sheets, disagree;
+    - ``ok``.
     """
-    answers = issued.withColumn("at", period_number("created_at", _MICROSECOND))
-    only = "IF(min(created_at) = max(created_at), min(created_at), NULL)"
-    sole = answers.groupBy("link").agg(F.expr(f"{only} AS by_link"))
-    shifts = (0, timedelta(hours=offset_hours) // _MICROSECOND)
-    forms = ", ".join(f"{form} + {shift}" for shift in shifts for form in _SAVED_TIMES)
-    timed = (
-        answers.selectExpr("link", "created_at", f"posexplode(array({forms})) AS (form, saved)")
-        .groupBy("link", "saved", "form")
-        .agg(F.expr(f"{only} AS answer"))
-        .groupBy("link", "saved")
-        .agg(F.expr("min_by(answer, form) AS by_time"))
+    sent = materialize(answers.selectExpr("link", "created_at AS answered_at", "assignee"), "sent")
+    owners = (
+        sent.withColumn("at", microseconds("answered_at"))
+        .withColumn("saved", F.expr(f"explode({_SAVED_TIMES})"))
+        .groupBy(F.col("link").alias("bare_link"), "saved")
+        .agg(F.expr("min(struct(answered_at, assignee)) AS answer"))
+    )
+    keyed = lines.select(*_LINE).withColumns(
+        {"bare_link": F.trim("link"), "saved": microseconds("created_at")}
     )
-    keyed = lines.select(
-        F.trim("link").alias("link"),
-        period_number("created_at", _MICROSECOND).alias("saved"),
-        "created_at",
-        "count",
+    tasks = r"try_cast(regexp_extract(count, r'^ *([0-9]{1,4}) *\z') AS INT) AS tasks"
+    matched = skew_join(keyed, owners, ["bare_link", "saved"], "left")
+    matched = materialize(matched.selectExpr(*_LINE, "answer.*", tasks), "lines")
+    returned = (
+        matched.where("answered_at IS NOT NULL")
+        .groupBy("answered_at")
+        .agg(F.expr("min(tasks) < max(tasks) AS disputed"))
     )
-    found = skew_join(skew_join(keyed, sole, ["link"], "left"), timed, ["link", "saved"], "left")
-    answered_at = F.coalesce("by_link", "by_time").alias("answered_at")
-    return found.select("link", "created_at", "count", answered_at)
+    judged = skew_join(matched, returned, ["answered_at"], "left").selectExpr(
+        *matched.columns,
+        """CASE WHEN answered_at IS NULL THEN 'unmatched'
+                WHEN coalesce(trim(count), '') = '' THEN 'blank'
+                WHEN tasks IS NULL THEN 'unreadable'
+                WHEN disputed THEN 'disputed'
+                ELSE 'ok' END AS verdict""",
+    )
+    missing = sent.join(returned, "answered_at", "left_anti")
+    return judged.unionByName(missing, allowMissingColumns=True).fillna({"verdict": "missing"})
 
 
-def with_rates(issued: DataFrame, agreed: DataFrame, standard: PayRates) -> DataFrame:
-    """Add each answer's ``rate`` per task: the one agreed at its time, or else the standard one.
+def monthly_pay(reconciled: DataFrame, rates: DataFrame, offset_hours: float) -> DataFrame:
+    """Each named methodist's monthly pay for the tasks beyond the first in their answers.
 
-    Of two amounts agreed for the same moment the higher holds. Incomplete rates are ignored.
+    An answer is ``counted`` if it has a line that is ``ok``; the others are ``disputed`` or
+    ``unfilled``, and earn nothing. Its rate is the last agreed by its time, and the higher of two
+    for one moment. Incomplete rates are ignored, and ``unrated_tasks`` stay unpaid.
     """
-    # As a struct, a null name is a key like any other, which no rate has.
-    named = issued.withColumn("person", F.struct("assignee"))
-    rates = agreed.dropna().withColumn("person", F.struct("assignee")).drop("assignee")
-    by_label = (
-        F.when(F.expr("assessing = 'checked'"), standard.checked_rate)
-        .when(F.expr("assessing = 'edited'"), standard.edited_rate)
-        .otherwise(standard.unchecked_rate)
+    answers = materialize(
+        reconciled.where("assignee IS NOT NULL")
+        .groupBy("assignee", "answered_at")
+        .agg(
+            F.expr("max(IF(verdict = 'ok', tasks, NULL)) AS tasks"),
+            F.expr("bool_or(verdict = 'disputed') AS disputed"),
+        ),
+        "answers",
     )
-    return asof_join(named, rates, ["person"], "created_at", "valid_from").select(
-        *issued.columns,
-        F.coalesce(F.expr("cents_per_task * 0.01"), by_label).alias("rate"),
-        F.isnull("cents_per_task").alias("is_standard"),
+    return (
+        asof_join(answers, rates.dropna(), ["assignee"], "answered_at", "valid_from")
+        .withColumn("extra", F.expr("greatest(tasks - 1L, 0L)"))
+        .groupBy("assignee", business_month("answered_at", offset_hours).alias("month"))
+        .agg(
+            F.expr("count(*) AS answers"),
+            F.expr("count(tasks) AS counted"),
+            F.expr("count_if(disputed) AS disputed"),
+            F.expr("count_if(tasks IS NULL AND NOT disputed) AS unfilled"),
+            F.expr("sum(extra) AS extra_tasks"),
+            F.expr("sum(IF(cents_per_task IS NULL, extra, 0)) AS unrated_tasks"),
+            F.expr("coalesce(sum(extra * cents_per_task), 0) AS pay_cents"),
+        )
     )
 
 
-def extra_task_pay(
-    answers: DataFrame, lines: DataFrame, offset_hours: float, max_tasks: int | None
+def filled_sheet_reconciliation(
+    spark: SparkSession,
+    source: Source,
+    returned_dir: str | None = None,
+    search: NoteSearch = NoteSearch(),
+    links: LinkPrefixes = LinkPrefixes(),
+    quarantine_dir: str | None = None,
 ) -> DataFrame:
-    """Each methodist's monthly pay for the tasks beyond the first in a question.
+    """The returned keyword sheets against the answers sent out, with a verdict on every line.
 
-    Only ``count`` is taken from the matched ``lines``, so editing a name or label changes no
-    one's pay. Each of the rated ``answers`` is ``counted``, ``unfilled``, or ``held`` because
-    its count is not a plain number or its lines disagree. Lines without an answer show as
-    ``unknown``, under a null name. Only counted answers are paid, once each; ``standard_pay``
-    is the part of the pay for which no rate was agreed.
+    The sheets are the CSV files in ``returned_dir``, or else the table ``filled_sheet``. Rows that
+    are not ``ok`` are also published in ``quarantine_dir``, for people to correct before pay.
     """
-    plausible = "min(tasks) = max(tasks)"
-    if max_tasks is not None:
-        plausible += f" AND max(tasks) <= {max_tasks}"
-    counts = (
-        lines.selectExpr(
-            "link",
-            "answered_at IS NOT NULL AS issued",
-            "coalesce(answered_at, created_at) AS created_at",
-            "trim(count) != '' AS filled",
-            r"try_cast(regexp_extract(count, r'^ *([0-9]+) *\z') AS INT) AS tasks",
-        )
-        .groupBy("link", "issued", "created_at")
-        .agg(
-            F.expr("count_if(filled) AS filled_copies"),
-            F.expr(f"count_if(filled) = count(tasks) AND {plausible} AS agreed"),
-            F.expr("max(tasks) AS tasks"),
-        )
-    )
-    judged = (
-        answers.withColumn("issued", F.lit(True))
-        .join(counts, ["link", "issued", "created_at"], "full")
-        .withColumn("month", business_month("created_at", offset_hours))
-        .selectExpr(
-            "*",
-            """CASE WHEN NOT issued THEN 'unknown'
-                    WHEN coalesce(filled_copies, 0) = 0 THEN 'unfilled'
-                    WHEN agreed THEN 'counted'
-                    ELSE 'held' END AS verdict""",
-        )
-        .selectExpr("*", "IF(verdict = 'counted', greatest(tasks - 1, 0), 0) AS extra")
-    )
-    money = "CAST(coalesce(sum(extra * rate) FILTER (WHERE {}), 0) AS DECIMAL(20, 2))"
-    return judged.groupBy("assignee", "month").agg(
-        *(
-            F.expr(f"count_if(verdict = '{verdict}') AS {verdict}")
-            for verdict in ("counted", "unfilled", "held", "unknown")
-        ),
-        F.expr("sum(extra) AS extra_tasks"),
-        F.expr(money.format("issued")).alias("pay"),
-        F.expr(money.format("is_standard")).alias("standard_pay"),
-    )
+    lines = _reconciled(open_tables(spark, source), returned_dir, search, links)
+    corrections = VersionedFolder(spark, quarantine_dir or scratch_path(spark, "corrections"))
+    corrections.publish(lines.where("verdict != 'ok'"))
+    return lines
 
 
 def multi_task_payroll(
@@ -205,7 +192,6 @@ def multi_task_payroll(
     returned_dir: str | None = None,
     search: NoteSearch = NoteSearch(),
     links: LinkPrefixes = LinkPrefixes(),
-    rates: PayRates = PayRates(),
 ) -> DataFrame:
     """Each methodist's monthly pay for extra tasks, from the filled-in keyword sheets.
 
@@ -213,12 +199,13 @@ def multi_task_payroll(
     exported to, or else the table ``filled_sheet``. Agreed rates come from ``pay_rate``.
     """
     tables = open_tables(spark, source)
+    lines = _reconciled(tables, returned_dir, search, links)
+    return monthly_pay(lines, tables.pay_rates, search.utc_offset_hours)
+
+
+def _reconciled(
+    tables: Tables, returned_dir: str | None, search: NoteSearch, links: LinkPrefixes
+) -> DataFrame:
+    spark = tables.questions.sparkSession
     lines = read_returned_sheets(spark, returned_dir) if returned_dir else tables.filled_sheets
-    sheet = note_search(spark, tables, search, links)
-    issued = materialize(sheet.select("created_at", "link", "assignee", "assessing"), "issued")
-    return extra_task_pay(
-        with_rates(issued, tables.pay_rates, rates),
-        match_lines(issued, lines, search.utc_offset_hours),
-        search.utc_offset_hours,
-        rates.max_tasks,
-    )
+    return reconcile(note_search(spark, tables, search, links), lines)

@@ -1,34 +1,26 @@
--- uses: note_search matched_sheet_lines
+-- uses: note_search filled_sheet_reconciliation
 WITH answers AS (
-    SELECT a.assignee, a.created_at, a.assessing,
-           CASE WHEN count(entry) = 0 THEN 'unfilled'
-                WHEN count(entry) = count(tasks) AND count(DISTINCT tasks) = 1 THEN 'counted'
-                ELSE 'held' END AS verdict,
-           if(verdict = 'counted', greatest(max(tasks) - 1, 0), 0) AS extra,
+    SELECT assignee, created_at,
+           (SELECT max(tasks) FROM filled_sheet_reconciliation
+            WHERE answered_at = a.created_at AND verdict = 'ok') AS tasks,
+           EXISTS (FROM filled_sheet_reconciliation
+                   WHERE answered_at = a.created_at AND verdict = 'disputed') AS in_dispute,
            (SELECT cents_per_task FROM pay_rate r
             WHERE r.assignee = a.assignee AND valid_from <= a.created_at
               AND cents_per_task IS NOT NULL
-            ORDER BY valid_from DESC, cents_per_task DESC LIMIT 1) AS agreed
+            ORDER BY valid_from DESC, cents_per_task DESC LIMIT 1) AS rate
     FROM note_search a
-    LEFT JOIN matched_sheet_lines l
-           ON l.link = a.link AND l.answered_at = a.created_at AND trim(entry, ' ') != ''
-    GROUP BY a.assignee, a.created_at, a.assessing
-    UNION ALL
-    SELECT NULL, created_at, NULL, 'unknown', 0, NULL
-    FROM (SELECT DISTINCT link, created_at FROM matched_sheet_lines WHERE answered_at IS NULL)
-), priced AS (
-    SELECT *, extra::BIGINT * coalesce(
-                  agreed, CASE assessing WHEN 'checked' THEN 3000 WHEN 'edited' THEN 1500 ELSE 2500 END
-              ) AS cents
-    FROM answers
+    WHERE assignee IS NOT NULL
+), extras AS (
+    SELECT *, greatest(tasks - 1, 0)::BIGINT AS extra FROM answers
 )
 SELECT assignee, date_trunc('month', created_at + INTERVAL 3 HOUR)::DATE AS month,
-       count(*) FILTER (verdict = 'counted') AS counted,
-       count(*) FILTER (verdict = 'unfilled') AS unfilled,
-       count(*) FILTER (verdict = 'held') AS held,
-       count(*) FILTER (verdict = 'unknown') AS unknown,
+       count(*) AS answers,
+       count(tasks) AS counted,
+       count(*) FILTER (in_dispute) AS disputed,
+       count(*) FILTER (tasks IS NULL AND NOT in_dispute) AS unfilled,
        sum(extra)::BIGINT AS extra_tasks,
-       (sum(cents)::BIGINT * 0.01)::DECIMAL(20, 2) AS pay,
-       (sum(if(agreed IS NULL, cents, 0))::BIGINT * 0.01)::DECIMAL(20, 2) AS standard_pay
-FROM priced
+       sum(if(rate IS NULL, extra, 0))::BIGINT AS unrated_tasks,
+       coalesce(sum(extra * rate), 0)::BIGINT AS pay_cents
+FROM extras
 GROUP BY 1, 2

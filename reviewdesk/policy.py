@@ -1,8 +1,7 @@
-"""Business rules that a team adjusts: cutoff dates, review shares, links and pay rates."""
+"""Business rules that a team adjusts: cutoff dates, review shares, the keyword and links."""
 
 from dataclasses import dataclass
 from datetime import date, datetime
-from decimal import Decimal
 
 # The service works at UTC+3, so its day turns at 21:00 UTC.
 UTC_OFFSET_HOURS = 3
@@ -91,20 +90,3 @@ class LinkPrefixes:
         ("chat", "https://chat.example/"),
         ("app", "https://cms.example/sessions?user="),
     )
-
-
-@dataclass(frozen=True)
-class PayRates:
-    """Pay per task beyond the first, by the answer's review label, where no rate was agreed."""
-
-    checked_rate: Decimal = Decimal("30.00")
-    edited_rate: Decimal = Decimal("15.00")
-    unchecked_rate: Decimal = Decimal("25.00")
-
-    # If set, a larger hand-written count is taken for a typing error and held back.
-    max_tasks: int | None = None
-
-    def __post_init__(self) -> None:
-        lowest = min(self.checked_rate, self.edited_rate, self.unchecked_rate)
-        _require(lowest >= 0, "rates must not be negative")
-        _require(self.max_tasks is None or self.max_tasks > 0, "max_tasks must be positive")

@@ -3,12 +3,12 @@
 import csv
 import json
 from datetime import date
-from decimal import Decimal
 
 import pytest
 
-from reviewdesk import LinkPrefixes, NoteSearch, PayRates
+from reviewdesk import LinkPrefixes, NoteSearch
 from reviewdesk.plans import notes, payroll
+from reviewdesk.sources.versions import read_published
 from tests.support import account, assert_same_rows, assessment, at, question, rows_of, status
 
 LINKS = LinkPrefixes(question_prefix="q/", channel_prefixes=(("chat", "chat/"),))
@@ -67,17 +67,19 @@ def test_a_sheet_exported_twice_is_filled_in_and_paid_where_it_lies(spark, two_a
         filled = line | {"count": "4", "created_at": line["created_at"].split(".")[0]}
         csv.writer(saved).writerows([filled.keys(), filled.values()])
     pay = payroll.multi_task_payroll(spark, two_at_once, str(folder))
-    assert rows_of(pay, "assignee", "counted", "pay") == [("ann", 1, Decimal(3 * 30))]
+    assert rows_of(pay, "assignee", "counted", "extra_tasks") == [("ann", 1, 3)]
 
 
-def test_shortened_times_tell_answers_apart_and_agreed_rates_apply(spark, make_tables):
+def test_shortened_times_go_to_the_earliest_answer_and_agreed_rates_apply(spark, make_tables):
     answers = {"ann": "10:00:01.7", "bob": "10:00:40.2", "eve": "11:00:00.1", "joe": "12:30:59.9"}
     lines = [
         ("q/busy", "10:00:01", "2"),
-        ("q/busy", "10:00", "9"),
-        ("q/busy ", "14:00", "103"),
+        ("q/busy", "10:00", "02"),
+        ("q/busy ", "11:00:00.1", "103"),
+        ("q/busy", "14:00", "9"),
         ("q/busy", None, "9"),
-        ("q/sole", None, "03"),
+        ("q/sole", "12:30", "3"),
+        ("q/sole", "12:31", "9"),
     ]
     rates = [("ann", "09:00", 100), ("ann", "10:00:01.7", 250), ("ann", "10:01", 900)]
     rates += [("eve", "08:00", 10), ("eve", "08:00", 20), ("eve", "09:00", None), ("joe", None, 1)]
@@ -98,20 +100,15 @@ def test_shortened_times_tell_answers_apart_and_agreed_rates_apply(spark, make_t
         ],
     )
     march = date(2022, 3, 1)
-    assert_same_rows(
-        rows_of(payroll.multi_task_payroll(spark, folder, links=LINKS)),
-        [
-            ("ann", march, 1, 0, 0, 0, 1, Decimal("2.50"), 0),
-            ("bob", march, 0, 1, 0, 0, 0, 0, 0),
-            ("eve", march, 1, 0, 0, 0, 102, Decimal("20.40"), 0),
-            ("joe", march, 1, 0, 0, 0, 2, 50, 50),
-            (None, march, 0, 0, 0, 1, 0, 0, 0),
-            (None, None, 0, 0, 0, 1, 0, 0, 0),
-        ],
-    )
+    assert sorted(rows_of(payroll.multi_task_payroll(spark, folder, links=LINKS))) == [
+        ("ann", march, 1, 1, 0, 0, 1, 0, 250),
+        ("bob", march, 1, 0, 0, 1, 0, 0, 0),
+        ("eve", march, 1, 1, 0, 0, 102, 0, 2040),
+        ("joe", march, 1, 1, 0, 0, 2, 2, 0),
+    ]
 
 
-def test_only_plausible_agreed_counts_of_issued_answers_are_paid(spark, make_tables, tmp_path):
+def test_only_readable_agreed_counts_of_issued_answers_are_paid(spark, make_tables, tmp_path):
     entries = {
         "checked": ((100, 100), [" 3 ", "3", ""]),
         "edited": ((90, 100), ["2"]),
@@ -120,7 +117,7 @@ def test_only_plausible_agreed_counts_of_issued_answers_are_paid(spark, make_tab
         "blank": ((100, 100), [" "]),
         "not returned": ((100, 100), []),
         "in words": ((100, 100), ["two"]),
-        "too large": ((100, 100), ["300"]),
+        "too large": ((100, 100), ["30000"]),
         "disputed": ((100, 100), ["2", "5"]),
     }
     times = {name: f"2022-03-10 10:0{minute}:00.000001" for minute, name in enumerate(entries)}
@@ -139,13 +136,19 @@ def test_only_plausible_agreed_counts_of_issued_answers_are_paid(spark, make_tab
         for time, link, count in lines:
             sheet.writerow([time, link, "eve", "many,\nreally", count, "-", "", "", "checked"])
 
-    settings = {"links": LINKS, "rates": PayRates(max_tasks=50)}
-    pay = payroll.multi_task_payroll(spark, folder, str(returned), **settings).drop("standard_pay")
-    assert pay.columns[2:] == ["counted", "unfilled", "held", "unknown", "extra_tasks", "pay"]
-    assert_same_rows(
-        rows_of(pay),
-        [
-            ("ann", date(2022, 3, 1), 4, 2, 3, 0, 6, Decimal(2 * 30 + 1 * 15 + 3 * 25)),
-            (None, date(2022, 3, 1), 0, 0, 0, 1, 0, Decimal(0)),
-        ],
-    )
+    pay = payroll.multi_task_payroll(spark, folder, str(returned), links=LINKS)
+    assert pay.columns[2:7] == ["answers", "counted", "disputed", "unfilled", "extra_tasks"]
+    assert rows_of(pay) == [("ann", date(2022, 3, 1), 9, 4, 1, 4, 6, 6, 0)]
+
+    settings = {"links": LINKS, "quarantine_dir": str(tmp_path / "corrections")}
+    checked = payroll.filled_sheet_reconciliation(spark, folder, str(returned), **settings)
+    assert checked.count() == len(lines) + 1
+    assert sorted(rows_of(read_published(spark, tmp_path / "corrections"), "verdict", "link")) == [
+        ("blank", "q/blank"),
+        ("blank", "q/checked"),
+        *[("disputed", "q/disputed")] * 2,
+        ("missing", "q/not returned"),
+        ("unmatched", "q/never issued"),
+        ("unreadable", "q/in words"),
+        ("unreadable", "q/too large"),
+    ]

@@ -1,11 +1,13 @@
-"""Looking up an end user's history."""
+"""Looking up an end user's history, and following new users through the weeks."""
+
+from datetime import date
 
 import pytest
 
 from reviewdesk import LinkPrefixes
-from reviewdesk.plans import loading, users
+from reviewdesk.plans import audience, loading, users
 from reviewdesk.plans.lookups.questions import waiting_line
-from tests.support import final_plan, question, rating, rows_of
+from tests.support import final_plan, question, rating, rows_of, status
 
 # A made-up id that would break a query built by pasting text together.
 USER = "o'neil' OR '1'='1"
@@ -54,3 +56,27 @@ def test_a_stored_history_is_looked_up_in_one_shard(spark, folder, tmp_path):
     found = users.look_up_history(spark, table_dir, USER)
     assert rows_of(found) == rows_of(users.user_history(spark, folder, USER))
     assert "PartitionFilters: [isnotnull(shard" in final_plan(found)
+
+
+def test_retention_goes_by_the_first_question_and_skips_weeks_without_any(spark, make_tables):
+    asked = [
+        ("a2", "2022-03-06 20:59", "ann"),
+        ("a1", "2022-03-06 20:59", "ann"),
+        ("a3", "2022-03-06 21:00", "ann"),
+        ("b1", "2022-03-01", "bob"),
+        ("e1", "2022-03-22", "eve"),
+        ("undated", None, "eve"),
+        ("nameless", "2022-03-15", None),
+    ]
+    folder = make_tables(
+        questions=[question(q, time, user_id_external=user) for q, time, user in asked],
+        statuses=[status(q, "zoe", None) for q in ("a1", "a2", "b1", "b1", "undated")],
+        feedback=[rating(q, None, comment_group="Too late") for q in ("a1", "b1", "e1")],
+    )
+    first, second, fourth = date(2022, 2, 28), date(2022, 3, 7), date(2022, 3, 21)
+    assert sorted(rows_of(audience.asker_retention(spark, folder))) == [
+        (first, "complained", first, 2, 2, 3, 1.0),
+        (first, "complained", second, 2, 1, 1, 0.5),
+        (first, "complained", fourth, 2, 0, 0, 0.0),
+        (fourth, "unanswered", fourth, 1, 1, 1, 1.0),
+    ]
