@@ -4,43 +4,48 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lo
 item of the ``benchmark`` (``item_id``, ``text``) gives a window for every ``window`` consecutive
 words; a shorter item is one window, and one without words gives none.
 
-The windows' hashes are broadcast as a sorted set. Each document's own windows are hashed and
-looked up, and every hit is verified word by word. The corpus is never shuffled. A benchmark
-over ``max_index_bytes`` is indexed in several parts, with a pass over the corpus for each.
+Spark enters the windows' hashes into a set of bits, and only that is broadcast. One pass over
+the corpus looks each document's own windows up in it, and the few that pass are verified by a
+join on their words. The set takes eight bytes a window and never more than ``max_index_bytes``:
+a larger benchmark sends more false alarms to the join, and changes nothing else. No text is
+copied or shuffled.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import repeat
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
+from reviewdesk.llm.batches import byte_slices, map_texts
 from reviewdesk.llm.columns import text_bytes
+from reviewdesk.llm.spans import merged_spans
+from reviewdesk.llm.splits import PLACE, attach, with_places
+from reviewdesk.llm.words import Words, mixed, window_hashes
+from reviewdesk.operators.joins import skew_join
 from reviewdesk.sources.scratch import materialize
 
 # Lower-cases A-Z, and turns all other ASCII characters but a-z and 0-9 into spaces.
 _NORMALISED = re.sub(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]", b" ", bytes(range(256)).lower())
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+INDEX_BYTES = 128 << 20
 
-_SPAN = pa.struct({"first_word": pa.int64(), "n_words": pa.int64()})
-_FINDING = pa.struct(
-    {
-        "n_words": pa.int64(),
-        "spans": pa.list_(_SPAN),
-        "item_ids": pa.list_(pa.string()),
-        "remainder": pa.binary(),
-    }
-)
+# A hash sets this many bits, all in the 64-bit cell that its own upper bits choose.
+_BITS_PER_HASH = 4
+_CELL_SHIFT = 6 * _BITS_PER_HASH
+
+_SLICE_BYTES = 1 << 20
+
+_SUSPECT = pa.struct({"words": pa.binary(), "length": pa.int32(), "starts": pa.list_(pa.int64())})
+_SCANNED = pa.struct({"n_words": pa.int64(), "suspects": pa.list_(_SUSPECT)})
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_index_bytes: int = 16 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_index_bytes: int = INDEX_BYTES
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, the ``n_hit`` words inside windows, and what was hit.
 
@@ -48,166 +53,147 @@ def find_contamination(
     ``item_ids`` the distinct ids of the items found, as sorted strings. An item without an id
     hits words like any other but is not listed.
     """
-    found = _scan(docs.select("doc_id", "text"), benchmark, window, max_index_bytes)
-    return found.selectExpr(
-        "doc.doc_id",
-        "found.n_words",
-        "aggregate(found.spans, 0L, (total, span) -> total + span.n_words) AS n_hit",
-        "found.spans",
-        "found.item_ids",
+    windows = benchmark_windows(benchmark, window)
+    scanned = _scan(with_places(docs.select("doc_id", "text")), windows, max_index_bytes)
+    runs = "transform(spans, s -> struct(s.start AS first_word, s.end - s.start AS n_words))"
+    return (
+        attach(scanned.drop("suspects"), _findings(scanned, windows))
+        .withColumn("spans", F.expr(f"coalesce({runs}, array())"))
+        .selectExpr(
+            "doc_id",
+            "n_words",
+            "aggregate(spans, 0L, (total, span) -> total + span.n_words) AS n_hit",
+            "spans",
+            "coalesce(item_ids, array()) AS item_ids",
+        )
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_index_bytes: int = 16 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_index_bytes: int = INDEX_BYTES
 ) -> DataFrame:
     """The rows of ``docs`` in which no window occurs; all of them if the benchmark is empty."""
-    found = _scan(docs, benchmark, window, max_index_bytes)
-    return found.where("size(found.spans) = 0").select("doc.*")
+    placed, windows = with_places(docs), benchmark_windows(benchmark, window)
+    suspects = _scan(placed, windows, max_index_bytes).selectExpr(*PLACE, "inline(suspects)")
+    hits = skew_join(suspects, windows.select("words").distinct(), ["words"], "left_semi")
+    marks = hits.selectExpr(*PLACE, "true AS hit").distinct()
+    return attach(placed, marks).where("hit IS NULL").select("doc.*")
 
 
 def cut_contaminated_spans(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_index_bytes: int = 16 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, max_index_bytes: int = INDEX_BYTES
 ) -> DataFrame:
     """``docs`` without each span, from its first word to its last. A null text stays null."""
-    text = F.coalesce(F.col("found.remainder").cast("string"), "doc.text")
+    placed, windows = with_places(docs), benchmark_windows(benchmark, window)
+    spans = _findings(_scan(placed, windows, max_index_bytes), windows).drop("item_ids")
+    to_cut = F.when(F.isnotnull("spans"), text_bytes("doc.text"))
+    remainder = F.arrow_udf(_remainders, "binary")(to_cut, "spans")
+    text = F.coalesce(remainder.cast("string"), "doc.text")
+    edited = attach(placed, spans).select(F.col("doc").withField("text", text).alias("doc"))
+    return edited.select("doc.*")
+
+
+def benchmark_windows(benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """Stored: the ``item_id``, ``words``, ``length``, ``hash`` and ``bits`` of every window."""
+    if window < 1:
+        raise ValueError("a window needs at least one word")
+
+    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for items in (b[rows] for b in batches for rows in byte_slices(b["body"], _SLICE_BYTES)):
+            words = Words.of(items["body"], _NORMALISED)
+            sizes, remaining = np.diff(words.offsets), words.remaining()
+            owners = np.repeat(np.arange(len(sizes)), sizes)
+            lengths = np.minimum(sizes, window)[owners]
+            for length, hashes in window_hashes(words.hashes(), window):
+                starts = np.flatnonzero((lengths == length) & (remaining >= length))
+                codes = mixed(hashes[starts])
+                yield pa.record_batch(
+                    {
+                        "item_id": items["item_id"].take(owners[starts]),
+                        "words": pa.array(_spelled(words, starts, length), pa.binary()),
+                        "length": np.full(len(starts), length, np.int32),
+                        "hash": codes.view(np.int64),
+                        "bits": _bits(codes).view(np.int64),
+                    }
+                )
+
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("body"))
+    schema = "item_id string, words binary, length int, hash long, bits long"
+    return materialize(items.mapInArrow(windows_of, schema), "benchmark-windows")
+
+
+def hash_set(windows: DataFrame, max_bytes: int = INDEX_BYTES) -> tuple[np.ndarray, set[int]]:
+    """The cells, of ``max_bytes`` at most, with the bits of all windows; and their lengths."""
+    sizes = windows.groupBy("length").count().toArrow()
+    cells = np.zeros(max(1, min(sum(sizes["count"].to_pylist()), max_bytes // 8)), np.int64)
+    cell = F.shiftrightunsigned("hash", _CELL_SHIFT) % len(cells)
+    filled = windows.groupBy(cell.alias("cell")).agg(F.bit_or("bits").alias("bits")).toArrow()
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return cells.view(np.uint64), set(sizes["length"].to_pylist())
+
+
+def _bits(codes: np.ndarray) -> np.ndarray:
+    return np.bitwise_or.reduce([1 << (codes >> 6 * each & 63) for each in range(_BITS_PER_HASH)])
+
+
+def _spelled(words: Words, starts: np.ndarray, length: int) -> Iterator[bytes]:
+    for start, stop in zip(words.starts[starts], words.stops[starts + length - 1]):
+        yield b" ".join(words.spelling[start:stop].split())
+
+
+def _scan(placed: DataFrame, windows: DataFrame, max_index_bytes: int) -> DataFrame:
+    """Stored, per place: ``doc_id``, ``n_words`` and the distinct ``suspects`` of the hash set."""
+    shipped = placed.sparkSession.sparkContext.broadcast(hash_set(windows, max_index_bytes))
+    scanned = map_texts(
+        text_bytes("doc.text"), lambda: partial(_probe, *shipped.value), _SCANNED, _SLICE_BYTES
+    )
+    rows = placed.select(*PLACE, "doc.doc_id", scanned.alias("scanned"))
+    return materialize(rows.select(*PLACE, "doc_id", "scanned.*"), "suspect-windows")
+
+
+def _probe(cells: np.ndarray, lengths: set[int], bodies: pa.Array) -> pa.Array:
+    words = Words.of(bodies, _NORMALISED)
+    remaining, suspects = words.remaining(), [[] for _ in range(len(bodies))]
+    for length, hashes in window_hashes(words.hashes(), max(lengths, default=0)):
+        if length not in lengths:
+            continue
+        codes = mixed(hashes)
+        missing = _bits(codes) & ~cells[((codes >> _CELL_SHIFT) % len(cells)).view(np.int64)]
+        starts = np.flatnonzero((missing == 0) & (remaining[: len(codes)] >= length))
+        owners, found = np.searchsorted(words.offsets, starts, "right") - 1, defaultdict(list)
+        windows = zip(owners.tolist(), _spelled(words, starts, length))
+        for each, start in zip(windows, (starts - words.offsets[owners]).tolist()):
+            found[each].append(start)
+        for (owner, spelled), own_starts in found.items():
+            suspects[owner].append((spelled, length, own_starts))
+    columns = [pa.array(np.diff(words.offsets)), pa.array(suspects, pa.list_(_SUSPECT))]
+    return pa.StructArray.from_arrays(columns, fields=list(_SCANNED))
+
+
+def _findings(scanned: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each place with verified windows: the ``spans`` of words they cover, and their items."""
+
+    def span_from(start: Column) -> Column:
+        return F.struct(start.alias("start"), (start + F.col("length")).alias("end"))
+
+    owners = windows.groupBy("words").agg(F.collect_set("item_id").alias("item_ids"))
     return (
-        _scan(docs, benchmark, window, max_index_bytes)
-        .select(F.col("doc").withField("text", text).alias("doc"))
-        .select("doc.*")
+        skew_join(scanned.selectExpr(*PLACE, "inline(suspects)"), owners, ["words"], "inner")
+        .groupBy(*PLACE)
+        .agg(
+            F.flatten(F.collect_list(F.transform("starts", span_from))).alias("spans"),
+            F.expr("sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
+        )
+        .withColumn("spans", merged_spans("spans"))
     )
 
 
-@dataclass(frozen=True)
-class WindowIndex:
-    """The windows of some items, whose word numbers lie end to end in ``words``.
-
-    ``windows`` has, for each window length, the sorted hashes and where each window starts.
-    """
+def _remainders(bodies: pa.Array, spans: pa.Array) -> pa.Array:
+    def remainder(row: int) -> bytes:
+        words, body = Words.of(bodies[row : row + 1], _NORMALISED), bodies[row].as_py()
+        starts, ends = (side.to_numpy() for side in spans[row].values.flatten())
+        kept = zip([0, *words.stops[ends - 1]], [*words.starts[starts], len(body)])
+        return b"".join(body[start:stop] for start, stop in kept)
 
-    vocabulary: dict[bytes, int]
-    words: np.ndarray
-    item_ends: np.ndarray
-    item_ids: list[str | None]
-    windows: dict[int, tuple[np.ndarray, np.ndarray]]
-
-    @classmethod
-    def build(cls, item_ids: list[str | None], bodies: list[bytes], window: int) -> "WindowIndex":
-        """Index the given items. Word number 0 is left for words that no item has."""
-        vocabulary: dict[bytes, int] = {}
-        items = [
-            [vocabulary.setdefault(word, len(vocabulary) + 1) for word in _words(body)]
-            for body in bodies
-        ]
-        words = np.array([number for item in items for number in item], np.uint32)
-        sizes = np.array([len(item) for item in items], np.int64)
-        ends = np.cumsum(sizes)
-        lengths = np.repeat(np.minimum(sizes, window), sizes)
-        lengths[np.arange(len(words)) + lengths > np.repeat(ends, sizes)] = 0
-        windows = {}
-        for length, hashes in _window_hashes(words, window):
-            if (starts := np.flatnonzero(lengths == length)).size:
-                starts = starts[np.argsort(hashes[starts])]
-                windows[length] = hashes[starts], starts.astype(np.int32)
-        return cls(vocabulary, words, ends, item_ids, windows)
-
-    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, int, set[str | None]]]:
-        """Start and length of each verified window in a text, with the items of its first one."""
-        numbers = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint32, len(words))
-        verdicts: dict[bytes, bool] = {}
-        for length, hashes in _window_hashes(numbers, max(self.windows, default=0)):
-            if length not in self.windows:
-                continue
-            known, _ = self.windows[length]
-            suspected = known.take(np.searchsorted(known, hashes), mode="clip") == hashes
-            for start in np.flatnonzero(suspected).tolist():
-                content, owners = numbers[start : start + length], set()
-                if content.tobytes() not in verdicts:
-                    owners = self._owners(content, hashes[start])
-                    verdicts[content.tobytes()] = bool(owners)
-                if verdicts[content.tobytes()]:
-                    yield start, length, owners
-
-    def _owners(self, content: np.ndarray, code: np.uint64) -> set[str | None]:
-        known, starts = self.windows[len(content)]
-        starts = starts[np.searchsorted(known, code) : np.searchsorted(known, code, "right")]
-        equal = (self.words[starts[:, None] + np.arange(len(content))] == content).all(axis=1)
-        items = np.searchsorted(self.item_ends, starts[equal], "right")
-        return {self.item_ids[item] for item in items}
-
-
-def _words(body: bytes) -> list[bytes]:
-    return body.translate(_NORMALISED).split()
-
-
-def _window_hashes(numbers: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each length up to ``longest``, the hashes of all windows of that length."""
-    hashes = np.zeros(len(numbers) + 1, np.uint64)
-    for length in range(1, min(longest, len(numbers)) + 1):
-        hashes = hashes[:-1] * _MULTIPLIER + numbers[length - 1 :]
-        yield length, hashes
-
-
-def _indexes(benchmark: DataFrame, window: int, max_bytes: int) -> Iterator[WindowIndex]:
-    """Index the items in parts, each measured to hold at most ``max_bytes`` and one item more."""
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("body")).distinct()
-    size = F.octet_length("body") + F.octet_length(F.coalesce("item_id", F.lit("")))
-    n_parts = 1
-    while True:
-        part = F.pmod(F.xxhash64("item_id", "body"), F.lit(n_parts))
-        loads = items.groupBy(part).agg((F.sum(size) - F.max(size)).alias("load"))
-        heaviest = loads.agg(F.max("load")).first()[0] or 0
-        if heaviest <= max_bytes:
-            break
-        n_parts = n_parts * heaviest // max_bytes + 1
-    for number in range(n_parts):
-        held = items.where(part == number).toArrow()
-        yield WindowIndex.build(held["item_id"].to_pylist(), held["body"].to_pylist(), window)
-
-
-def _scan(docs: DataFrame, benchmark: DataFrame, window: int, max_index_bytes: int) -> DataFrame:
-    """Each row as the struct ``doc``, with what all parts of the benchmark ``found`` in it."""
-    nothing = F.lit(None).cast(from_arrow_type(_FINDING))
-    rows = docs.select(F.struct("*").alias("doc"), nothing.alias("found"))
-    for number, index in enumerate(_indexes(benchmark, window, max_index_bytes)):
-        if number:
-            rows = materialize(rows, "partly-scanned")
-        rows = rows.withColumn("found", _findings(rows, index))
-    return rows
-
-
-def _findings(rows: DataFrame, index: WindowIndex) -> Column:
-    shipped = rows.sparkSession.sparkContext.broadcast(vars(index))
-
-    @F.arrow_udf(from_arrow_type(_FINDING))
-    def extend(bodies: pa.Array, earlier: pa.Array) -> pa.Array:
-        local = WindowIndex(**shipped.value)
-        pairs = zip(bodies, earlier.to_pylist())
-        return pa.array([_inspect(local, body.as_py(), found) for body, found in pairs], _FINDING)
-
-    return extend(F.coalesce("doc.text", F.lit("")).cast("binary"), F.col("found"))
-
-
-def _inspect(index: WindowIndex, body: bytes, earlier: dict | None) -> tuple:
-    """A text's finding: what this index hits, together with what earlier parts did."""
-    words = _words(body)
-    hit, item_ids = np.zeros(len(words), bool), set()
-    if earlier:
-        item_ids.update(earlier["item_ids"])
-        for span in earlier["spans"]:
-            hit[span["first_word"] :][: span["n_words"]] = True
-    for start, length, owners in index.occurrences(words):
-        hit[start : start + length] = True
-        item_ids |= owners
-    if not hit.any():
-        return len(words), [], [], None
-    firsts, stops = _runs(hit)
-    word_starts, word_stops = _runs(np.frombuffer(body.translate(_NORMALISED), np.uint8) != 0x20)
-    kept = zip([0, *word_stops[stops - 1]], [*word_starts[firsts], len(body)])
-    remainder = b"".join(body[start:stop] for start, stop in kept)
-    return len(words), list(zip(firsts, stops - firsts)), sorted(item_ids - {None}), remainder
-
-
-def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
-    return edges[::2], edges[1::2]
+    rows = enumerate(bodies.is_valid().to_pylist())
+    return pa.array([remainder(row) if is_hit else None for row, is_hit in rows], pa.binary())

@@ -21,13 +21,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reviewdesk.llm.batches import expand_texts, map_texts, small_batches
 from reviewdesk.llm.block_ranking import BlockStrings, beside_ranks
 from reviewdesk.llm.columns import let, text_bytes
 from reviewdesk.llm.difference_cover import rank_suffixes, sampling_period
 from reviewdesk.llm.planes import unpack
+from reviewdesk.llm.spans import SPAN, merged_spans
 from reviewdesk.llm.splits import PLACE, attach, with_places
 from reviewdesk.llm.text_blocks import PARTS_PER_BLOCK, deal_into_blocks, origins_of
 from reviewdesk.llm.winnowing import covered_spans, suspect_windows
@@ -51,8 +52,7 @@ _CODE_BYTES, _CODE_BITS, _CODE_START = 4, 0x7F7F7F3F, 0x80
 _DIGEST = "unhex(sha2(body, 256)) AS digest"
 
 _STRETCH = pa.schema({"skipped": pa.int64(), "content": pa.binary()})
-_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
-_STRETCH_SPAN = pa.schema([pa.field("digest", pa.binary()), *_SPAN])
+_STRETCH_SPAN = pa.schema([pa.field("digest", pa.binary()), *SPAN])
 
 
 def dedup_substrings(docs: DataFrame, min_bytes: int = 400, block_size: int = 1 << 19) -> DataFrame:
@@ -123,7 +123,6 @@ def _with_spans(docs: DataFrame, body: Column, window: int, block_size: int) ->
         raise ValueError("a repeat cannot be empty")
     spark, placed = docs.sparkSession, with_places(docs)
     texts = placed.select(*PLACE, F.lit(0).alias("offset"), body.alias("body"))
-    merged = F.arrow_udf(_merge_spans, from_arrow_type(pa.list_(_SPAN)))
     with small_batches(spark), materialize_step(spark, "repeated-spans") as store:
         outlines = _outlines(texts).where(f"size >= {window}")
         with shuffles_sized_for(spark, outlines.agg(F.sum("size")).first()[0] or 0):
@@ -131,7 +130,7 @@ def _with_spans(docs: DataFrame, body: Column, window: int, block_size: int) ->
                 _repeated_spans(texts, outlines, window, block_size)
                 .groupBy(*PLACE)
                 .agg(F.expr("collect_set(struct(start, end)) AS spans"))
-                .withColumn("spans", merged("spans"))
+                .withColumn("spans", merged_spans("spans"))
             )
     return attach(placed, spans).withColumn("spans", F.coalesce("spans", F.array()))
 
@@ -247,19 +246,6 @@ def _covered_bytes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             yield pa.record_batch([digests.values.take(owners), start, end], schema=_STRETCH_SPAN)
 
 
-def _merge_spans(texts: pa.Array) -> pa.Array:
-    def merged(spans: list[dict]) -> list[tuple[int, int]]:
-        runs: list[tuple[int, int]] = []
-        for start, end in sorted((span["start"], span["end"]) for span in spans):
-            if runs and start <= runs[-1][1]:
-                runs[-1] = (runs[-1][0], max(runs[-1][1], end))
-            else:
-                runs.append((start, end))
-        return runs
-
-    return pa.array([merged(spans) for spans in texts.to_pylist()], pa.list_(_SPAN))
-
-
 def _without_spans(body: Column, whole_characters: bool) -> Column:
     """The bytes between the ``spans`` as a string, which is UTF-8 only with whole characters."""
     starts = F.array_prepend(F.col("spans.end"), F.lit(0))

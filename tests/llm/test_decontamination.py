@@ -1,8 +1,8 @@
 """Benchmark windows are found wherever they occur, and nowhere else."""
 
 import random
+import re
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -37,8 +37,28 @@ DOCS = [
 ]
 
 
+def brute_force(rows, items, window):
+    def words_of(text):
+        return re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
+
+    owners = {}
+    for item_id, text in items:
+        words = words_of(text)
+        for start in range(max(len(words) - window + 1, bool(words))):
+            owners.setdefault(tuple(words[start : start + window]), set()).add(item_id)
+    for doc_id, text in rows:
+        words, found = words_of(text), set()
+        hit = bytearray(len(words))
+        for start in range(len(words)):
+            for stop in range(start + 1, min(start + window, len(words)) + 1):
+                if own := owners.get(tuple(words[start:stop])):
+                    hit[start:stop], found = b"x" * (stop - start), found | own
+        spans = tuple((run.start(), len(run[0])) for run in re.finditer(b"x+", hit))
+        yield doc_id, len(words), hit.count(b"x"), spans, tuple(sorted(map(str, found - {None})))
+
+
 @pytest.mark.parametrize("max_index_bytes", [1 << 20, 25])
-def test_worked_by_hand_with_one_index_or_several(make_docs, max_index_bytes):
+def test_worked_by_hand_with_a_roomy_or_a_crowded_index(make_docs, max_index_bytes):
     found = decontamination.find_contamination(
         make_docs(DOCS), make_docs(ITEMS + ITEMS, ITEM), max_index_bytes=max_index_bytes
     )
@@ -56,10 +76,18 @@ def test_spans_are_cut_out(make_docs):
     assert_documents(edited, [(1, "x () y.  z"), DOCS[1], (3, " one"), (4, None)])
 
 
-def test_a_hash_hit_on_other_words_is_rejected(monkeypatch):
-    monkeypatch.setattr(decontamination, "_MULTIPLIER", np.uint64(1))
-    index = decontamination.WindowIndex.build(["1", "2"], [b"a b c", b"b a c"], window=10)
-    assert list(index.occurrences(b"c b a b c".split())) == [(2, 3, {"1"})]
+def test_a_benchmark_that_sets_every_bit_is_still_verified_word_by_word(make_docs):
+    items = [*ITEMS, *((n, prose(f"item {n}", 2 + n % 40)) for n in range(20, 300))]
+    items += [(300, prose("shared", 30)), (301, "ab ab"), (302, "a" * 3000)]
+    benchmark = make_docs(items, ITEM)
+    cells, _ = decontamination.hash_set(decontamination.benchmark_windows(benchmark), 64)
+    assert cells.tobytes() == b"\xff" * 64
+    docs = with_clashing_columns(make_docs(odd_documents()))
+    found = decontamination.find_contamination(docs, benchmark, window=3, max_index_bytes=64)
+    assert_same_rows(
+        [(*counts, tuple(spans), tuple(ids)) for *counts, spans, ids in rows_of(found)],
+        list(brute_force(odd_documents(), items, 3)),
+    )
 
 
 def test_odd_rows_with_a_passage_are_dropped(odd_docs, make_docs):
