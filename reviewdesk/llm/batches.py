@@ -42,8 +42,12 @@ def map_texts(
     prepare: Callable[[], Callable[[pa.Array], pa.Array | pa.ChunkedArray]],
     result: pa.DataType,
     slice_bytes: int = SLICE_BYTES,
+    just_once: bool = False,
 ) -> Column:
-    """One value per text. Each task calls ``prepare`` once, for the function that it applies."""
+    """One value per text. Each task calls ``prepare`` once, for the function that it applies.
+
+    ``just_once`` keeps Spark from computing the values a second time for a filter on them.
+    """
 
     @F.arrow_udf(from_arrow_type(result))
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -56,7 +60,7 @@ def map_texts(
                 # Workers are reused, and would otherwise each keep the most they ever needed.
                 pa.default_memory_pool().release_unused()
 
-    return mapped(bodies)
+    return (mapped.asNondeterministic() if just_once else mapped)(bodies)
 
 
 def expand_texts(

@@ -3,13 +3,16 @@
 This is the HeLI method (Jauhiainen, Lindén and Jauhiainen, 2016). A word that training saw
 costs its negative log frequency in each language. An unseen word costs the mean of its known
 n-grams of the greatest length at which it has any. The language of least total cost wins.
+
+Texts of any length are scored whole, in memory that is proportional to the longest.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,31 +20,39 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewdesk.llm.batches import map_texts, run_sums
+from reviewdesk.llm.batches import map_texts, run_borders, run_sums
 from reviewdesk.llm.columns import whole_text
+from reviewdesk.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
-# More labels than this are refused: the model holds a cost per feature and language.
+# More labels than this are refused: every text gets a score in each.
 MAX_LANGUAGES = 1000
 
 # The cost, in decimal digits, of a feature that other languages have but this one lacks.
 _PENALTY = 7.0
 
+# What a model's entry takes beside the text of its feature.
+_ENTRY_BYTES = 24
+
 _PREDICTION = pa.struct({"lang": pa.string(), "score": pa.float64(), "n_words": pa.int64()})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``costs[l, f]`` is the cost of ``features[f]`` in ``languages[l]``.
+    """A sparse table, with an entry for each feature and each language that has it.
 
+    The entries of ``features[f]`` start at ``offsets[f]``. Each has the number of its language
+    in ``owners``, and in ``savings`` how much less than the penalty the feature costs there.
     A feature is an n-gram of a word with a space at both ends, or a whole word followed by
     ``=``. Languages come most frequent first, which settles ties.
     """
 
     languages: list[str]
     features: pa.Array
-    costs: np.ndarray
+    offsets: np.ndarray
+    owners: np.ndarray
+    savings: np.ndarray
     max_gram: int
 
 
@@ -50,12 +61,16 @@ def train(
     rows_per_language: int = 2000,
     sample_bytes: int = 8 << 20,
     max_gram: int = 5,
+    model_bytes: int = 64 << 20,
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
-    The model is fitted on a bounded sample of distinct whole texts, drawn by their hashes.
-    Each language gives at most ``rows_per_language``, and stops with the text that fills its
-    equal share of ``sample_bytes``. Every word and n-gram of the sample is kept.
+    The model is fitted on a bounded sample of distinct texts, drawn by their hashes. Each
+    language gives at most ``rows_per_language``, and its equal share of ``sample_bytes``. The
+    text that overflows the share gives words from all over it, as many as fit.
+
+    The model is measured before it is collected. Beyond ``model_bytes``, which a sample of
+    prose stays far below, the least count that a feature needs is doubled until it fits.
     """
     usable = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -70,22 +85,23 @@ def train(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     languages = [size.lang for size in sizes]
-    share = sample_bytes // max(1, len(sizes))
     counts = (
-        _sample(usable, dict(sizes), rows_per_language, share)
+        _sample(usable, dict(sizes), rows_per_language, sample_bytes // max(1, len(sizes)))
         .mapInArrow(partial(_count_features, max_gram), "lang string, feature string, count long")
         .groupBy("lang", "feature")
         .agg(F.sum("count").alias("count"))
-        .withColumn("kind", F.expr("if(endswith(feature, '='), 0, length(feature))"))
-        .toArrow()
     )
-    language = pc.index_in(counts["lang"], pa.array(languages, pa.string())).to_numpy()
-    features = counts["feature"].combine_chunks().dictionary_encode()
-    count, table = counts["count"].to_numpy(), language * (max_gram + 1) + counts["kind"].to_numpy()
-    costs = np.full((len(languages), len(features.dictionary)), _PENALTY, np.float32)
-    frequency = count / np.bincount(table, count)[table]
-    costs[language, features.indices.to_numpy()] = np.minimum(-np.log10(frequency), _PENALTY)
-    return LanguageModel(languages, features.dictionary, costs, max_gram)
+    with scratch_scope(labelled.sparkSession):
+        entries = _fitting_entries(materialize(counts, "features"), model_bytes).sort_by("feature")
+    features = entries["feature"].combine_chunks().dictionary_encode()
+    return LanguageModel(
+        languages,
+        features.dictionary,
+        run_borders(features.indices.to_numpy()),
+        pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy(),
+        np.maximum(_PENALTY + np.log10(entries["frequency"].to_numpy()), 0),
+        max_gram,
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -101,18 +117,33 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that have a letter and reach ``min_score`` in some language.
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    wanted: Collection[str] | None = None,
+    into: str | None = None,
+) -> DataFrame:
+    """The rows that have a letter and reach ``min_score`` in some language, or a ``wanted`` one.
 
-    A model that has learned no language cannot judge, and rejects only texts without letters.
+    If ``into`` names a column, new or not, it gets the language. A model that has learned none
+    cannot judge, and rejects only texts without letters.
     """
-    found = _prediction(docs.sparkSession, model)
-    least = min_score if model.languages else 0.0
-    return docs.where((found["n_words"] > 0) & (found["score"] >= least))
+    found = _prediction(docs.sparkSession, model).alias("found")
+    rows = docs.select(F.struct("*").alias("doc"), found).select("doc", "found.*")
+    rows = rows.where(f"n_words > 0 AND score >= {min_score if model.languages else 0}")
+    if wanted is not None:
+        rows = rows.where(F.col("lang").isin(*wanted))
+    if into is not None:
+        rows = rows.withColumn("doc", F.col("doc").withField(into, F.col("lang")))
+    return rows.select("doc.*")
 
 
 def _sample(usable: DataFrame, n_texts: dict[str, int], max_rows: int, max_bytes: int) -> DataFrame:
-    """Each language's first texts by draw. Thinning first keeps the window's groups small."""
+    """Each language's first texts by draw, with the bytes of ``room`` that are left for each.
+
+    Thinning first keeps the window's groups small.
+    """
     rates = chain.from_iterable((lang, 2 * max_rows / count) for lang, count in n_texts.items())
     rate = F.create_map(*map(F.lit, rates)).cast("map<string, double>")[F.col("lang")]
     by_draw = Window.partitionBy("lang").orderBy("draw")
@@ -121,12 +152,26 @@ def _sample(usable: DataFrame, n_texts: dict[str, int], max_rows: int, max_bytes
         usable.where(F.col("draw") <= rate)
         .dropDuplicates(["lang", "draw"])
         .withColumn("number", F.row_number().over(by_draw))
-        .withColumn("before", F.sum(size).over(by_draw) - size)
-        .where(f"number <= {max_rows} AND before < {max_bytes}")
-        .select("lang", "text")
+        .withColumn("room", max_bytes - F.sum(size).over(by_draw) + size)
+        .where(f"number <= {max_rows} AND room > 0")
+        .select("lang", "text", "room")
     )
 
 
+def _fitting_entries(counts: DataFrame, max_bytes: int) -> pa.Table:
+    """``lang``, ``feature`` and its ``frequency`` among its kind, for the commonest that fit."""
+    kind = "if(endswith(feature, '='), 0, length(feature)) AS kind"
+    counts = counts.selectExpr("*", kind, "length(bin(count)) AS digits")
+    size = F.sum(F.octet_length("feature") + _ENTRY_BYTES)
+    sizes = dict(counts.groupBy("digits").agg(size).take(64))
+    while sum(sizes.values()) > max_bytes:
+        del sizes[min(sizes)]
+    # There is a total for each language and length of n-gram.
+    totals = F.broadcast(counts.groupBy("lang", "kind").agg(F.sum("count").alias("total")))
+    kept = counts.where(F.col("digits").isin(list(sizes))).join(totals, ["lang", "kind"])
+    return kept.selectExpr("lang", "feature", "count / total AS frequency").toArrow()
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All lower-cased words, and the index of each text's first word followed by their number."""
     split = pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\pL\pM]+")
@@ -137,15 +182,26 @@ def _is_word(candidate: str) -> bool:
     return any(map(str.isalpha, candidate))
 
 
-def _grams(word: str, length: int) -> list[str]:
+def _grams(word: str, length: int) -> Iterator[str]:
     padded = f" {word} " if length > 1 else word
-    return [padded[start : start + length] for start in range(len(padded) - length + 1)]
+    return (padded[start : start + length] for start in range(len(padded) - length + 1))
+
+
+def _words_within(text: pa.Array, room: int) -> pa.Array:
+    """A text's words, or evenly spaced ones if all would take more bytes than ``room``."""
+    words, _ = _words(text)
+    sizes = pc.binary_length(words).to_numpy()
+    fitting = np.flatnonzero((sizes > 0) & (sizes <= room))
+    spaced = fitting[:: max(1, ceil(sizes[fitting].sum() / room))]
+    return words.take(spaced[np.cumsum(sizes[spaced]) <= room])
 
 
 def _count_features(max_gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
-            words, _ = _words(batch["text"].filter(pc.equal(batch["lang"], lang)))
+            own = batch.filter(pc.equal(batch["lang"], lang))
+            texts, rooms = own["text"], enumerate(own["room"].to_pylist())
+            words = pa.concat_arrays([_words_within(texts[n : n + 1], room) for n, room in rooms])
             counts = Counter()
             for word, count in zip(*(side.to_pylist() for side in words.value_counts().flatten())):
                 if _is_word(word):
@@ -169,7 +225,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
         places = {feature: place for place, feature in enumerate(local.features.to_pylist())}
         return partial(_predict, local, places)
 
-    return map_texts(whole_text(), prepare, _PREDICTION)
+    return map_texts(whole_text(), prepare, _PREDICTION, just_once=True)
 
 
 def _back_off(word: str, places: dict[str, int], max_gram: int) -> list[int]:
@@ -182,6 +238,14 @@ def _back_off(word: str, places: dict[str, int], max_gram: int) -> list[int]:
     return []
 
 
+def _savings_by_language(model: LanguageModel, features: np.ndarray) -> Iterator[np.ndarray]:
+    """For one language after the other, what each of these features saves in it."""
+    for language in range(len(model.languages)):
+        entries, savings = np.flatnonzero(model.owners == language), np.zeros(len(model.features))
+        savings[np.searchsorted(model.offsets, entries, "right") - 1] = model.savings[entries]
+        yield savings[features]
+
+
 def _predict(model: LanguageModel, places: dict[str, int], texts: pa.Array) -> pa.Array:
     words, offsets = _words(texts)
     words = words.dictionary_encode()
@@ -197,13 +261,13 @@ def _predict(model: LanguageModel, places: dict[str, int], texts: pa.Array) -> p
         evidence = [_back_off(word, places, model.max_gram) for word in distinct]
         sizes = np.array([len(each) for each in evidence], np.int64)
         flat, starts = np.fromiter(chain.from_iterable(evidence), np.int64), np.cumsum([0, *sizes])
-        weight = real / np.maximum(sizes, 1)
-        costs = np.stack([per_text(run_sums(row[flat], starts) * weight) for row in model.costs])
+        weight, by_language = real / np.maximum(sizes, 1), _savings_by_language(model, flat)
+        savings = np.stack([per_text(run_sums(each, starts) * weight) for each in by_language])
         # Words of one text are far from independent, so evidence grows with their square root.
-        margins = (costs - costs.min(axis=0)) / np.sqrt(np.maximum(n_words, 1))
+        margins = (savings.max(axis=0) - savings) / np.sqrt(np.maximum(n_words, 1))
         known_share = per_text(real * (sizes > 0)) / np.maximum(n_words, 1)
         score = known_share / (10.0**-margins).sum(axis=0)
-        winners = np.array(model.languages, object)[costs.argmin(axis=0)]
+        winners = np.array(model.languages, object)[savings.argmax(axis=0)]
         names = np.where(n_words > 0, winners, names)
     columns = [pa.array(names, pa.string()), pa.array(score), pa.array(n_words)]
     return pa.StructArray.from_arrays(columns, fields=list(_PREDICTION))

@@ -1,6 +1,13 @@
 """Known words decide first, n-grams stand in for unseen ones, and held-out texts come out right."""
 
+import random
+import string
 import zlib
+from collections import Counter
+from itertools import groupby
+from math import log10, sqrt
+from statistics import fmean
+from unicodedata import category
 
 import pyarrow as pa
 import pytest
@@ -16,18 +23,55 @@ from tests.llm.corpus import (
     table,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 
 LABELLED = DOCUMENT.append(pa.field("lang", pa.string()))
 
 
+# Two made-up languages. One word of the second is spelled like the first.
+TRAINING = [(n, prose(n, 60, ("ka", "to", "ri")), "kt") for n in range(6)]
+TRAINING += [(n, prose(n, 60, ("zub", "wex")) + " kakakakaka", "zw") for n in range(6, 9)]
+TRAINING += [(9, "qqq", None), (10, None, "none"), (11, "123", "digits")]
+
+
+def plain_predictions(rows, languages=("kt", "zw")):
+    def words_of(text):
+        lowered = (character.lower()[0] for character in text or "")
+        runs = groupby(lowered, lambda character: category(character)[0] in "LM")
+        runs = ("".join(run) for is_letter, run in runs if is_letter)
+        return [run for run in runs if any(map(str.isalpha, run))]
+
+    def levels(word):
+        grams = [[f" {word} "[i : i + n] for i in range(len(word) + 3 - n)] for n in (5, 4, 3, 2)]
+        return enumerate([[word], *grams, list(word)])
+
+    counts = {(lang, level): Counter() for lang in languages for level in range(6)}
+    for _, text, lang in TRAINING:
+        for level, features in (each for word in words_of(text) for each in levels(word)):
+            counts.get((lang, level), Counter()).update(features)
+
+    def cost(table, feature):
+        return min(7, -log10(table[feature] / table.total())) if feature in table else 7
+
+    def costs_of(word):
+        for level, features in levels(word):
+            tables = [counts[lang, level] for lang in languages]
+            if known := [each for each in features if any(each in table for table in tables)]:
+                return [fmean(cost(table, each) for each in known) for table in tables]
+
+    for doc_id, text in rows:
+        if not (words := words_of(text)):
+            yield doc_id, "und", 0.0
+            continue
+        known = [costs for costs in map(costs_of, words) if costs]
+        totals = [sum(costs[n] for costs in known) for n in range(len(languages))]
+        odds = sum(10 ** ((min(totals) - total) / sqrt(len(words))) for total in totals)
+        yield doc_id, languages[totals.index(min(totals))], len(known) / len(words) / odds
+
+
 @pytest.fixture(scope="module")
 def model(spark, tmp_path_factory):
-    # Two made-up languages. One word of the second is spelled like the first.
-    rows = [(n, prose(n, 60, ("ka", "to", "ri")), "kt") for n in range(6)]
-    rows += [(n, prose(n, 60, ("zub", "wex")) + " kakakakaka", "zw") for n in range(6, 9)]
-    rows += [(9, "qqq", None), (10, None, "none"), (11, "123", "digits")]
-    return language_id.train(table(spark, tmp_path_factory.mktemp("labelled"), rows, LABELLED))
+    return language_id.train(table(spark, tmp_path_factory.mktemp("labelled"), TRAINING, LABELLED))
 
 
 def test_worked_by_hand(model, make_docs):
@@ -49,9 +93,44 @@ def test_odd_rows_and_empty_table(model, odd_docs, no_docs):
     expected = [(n, not any(map(str.isalpha, text or ""))) for n, text in odd_documents()]
     assert_same_rows([(n, lang == "und") for n, lang, _ in found], expected)
     assert all(0 <= score <= 1 for _, _, score in found)
+    assert_same_rows(found, list(plain_predictions(odd_documents())))
     assert rows_of(language_id.identify_languages(no_docs, model)) == []
 
 
+def test_close_calls_and_ties_equal_the_plain_version(model, make_docs):
+    rows = [(n, prose(n, 1 + n % 5, ("ka", "to", "zub", "wex", "r", "q", "é"))) for n in range(300)]
+    found = rows_of(language_id.identify_languages(make_docs(rows), model))
+    assert any(0.5 < score < 0.9 for *_, score in found) and any(not score for *_, score in found)
+    assert_same_rows(found, list(plain_predictions(rows)))
+
+
+def test_wanted_languages_are_kept_and_written_to_a_column(model, make_docs):
+    docs = make_docs([(1, "kato ri", "zw"), (2, "zubwex", None), (3, "42", "zw")], LABELLED)
+    kept = language_id.keep_identified(docs, model, wanted=["zw"], into="lang")
+    assert rows_of(kept) == [(2, "zubwex", "zw")]
+    assert final_plan(kept).count("ArrowEvalPython") == 1
+
+
+def test_huge_texts_keep_within_the_sample_and_are_scored_whole(make_docs):
+    draw = random.Random(0)
+    unspaced = "".join(draw.choices(string.ascii_letters + string.digits, k=3_000_000))
+    rows = [(1, f"{unspaced}0{'é0' * 900_000}", "mixed"), (2, "ж" * 2_000_000 + " жж", "long")]
+    docs = make_docs(rows, LABELLED)
+    learned = language_id.train(docs, sample_bytes=1000)
+    words = [feature[:-1] for feature in learned.features.to_pylist() if feature.endswith("=")]
+    assert len("".join(words).encode()) <= 1000 and len(learned.features) <= 6000
+    assert {"é", "жж"} <= set(words)
+    found = rows_of(language_id.identify_languages(docs, learned), "doc_id", "lang_pred")
+    assert sorted(found) == [(1, "mixed"), (2, "long")]
+
+
+def test_a_model_that_is_too_large_loses_its_rarest_features(model, make_docs):
+    small = language_id.train(make_docs(TRAINING, LABELLED), model_bytes=3000)
+    arrays = (small.features, small.offsets, small.owners, small.savings)
+    assert 0 < sum(array.nbytes for array in arrays) <= 3000 < model.savings.nbytes * 3
+    assert {"k", "z"} <= set(small.features.to_pylist())
+
+
 def test_without_labels_only_texts_without_letters_go(odd_docs):
     untaught = language_id.train(odd_docs.withColumn("lang", F.lit(None)))
     expected = [row for row in odd_documents() if any(map(str.isalpha, row[1] or ""))]
