@@ -3,10 +3,13 @@
 The model is compiled once and broadcast, and nothing is shuffled. No piece spans the start
 of a word, so every path passes through the lexicon's start state there. A task therefore
 cuts its texts at those points and searches each distinct part once.
+
+A part of any length is searched in windows, with under 50 MB. Beyond that, a task needs about
+twenty times the bytes of its longest text, for the text, its ids and the decoded copy.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import starmap
 from os import PathLike
 
@@ -25,14 +28,17 @@ from reviewdesk.llm.sources import read_tokenizer
 # Texts are searched in slices of this size; larger ones repeat more of their words.
 _SLICE_BYTES = 32 << 20
 _TREE_BYTES = 1 << 18
+_WINDOW = 1 << 16
 
 _IDS = pa.list_(pa.int32())
 _ENCODING = pa.struct({"token_ids": _IDS, "round_trip": pa.bool_()})
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def encode_pieces(docs: DataFrame, model_path: str | PathLike) -> DataFrame:
-    """Per row: ``doc_id``, ``token_ids`` without begin or end marks, and ``round_trip``.
+def encode_pieces(
+    docs: DataFrame, model_path: str | PathLike, carried: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Per row: the ``carried`` columns, ``token_ids`` without begin or end marks, ``round_trip``.
 
     A null or empty text has no ids. ``round_trip`` says whether decoding the ids gives the
     text back; it is false where the normaliser loses something, such as a literal word mark.
@@ -50,7 +56,7 @@ def encode_pieces(docs: DataFrame, model_path: str | PathLike) -> DataFrame:
         return lambda bodies: pa.chunked_array(starmap(checked, _encode(machine, accepts, bodies)))
 
     encoding = map_texts(text_bytes(), prepare, _ENCODING, _SLICE_BYTES)
-    return docs.select("doc_id", encoding.alias("encoding")).select("doc_id", "encoding.*")
+    return docs.select(*carried, encoding.alias("_encoding")).select(*carried, "_encoding.*")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | PathLike) -> DataFrame:
@@ -78,12 +84,15 @@ def _encode(
 ) -> Iterator[tuple[pa.Array, pa.Array]]:
     """The texts a few at a time, with their ids."""
     distinct, groups = distinct_parts(bodies)
-    # A part that opens a text meets the normaliser in another state, so it is searched again.
+    # A part that opens a text meets the normaliser in another state, so it is searched apart.
     openings = [np.unique(first_parts)[:-1] for _, _, first_parts in groups]
     openers = np.unique(np.hstack([parts[at] for (_, parts, _), at in zip(groups, openings)]))
+    follows = np.zeros(len(distinct), bool)
+    for (_, parts, _), opening in zip(groups, openings):
+        follows[np.delete(parts, opening)] = True
     found = pa.concat_arrays(
         [
-            _search(machine, accepts, distinct, WORD),
+            _search(machine, accepts, pc.if_else(follows, distinct, b""), WORD),
             _search(machine, accepts, distinct.take(openers), START),
         ]
     )
@@ -100,8 +109,13 @@ def _search(machine: PieceTransducer, accepts: Callable, parts: pa.Array, state:
     ordered = parts.take(order).cast(pa.large_string())
     found = []
     for rows in byte_slices(ordered, _TREE_BYTES):
-        inputs = [machine.normalise(part, state) for part in ordered[rows].to_pylist()]
-        ids, offsets = machine.shortest_paths(inputs, accepts)
+        texts = ordered[rows].to_pylist()
+        if len(texts) == 1:
+            ids = np.concatenate([*machine.long_path(texts[0], state, accepts, _WINDOW)])
+            offsets = [0, len(ids)]
+        else:
+            inputs = [machine.normalise(text, state)[0] for text in texts]
+            ids, offsets = machine.shortest_paths(inputs, accepts)
         found.append(pa.ListArray.from_arrays(offsets, ids))
     return pa.chunked_array(found, _IDS).combine_chunks().take(pc.sort_indices(order))
 
@@ -114,7 +128,7 @@ def _decode(machine: PieceTransducer, ids: pa.Array) -> pa.Array:
     surfaces = machine.surfaces.take(numbers)
     bodies = pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces), b"")
     # A first word mark is the dummy prefix, unless the normaliser leaves leading spaces alone.
-    drops_mark = machine.normalise(" ", START) != WORD_MARK
+    drops_mark = machine.normalise(" ", START)[0] != WORD_MARK
     texts = []
     for body, start, stop in zip(bodies, offsets, offsets[1:]):
         spelling = (machine.pieces[n] for n in numbers[start:stop] if machine.surfaces[n].as_py())

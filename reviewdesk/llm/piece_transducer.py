@@ -10,12 +10,13 @@
    2023), so other pairs get infinite weight. Its arcs are worked out as they are met.
 
 Composing inputs with the cascade gives a lattice, whose shortest paths spell their encodings.
-Many inputs are composed at once, as a tree in which they share their prefixes.
+Many short inputs are composed at once, as a tree in which they share their prefixes. A long one
+is composed window by window, and its path is written out as far as all live paths agree.
 """
 
 import re
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -56,6 +57,7 @@ class PieceTransducer:
     merge_scores: dict[str, float]
     surfaces: pa.Array
     unknown_id: int
+    longest_piece: int
 
     @classmethod
     def compile(cls, serialized: bytes) -> "PieceTransducer":
@@ -82,10 +84,11 @@ class PieceTransducer:
             scores if trainer.model_type == trainer.BPE else {},
             pa.array(surfaces, pa.binary()),
             trainer.unk_id,
+            max(map(len, pieces)),
         )
 
-    def normalise(self, text: str, state: int) -> str:
-        """What the normaliser writes for a text, starting in ``state``."""
+    def normalise(self, text: str, state: int) -> tuple[str, int]:
+        """What the normaliser writes for a text, starting in ``state``, and where it ends."""
         written = []
         for number, word in enumerate(text.split(" ")):
             if number:
@@ -94,7 +97,7 @@ class PieceTransducer:
             if word:
                 state, marks = self.normaliser[state][False]
                 written.append(marks + word)
-        return "".join(written)
+        return "".join(written), state
 
     def pair_acceptor(self) -> Callable[[int, int], bool]:
         """Whether the acceptor has an arc from one label over another. It starts at the unknown."""
@@ -119,26 +122,37 @@ class PieceTransducer:
     def shortest_paths(
         self, inputs: Sequence[str], accepts: Callable[[int, int], bool]
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all normalised inputs end to end, and where each input's ids start.
-
-        A state of the lattice keeps only its lightest path. That loses nothing under the pair
-        acceptor either, which admits a single path for any prefix.
+        """The ids of all normalised inputs end to end, and where each input's ids start."""
+        tree, lattice = _PrefixTree.of(inputs), _Lattice(self.unknown_id, accepts)
+        lattice.extend(len(tree.ends), self._compose(tree))
+        return self._spell_bytes(*lattice.labels_to(tree.finals))
+
+    def long_path(
+        self, text: str, state: int, accepts: Callable[[int, int], bool], window: int
+    ) -> Iterator[np.ndarray]:
+        """The ids of one text, in runs, normalised and searched ``window`` characters at a time.
+
+        Only the states within a piece's length of the end can still be left. The path to the
+        last state that all their paths cross is final, so it is written out and forgotten. Where
+        a model's paths don't meet, the lattice keeps growing, by 16 bytes a character.
         """
-        tree = _PrefixTree.of(inputs)
-        distance = array("d", [0.0]) + array("d", [inf]) * len(tree.ends)
-        entered_by = array("i", [self.unknown_id]) * len(distance)
-        parent = array("i", [0]) * len(distance)
-        for arcs in self._compose(tree):
-            for source, target, label, weight in zip(*(field.tolist() for field in arcs)):
-                weight += distance[source]
-                if weight < distance[target] and accepts(entered_by[source], label):
-                    distance[target], entered_by[target], parent[target] = weight, label, source
-        states, offsets = _paths_to(tree.finals, np.asarray(parent))
-        return self._spell_bytes(np.asarray(entered_by)[states], offsets)
-
-    def _compose(self, tree: "_PrefixTree") -> Iterator[list[np.ndarray]]:
-        """Source, target, label and weight of the lattice's arcs, in the order of their targets."""
-        for first in range(0, len(tree.ends), _STATES_AT_ONCE):
+        lattice, recent = _Lattice(self.unknown_id, accepts), ""
+        for start in range(0, len(text), window):
+            fresh, state = self.normalise(text[start : start + window], state)
+            if not fresh:
+                continue
+            arcs = self._compose(_PrefixTree.of([recent + fresh]), known=len(recent))
+            lattice.extend(len(fresh), arcs, origin=lattice.last - len(recent))
+            agreed = lattice.meeting_point(self.longest_piece)
+            yield self._spell_bytes(*lattice.labels_to(np.array([agreed])))[0]
+            lattice.restart_at(agreed)
+            recent += fresh
+            recent = recent[len(recent) - min(self.longest_piece - 1, lattice.last) :]
+        yield self._spell_bytes(*lattice.labels_to(np.array([lattice.last])))[0]
+
+    def _compose(self, tree: "_PrefixTree", known: int = 0) -> Iterator[list[np.ndarray]]:
+        """Source, target, label and weight of the arcs to the states after ``known``, in order."""
+        for first in range(known, len(tree.ends), _STATES_AT_ONCE):
             at = tree.ends[first : first + _STATES_AT_ONCE]
             targets, states, found = tree.after[at], np.zeros(len(at), np.int64), []
             while len(at):
@@ -164,6 +178,55 @@ class PieceTransducer:
         return ids, np.append(0, np.cumsum(widths))[offsets]
 
 
+class _Lattice:
+    """The lightest path from state 0 to every other, as the arc by which it enters that state.
+
+    Keeping one path per state loses nothing under the pair acceptor either, which admits a
+    single path for any prefix.
+    """
+
+    def __init__(self, start_label: int, accepts: Callable[[int, int], bool]) -> None:
+        self._accepts = accepts
+        self._distance, self._entered_by = array("d", [0]), array("i", [start_label])
+        self._parent = array("i", [0])
+
+    @property
+    def last(self) -> int:
+        return len(self._parent) - 1
+
+    def extend(self, n_states: int, arcs: Iterable[list[np.ndarray]], origin: int = 0) -> None:
+        """Add states, and relax the arcs to them, whose ends are numbered from ``origin``."""
+        distance, entered_by, parent = self._distance, self._entered_by, self._parent
+        accepts = self._accepts
+        distance += array("d", [inf]) * n_states
+        entered_by += array("i", [0]) * n_states
+        parent += array("i", [0]) * n_states
+        for sources, targets, *rest in arcs:
+            fields = (field.tolist() for field in (sources + origin, targets + origin, *rest))
+            for source, target, label, weight in zip(*fields):
+                weight += distance[source]
+                if weight < distance[target] and accepts(entered_by[source], label):
+                    distance[target], entered_by[target], parent[target] = weight, label, source
+
+    def labels_to(self, finals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The labels of the paths to these states end to end, and where each path starts."""
+        states, offsets = _paths_to(finals, np.asarray(self._parent))
+        return np.asarray(self._entered_by)[states], offsets
+
+    def meeting_point(self, n_live: int) -> int:
+        """The last state that lies on the paths to all the last ``n_live`` that are reached."""
+        live = {state for state in range(self.last + 1)[-n_live:] if self._distance[state] < inf}
+        while len(live) > 1:
+            furthest = max(live)
+            live = live - {furthest} | {self._parent[furthest]}
+        return live.pop()
+
+    def restart_at(self, state: int) -> None:
+        """Forget all states before this one, which becomes state 0."""
+        del self._distance[:state], self._entered_by[:state]
+        self._parent = array("i", (max(parent - state, 0) for parent in self._parent[state:]))
+
+
 @dataclass(frozen=True)
 class _PrefixTree:
     """An acceptor of some inputs, each of which shares its prefix with the one before it.

@@ -1,8 +1,11 @@
 """The transducer's shortest paths are the ids that the sentencepiece library gives."""
 
 import random
+import tracemalloc
+from base64 import b64encode
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -10,7 +13,7 @@ from sentencepiece import sentencepiece_model_pb2 as proto
 
 from reviewdesk.llm import queries
 from reviewdesk.llm.piece_coding import decode_pieces, encode_pieces
-from reviewdesk.llm.piece_transducer import PieceTransducer
+from reviewdesk.llm.piece_transducer import START, PieceTransducer
 from reviewdesk.llm.sources import tokenizer_path
 from tests.llm.corpus import odd_documents, stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -59,6 +62,43 @@ def test_random_and_odd_texts_match_the_library(make_docs, tmp_path, model, chan
     assert_same_rows(found_rows(encoded), expected_rows(library, rows))
 
 
+@pytest.mark.parametrize("change", [None, squeezing, without_prefix, as_unigram])
+def test_windows_of_any_size_give_the_ids_of_the_library(model, change):
+    if change:
+        change(model)
+    machine, draw = PieceTransducer.compile(model.SerializeToString()), random.Random(2)
+    library = SentencePieceProcessor(model_proto=model.SerializeToString())
+    pieces = [entry.piece.replace("▁", "") for entry in model.pieces] + ["  ", "🫠"] * 500
+    texts = ["".join(draw.choices(pieces, k=300)), "=" * 333, "ab" * 99, " " * 70, f"{'x':^90}", ""]
+    for text in texts:
+        for window in (1, 7, 100):
+            runs = machine.long_path(text, START, machine.pair_acceptor(), window)
+            assert np.concatenate(list(runs)).tolist() == library.encode(text)
+
+
+def test_the_memory_of_a_search_does_not_grow_with_the_text(model):
+    machine = PieceTransducer.compile(model.SerializeToString())
+    accepts, unit = machine.pair_acceptor(), b64encode(random.Random(3).randbytes(750)).decode()
+
+    def peak(text):
+        tracemalloc.start()
+        try:
+            assert sum(map(len, machine.long_path(text, START, accepts, window=1000)))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(unit * 2)
+    assert peak(unit * 100) < 1.5 * peak(unit * 4)
+
+
+def test_megabytes_without_a_space_match_the_library(make_docs, model):
+    rows = [(1, b64encode(random.Random(4).randbytes(75_000)).decode() * 20), (2, "short")]
+    encoded = encode_pieces(make_docs(rows, files=1), tokenizer_path(queries.PIECE_MODEL))
+    library = SentencePieceProcessor(model_proto=model.SerializeToString())
+    assert sorted(found_rows(encoded)) == expected_rows(library, rows)
+
+
 def test_any_ids_decode_as_in_the_library(make_docs, model):
     library, draw = SentencePieceProcessor(model_proto=model.SerializeToString()), random.Random(1)
     sequences = [[1, *draw.choices([0, *range(3, 700)], k=n % 12), 2] for n in range(300)]
