@@ -1,17 +1,19 @@
 """Finding credentials by known patterns, and by the entropy of token-like strings.
 
 Pattern matches are always reported. Beyond them, every long run of one character class is a
-candidate. A window slides over it while a table of character counts is updated by the one
-character that enters and the one that leaves, and the run is reported if the Shannon entropy
-of some window reaches the class's threshold and no allow-list entry explains it.
+candidate. A window slides over it while its character counts are updated by the one character
+that enters and the one that leaves, and the run is reported if the Shannon entropy of some
+window reaches the class's threshold and no allow-list entry explains it.
 
-Only built-in Spark functions are used, and nothing is shuffled.
+Only built-in Spark functions are used, and nothing is shuffled. A run of any length takes time
+in proportion to it: each character costs a few additions.
 """
 
 import re
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 from math import log2
 
 from pyspark.sql import Column, DataFrame
@@ -135,39 +137,57 @@ def secret_spans(
 def peak_entropy(run: Column, character_class: CharacterClass) -> Column:
     """The highest entropy, in bits per character, of any full window of a run of the class.
 
-    A window's entropy is ``log2(w) - sum(c * log2(c)) / w`` over its character counts, so
-    one step changes only two terms of the sum.
+    A window's entropy is ``log2(w) - sum(c * log2(c)) / w`` over its character counts, so one
+    step changes only two terms of the sum. The counts are bit fields of a few integers, the
+    *lanes*, so a step adds one unit and subtracts another, and no table is copied.
     """
     alphabet, window = character_class.alphabet, character_class.window
     terms = [0, *(round(count * log2(count) * _UNITS) for count in range(1, window + 1))]
-    term = F.lit(terms).cast("array<long>")
-
-    def counted(state: Column, symbol: Column, change: int) -> Column:
-        before = state["counts"][symbol]
-        counts = F.transform(
-            state["counts"], lambda count, i: F.when(i == symbol, count + change).otherwise(count)
-        )
-        total = state["total"] - term[before] + term[before + change]
-        return _window_state(counts, total, state["least"])
-
-    def slide(symbols: Column) -> Column:
-        def step(state: Column, at: Column) -> Column:
-            def note_least(now: Column) -> Column:
-                least = F.least(now["least"], F.when(at >= window - 1, now["total"]))
-                return _window_state(now["counts"], now["total"], least)
-
-            left = F.when(at < window, state).otherwise(counted(state, symbols[at - window], -1))
-            return let(let(left, lambda rest: counted(rest, symbols[at], 1)), note_least)
-
-        empty = _window_state(F.array_repeat(F.lit(0), len(alphabet)), term[0], term[window])
-        return F.aggregate(indices(F.size(symbols)), empty, step)["least"]
-
-    symbols = F.transform(F.split(run, ""), lambda letter: F.position(letter, F.lit(alphabet)) - 1)
-    return F.round(log2(window) - let(symbols, slide) / float(_UNITS * window), 6)
-
-
-def _window_state(counts: Column, total: Column, least: Column) -> Column:
-    return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
+    rise = F.expr(f"array({', '.join(f'{high - low}L' for low, high in pairwise(terms))})")
+    width = window.bit_length()
+    # Field 0 counts a filler, which the window holds at first and no run has.
+    fields = [divmod(field, 63 // width) for field in range(len(alphabet) + 1)]
+    n_lanes = fields[-1][0] + 1
+
+    def counter(lane: int, place: int) -> str:
+        units = (f"{(each == lane) << place * width}L AS unit{each}" for each in range(n_lanes))
+        return f"struct({lane} AS lane, {place * width} AS shift, {', '.join(units)})"
+
+    def step(state: Column, move: Column) -> Column:
+        lanes, leaving, entering = state["lanes"], move["leaving"], move["entering"]
+
+        def count(field: Column) -> Column:
+            bits = F.call_function("shiftright", lanes[field["lane"]], field["shift"])
+            return bits.bitwiseAND((1 << width) - 1)
+
+        moved = (lanes[n] + entering[f"unit{n}"] - leaving[f"unit{n}"] for n in range(n_lanes))
+        total = state["total"] + rise[count(entering)] - rise[count(leaving) - 1]
+        return _window_state(F.array(*moved), total, F.least(state["least"], state["total"]))
+
+    def slid(state: Column, leaving: Column, entering: Column) -> Column:
+        def changes(move: Column) -> Column:
+            old, new = move["leaving"], move["entering"]
+            return (old["shift"] != new["shift"]) | (old["lane"] != new["lane"])
+
+        moves = F.arrays_zip(leaving.alias("leaving"), entering.alias("entering"))
+        return F.aggregate(F.filter(moves, changes), state, step)
+
+    def least_total(symbols: Column) -> Column:
+        most, lanes = F.lit(terms[window]).cast("long"), F.lit([window] + [0] * (n_lanes - 1))
+        empty = _window_state(lanes.cast("array<long>"), most, most)
+        full = slid(empty, F.array_repeat(counters[0], window), F.slice(symbols, 1, window))
+        later = F.slice(symbols, window + 1, F.size(symbols))
+        last = slid(full.withField("least", most), symbols, later)
+        return let(last, lambda state: F.least(state["least"], state["total"]))
+
+    counters = F.expr(f"array({', '.join(starmap(counter, fields))})")
+    symbols = F.transform(F.split(run, ""), lambda char: counters[F.instr(F.lit(alphabet), char)])
+    return F.round(log2(window) - let(symbols, least_total) / float(_UNITS * window), 6)
+
+
+def _window_state(lanes: Column, total: Column, least: Column) -> Column:
+    """The counts, the sum of their terms, and the least such sum of the windows before."""
+    return F.struct(lanes.alias("lanes"), total.alias("total"), least.alias("least"))
 
 
 def _span(
