@@ -1,5 +1,6 @@
 """Shards are even runs of a true Hilbert curve, and filters can skip most of them."""
 
+import random
 import zlib
 from collections import defaultdict
 from itertools import pairwise
@@ -27,6 +28,56 @@ def shard_contents(sharded):
     return shards
 
 
+def plain_curve(bits):
+    """The cells of a square in the order of the curve: four turned copies of the smaller one."""
+    if not bits:
+        return [(0, 0)]
+    half, smaller = 1 << bits - 1, plain_curve(bits - 1)
+    return [
+        *((y, x) for x, y in smaller),
+        *((x, y + half) for x, y in smaller),
+        *((x + half, y + half) for x, y in smaller),
+        *((2 * half - 1 - y, half - 1 - x) for x, y in smaller),
+    ]
+
+
+def plain_shards(rows, n_shards, bits):
+    """Quantise, sort and cut rows of id, two dimensions and weight."""
+
+    def cell(value, axis):
+        known = [row[axis] for row in rows if row[axis] is not None]
+        if value is None:
+            return 0
+        middle = sum(other < value for other in known) + known.count(value) / 2
+        return int(middle * 2**bits // len(known))
+
+    def order(row):
+        place = plain_curve(bits).index((cell(row[1], 1), cell(row[2], 2)))
+        return place, row[0] is not None, row[0] or 0, max(row[3] or 1, 1)
+
+    ordered = [(order(row), row[0]) for row in sorted(rows, key=order)]
+    total, before, filled = sum(key[-1] for key, _ in ordered), 0, [0] * n_shards
+    for (place, *_, weight), doc_id in ordered:
+        shard = int((before + weight / 2) * n_shards // total)
+        yield doc_id, place, shard, filled[shard]
+        before, filled[shard] = before + weight, filled[shard] + 1
+
+
+@pytest.mark.parametrize("weights", [[1], [None, -2, 1, 5, 40]])
+def test_ties_and_nulls_equal_a_plain_quantise_sort_and_cut(spark, make_docs, weights):
+    draw = random.Random(0)
+    sizes, sources = [None, *[7] * 20, *range(40)], [None, *["hot"] * 5, *"abcdefgé"]
+    choices = ([None] * 9 + list(range(250)), sizes, sources, weights)
+    rows = [tuple(map(draw.choice, choices)) for _ in range(300)]
+    rows += rows[:20]
+    kinds = {"doc_id": pa.int64(), "x": pa.int64(), "y": pa.string(), "load": pa.int64()}
+    weight = "load" if len(weights) > 1 else None
+    with session_settings(spark, MANY_SLICES):
+        sharded = assign_shards(make_docs(rows, pa.schema(kinds)), ["x", "y"], 7, weight, bits=3)
+    found = rows_of(sharded, "doc_id", "curve_index", "shard", "slot")
+    assert_same_rows(found, list(plain_shards(rows, 7, bits=3)))
+
+
 @pytest.mark.parametrize("n_axes, bits", [(1, 4), (2, 4), (3, 3)])
 def test_the_curve_visits_every_cell_in_unit_steps(spark, n_axes, bits):
     axes = [F.shiftright("id", bits * axis) % (1 << bits) for axis in range(n_axes)]
