@@ -90,7 +90,7 @@ def audit_filters(measured: DataFrame, filters: Mapping[str, str] = STANDARD_FIL
     letters = sorted(filters)
     if not 1 <= len(letters) <= MAX_FILTERS or any(len(letter) != 1 for letter in letters):
         raise ValueError(f"name 1 to {MAX_FILTERS} filters, each by one letter")
-    bits = (F.when(F.expr(filters[each]), 1 << bit).otherwise(0) for bit, each in enumerate(letters))
+    bits = (F.expr(f"if({filters[each]}, {1 << bit}, 0)") for bit, each in enumerate(letters))
     masks = materialize(
         measured.groupBy("part", sum(bits).alias("mask")).agg(
             F.count("*").alias("removed"),

@@ -122,8 +122,8 @@ def _links_to_leaders(nodes: DataFrame, sets: DataFrame, min_percent: int) -> Da
     followers = _canopies(nodes.withColumn("component", F.col("node"))).where("leader < node")
     pairs = top_rows(followers, ["node"], [F.desc("count"), "leader"], _LEADERS_TRIED, "choice")
     pairs = _with_shingles(_with_shingles(pairs, sets, "node", "own"), sets, "leader", "other")
-    n_shared, n_both = "bigint(size(array_intersect(own, other)))", "bigint(size(own)) + size(other)"
-    similar = f"{100 + min_percent} * {n_shared} >= {min_percent} * ({n_both})"
+    n_shared = "size(array_intersect(own, other))"
+    similar = f"{100 + min_percent}L * {n_shared} >= {min_percent}L * (size(own) + size(other))"
     return pairs.where(similar).selectExpr("leader AS src", "node AS dst")
 
 
@@ -195,6 +195,6 @@ def _intersections(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _bridge_groups(min_percent: int, tile: pa.Table) -> pa.Table:
     """One edge from each group to the smallest that the links of a tile connect it to."""
     links = _compare(min_percent, tile)
-    groups, ends = np.unique([links["src"].to_numpy(), links["dst"].to_numpy()], return_inverse=True)
+    groups, ends = np.unique(np.append(links["src"], links["dst"]), return_inverse=True)
     roots = groups[smallest_connected(ends.reshape(2, -1), len(groups))]
     return pa.table({"src": groups[groups != roots], "dst": roots[groups != roots]})

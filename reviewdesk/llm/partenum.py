@@ -28,7 +28,7 @@ _DIFFERENCES = np.array([0, 1, 1, 2])
 
 
 class Sets(NamedTuple):
-    """Set ``i`` is ``elements[offsets[i]:offsets[i + 1]]``: distinct, evenly spread 64-bit hashes."""
+    """Set ``i`` is ``elements[offsets[i]:offsets[i + 1]]``: distinct, well-mixed 64-bit hashes."""
 
     elements: np.ndarray
     offsets: np.ndarray

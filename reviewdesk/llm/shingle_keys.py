@@ -74,9 +74,8 @@ def keyed_sets(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFra
     if shingle_words < 1 or not 1 <= min_percent <= 100:
         raise ValueError("a shingle needs a word, and the similarity is from 1 to 100 percent")
     spark = docs.sparkSession
-    texts = with_places(docs.select("doc_id", "text")).select(
-        "split", F.col("doc.doc_id").cast("long").alias("doc_id"), text_bytes("doc.text").alias("body")
-    )
+    placed = with_places(docs.select(F.col("doc_id").cast("long"), "text"))
+    texts = placed.select("split", "doc.doc_id", text_bytes("doc.text").alias("body"))
     n_bytes = texts.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     n_shards = max(shuffle_partitions(docs), n_bytes // _SHARD_BYTES)
     scatter = partial(_scatter, shingle_words, min_percent, n_shards)
@@ -109,7 +108,8 @@ def _scatter(
             values = np.sort(np.hstack([each.values for each in signed]) & ~_COUNT, axis=None)
             borders = run_borders(values)
             entries = values[borders[:-1]] | np.minimum(np.diff(borders).view(np.uint64), _COUNT)
-            shards, fragments = _fragments(((entries >> 32) * n_shards >> 32).view(np.int64), entries)
+            shard_of_entry = ((entries >> 32) * n_shards >> 32).view(np.int64)
+            shards, fragments = _fragments(shard_of_entry, entries)
             splits = np.full(len(shards), split)
             yield pa.record_batch({"shard": shards, "split": splits, "entries": fragments})
 

@@ -54,7 +54,8 @@ def drop_near_duplicates(
     """Exactly one row of ``docs`` per group: that with the smallest id, ties going by a hash."""
     placed = with_places(docs)
     surplus = _groups(placed, shingle_words, max_distance).where("surplus")
-    return attach(placed, surplus.select(*PLACE, "surplus")).where("surplus IS NULL").select("doc.*")
+    marked = attach(placed, surplus.select(*PLACE, "surplus"))
+    return marked.where("surplus IS NULL").select("doc.*")
 
 
 def fingerprint(body: Column, shingle_words: int = 3) -> Column:

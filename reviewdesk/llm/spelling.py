@@ -37,7 +37,8 @@ def word_occurrences(docs: DataFrame, min_length: int = 1, letters: str = LETTER
     lowered = F.when(F.octet_length("run") == F.length("run"), F.lower("run")).otherwise(
         F.translate("run", capitals, capitals.lower())
     )
-    return docs.select("doc_id", F.explode(runs).alias("run")).select("doc_id", lowered.alias("word"))
+    occurrences = docs.select("doc_id", F.explode(runs).alias("run"))
+    return occurrences.select("doc_id", lowered.alias("word"))
 
 
 def group_variants(

@@ -32,7 +32,8 @@ def failed_filters(doc_id, text, rows):
 def brute_force(rows, labels):
     good, toxic = ({row[0] for row in labels if row[at] == 1} - {None} for at in (1, 2))
     for part in {source or "" for *_, source in rows}:
-        docs = [(n, failed_filters(n, text or "", rows)) for n, text, s in rows if (s or "") == part]
+        own = (row for row in rows if (row[2] or "") == part)
+        docs = [(doc_id, failed_filters(doc_id, text or "", rows)) for doc_id, text, _ in own]
         steps = []
         for order in map("".join, permutations("ABCDE")):
             left, gone = docs, []

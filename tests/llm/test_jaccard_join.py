@@ -53,7 +53,7 @@ def drifting_texts(seed, count):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aAé \n\0", max_size=30) | st.text("ab", min_size=7, max_size=60), min_size=1))
+@given(st.lists(st.text("aAé \n\0") | st.text("ab", min_size=7, max_size=60), min_size=1))
 def test_hashes_tell_exactly_the_different_shingles_apart(texts):
     elements, offsets = shingle_sets(pa.array([text.encode() for text in texts]), 3)
     expected = [plain_set(text, 3) for text in texts]
@@ -70,13 +70,13 @@ def test_sets_right_at_the_limit_keep_a_common_key_in_the_worst_order(percent):
             elements = draw.integers(0, 2**64, n_either, np.uint64)
             one, other = elements[own:], elements[: n_either - n_different + own]
             sets = partenum.Sets(np.append(one, other), np.cumsum([0, len(one), len(other)]))
+            signed = [partenum.sign(sets, percent, as_guests) for as_guests in (False, True)]
+            values, counts = np.unique_counts(np.hstack([each.values for each in signed]))
             keys = Counter()
-            for as_guests in (False, True):
-                signed = [partenum.sign(sets, percent, guests) for guests in (as_guests, not as_guests)]
-                values, counts = np.unique(np.hstack([s.values for s in signed]), return_counts=True)
+            for each in signed:
                 # The shared signatures come last, and none counts as unique.
-                is_shared = np.isin(signed[0].values, values[counts > 1]).astype(np.uint64)
-                keys.update(partenum.rarest(signed[0], is_shared << 63 | signed[0].values >> 1)[1])
+                is_shared = np.isin(each.values, values[counts > 1]).astype(np.uint64)
+                keys.update(partenum.rarest(each, is_shared << 63 | each.values >> 1)[1])
             assert max(keys.values()) == 2
 
 

@@ -38,8 +38,8 @@ def brute_force(texts, min_length, min_count):
 
 
 def test_worked_by_hand(make_docs):
-    counts = {"Colour": 24, "color": 12, "colon": 6, "bolon": 3, "dolor": 7, "colo": 99, "colors": 2}
-    counts |= {"CAFÉS": 6, "cafés": 6, "cafes": 3, "ocolur": 3}
+    counts = {"Colour": 24, "color": 12, "colon": 6, "bolon": 3, "dolor": 7, "colo": 99}
+    counts |= {"colors": 2, "CAFÉS": 6, "cafés": 6, "cafes": 3, "ocolur": 3}
     docs = make_docs([(1, f"{word}, " * n) for word, n in counts.items()])
     assert sorted(rows_of(group_variants(word_occurrences(docs)))) == [
         ("bolon", "colon", "colour", 3, 1, 6),
@@ -57,7 +57,7 @@ def test_worked_by_hand(make_docs):
 def test_crowded_buckets_and_very_long_words_lose_no_pair(make_docs, monkeypatch):
     monkeypatch.setattr(spelling, "BUCKET_SIZE", 6)
     short = ["".join(letters) for size in range(1, 7) for letters in product("abé", repeat=size)]
-    words = {*random.Random(0).sample(short, 500), *(f"commonbeginning{end}" for end in short[:120])}
+    words = {*random.Random(0).sample(short, 500), *(f"samebeginning{end}" for end in short[:120])}
     long = "xy" * 150_000
     words |= {long, f"{long}z", f"z{long[1:]}", f"y{long}", f"{long[:-2]}zz"}
     found = rows_of(near_pairs(make_docs([(word, 1) for word in words], WORD)), "word", "near")
