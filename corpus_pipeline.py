@@ -15,12 +15,15 @@ from reviewdesk.llm.piece_coding import encode_pieces
 from reviewdesk.llm.queries import PIECE_MODEL
 from reviewdesk.llm.simhash import drop_near_duplicates
 from reviewdesk.llm.sources import read_benchmark, read_documents, tokenizer_path
-from reviewdesk.sources.scratch import materialize_step
+from reviewdesk.sources.scratch import RunningTable
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop texts with no letter or no likely language."""
-    return language_id.keep_identified(docs, language_id.train(docs))
+    """Learn the languages from ``lang``, and drop texts with no letter or no likely language.
+
+    Labels may be missing or wrong, so the kept rows get the identified language as ``lang``.
+    """
+    return language_id.keep_identified(docs, language_id.train(docs), into="lang")
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +45,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids``, whether they decode to its text, and their number."""
-    encoded = encode_pieces(docs, tokenizer_path(PIECE_MODEL))
+    """Each document's ``lang`` and ``token_ids``, whether they decode to it, and their number.
+
+    A text of which line dedup left only white space has nothing to train on, and gives no row.
+    """
+    worded = docs.where(F.col("text").rlike(r"\S"))
+    encoded = encode_pieces(worded, tokenizer_path(PIECE_MODEL), carried=["doc_id", "lang"])
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
@@ -57,9 +64,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result in the shared checkpoint folder."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to ``documents``.
+
+    Each result is stored in the shared checkpoint folder, and removed once the next is complete.
+    """
+    docs, running = read_documents(spark, sf_dir), RunningTable(spark)
     for name, stage in STAGES:
-        with materialize_step(spark, name) as store:
+        with running.step(name) as store:
             docs = store(stage(spark, docs, sf_dir))
     return docs

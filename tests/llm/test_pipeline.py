@@ -8,7 +8,8 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from reviewdesk.llm.queries import PIECE_MODEL
 from reviewdesk.llm.sources import tokenizer_path
-from reviewdesk.sources.scratch import materialize
+from reviewdesk.sources.files import matching_paths
+from reviewdesk.sources.scratch import CHECKPOINT_DIR, materialize
 from tests.llm.corpus import DOCUMENT, prose, table
 from tests.support import rows_of
 
@@ -43,6 +44,26 @@ def test_each_kind_of_fault_is_removed(spark, folder):
     assert run_on(spark, folder, rows) == {1: rows[0][1], 2: prose(2, 40), 4: long}
 
 
+def test_copies_of_many_lines_leave_one_whole_text_and_no_empty_one(spark, folder):
+    lines = [prose(f"line {n}", 30) for n in range(60)]
+    other = ("zub", "wex")
+    rows = [(1, "\n".join(lines), "kt"), (2, "\n".join(lines), "kt")]
+    rows += [(3, "\n".join([*lines[:-1], f"{lines[-1]} kato"]), "kt")]
+    rows += [(4, prose(4, 50, other), "zw"), (5, prose(5, 50, other), None)]
+    table(spark, folder / "documents.parquet", rows, DOCUMENT.append(pa.field("lang", pa.string())))
+    pattern = f"{spark.conf.get(CHECKPOINT_DIR)}/*/*"
+    before = set(matching_paths(spark, pattern))
+    encoded = rows_of(corpus_pipeline.run(spark, str(folder)), "doc_id", "lang", "token_ids")
+    library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
+    assert sorted((n, library.decode(ids), lang) for n, lang, ids in encoded) == [
+        rows[0],
+        (3, f"{lines[-1]} kato", "kt"),
+        rows[3],
+        (5, rows[4][1], "zw"),
+    ]
+    assert len(set(matching_paths(spark, pattern)) - before) == 1, "only the result is still stored"
+
+
 def test_empty_table(spark, folder):
     assert run_on(spark, folder, []) == {}
 
@@ -55,3 +76,8 @@ def test_stages_keep_the_columns_of_odd_rows(spark, folder, odd_docs):
         assert docs.dtypes == columns
     kept = rows_of(docs, "text", "n_chars")
     assert len(kept) > 8 and all(len(text) == n_chars for text, n_chars in kept)
+    library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
+    for given in (docs, odd_docs.withColumn("lang", F.lit("kt"))):
+        encoded = rows_of(corpus_pipeline.encode(spark, given, str(folder)), "token_ids")
+        worded = [text for (text,) in rows_of(given, "text") if (text or "").encode().strip()]
+        assert sorted(ids for (ids,) in encoded) == sorted(library.encode(worded))
