@@ -5,15 +5,15 @@ candidate. A window slides over it while its character counts are updated by the
 that enters and the one that leaves, and the run is reported if the Shannon entropy of some
 window reaches the class's threshold and no allow-list entry explains it.
 
-Only built-in Spark functions are used, and nothing is shuffled. A run of any length takes time
-in proportion to it: each character costs a few additions.
+Only built-in Spark functions are used, and nothing is shuffled. A run of any length costs a few
+additions per character, and only some two thousand of its characters are held apart at once.
 """
 
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise, starmap
+from itertools import starmap
 from math import log2
 
 from pyspark.sql import Column, DataFrame
@@ -78,6 +78,9 @@ ENTROPY_KIND = "entropy"
 # Entropy terms are summed as integers of this many units per bit, so no error builds up.
 _UNITS = 1 << 32
 
+# A run is split into characters this many windows at a time.
+_STRIDE = 2048
+
 
 def find_secrets(
     docs: DataFrame,
@@ -137,52 +140,69 @@ def secret_spans(
 def peak_entropy(run: Column, character_class: CharacterClass) -> Column:
     """The highest entropy, in bits per character, of any full window of a run of the class.
 
-    A window's entropy is ``log2(w) - sum(c * log2(c)) / w`` over its character counts, so one
-    step changes only two terms of the sum. The counts are bit fields of a few integers, the
-    *lanes*, so a step adds one unit and subtracts another, and no table is copied.
+    A window's entropy is ``log2(w) - sum(c * log2(c)) / w`` over its character counts. The run is
+    read in overlapping stretches, until a window has the most entropy that its class allows.
+    """
+    size, window = len(character_class.alphabet), character_class.window
+    even, spare = divmod(window, size)
+    floor = spare * _term(even + 1) + (size - spare) * _term(even)
+
+    def read(least: Column, stretch: Column) -> Column:
+        lowered = F.least(least, _least_total(stretch, character_class))
+        return F.when(least > floor, lowered).otherwise(least)
+
+    overlapping = f"(?s)(?=(.{{{window},{_STRIDE + window - 1}}})).{{1,{_STRIDE}}}"
+    stretches = F.regexp_extract_all(run, F.lit(overlapping), 1)
+    least = F.aggregate(stretches, F.expr(f"{_term(window)}L"), read)
+    return F.round(log2(window) - least / float(_UNITS * window), 6)
+
+
+def _term(count: int) -> int:
+    return count and round(count * log2(count) * _UNITS)
+
+
+def _least_total(stretch: Column, character_class: CharacterClass) -> Column:
+    """The least sum of terms in any full window. One step changes only two of the terms.
+
+    The counts are bit fields of a few integers, the *lanes*. So a step adds the unit of one
+    field and subtracts that of another, and no table of counts is copied.
     """
     alphabet, window = character_class.alphabet, character_class.window
-    terms = [0, *(round(count * log2(count) * _UNITS) for count in range(1, window + 1))]
-    rise = F.expr(f"array({', '.join(f'{high - low}L' for low, high in pairwise(terms))})")
-    width = window.bit_length()
+    width, most = window.bit_length(), F.expr(f"{_term(window)}L")
+    rise = _array_of(f"{_term(count + 1) - _term(count)}L" for count in range(window))
     # Field 0 counts a filler, which the window holds at first and no run has.
-    fields = [divmod(field, 63 // width) for field in range(len(alphabet) + 1)]
-    n_lanes = fields[-1][0] + 1
+    places = [divmod(number, 63 // width) for number in range(len(alphabet) + 1)]
+    lanes = range(places[-1][0] + 1)
 
-    def counter(lane: int, place: int) -> str:
-        units = (f"{(each == lane) << place * width}L AS unit{each}" for each in range(n_lanes))
-        return f"struct({lane} AS lane, {place * width} AS shift, {', '.join(units)})"
+    def field_at(lane: int, place: int) -> str:
+        units = ", ".join(f"{(each == lane) << place * width}L AS unit{each}" for each in lanes)
+        return f"struct({lane} AS lane, {place * width} AS shift, {units})"
 
     def step(state: Column, move: Column) -> Column:
-        lanes, leaving, entering = state["lanes"], move["leaving"], move["entering"]
+        counts, old, new = state["lanes"], move["leaving"], move["entering"]
 
         def count(field: Column) -> Column:
-            bits = F.call_function("shiftright", lanes[field["lane"]], field["shift"])
+            bits = F.call_function("shiftright", counts[field["lane"]], field["shift"])
             return bits.bitwiseAND((1 << width) - 1)
 
-        moved = (lanes[n] + entering[f"unit{n}"] - leaving[f"unit{n}"] for n in range(n_lanes))
-        total = state["total"] + rise[count(entering)] - rise[count(leaving) - 1]
-        return _window_state(F.array(*moved), total, F.least(state["least"], state["total"]))
+        moved = F.array(*(counts[n] + new[f"unit{n}"] - old[f"unit{n}"] for n in lanes))
+        total = state["total"] + rise[count(new)] - rise[count(old) - 1]
+        is_same = (old["shift"] == new["shift"]) & (old["lane"] == new["lane"])
+        return F.when(is_same, state).otherwise(_window_state(moved, total, least_so_far(state)))
 
-    def slid(state: Column, leaving: Column, entering: Column) -> Column:
-        def changes(move: Column) -> Column:
-            old, new = move["leaving"], move["entering"]
-            return (old["shift"] != new["shift"]) | (old["lane"] != new["lane"])
+    def least_so_far(state: Column) -> Column:
+        is_full = state["lanes"][0].bitwiseAND((1 << width) - 1) == 0
+        return F.least(state["least"], F.when(is_full, state["total"]))
 
-        moves = F.arrays_zip(leaving.alias("leaving"), entering.alias("entering"))
-        return F.aggregate(F.filter(moves, changes), state, step)
+    def least_of(symbols: Column) -> Column:
+        leaving = F.slice(F.concat(F.array_repeat(fields[0], window), symbols), 1, F.size(symbols))
+        moves = F.arrays_zip(leaving.alias("leaving"), symbols.alias("entering"))
+        empty = _window_state(_array_of(f"{window * (n == 0)}L" for n in lanes), most, most)
+        return F.aggregate(moves, empty, step, least_so_far)
 
-    def least_total(symbols: Column) -> Column:
-        most, lanes = F.lit(terms[window]).cast("long"), F.lit([window] + [0] * (n_lanes - 1))
-        empty = _window_state(lanes.cast("array<long>"), most, most)
-        full = slid(empty, F.array_repeat(counters[0], window), F.slice(symbols, 1, window))
-        later = F.slice(symbols, window + 1, F.size(symbols))
-        last = slid(full.withField("least", most), symbols, later)
-        return let(last, lambda state: F.least(state["least"], state["total"]))
-
-    counters = F.expr(f"array({', '.join(starmap(counter, fields))})")
-    symbols = F.transform(F.split(run, ""), lambda char: counters[F.instr(F.lit(alphabet), char)])
-    return F.round(log2(window) - let(symbols, least_total) / float(_UNITS * window), 6)
+    fields = _array_of(starmap(field_at, places))
+    symbols = F.transform(F.split(stretch, ""), lambda char: fields[F.instr(F.lit(alphabet), char)])
+    return let(symbols, least_of)
 
 
 def _window_state(lanes: Column, total: Column, least: Column) -> Column:
@@ -190,6 +210,10 @@ def _window_state(lanes: Column, total: Column, least: Column) -> Column:
     return F.struct(lanes.alias("lanes"), total.alias("total"), least.alias("least"))
 
 
+def _array_of(constants: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(constants)})")
+
+
 def _span(
     start: Column, value: Column, rule: int, kind: str, alphabet: str | None, entropy: Column
 ) -> Column:
