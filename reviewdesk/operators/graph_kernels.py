@@ -30,15 +30,26 @@ def smallest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
 
 def propose_leaders(limit: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per ``limit`` edges, each ``node`` with the one of least ``lot`` that they connect it to."""
+    for edges in _regrouped(batches, limit):
+        codes, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"]]))
+        lots = np.empty(len(nodes), np.int64)
+        lots[codes] = np.append(edges["src_lot"], edges["dst_lot"])
+        by_lot = np.argsort(lots)
+        place = np.argsort(by_lot)
+        leader = by_lot[smallest_connected(place[codes].reshape(2, -1), len(nodes))[place]]
+        yield pd.DataFrame({"node": nodes, "lot": lots[leader], "leader": nodes[leader]})
+
+
+def _regrouped(batches: Iterator[pd.DataFrame], limit: int) -> Iterator[pd.DataFrame]:
+    """The same rows, ``limit`` at a time."""
+    held = None
     for batch in batches:
-        for edges in (batch[start : start + limit] for start in range(0, len(batch), limit)):
-            codes, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"]]))
-            lots = np.empty(len(nodes), np.int64)
-            lots[codes] = np.append(edges["src_lot"], edges["dst_lot"])
-            by_lot = np.argsort(lots)
-            place = np.argsort(by_lot)
-            leader = by_lot[smallest_connected(place[codes].reshape(2, -1), len(nodes))[place]]
-            yield pd.DataFrame({"node": nodes, "lot": lots[leader], "leader": nodes[leader]})
+        held = pd.concat([held, batch], ignore_index=True)
+        while len(held) > limit:
+            yield held[:limit]
+            held = held[limit:]
+    if held is not None:
+        yield held
 
 
 def shorten_paths(edges: pd.DataFrame) -> pd.DataFrame:

@@ -8,9 +8,7 @@ settle each block inside a task, and so need a pass per block on a path, not per
 A hub's edges are never gathered. Every pass is stored, so a lost executor costs only that one.
 """
 
-from collections.abc import Callable
 from functools import partial, reduce
-from itertools import count
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -29,13 +27,17 @@ _DEFAULT_TASK_EDGES = 250_000
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component`` (the smallest id in it) and that one's ``size``."""
-    *lower, top = _contractions(materialize(edges.select("src", "dst"), "edges"), _far_leaders)
+    edges, lower = materialize(edges.select("src", "dst"), "edges"), []
+    # Once no node is offered two leaders, the ends of every edge have the same one.
+    while not (top := _far_leaders(edges, seed=len(lower))).where("contested").isEmpty():
+        lower.append(top.drop("contested"))
+        edges = materialize(_contract(edges, lower[-1]), "edges")
     labels = top.selectExpr("node", "leader AS label")
     for leaders in reversed(lower):
         labels = _join_end(leaders, "leader", labels, "left").selectExpr(
             "node", "coalesce(label, leader) AS label"
         )
-    labels = materialize(labels, "labels")
+    labels = materialize(labels, "labels") if lower else labels
     summary = labels.groupBy("label").agg(
         F.expr("min(node) AS component"), F.expr("count(*) AS size")
     )
@@ -107,23 +109,15 @@ def _join_end(edges: DataFrame, end: str, nodes: DataFrame, how: str) -> DataFra
     return skew_join(edges, nodes.withColumnRenamed("node", end), [end], how)
 
 
-def _contractions(
-    edges: DataFrame, choose: Callable[[DataFrame, int], DataFrame], loads: DataFrame | None = None
-) -> list[DataFrame]:
-    """Each pass's ``leader`` for every ``node`` that still has an edge, until none has.
-
-    Given a ``load`` for each node, every pass also has the summed loads of its own nodes.
-    """
+def _contractions(edges: DataFrame, loads: DataFrame) -> list[DataFrame]:
+    """Each pass's ``leader`` and summed ``load`` for every ``node``, until no edge is left."""
     contractions = []
-    for seed in count():
-        leaders = choose(edges, seed)
-        if loads is not None:
-            loads = _leader_loads(contractions[-1]) if contractions else loads
-            leaders = loads.join(leaders, "node", "left")
+    while not contractions or not edges.isEmpty():
+        leaders = loads.join(_near_leaders(edges, seed=len(contractions)), "node", "left")
         contractions.append(materialize(leaders, "leaders"))
         edges = materialize(_contract(edges, contractions[-1]), "edges")
-        if edges.isEmpty():
-            return contractions
+        loads = _leader_loads(contractions[-1])
+    return contractions
 
 
 def _leader_loads(level: DataFrame) -> DataFrame:
@@ -142,14 +136,22 @@ def _near_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _far_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """The same among all nodes that one batch of edges connects it to, which saves passes."""
+    """The same among all nodes that one task's edges connect it to, which saves passes.
+
+    The result is stored, and says whether a node was ``contested`` by different leaders.
+    """
     kind = edges.schema["src"].dataType.simpleString()
     propose = partial(graph_kernels.propose_leaders, _task_edges(edges))
-    return (
+    offer = "struct(lot, leader)"
+    return materialize(
         edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_lot" for end in ("src", "dst")))
         .mapInPandas(propose, f"node {kind}, lot long, leader {kind}")
         .groupBy("node")
-        .agg(F.expr("min(struct(lot, leader)).leader AS leader"))
+        .agg(
+            F.expr(f"min({offer}).leader AS leader"),
+            F.expr(f"min({offer}) < max({offer}) AS contested"),
+        ),
+        "leaders",
     )
 
 
@@ -183,7 +185,7 @@ def _in_blocks(edges: DataFrame) -> DataFrame:
 def _bounded_clusters(edges: DataFrame, limit: int) -> DataFrame:
     """Each ``node`` with a hash for its largest ``cluster`` of at most ``limit`` edge ends."""
     loads = _both_ways(edges).groupBy(F.expr("src AS node")).agg(F.expr("count(*) AS load"))
-    levels = _contractions(edges, _near_leaders, loads)
+    levels = _contractions(edges, loads)
     own = f"IF(load <= {limit}, xxhash64({{}}, node), NULL)"
     clusters = _leader_loads(levels[-1]).selectExpr("node", f"{own.format(len(levels))} AS cluster")
     for number, level in reversed(list(enumerate(levels))):
