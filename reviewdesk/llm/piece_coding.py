@@ -10,7 +10,7 @@ twenty times the bytes of its longest text, for the text, its ids and the decode
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from itertools import starmap
+from itertools import pairwise, starmap
 from os import PathLike
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewdesk.llm.batches import byte_slices, distinct_parts, map_texts
+from reviewdesk.llm.batches import byte_slices, distinct_parts, flat_bytes, map_texts
 from reviewdesk.llm.columns import text_bytes
 from reviewdesk.llm.piece_transducer import START, WORD, WORD_MARK, PieceTransducer
 from reviewdesk.llm.sources import read_tokenizer
@@ -90,24 +90,25 @@ def _encode(
     follows = np.zeros(len(distinct), bool)
     for (_, parts, _), opening in zip(groups, openings):
         follows[np.delete(parts, opening)] = True
-    found = pa.concat_arrays(
-        [
-            _search(machine, accepts, pc.if_else(follows, distinct, b""), WORD),
-            _search(machine, accepts, distinct.take(openers), START),
-        ]
-    )
+    runs = [pa.array([], _IDS)]
+    inner = _search(machine, accepts, pc.if_else(follows, distinct, b""), WORD, runs)
+    first = _search(machine, accepts, distinct.take(openers), START, runs)
+    found = pa.concat_arrays(runs)
+    del runs
     for (rows, parts, first_parts), opening in zip(groups, openings):
-        searches = parts.copy()
-        searches[opening] = len(distinct) + np.searchsorted(openers, parts[opening])
+        searches = inner[parts]
+        searches[opening] = first[np.searchsorted(openers, parts[opening])]
         ids = found.take(searches)
+        pa.default_memory_pool().release_unused()
         yield bodies[rows], pa.ListArray.from_arrays(ids.offsets.take(first_parts), ids.values)
 
 
-def _search(machine: PieceTransducer, accepts: Callable, parts: pa.Array, state: int) -> pa.Array:
-    """The ids of each part."""
-    order = pc.sort_indices(parts)
+def _search(
+    machine: PieceTransducer, accepts: Callable, parts: pa.Array, state: int, found: list[pa.Array]
+) -> np.ndarray:
+    """Add the ids of the parts to ``found``, and return the row that each part has there."""
+    order, n_earlier = pc.sort_indices(parts), sum(map(len, found))
     ordered = parts.take(order).cast(pa.large_string())
-    found = []
     for rows in byte_slices(ordered, _TREE_BYTES):
         texts = ordered[rows].to_pylist()
         if len(texts) == 1:
@@ -117,24 +118,24 @@ def _search(machine: PieceTransducer, accepts: Callable, parts: pa.Array, state:
             inputs = [machine.normalise(text, state)[0] for text in texts]
             ids, offsets = machine.shortest_paths(inputs, accepts)
         found.append(pa.ListArray.from_arrays(offsets, ids))
-    return pa.chunked_array(found, _IDS).combine_chunks().take(pc.sort_indices(order))
+    return n_earlier + np.argsort(order.to_numpy())
 
 
 def _decode(machine: PieceTransducer, ids: pa.Array) -> pa.Array:
     numbers, offsets = ids.flatten().fill_null(-1).to_numpy(), ids.offsets.to_numpy()
-    offsets = offsets - offsets[0]
-    is_known = (numbers >= 0) & (numbers < len(machine.pieces))
-    numbers = np.where(is_known, numbers, machine.unknown_id)
-    surfaces = machine.surfaces.take(numbers)
-    bodies = pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces), b"")
+    if (is_unknown := numbers.view(f"u{numbers.itemsize}") >= len(machine.pieces)).any():
+        numbers = np.where(is_unknown, machine.unknown_id, numbers)
     # A first word mark is the dummy prefix, unless the normaliser leaves leading spaces alone.
     drops_mark = machine.normalise(" ", START)[0] != WORD_MARK
-    texts = []
-    for body, start, stop in zip(bodies, offsets, offsets[1:]):
-        spelling = (machine.pieces[n] for n in numbers[start:stop] if machine.surfaces[n].as_py())
-        skipped = drops_mark and next(spelling, "").startswith(WORD_MARK)
-        texts.append(_repaired(body.as_py()[skipped:]))
-    return pa.array(texts, pa.string())
+
+    def spelled(own: np.ndarray) -> str:
+        pieces = (machine.pieces[number] for number in own if machine.surfaces[number].as_py())
+        skipped = drops_mark and next(pieces, "").startswith(WORD_MARK)
+        runs = (machine.surfaces.take(own[at : at + _WINDOW]) for at in range(0, len(own), _WINDOW))
+        return _repaired(b"".join(flat_bytes(run)[0] for run in runs)[skipped:])
+
+    borders = pairwise((offsets - offsets[0]).tolist())
+    return pa.array([spelled(numbers[start:stop]) for start, stop in borders], pa.string())
 
 
 def _repaired(body: bytes) -> str:
