@@ -10,7 +10,6 @@ There are parts to spare. So a set can pass over its commonest signatures, such
 empty parts or of a passage that many texts quote, and still meet every similar set.
 """
 
-from functools import cache
 from itertools import combinations
 from typing import NamedTuple
 
@@ -92,7 +91,6 @@ def rarest(signatures: Signatures, ranks: np.ndarray) -> tuple[np.ndarray, np.nd
     return owners[needed], own[needed]
 
 
-@cache
 def _band_tops(min_percent: int) -> np.ndarray:
     """The largest size in each band. A set's larger partners lie in its own or the next."""
     tops = [0]

@@ -112,13 +112,14 @@ def by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[
 
 def _is_parquet_scan(docs: DataFrame) -> bool:
     """Whether each row is a different row of a Parquet file, and the same one on every reading."""
+    step = docs._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter") and step.deterministic():
+        step = step.child()
+    if step.nodeName() != "LogicalRelation":
+        return False
     try:
         docs.select(docs.metadataColumn("_metadata")["row_index"])
     except AnalysisException:
         return False
-    step = docs._jdf.queryExecution().optimizedPlan()
-    while step.nodeName() in ("Project", "Filter") and step.deterministic():
-        step = step.child()
     # Unlike the frame, its relation lists a file as often as the reader was given it.
-    is_scan = step.nodeName() == "LogicalRelation"
-    return is_scan and len(step.relation().inputFiles()) == len(docs._jdf.inputFiles())
+    return len(step.relation().inputFiles()) == len(docs._jdf.inputFiles())
