@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 def thin_copies(rows: DataFrame) -> DataFrame:
     """Drop the copies that lie in the same Arrow batch, without a shuffle or any state.
 
-    Streaming joins and deduplication have no map-side step, so a storm of retries would
-    otherwise all be shuffled to one task.
+    Streaming deduplication has no map-side step, so a storm of retries would otherwise all be
+    shuffled to one task.
     """
 
     def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
