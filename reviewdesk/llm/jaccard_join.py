@@ -12,6 +12,9 @@ are cut into parts of bounded size, and a task compares two parts, a *tile*, at
 Grouping needs few of the links. It first verifies each node against its likeliest leaders, which
 joins thousands of near copies with a few comparisons each. Tiles are then made only of signatures
 that still span several groups, and only to compare nodes of different groups.
+
+Many texts that quote one passage can crowd a canopy without being similar. There the shingles
+that each has alone are counted, which rules most of them out before any tile is made.
 """
 
 from typing import NamedTuple
@@ -58,12 +61,17 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int
     spark, sets = docs.sparkSession, keyed_sets(docs, shingle_words, min_percent)
     members, nodes = _collapse_copies(sets)
     with materialize_step(spark, "led-groups") as store:
-        led = store(connected_components(_links_to_leaders(nodes, sets, min_percent)))
+        groups = store(connected_components(_links_to_leaders(nodes, sets, min_percent)))
     with materialize_step(spark, "groups") as store:
-        bridges = _tiles(_with_component(nodes, led), sets).applyInArrow(
+        canopies = _thinned_canopies(_with_component(nodes, groups), sets, min_percent)
+        spokes = canopies.where("hub != node").selectExpr("hub AS src", "node AS dst")
+        if not spokes.isEmpty():
+            groups = _joined(groups, _verified(spokes.distinct(), sets, min_percent))
+            canopies = materialize(_with_component(canopies.drop("component"), groups), "canopies")
+        bridges = _tiles(canopies, sets).applyInArrow(
             lambda tile: _bridge_groups(min_percent, tile), "src long, dst long"
         )
-        groups = store(connected_components(bridges.union(led.select("node", "component"))))
+        groups = store(_joined(groups, bridges))
     members = materialize(_with_component(members, groups), "members")
     firsts = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return skew_join(members, firsts, ["component"], "inner").select(
@@ -75,7 +83,8 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80)
     """All the links behind :func:`similarity_groups`, which are many among many near copies."""
     sets = keyed_sets(docs, shingle_words, min_percent)
     members, nodes = _collapse_copies(sets)
-    links = _tiles(nodes.withColumn("component", F.col("node")), sets).applyInArrow(
+    canopies = _thinned_canopies(nodes.withColumn("component", F.col("node")), sets, min_percent)
+    links = _tiles(canopies, sets).applyInArrow(
         lambda tile: _compare(min_percent, tile), "src long, dst long, n_shared long, n_either long"
     )
     return JaccardJoin(members, links.distinct())
@@ -91,7 +100,7 @@ def _collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         return members, store(
             sets.where("size(keys) > 0")
             .join(firsts.selectExpr("first AS node"), "node", "left_semi")
-            .selectExpr("node", "keys", f"greatest(n_shingles, {_LEAST_WEIGHT}) AS weight")
+            .select("node", "keys", "n_shingles")
         )
 
 
@@ -100,6 +109,10 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.withColumn("component", F.coalesce("component", "node"))
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    return connected_components(links.union(groups.select("node", "component")))
+
+
 def _with_shingles(rows: DataFrame, sets: DataFrame, node: str, name: str) -> DataFrame:
     held = sets.where("size(shingles) > 0").selectExpr(f"node AS {node}", f"shingles AS {name}")
     return skew_join(rows, held, [node], "inner")
@@ -107,35 +120,35 @@ def _with_shingles(rows: DataFrame, sets: DataFrame, node: str, name: str) -> Da
 
 def _canopies(nodes: DataFrame) -> DataFrame:
     """Each node with the ``leader`` of any of its keys that span groups, and their ``count``."""
-    postings = nodes.selectExpr("node", "component", "weight", "explode(keys) AS key")
+    postings = nodes.selectExpr("node", "component", "n_shingles", "explode(keys) AS key")
     leaders = (
         postings.groupBy("key")
         .agg(F.min("node").alias("leader"), F.expr("min(component) < max(component) AS spans"))
         .where("spans")
     )
     led = skew_join(postings, leaders, ["key"], "inner")
-    return led.groupBy("leader", "node", "component", "weight").count()
+    return led.groupBy("leader", "node", "component", "n_shingles").count()
 
 
 def _links_to_leaders(nodes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The links from each node to the leaders with which it shares the most keys."""
     followers = _canopies(nodes.withColumn("component", F.col("node"))).where("leader < node")
     pairs = top_rows(followers, ["node"], [F.desc("count"), "leader"], _LEADERS_TRIED, "choice")
-    pairs = _with_shingles(_with_shingles(pairs, sets, "node", "own"), sets, "leader", "other")
+    return _verified(pairs.selectExpr("leader AS src", "node AS dst"), sets, min_percent)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    pairs = _with_shingles(_with_shingles(pairs, sets, "dst", "own"), sets, "src", "other")
     n_shared = "size(array_intersect(own, other))"
     similar = f"{100 + min_percent}L * {n_shared} >= {min_percent}L * (size(own) + size(other))"
-    return pairs.where(similar).selectExpr("leader AS src", "node AS dst")
-
+    return pairs.where(similar).select("src", "dst")
 
-def _tiles(nodes: DataFrame, sets: DataFrame) -> GroupedData:
-    """Groups of nodes with their ``shingles``, in which all candidates of different groups meet.
 
-    The heaviest group of a canopy fills its *inner* parts, which need not meet each other.
-    """
-    canopies = materialize(_canopies(nodes), "canopies")
-    layouts = (
+def _layouts(canopies: DataFrame) -> DataFrame:
+    """Per ``leader``: the ``heaviest`` group, its ``n_inner`` parts and the rest's ``n_outer``."""
+    return (
         canopies.groupBy("leader", "component")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.expr(f"sum(greatest(n_shingles, {_LEAST_WEIGHT})) AS weight"))
         .groupBy("leader")
         .agg(F.expr("max(struct(weight, component)) AS inner"), F.sum("weight").alias("total"))
         .selectExpr(
@@ -144,9 +157,49 @@ def _tiles(nodes: DataFrame, sets: DataFrame) -> GroupedData:
             f"ceil(inner.weight / {PART_SHINGLES}) AS n_inner",
             f"ceil((total - inner.weight) / {PART_SHINGLES}) AS n_outer",
         )
+        .where("n_outer > 0")
+    )
+
+
+def _thinned_canopies(nodes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The stored canopies, without the nodes of crowded ones that can have no link there.
+
+    A set's *slack* is its half of the differences that a link allows, less the shingles that it
+    has alone. The slacks of two similar sets add up to zero at least. So a node needs enough for
+    the ``hub`` of its canopy, which has the most, and is likeliest to be linked to that one.
+    """
+    canopies = materialize(_canopies(nodes), "canopies")
+    crowds = materialize(_layouts(canopies).where("n_outer > 1").select("leader"), "crowds")
+    if crowds.isEmpty():
+        return canopies.withColumn("hub", F.lit(None).cast("long"))
+    crowded = skew_join(canopies, crowds, ["leader"], "left_semi")
+    alone = (
+        _with_shingles(crowded.select("node").distinct(), sets, "node", "shingles")
+        .selectExpr("node", "explode(shingles) AS shingle")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("n_holders"))
+        .where("n_holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_alone"))
+    )
+    slack = F.expr(f"{100 - min_percent} * n_shingles - {100 + min_percent} * coalesce(n_alone, 0)")
+    rated = skew_join(crowded, alone, ["node"], "left").withColumn("slack", slack)
+    rated = materialize(rated, "slacks")
+    hubs = rated.groupBy("leader").agg(F.expr("max(struct(slack, node)) AS best"))
+    hopeful = skew_join(rated, hubs, ["leader"], "inner").where("slack + best.slack >= 0")
+    thinned = hopeful.selectExpr(*canopies.columns, "best.node AS hub").unionByName(
+        skew_join(canopies, crowds, ["leader"], "left_anti"), allowMissingColumns=True
     )
+    return materialize(thinned, "canopies")
+
+
+def _tiles(canopies: DataFrame, sets: DataFrame) -> GroupedData:
+    """Groups of nodes with their ``shingles``, in which all candidates of different groups meet.
+
+    The heaviest group of a canopy fills its *inner* parts, which need not meet each other.
+    """
     inner, outer = "n_outer + pmod(xxhash64(node), n_inner)", "pmod(xxhash64(node), n_outer)"
-    dealt = skew_join(canopies, layouts, ["leader"], "inner").selectExpr(
+    dealt = skew_join(canopies, _layouts(canopies), ["leader"], "inner").selectExpr(
         "leader",
         "node",
         "component",
@@ -158,7 +211,7 @@ def _tiles(nodes: DataFrame, sets: DataFrame) -> GroupedData:
         _with_shingles(dealt, sets, "node", "shingles")
         .withColumn("met", F.expr("explode(array_remove(sequence(0, n_met - 1), part))"))
         .select(tile.alias("tile"), "component", "shingles")
-        .repartition(shuffle_partitions(nodes), "tile")
+        .repartition(shuffle_partitions(sets), "tile")
         .groupBy("tile")
     )
 

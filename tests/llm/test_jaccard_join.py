@@ -113,6 +113,23 @@ def test_a_common_passage_and_copies_make_few_candidates(make_docs):
     assert keyed_sets(make_docs(rows), 5, 80).where("size(keys) > 0").count() < 20
 
 
+def test_texts_that_mostly_quote_one_passage_are_not_all_compared(make_docs, monkeypatch):
+    def counting_tiles(canopies, sets):
+        tiles = make_tiles(canopies, sets)
+        dealt.extend(rows_of(tiles.count(), "count"))
+        return tiles
+
+    dealt, make_tiles = [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", counting_tiles)
+    monkeypatch.setattr(jaccard_join, "PART_SHINGLES", 5000)
+    own = (" ".join(f"w{n}.{word}" for word in range(8 + n % 20)) for n in range(1500))
+    rows = [(n, f"{prose('quoted', 104)} {words}") for n, words in enumerate(own)]
+    groups = rows_of(jaccard_join.similarity_groups(make_docs(rows)))
+    # With 100 shingles in common, two texts may have 25 of their own between them.
+    assert sorted(groups) == [(n, 108 + n % 20, 0 if n % 20 <= 9 else n) for n in range(1500)]
+    assert sum(count for (count,) in dealt) < len(rows)
+
+
 def test_empty_table(no_docs):
     assert rows_of(jaccard_join.similarity_groups(no_docs)) == []
 
