@@ -9,7 +9,7 @@ import pytest
 from reviewdesk import LinkPrefixes, NoteSearch
 from reviewdesk.plans import notes, payroll
 from reviewdesk.sources.versions import read_published
-from tests.support import account, assert_same_rows, assessment, at, question, rows_of, status
+from tests.support import account, assessment, at, question, rows_of, status
 
 LINKS = LinkPrefixes(question_prefix="q/", channel_prefixes=(("chat", "chat/"),))
 
