@@ -27,6 +27,12 @@ def small_batches(spark: SparkSession, limit: int = 1 << 20) -> AbstractContextM
     return held_setting(spark, _BATCH_BYTES, str(limit))
 
 
+def release_memory() -> None:
+    """Give freed memory back. Workers are reused, and would each keep the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def byte_slices(bodies: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of values that hold at most ``limit`` bytes, or else a single value."""
     ends = np.cumsum(pc.binary_length(bodies).to_numpy(), dtype=np.int64)
@@ -39,7 +45,7 @@ def byte_slices(bodies: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def map_texts(
     bodies: Column,
-    prepare: Callable[[], Callable[[pa.Array], pa.Array | pa.ChunkedArray]],
+    prepare: Callable[[], Callable[[pa.Array], pa.Array | Iterator[pa.Array]]],
     result: pa.DataType,
     slice_bytes: int = SLICE_BYTES,
     just_once: bool = False,
@@ -51,14 +57,14 @@ def map_texts(
 
     @F.arrow_udf(from_arrow_type(result))
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         compute = prepare()
         for batch in batches:
             for rows in byte_slices(batch, slice_bytes):
                 values = compute(batch[rows])
-                yield from values.chunks if isinstance(values, pa.ChunkedArray) else [values]
+                yield from [values] if isinstance(values, pa.Array) else values
                 del values
-                # Workers are reused, and would otherwise each keep the most they ever needed.
-                pa.default_memory_pool().release_unused()
+                release_memory()
 
     return (mapped.asNondeterministic() if just_once else mapped)(bodies)
 

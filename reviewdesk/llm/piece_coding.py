@@ -20,7 +20,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewdesk.llm.batches import byte_slices, distinct_parts, flat_bytes, map_texts
+from reviewdesk.llm.batches import (
+    byte_slices,
+    distinct_parts,
+    flat_bytes,
+    map_texts,
+    release_memory,
+)
 from reviewdesk.llm.columns import text_bytes
 from reviewdesk.llm.piece_transducer import START, WORD, WORD_MARK, PieceTransducer
 from reviewdesk.llm.sources import read_tokenizer
@@ -45,7 +51,7 @@ def encode_pieces(
     """
     shipped = _ship(docs.sparkSession, model_path)
 
-    def prepare() -> Callable[[pa.Array], pa.ChunkedArray]:
+    def prepare() -> Callable[[pa.Array], Iterator[pa.Array]]:
         machine = PieceTransducer(**shipped.value)
         accepts = machine.pair_acceptor()
 
@@ -53,7 +59,7 @@ def encode_pieces(
             same = pc.equal(_decode(machine, ids).cast(bodies.type), bodies)
             return pa.StructArray.from_arrays([ids, same], fields=list(_ENCODING))
 
-        return lambda bodies: pa.chunked_array(starmap(checked, _encode(machine, accepts, bodies)))
+        return lambda bodies: starmap(checked, _encode(machine, accepts, bodies))
 
     encoding = map_texts(text_bytes(), prepare, _ENCODING, _SLICE_BYTES)
     return docs.select(*carried, encoding.alias("_encoding")).select(*carried, "_encoding.*")
@@ -84,6 +90,7 @@ def _encode(
 ) -> Iterator[tuple[pa.Array, pa.Array]]:
     """The texts a few at a time, with their ids."""
     distinct, groups = distinct_parts(bodies)
+    release_memory()
     # A part that opens a text meets the normaliser in another state, so it is searched apart.
     openings = [np.unique(first_parts)[:-1] for _, _, first_parts in groups]
     openers = np.unique(np.hstack([parts[at] for (_, parts, _), at in zip(groups, openings)]))
@@ -99,7 +106,7 @@ def _encode(
         searches = inner[parts]
         searches[opening] = first[np.searchsorted(openers, parts[opening])]
         ids = found.take(searches)
-        pa.default_memory_pool().release_unused()
+        release_memory()
         yield bodies[rows], pa.ListArray.from_arrays(ids.offsets.take(first_parts), ids.values)
 
 

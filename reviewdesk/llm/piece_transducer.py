@@ -34,7 +34,7 @@ START, WORD, GAP = range(3)
 
 _UNKNOWN_PENALTY = 10.0
 _CODE_POINT_BITS = 21
-_STATES_AT_ONCE = 1 << 16
+_STATES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
