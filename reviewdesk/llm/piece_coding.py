@@ -5,7 +5,7 @@ of a word, so every path passes through the lexicon's start state there. A task
 cuts its texts at those points and searches each distinct part once.
 
 A part of any length is searched in windows, with under 50 MB. Beyond that, a task needs about
-twenty times the bytes of its longest text, for the text, its ids and the decoded copy.
+25 times the bytes of its longest text, for the text, its ids and the decoded copy.
 """
 
 import re
@@ -28,7 +28,7 @@ from reviewdesk.llm.batches import (
     release_memory,
 )
 from reviewdesk.llm.columns import text_bytes
-from reviewdesk.llm.piece_transducer import START, WORD, WORD_MARK, PieceTransducer
+from reviewdesk.llm.piece_transducer import START, WORD, WORD_MARK, PairAcceptor, PieceTransducer
 from reviewdesk.llm.sources import read_tokenizer
 
 # Texts are searched in slices of this size; larger ones repeat more of their words.
@@ -86,7 +86,7 @@ def _ship(spark: SparkSession, model_path: str | PathLike) -> Broadcast:
 
 
 def _encode(
-    machine: PieceTransducer, accepts: Callable, bodies: pa.Array
+    machine: PieceTransducer, accepts: PairAcceptor, bodies: pa.Array
 ) -> Iterator[tuple[pa.Array, pa.Array]]:
     """The texts a few at a time, with their ids."""
     distinct, groups = distinct_parts(bodies)
@@ -111,7 +111,7 @@ def _encode(
 
 
 def _search(
-    machine: PieceTransducer, accepts: Callable, parts: pa.Array, state: int, found: list[pa.Array]
+    machine: PieceTransducer, accepts: PairAcceptor, parts: pa.Array, state: int, found: list
 ) -> np.ndarray:
     """Add the ids of the parts to ``found``, and return the row that each part has there."""
     order, n_earlier = pc.sort_indices(parts), sum(map(len, found))

@@ -16,9 +16,8 @@ is composed window by window, and its path is written out as far as all live pat
 
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 from math import inf
 
@@ -35,6 +34,7 @@ START, WORD, GAP = range(3)
 _UNKNOWN_PENALTY = 10.0
 _CODE_POINT_BITS = 21
 _STATES_AT_ONCE = 1 << 14
+_REMEMBERED_PAIRS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -99,28 +99,12 @@ class PieceTransducer:
                 written.append(marks + word)
         return "".join(written), state
 
-    def pair_acceptor(self) -> Callable[[int, int], bool]:
-        """Whether the acceptor has an arc from one label over another. It starts at the unknown."""
-        score = self.merge_scores.get
-
-        def spelled(label: int) -> str:
-            return self.pieces[label] if label < len(self.pieces) else chr(label - len(self.pieces))
-
-        @lru_cache(maxsize=1 << 18)
-        def stays_apart(left: int, right: int) -> bool:
-            pair = [piece for piece in (spelled(left), spelled(right)) if piece]
-            symbols = list("".join(pair))
-            while True:
-                merges = [score(first + second, -inf) for first, second in pairwise(symbols)]
-                if (best := max(merges, default=-inf)) == -inf:
-                    return symbols == pair
-                at = merges.index(best)
-                symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-
-        return stays_apart if self.merge_scores else lambda left, right: True
+    def pair_acceptor(self) -> "PairAcceptor":
+        """A new acceptor of this model's pairs. It starts at the unknown piece."""
+        return PairAcceptor(self.pieces, self.merge_scores)
 
     def shortest_paths(
-        self, inputs: Sequence[str], accepts: Callable[[int, int], bool]
+        self, inputs: Sequence[str], accepts: "PairAcceptor"
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all normalised inputs end to end, and where each input's ids start."""
         tree, lattice = _PrefixTree.of(inputs), _Lattice(self.unknown_id, accepts)
@@ -128,7 +112,7 @@ class PieceTransducer:
         return self._spell_bytes(*lattice.labels_to(tree.finals))
 
     def long_path(
-        self, text: str, state: int, accepts: Callable[[int, int], bool], window: int
+        self, text: str, state: int, accepts: "PairAcceptor", window: int
     ) -> Iterator[np.ndarray]:
         """The ids of one text, in runs, normalised and searched ``window`` characters at a time.
 
@@ -178,6 +162,34 @@ class PieceTransducer:
         return ids, np.append(0, np.cumsum(widths))[offsets]
 
 
+class PairAcceptor(dict):
+    """Under ``left << 32 | right``, whether an arc leads from one label over the other.
+
+    Only a bounded number of the arcs that were met is remembered.
+    """
+
+    def __init__(self, pieces: Sequence[str], merge_scores: dict[str, float]) -> None:
+        self._pieces, self._merge_scores = pieces, merge_scores
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= _REMEMBERED_PAIRS:
+            self.clear()
+        self[pair] = not self._merge_scores or self._stay_apart(divmod(pair, 1 << 32))
+        return self[pair]
+
+    def _stay_apart(self, labels: tuple[int, int]) -> bool:
+        pieces, score = self._pieces, self._merge_scores.get
+        spelled = (pieces[n] if n < len(pieces) else chr(n - len(pieces)) for n in labels)
+        pair = [piece for piece in spelled if piece]
+        symbols = list("".join(pair))
+        while True:
+            merges = [score(first + second, -inf) for first, second in pairwise(symbols)]
+            if (best := max(merges, default=-inf)) == -inf:
+                return symbols == pair
+            at = merges.index(best)
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+
+
 class _Lattice:
     """The lightest path from state 0 to every other, as the arc by which it enters that state.
 
@@ -185,7 +197,7 @@ class _Lattice:
     single path for any prefix.
     """
 
-    def __init__(self, start_label: int, accepts: Callable[[int, int], bool]) -> None:
+    def __init__(self, start_label: int, accepts: PairAcceptor) -> None:
         self._accepts = accepts
         self._distance, self._entered_by = array("d", [0]), array("i", [start_label])
         self._parent = array("i", [0])
@@ -205,7 +217,7 @@ class _Lattice:
             fields = (field.tolist() for field in (sources + origin, targets + origin, *rest))
             for source, target, label, weight in zip(*fields):
                 weight += distance[source]
-                if weight < distance[target] and accepts(entered_by[source], label):
+                if weight < distance[target] and accepts[entered_by[source] << 32 | label]:
                     distance[target], entered_by[target], parent[target] = weight, label, source
 
     def labels_to(self, finals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
