@@ -74,16 +74,18 @@ def expand_texts(
     arguments: Sequence[str],
     expand: Callable[..., Sequence[tuple]],
     fields: pa.Schema,
+    prepare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
 ) -> DataFrame:
     """A row for each tuple of ``expand(*arguments)``, after the input row's other columns.
 
-    The first argument is the text. Arrays of numbers are passed as NumPy arrays.
+    The first argument is the text. Arrays of numbers are passed as NumPy arrays. A task's
+    batches first go through ``prepare``, which may leave rows out or add arguments.
     """
     carried = [field for field in rows.schema if field.name not in arguments]
     names = [field.name for field in carried]
 
     def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in prepare(batches):
             for part in (batch[run] for run in byte_slices(batch[arguments[0]])):
                 found = list(map(expand, *(_values(part[name]) for name in arguments)))
                 parents = np.repeat(np.arange(len(found)), [len(each) for each in found])

@@ -53,6 +53,15 @@ class SplitTable:
                 parts.append(part.read(use_threads=False).cast(self.schema))
         return pa.concat_tables(parts).combine_chunks()
 
+    def beside(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Batches of placed rows with the columns stored for their places, null where none are."""
+        for split, own in by_split(batches):
+            found = self.read(split)
+            for batch in own:
+                matched = found.drop_columns("row").take(pc.index_in(batch["row"], found["row"]))
+                columns = [*batch.columns, *(each.combine_chunks() for each in matched.columns)]
+                yield pa.record_batch(columns, [*batch.column_names, *matched.column_names])
+
 
 def with_places(docs: DataFrame) -> DataFrame:
     """Each row's place, and the row as the struct ``doc``, where its columns clash with no other.
@@ -83,17 +92,14 @@ def attach(placed: DataFrame, findings: DataFrame) -> DataFrame:
     """``placed`` with the other columns of ``findings``, which has at most one row per place.
 
     This is a left join that moves no row of ``placed``; only the places pass through Python.
+    A step that runs Python anyway saves a second worker by calling :meth:`SplitTable.beside`.
     """
     stored = store_by_split(findings, "findings")
 
     @F.arrow_udf(findings.drop(*PLACE).schema.toNullable())
     def look_up(places: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for split, batches in by_split(pa.record_batch(list(each), PLACE) for each in places):
-            found = stored.read(split)
-            for batch in batches:
-                own = found.drop_columns("row").take(pc.index_in(batch["row"], found["row"]))
-                columns = [column.combine_chunks() for column in own.columns]
-                yield pa.StructArray.from_arrays(columns, own.column_names)
+        for batch in stored.beside(pa.record_batch(list(each), PLACE) for each in places):
+            yield batch.drop_columns(list(PLACE)).to_struct_array()
 
     # Spark would otherwise look the findings up once more for any filter on them.
     once = look_up.asNondeterministic()

@@ -13,7 +13,7 @@ counted bytes require.
 """
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -29,7 +29,7 @@ from reviewdesk.llm.columns import let, text_bytes
 from reviewdesk.llm.difference_cover import rank_suffixes, sampling_period
 from reviewdesk.llm.planes import unpack
 from reviewdesk.llm.spans import SPAN, merged_spans
-from reviewdesk.llm.splits import PLACE, attach, with_places
+from reviewdesk.llm.splits import PLACE, attach, store_by_split, with_places
 from reviewdesk.llm.text_blocks import PARTS_PER_BLOCK, deal_into_blocks, origins_of
 from reviewdesk.llm.winnowing import covered_spans, suspect_windows
 from reviewdesk.llm.words import AS_WRITTEN, Words
@@ -99,9 +99,11 @@ def find_repeated_passages(
         first, stop = F.ceil(span["start"] / _CODE_BYTES), F.floor(span["end"] / _CODE_BYTES)
         return F.struct(first.alias("first_word"), (stop - first).alias("n_words"))
 
-    codes = map_texts(text_bytes(), lambda: _word_codes, pa.binary())
-    with small_batches(docs.sparkSession):
-        coded = materialize(docs.withColumn("text", codes), "word-codes")
+    spark = docs.sparkSession
+    codes = map_texts(text_bytes("doc.text"), lambda: _word_codes, pa.binary())
+    with small_batches(spark), materialize_step(spark, "word-codes") as store:
+        coded = with_places(docs).select(F.col("doc").withField("text", codes).alias("doc"))
+        coded = store(coded.select("doc.*"))
     found = F.col("doc").withField("passages", F.transform("spans", in_words)).dropFields("text")
     return (
         _with_spans(coded, F.col("doc.text"), _CODE_BYTES * min_words, block_size)
@@ -149,14 +151,18 @@ def _repeated_spans(
         with materialize_step(spark, "suspect-windows") as store:
             return store(suspect_windows(bodies, window, *settings))
 
-    def narrowed(marked: DataFrame) -> DataFrame:
-        parts = expand_texts(marked, ["body", "runs", "landmarks"], cut_out, _STRETCH)
+    def with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter(batch["runs"].is_valid()) for batch in runs.beside(batches))
+
+    def narrowed(marked: DataFrame, prepare: Callable = iter) -> DataFrame:
+        parts = expand_texts(marked, ["body", "runs", "landmarks"], cut_out, _STRETCH, prepare)
         stretches = parts.selectExpr(*PLACE, "offset + skipped AS offset", "content AS body")
         return materialize(stretches, "stretches")
 
     suspects = suspects_among(texts, window // _COARSE, _LANDMARK_SPACING)
-    runs = skew_join(outlines, suspects, ["text_hash"], "inner").select(*PLACE, "runs", "landmarks")
-    coarse = narrowed(attach(texts, runs).where("runs IS NOT NULL"))
+    suspects = skew_join(outlines, suspects, ["text_hash"], "inner")
+    runs = store_by_split(suspects.select(*PLACE, "runs", "landmarks"), "suspect-runs")
+    coarse = narrowed(texts, with_runs)
     suspects = suspects_among(coarse.select("body").distinct(), window // _FINE, None)
     hashed = coarse.withColumn("text_hash", F.xxhash64("body"))
     fine = narrowed(skew_join(hashed, suspects, ["text_hash"], "inner"))
