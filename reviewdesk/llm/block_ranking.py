@@ -3,12 +3,13 @@
 Each block cuts its distinct records into fragments by range, Spark shuffles a range's fragments
 to one task that sorts them, and a second shuffle takes the ranks back to their blocks, where a
 record's repeats get its rank too. So however common a value is, a block sends it only once.
-Each range has a task of its own, whatever the session's shuffle width.
+A task takes at most a few ranges or blocks, whatever the session's shuffle width.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ _MAX_RANGES = 1 << 16
 _SAMPLES_PER_RANGE = 24
 
 _MAX_BLOCK_STRIDE = 8
+_GROUPS_PER_TASK = 4
 
 # One fragment of each block also carries its ``repeats``, which pass the sort untouched.
 _FRAGMENT = pa.schema(
@@ -98,26 +100,28 @@ def rank_records(
     local_bits = (16 * max(range_size, _SAMPLES_PER_RANGE) - 1).bit_length()
     range_bits = borders.shape[1].bit_length()
     mask = 1 if parity_only else (1 << range_bits + local_bits) - 1
-    ranked = (
-        blocks.mapInArrow(partial(_scatter, describe, order, borders), from_arrow_schema(_FRAGMENT))
-        .repartitionById(borders.shape[1] + 1, "range")
-        .groupBy("range")
-        .applyInArrow(
-            lambda fragments: _rank_range(order, local_bits, mask, fragments),
-            from_arrow_schema(_FRAGMENT),
-        )
-        .repartitionById(most_records // range_size + 1, "block")
-        .groupBy("block")
-        .applyInArrow(_gather, from_arrow_schema(_BLOCK))
+    schema = from_arrow_schema(_FRAGMENT)
+    fragments = blocks.mapInArrow(partial(_scatter, describe, order, borders), schema)
+    ranges = dealt_evenly(fragments, "range", borders.shape[1] + 1).groupBy("range")
+    answers = ranges.applyInArrow(lambda own: _rank_range(order, local_bits, mask, own), schema)
+    gathered = dealt_evenly(answers, "block", most_records // range_size + 1).groupBy("block")
+    return BlockStrings(gathered.applyInArrow(_gather, from_arrow_schema(_BLOCK)), most_records)
+
+
+def beside_ranks(text: BlockStrings, ranks: BlockStrings, block_size: int) -> DataFrame:
+    """The blocks that have ``ranks``, with those."""
+    blocks, ranked = (
+        dealt_evenly(rows, "block", text.length // block_size + 1)
+        for rows in (text.rows, ranks.rows.withColumnRenamed("symbols", "ranks"))
     )
-    return BlockStrings(ranked, most_records)
+    return blocks.join(ranked.hint("merge"), "block")
 
 
-def beside_ranks(text: BlockStrings, ranks: BlockStrings, task_size: int) -> DataFrame:
-    """The blocks that have ``ranks``, with those, dealt out evenly by ``task_size`` symbols."""
-    width = text.length // task_size + 1
-    dealt = ranks.rows.withColumnRenamed("symbols", "ranks").repartitionById(width, "block")
-    return text.rows.repartitionById(width, "block").join(dealt.hint("merge"), "block")
+def dealt_evenly(rows: DataFrame, number: str, n_groups: int) -> DataFrame:
+    """Shuffle groups of even size, which are numbered from 0, to as many tasks as they need."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    width = max(ceil(n_groups / _GROUPS_PER_TASK), min(n_groups, n_cores))
+    return rows.repartitionById(width, number)
 
 
 def _described(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reviewdesk.llm.batches import map_texts
+from reviewdesk.llm.block_ranking import dealt_evenly
 from reviewdesk.llm.planes import HASH_BASE, pack
 from reviewdesk.operators.joins import skew_join
 from reviewdesk.sources.scratch import materialize, materialize_step
@@ -66,9 +67,11 @@ def deal_into_blocks(strings: DataFrame, block_size: int, period: int, margin: i
             .where("n_parts > 1")
         )
         part = F.xxhash64("family", F.pmod(F.xxhash64("digest"), "n_parts"))
+        n_blocks = length // block_size + 1
+        block = F.pmod(part, F.lit(n_blocks)).cast("int")
+        placed = skew_join(members, large, ["family"], "left").withColumn("block", block)
         blocks = (
-            skew_join(members, large, ["family"], "left")
-            .withColumn("block", F.pmod(part, F.lit(length // block_size + 1)).cast("int"))
+            dealt_evenly(placed, "block", n_blocks)
             .groupBy("block")
             .applyInArrow(lambda dealt: _lay_out(period, dealt), from_arrow_schema(_LAYOUT))
         )

@@ -85,7 +85,7 @@ def test_ranks_order_all_suffixes_across_blocks(make_docs, depth, range_size):
     assert all(rank % 2 == (count > 1) for (_, rank), count in (+found).items())
 
 
-@pytest.mark.parametrize("n_blocks", [3, 12])
+@pytest.mark.parametrize("n_blocks", [2, 160])
 def test_the_width_of_a_sort_follows_its_records(spark, n_blocks):
     def describe(symbols):
         return Records(len(symbols), np.arange(len(symbols)), [symbols])
@@ -95,7 +95,8 @@ def test_the_width_of_a_sort_follows_its_records(spark, n_blocks):
     blocks = spark.createDataFrame(packed, "block int, symbols binary")
     plan = final_plan(rank_records(blocks, describe, FieldOrder(), len(symbols), 500).rows)
     widths = [int(width) for width in re.findall(r"Exchange .*, (\d+)\), REPARTITION", plan)]
-    assert plan.count("Exchange") == 2 and widths == pytest.approx([n_blocks] * 2, abs=2)
+    expected = max(n_blocks / 4, min(n_blocks, spark.sparkContext.defaultParallelism))
+    assert plan.count("Exchange") == 2 and widths == pytest.approx([expected] * 2, abs=2)
 
 
 def test_records_are_only_ever_folded_into_equal_ones(monkeypatch):
