@@ -3,7 +3,7 @@
 Each block cuts its distinct records into fragments by range, Spark shuffles a range's fragments
 to one task that sorts them, and a second shuffle takes the ranks back to their blocks, where a
 record's repeats get its rank too. So however common a value is, a block sends it only once.
-A task takes at most a few ranges or blocks, whatever the session's shuffle width.
+A task takes one range or a few blocks, whatever the session's shuffle width.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -102,7 +102,7 @@ def rank_records(
     mask = 1 if parity_only else (1 << range_bits + local_bits) - 1
     schema = from_arrow_schema(_FRAGMENT)
     fragments = blocks.mapInArrow(partial(_scatter, describe, order, borders), schema)
-    ranges = dealt_evenly(fragments, "range", borders.shape[1] + 1).groupBy("range")
+    ranges = fragments.repartitionById(borders.shape[1] + 1, "range").groupBy("range")
     answers = ranges.applyInArrow(lambda own: _rank_range(order, local_bits, mask, own), schema)
     gathered = dealt_evenly(answers, "block", most_records // range_size + 1).groupBy("block")
     return BlockStrings(gathered.applyInArrow(_gather, from_arrow_schema(_BLOCK)), most_records)

@@ -96,7 +96,7 @@ def test_the_width_of_a_sort_follows_its_records(spark, n_blocks):
     plan = final_plan(rank_records(blocks, describe, FieldOrder(), len(symbols), 500).rows)
     widths = [int(width) for width in re.findall(r"Exchange .*, (\d+)\), REPARTITION", plan)]
     expected = max(n_blocks / 4, min(n_blocks, spark.sparkContext.defaultParallelism))
-    assert plan.count("Exchange") == 2 and widths == pytest.approx([expected] * 2, abs=2)
+    assert plan.count("Exchange") == 2 and widths == pytest.approx([expected, n_blocks], abs=2)
 
 
 def test_records_are_only_ever_folded_into_equal_ones(monkeypatch):
