@@ -90,6 +90,25 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80)
     return JaccardJoin(members, links.distinct())
 
 
+def count_links(join: JaccardJoin) -> DataFrame:
+    """The ``members`` of a join with ``n_links``: how many other rows each is similar to.
+
+    Rows with the same set count, as do repeated rows and null ids; a row without words has 0.
+    A link weighs as much as its far node has rows, so copies are never expanded into pairs.
+    """
+    members = materialize(join.members, "members")
+    copies = members.groupBy("node").agg(F.count("*").alias("n_rows"))
+    ends = join.links.selectExpr("stack(2, src, dst, dst, src) AS (near, node)")
+    totals = (
+        skew_join(ends, copies, ["node"], "inner")
+        .selectExpr("near AS node", "n_rows")
+        .union(copies.selectExpr("node", "n_rows - 1"))
+        .groupBy("node")
+        .agg(F.sum("n_rows").alias("n_links"))
+    )
+    return skew_join(members, totals, ["node"], "inner").select(*members.columns, "n_links")
+
+
 def _collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every row under the smallest node of its set, and those of these nodes that have keys."""
     firsts = sets.where("digest IS NOT NULL").groupBy("digest").agg(F.min("node").alias("first"))

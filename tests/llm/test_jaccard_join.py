@@ -107,6 +107,19 @@ def test_the_join_has_every_link_between_different_sets(make_docs, monkeypatch):
     assert_same_rows(rows_of(links), [(nodes[i], nodes[j], *sizes) for i, j, *sizes in expected])
 
 
+def test_link_counts_of_odd_rows_and_a_large_group_of_copies(make_docs):
+    texts = drifting_texts(3, 150)
+    rows = [*odd_documents(), *enumerate([*texts, *[texts[4]] * 100], start=100)]
+    links = plain_links([plain_set(text) for _, text in rows], 80)
+    expected = Counter(row for one, other, *_ in links for row in (one, other))
+    assert max(expected.values()) > 100, "the copies are also similar to a different text"
+    join = jaccard_join.jaccard_join(with_clashing_columns(make_docs(rows)))
+    assert_same_rows(
+        rows_of(jaccard_join.count_links(join), "doc_id", "n_links"),
+        [(doc_id, expected[row]) for row, (doc_id, _) in enumerate(rows)],
+    )
+
+
 def test_a_common_passage_and_copies_make_few_candidates(make_docs):
     rows = [(n, f"{prose('quoted', 100)} {prose(n, 100)}") for n in range(1000)]
     rows += [(n, prose("copied", 100)) for n in range(1000, 2000)]
@@ -132,6 +145,7 @@ def test_texts_that_mostly_quote_one_passage_are_not_all_compared(make_docs, mon
 
 def test_empty_table(no_docs):
     assert rows_of(jaccard_join.similarity_groups(no_docs)) == []
+    assert rows_of(jaccard_join.count_links(jaccard_join.jaccard_join(no_docs))) == []
 
 
 def test_sample_corpus_matches_sql(spark, sample_corpus):
