@@ -121,6 +121,24 @@ def audit_filters(measured: DataFrame, filters: Mapping[str, str] = STANDARD_FIL
     )
 
 
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, int]) -> DataFrame:
+    """Per ``part`` of an audit, the ``filter_order`` of least ``cost``, and the ``highest_cost``.
+
+    Every order keeps the same documents, but a filter is paid only for those that reach it.
+    ``costs`` gives each letter's price for one document, in any whole unit; a letter that it
+    lacks is free. Of orders that cost the same, the alphabetically first is taken.
+    """
+    letter = F.expr("substring(filter_order, step, 1)")
+    price = F.coalesce(*(F.when(letter == each, cost) for each, cost in costs.items()), F.lit(0))
+    return (
+        audit.groupBy("part", "filter_order")
+        .agg(F.sum(price * (F.col("kept") + F.col("removed"))).alias("cost"))
+        .groupBy("part")
+        .agg(F.expr("min(struct(cost, filter_order)) AS best"), F.max("cost").alias("highest_cost"))
+        .select("part", "best.filter_order", "best.cost", "highest_cost")
+    )
+
+
 def lehmer_rank(beginning: Sequence[int], n_filters: int) -> int:
     """The alphabetical place, from 0, of the first order that begins with these filters."""
     digits = (

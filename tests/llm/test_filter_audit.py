@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewdesk.llm import queries
-from reviewdesk.llm.filter_audit import audit_filters, lehmer_rank, measure, removal_intervals
+from reviewdesk.llm.filter_audit import (
+    audit_filters,
+    cheapest_orders,
+    lehmer_rank,
+    measure,
+    removal_intervals,
+)
 from reviewdesk.plain_sql import plain_sql
 from tests.llm.corpus import DOCUMENT, odd_documents, prose, sql_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -72,6 +78,19 @@ def test_worked_by_hand_with_filters_of_ones_own(make_docs):
     ]
 
 
+def test_the_cheapest_order_depends_on_what_each_part_fails(make_docs):
+    rows = [(n, "a b", "copied") for n in range(10)]
+    rows += [(n, f"w{n}", "short") for n in range(10, 20)] + [(20, "c d", None)]
+    measured = measure(make_docs(rows, SOURCED), make_docs([], LABEL))
+    audit = audit_filters(measured, {"X": "n_words < 2", "Y": "is_copy"})
+    assert sorted(rows_of(cheapest_orders(audit, {"X": 1, "Y": 5}))) == [
+        ("", "XY", 6, 6),
+        ("copied", "YX", 51, 60),
+        ("short", "XY", 10, 60),
+    ]
+    assert ("short", "XY", 0, 50) in rows_of(cheapest_orders(audit, {"Y": 5}))
+
+
 def test_odd_rows_and_both_sides_of_every_threshold(make_docs):
     def words(total, distinct):
         return " ".join(f"w{n % distinct}" for n in range(total))
@@ -88,7 +107,8 @@ def test_odd_rows_and_both_sides_of_every_threshold(make_docs):
 
 def test_empty_tables(no_docs, make_docs):
     measured = measure(no_docs.withColumn("source", F.lit("s")), make_docs([], LABEL))
-    assert rows_of(audit_filters(measured)) == []
+    audit = audit_filters(measured)
+    assert rows_of(audit) == rows_of(cheapest_orders(audit, {"A": 1})) == []
     with pytest.raises(ValueError, match="one letter"):
         audit_filters(measured, dict.fromkeys("ABCDEFGH", "is_copy"))
 
