@@ -1,10 +1,17 @@
 """Equi-joins that keep a hot key from landing in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key sets four bits of one 64-bit word, which lets about 3% of other keys pass.
+_KEYS_PER_WORD = 8
+_BIT_SHIFTS = (40, 46, 52, 58)
+
+# A filter holds at most 8 MB of bits. With more keys it lets more others pass, and loses none.
+_MAX_WORDS = 1 << 20
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: str | None = None
@@ -33,6 +40,21 @@ def skew_join(
     return joined.drop("_route", *twins.values())
 
 
+def key_filter(wanted: DataFrame, count: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops, without a shuffle, most rows that agree with no row of ``wanted``.
+
+    It is a Bloom filter sized for ``count`` keys: every match passes, and a few others, so it
+    goes before an exact join. The rows need the columns of ``wanted``, with the same types.
+    Each job that uses it reads ``wanted`` again, so that should be stored.
+    """
+    hashed = "xxhash64({})".format(", ".join(f"`{key}`" for key in wanted.columns))
+    word = f"pmod({hashed}, {min(count // _KEYS_PER_WORD + 1, _MAX_WORDS)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in _BIT_SHIFTS)
+    words = wanted.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return lambda rows: rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: whether the row's keys occur in ``others``. Null keys match nothing."""
     present = others.select(*keys).distinct().withColumn(name, F.lit(True))

@@ -101,8 +101,8 @@ def per_role(rows: DataFrame) -> DataFrame:
     ).where("role IS NOT NULL")
 
 
-def reviewable_work(statuses: DataFrame, policy: QueuePolicy) -> DataFrame:
-    """Distinct tasks from a single pass over the log, with the status as their ``cohort``."""
+def reviewable_rows(statuses: DataFrame, policy: QueuePolicy) -> DataFrame:
+    """The rows of the log that record a task."""
 
     def since(first_day: date) -> Column:
         return in_days("created_at", first_day, offset_hours=policy.utc_offset_hours)
@@ -112,11 +112,18 @@ def reviewable_work(statuses: DataFrame, policy: QueuePolicy) -> DataFrame:
     failed = F.expr("status = 'failed'") & since(policy.failed_start)
     canceled = F.expr("status = 'canceled'") & since(policy.canceled_start)
     by_methodist = F.expr(f"assignee_role = '{METHODIST}'")
-    day = business_day("created_at", policy.utc_offset_hours).alias("day")
     return (
         statuses.where("assignee IS NOT NULL")
         .where(since(min(answers_start, policy.failed_start, policy.canceled_start)))
         .where(answered | (by_methodist & (failed | canceled)))
+    )
+
+
+def reviewable_work(statuses: DataFrame, policy: QueuePolicy) -> DataFrame:
+    """Distinct tasks from a single pass over the log, with the status as their ``cohort``."""
+    day = business_day("created_at", policy.utc_offset_hours).alias("day")
+    return (
+        reviewable_rows(statuses, policy)
         .groupBy("status", "assignee", day, "question_uuid")
         .agg(
             F.expr(f"bool_or(assignee_role = '{METHODIST}') AS as_methodist"),

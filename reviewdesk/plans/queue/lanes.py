@@ -39,6 +39,12 @@ def is_lane_open(policy: QueuePolicy) -> Column:
     return F.expr("cohort != 'regular'") | (F.col("day") >= policy.regular_lane_start)
 
 
+def bears_on_queue(policy: QueuePolicy) -> Column:
+    """Whether the row's task is queued, or lies in the error history of a day that is."""
+    last_counted = F.date_add("day", policy.history_days)
+    return F.expr("cohort != 'regular'") | (last_counted >= policy.regular_lane_start)
+
+
 def flagged_tasks(
     tables: Tables, policy: QueuePolicy, cohorts: Collection[str] = COHORTS
 ) -> DataFrame:

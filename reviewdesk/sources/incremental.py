@@ -2,11 +2,12 @@
 
 A table is a series of numbered changes. Writing a number again, as a stream does after a
 failure, leaves the table as it was. Every change is sorted by a hash bucket of its first
-key, so Parquet's page statistics let a batch skip the buckets that it doesn't touch. Small
+key, so Parquet's page statistics let a batch skip the buckets that it doesn't touch. A batch
+that touches most buckets filters the rows by its keys instead, before any are shuffled. Small
 recent changes are merged now and then, while larger and older ones are left alone.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from itertools import chain, pairwise
 from os import PathLike
 from typing import Self
@@ -14,7 +15,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewdesk.operators.joins import skew_join
+from reviewdesk.operators.joins import key_filter, skew_join
 from reviewdesk.sources.files import locate, matching_paths
 from reviewdesk.sources.versions import VersionedFolder, read_published
 
@@ -23,7 +24,12 @@ _MAX_FOLDERS = 20
 
 _BUCKETS = 4096
 _MAX_RANGES = 32
-_PAGE_ROWS = {"parquet.page.row.count.limit": "500"}
+
+# Most stored bytes are random ids, which zstd nearly halves and Snappy leaves as they are.
+_FILE_OPTIONS = {"parquet.page.row.count.limit": "500", "compression": "zstd"}
+
+# Chooses stored rows by their keys alone, so that all versions of a key stay together.
+_Selection = Callable[[DataFrame], DataFrame]
 
 
 class _IncrementalTable:
@@ -45,7 +51,7 @@ class _IncrementalTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given version."""
-        return _visible(self._rows_in(self._live_folders(before), F.lit(True)))
+        return _visible(self._rows_in(self._live_folders(before)))
 
     def look_up(
         self, wanted: DataFrame, before: int | None = None, within: Column | None = None
@@ -54,12 +60,28 @@ class _IncrementalTable:
 
         Only their buckets are read. ``within``, a condition on keys, narrows the read further.
         """
-        buckets = wanted.select(self._bucket()).distinct().take(_BUCKETS)
-        touched = F.expr(_among(sorted(row[0] for row in buckets)))
-        condition = touched if within is None else touched & within
-        rows = _visible(self._rows_in(self._live_folders(before), condition))
+        rows = self.candidates(wanted, before, within)
         return skew_join(rows, wanted.distinct(), wanted.columns, "left_semi").select(*rows.columns)
 
+    def candidates(
+        self, wanted: DataFrame, before: int | None = None, within: Column | None = None
+    ) -> DataFrame:
+        """The rows of :meth:`look_up` and those of some other keys, for a caller that joins them.
+
+        ``wanted`` is read more than once, so it should be cheap to compute.
+        """
+        folders = self._live_folders(before)
+        if not folders:
+            return _visible(self._rows_in(folders))
+        sizes = dict(wanted.groupBy(self._bucket()).count().take(_BUCKETS))
+        touched = F.expr(_among(sorted(sizes)))
+        condition = touched if within is None else touched & within
+        if _is_sparse(sizes):
+            return _visible(self._rows_in(folders, lambda rows: rows.where(condition)))
+        keys = [key for key in self._keys if key in wanted.columns]
+        likely = key_filter(wanted.select(*keys), sum(sizes.values()))
+        return _visible(self._rows_in(folders, lambda rows: likely(rows.where(condition))))
+
     def exists(self) -> bool:
         """Whether any change has been stored."""
         return bool(self._changes.versions())
@@ -80,13 +102,13 @@ class _IncrementalTable:
         if len(live) > self._max_folders:
             recent = self._worth_merging(live)
             runs = VersionedFolder(self._spark, f"{self._path}/merged/from-{min(recent)}")
-            merged = self._rows_in(recent, F.lit(True)).hint("rebalance", "_bucket")
+            merged = self._rows_in(recent).hint("rebalance", "_bucket")
             self._write(runs, merged, version)
         return _visible(self._changes.read([folder], self._schema))
 
     def _write(self, target: VersionedFolder, rows: DataFrame, version: int) -> str:
         writer = rows.sortWithinPartitions("_bucket", *self._keys).write.format("parquet")
-        return target.write(writer.options(**_PAGE_ROWS), version)
+        return target.write(writer.options(**_FILE_OPTIONS), version)
 
     def _worth_merging(self, live: dict[int, str]) -> dict[int, str]:
         """The newest folders, back to one that is larger than twice all after it."""
@@ -116,8 +138,9 @@ class _IncrementalTable:
                 live[first], covered = folders[first, last], last
         return live
 
-    def _rows_in(self, folders: dict[int, str], condition: Column) -> DataFrame:
-        return self._changes.read(list(folders.values()), self._schema).where(condition)
+    def _rows_in(self, folders: dict[int, str], chosen: _Selection | None = None) -> DataFrame:
+        rows = self._changes.read(list(folders.values()), self._schema)
+        return chosen(rows) if chosen else rows
 
 
 class AppendTable(_IncrementalTable):
@@ -164,12 +187,12 @@ class KeyedTable(_IncrementalTable):
         stored = self.look_up(rows.select(*self._keys), before=version)
         return self.upsert(combine(stored.unionByName(rows, allowMissingColumns=True)), version)
 
-    def _rows_in(self, folders: dict[int, str], condition: Column) -> DataFrame:
+    def _rows_in(self, folders: dict[int, str], chosen: _Selection | None = None) -> DataFrame:
         """For each key, the rows and withdrawals of the last folder that mentions it."""
-        rows = super()._rows_in(folders, condition)
+        rows = super()._rows_in(folders, chosen)
         if len(folders) < 2:
             return rows
-        later = super()._rows_in(dict(list(folders.items())[1:]), condition)
+        later = super()._rows_in(dict(list(folders.items())[1:]), chosen)
         newest = later.groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
         joined = skew_join(rows, newest, self._keys, "left")
         return joined.where("_newest IS NULL OR _version = _newest").select(*rows.columns)
@@ -196,6 +219,10 @@ def _visible(stored: DataFrame) -> DataFrame:
     return stored.where("_withdrawn IS NULL").drop("_bucket", "_version", "_withdrawn")
 
 
+def _is_sparse(buckets: Collection[int]) -> bool:
+    return 2 * len(buckets) < _BUCKETS
+
+
 def _among(buckets: Sequence[int]) -> str:
     """A test for sorted buckets, with a few ranges around them by which Parquet can skip pages."""
     if not buckets:
@@ -203,6 +230,5 @@ def _among(buckets: Sequence[int]) -> str:
     widest_gaps = sorted(pairwise(buckets), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
     ends = sorted(chain([buckets[0], buckets[-1]], *widest_gaps))
     ranges = (f"_bucket >= {low} AND _bucket <= {high}" for low, high in zip(ends[::2], ends[1::2]))
-    is_sparse = 2 * len(buckets) < _BUCKETS
-    exact = f"_bucket IN ({', '.join(map(str, buckets))})" if is_sparse else "true"
+    exact = f"_bucket IN ({', '.join(map(str, buckets))})" if _is_sparse(buckets) else "true"
     return f"({' OR '.join(ranges)}) AND {exact}"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdesk.functions.days import microseconds
-from reviewdesk.operators.joins import flag_matches, skew_join
+from reviewdesk.operators.joins import flag_matches, key_filter, skew_join
 from reviewdesk.plans.queue import cohorts, lanes
 from reviewdesk.plans.queue.complaints import complaint_rows, known_attempts
 from reviewdesk.plans.queue.quotas import flag_cleared
@@ -94,9 +94,10 @@ class _LiveQueue:
         )
         touched, cleared = [], reviewed
         if arrived.reviews:
-            found = cleared_by(reviewed.distinct(), self._duplicates.look_up(reviewed))
+            found = cleared_by(reviewed.distinct(), self._duplicates.candidates(reviewed))
             cleared = self._cleared.append(found, version).select(*_QUESTION)
-            touched.append(self._workers.look_up(cleared, before=version).select(*_PERSON_DAY))
+            workers = self._workers.candidates(cleared, before=version)
+            touched.append(skew_join(workers, cleared, _QUESTION, "left_semi").select(*_PERSON_DAY))
         if arrived.statuses:
             touched.append(self._enter_work(statuses, version))
         steps = []
@@ -122,49 +123,64 @@ class _LiveQueue:
 
         def worked_days() -> DataFrame:
             work = cohorts.reviewable_work(statuses, self._policy)
-            details = self._questions.look_up(work.select(*_QUESTION))
+            asked = cohorts.reviewable_rows(statuses, self._policy).select(*_QUESTION)
+            details = self._questions.candidates(asked)
             work = self._work.append(skew_join(work, details, _QUESTION, "inner"), version)
             self._workers.append(work.select(*_QUESTION, *_PERSON_DAY), version)
             return work.select(*_PERSON_DAY)
 
         days = DataFrame.union(*side_by_side(statuses.sparkSession, moved_days, worked_days))
-        return _spread(days, 0, self._policy.history_days)
+        return _spread(days, 0, self._policy.history_days, self._policy).select(*_PERSON_DAY)
 
     def _rebuild_days(self, touched: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
         """The quota entries of the touched days, and those days' parts."""
         policy, now = self._policy, version + 1
         touched = materialize(touched.distinct(), "touched")
-        needed = _spread(touched, -policy.history_days, 0)
-        first, last = needed.selectExpr("min(day)", "max(day)").first()
-        logged = self._work.look_up(needed, now, within=F.col("day").between(first, last))
-        roles = ["as_methodist", "as_operator"]
-        work = logged.groupBy(*logged.drop(*roles).columns)
-        work = materialize(work.agg(*(F.bool_or(role).alias(role) for role in roles)), "work")
-        newcomers = self._first_days.look_up(touched.select("assignee"), now)
-        tasks = cohorts.split_answers(
-            flag_matches(work, newcomers, _PERSON_DAY, "newcomer_day"), policy
+        needed = self._needed_days(touched, now)
+        first, last, count = needed.selectExpr("min(day)", "max(day)", "count(*)").first()
+        in_range = F.col("day").between(first, last)
+        logged = self._work.candidates(needed.select(*_PERSON_DAY), now, within=in_range)
+        on_counted_days = key_filter(_counted_answer_days(needed, policy), count)
+        answers = on_counted_days(logged.where("cohort = 'answered'"))
+        relevant = logged.where("cohort != 'answered'").union(answers)
+        work = (
+            cohorts.split_answers(skew_join(relevant, needed, _PERSON_DAY, "inner"), policy)
+            .where(lanes.bears_on_queue(policy))
+            .where("touched OR cohort = 'regular'")
         )
-        cleared = self._cleared.look_up(work.select(*_QUESTION), now).groupBy(*_QUESTION)
+        roles = ["as_methodist", "as_operator"]
+        tasks = work.groupBy(*work.drop(*roles).columns)
+        tasks = tasks.agg(*(F.bool_or(role).alias(role) for role in roles))
+        cleared = self._cleared.candidates(relevant.select(*_QUESTION), now).groupBy(*_QUESTION)
         tasks = flag_cleared(tasks, cleared.agg(F.expr("bool_or(reviewed) AS reviewed")))
+        # A day that is only read as history keeps its stored entries, so it offers no candidates.
+        tasks = tasks.withColumn("cleared", F.expr("cleared OR NOT touched")).drop("touched")
         picked = lanes.quota_picks(materialize(tasks, "tasks"), policy)
-        entries = lanes.as_entries(skew_join(picked, touched, _PERSON_DAY, "left_semi"), _DAY_PART)
-        worked = touched.join(work.select(*_PERSON_DAY).distinct(), _PERSON_DAY)
-        return entries, worked.selectExpr(_DAY_PART)
+        worked = touched.join(logged.select(*_PERSON_DAY).distinct(), _PERSON_DAY)
+        return lanes.as_entries(picked, _DAY_PART), worked.selectExpr(_DAY_PART)
+
+    def _needed_days(self, touched: DataFrame, before: int) -> DataFrame:
+        """The touched days and their error history, flagged as ``touched`` and ``newcomer_day``."""
+        days = _spread(touched, -self._policy.history_days, 0, self._policy)
+        days = days.groupBy(*_PERSON_DAY).agg(F.expr("bool_or(day = origin) AS touched"))
+        newcomers = self._first_days.candidates(touched.select("assignee"), before)
+        return materialize(flag_matches(days, newcomers, _PERSON_DAY, "newcomer_day"), "needed")
 
     def _revise_shared(
         self, complaints: DataFrame, cleared: DataFrame, version: int
     ) -> tuple[DataFrame, DataFrame]:
         """The rows of the shared lanes that are new or changed, and the parts that are gone."""
-        attempts = self._attempts.look_up(complaints.select("attempt_uuid"))
+        attempts = self._attempts.candidates(complaints.select("attempt_uuid"))
         counted = skew_join(complaints, attempts, ["attempt_uuid"], "left_semi")
-        joining = lanes.complained_about(counted)
+        joining = lanes.complained_about(materialize(counted.drop("attempt_uuid"), "complaints"))
         if version == 0:
             joining = joining.union(lanes.popular_unscored(self._static.questions))
         oldest, newest = microseconds("oldest_first"), microseconds("newest_first")
         turn = F.coalesce(oldest, -newest, F.lit(_FIRST_TURN))
         turns = joining.withColumns({"turn": turn, "num": F.lit(None).cast("long")})
         entries = lanes.as_entries(lanes.without_person(turns), "lane AS line", "turn")
-        settled = self._cleared.look_up(complaints.selectExpr("uuid AS question_uuid"), version)
+        # Any other cleared question among these has left already, so it changes nothing.
+        settled = self._cleared.candidates(complaints.selectExpr("uuid AS question_uuid"), version)
         leaving = cleared.union(settled.select(*_QUESTION)).select(
             F.col("question_uuid").alias("uuid"),
             F.explode(F.lit(list(lanes.SHARED_LANES))).alias("line"),
@@ -176,8 +192,21 @@ def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
-def _spread(days: DataFrame, first: int, last: int) -> DataFrame:
-    """For each person's day, the days from ``first`` to ``last`` after it."""
-    return days.distinct().selectExpr(
-        "assignee", f"explode(sequence(date_add(day, {first}), date_add(day, {last}))) AS day"
+def _counted_answer_days(days: DataFrame, policy: QueuePolicy) -> DataFrame:
+    """Of days flagged as ``newcomer_day`` or not, those whose answers bear on the queue."""
+    with_cohort = days.selectExpr("*", "IF(newcomer_day, 'newcomer', 'regular') AS cohort")
+    return with_cohort.where(lanes.bears_on_queue(policy)).select(*_PERSON_DAY)
+
+
+def _spread(days: DataFrame, first: int, last: int, policy: QueuePolicy) -> DataFrame:
+    """For each person's day, the ``origin``, the days from ``first`` to ``last`` after it.
+
+    Only regular quotas look back, so two days are linked only if that lane is open on the later.
+    """
+    spread = days.distinct().selectExpr(
+        "assignee",
+        "day AS origin",
+        f"explode(sequence(date_add(day, {first}), date_add(day, {last}))) AS day",
     )
+    is_linked = F.greatest("origin", "day") >= policy.regular_lane_start
+    return spread.where(F.expr("day = origin") | is_linked)

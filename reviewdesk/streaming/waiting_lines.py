@@ -32,22 +32,30 @@ def revise_lines(
 
     An entry is a ``line`` and a ``uuid``. One that joins again keeps the later ``turn``, and
     leaving overrides joining. The other columns of ``joining`` are the same throughout a line.
-    Each entry that changes takes one row, and one for each of at most two buckets.
+    Each entry that changes takes one row, and one for each of at most two buckets. Turns must
+    not be null. Both frames are read more than once, so they should be cheap to compute.
     """
-    joining, leaving = joining.selectExpr(_ENTRY_PART, "*"), leaving.selectExpr(_ENTRY_PART)
-    before = table.look_up(joining.select("part").union(leaving), version).select(*joining.columns)
-    entry = joining.drop("turn").columns
-    latest = before.union(joining).groupBy(*entry).agg(F.max("turn").alias("turn"))
-    after = latest.join(leaving, "part", "left_anti")
+    entry = F.struct("turn", *joining.drop("turn").columns).alias("entry")
+    joining, leaving = joining.select(F.expr(_ENTRY_PART), entry), leaving.selectExpr(_ENTRY_PART)
+    before = table.candidates(joining.select("part").union(leaving), version)
     changes = materialize(
-        after.selectExpr("*", "1L AS gain")
-        .unionByName(before.selectExpr("*", "-1L AS gain"))
-        .groupBy(*joining.columns)
-        .agg(F.sum("gain").alias("gain"))
-        .where("gain != 0"),
+        before.where("line IS NOT NULL")
+        .select("part", entry, F.col("turn").alias("old_turn"))
+        .unionByName(joining, allowMissingColumns=True)
+        .unionByName(leaving.withColumn("leaves", F.lit(True)), allowMissingColumns=True)
+        .groupBy("part")
+        .agg(*(F.max(name).alias(name) for name in ("entry", "old_turn", "leaves")))
+        .select("entry.*", "old_turn", "leaves")
+        .withColumn("turn", F.expr("IF(leaves, NULL, turn)"))
+        .where("turn IS DISTINCT FROM old_turn")
+        .drop("leaves"),
         "line-changes",
+    ).selectExpr(_ENTRY_PART, "*")
+    gains = (
+        changes.selectExpr("line", "stack(2, turn, 1L, old_turn, -1L) AS (turn, gain)")
+        .where("turn IS NOT NULL")
+        .selectExpr("line", f"{_BUCKET} AS turn", "gain AS bucket_size")
     )
-    gains = changes.selectExpr("line", f"{_BUCKET} AS turn", "gain AS bucket_size")
     sizes = (
         table.look_up(gains.selectExpr(_BUCKET_PART), version)
         .select(*gains.columns)
@@ -56,9 +64,9 @@ def revise_lines(
         .agg(F.sum("bucket_size").alias("bucket_size"))
         .selectExpr(_BUCKET_PART, "*")
     )
-    rows = changes.where("gain > 0").drop("gain").unionByName(sizes, allowMissingColumns=True)
-    gone = changes.groupBy("part").agg(F.sum("gain").alias("net")).where("net < 0")
-    return rows, gone.select("part")
+    placed = changes.where("turn IS NOT NULL").drop("old_turn")
+    gone = changes.where("turn IS NULL").select("part")
+    return placed.unionByName(sizes, allowMissingColumns=True), gone
 
 
 def with_numbers(rows: DataFrame, first: int | None = None) -> DataFrame:

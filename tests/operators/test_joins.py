@@ -59,3 +59,12 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark):
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="id must have one type"):
         joins.skew_join(spark.range(1), spark.sql("SELECT 0 AS id"), ["id"], "inner")
+
+
+@pytest.mark.parametrize(("sized_for", "most_others"), [(1000, 1000), (0, 19_000)])
+def test_a_key_filter_loses_no_match_however_full_it_is(spark, sized_for, most_others):
+    rows = spark.range(20_000).selectExpr("id", "string(id DIV 7) AS name", "id % 7 AS day")
+    likely = joins.key_filter(rows.where("id < 1000").select("name", "day"), sized_for)
+    passed = sorted(number for (number,) in rows_of(likely(rows), "id"))
+    assert passed[:1000] == list(range(1000))
+    assert len(passed) - 1000 <= most_others

@@ -6,16 +6,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from reviewdesk.catalog import jobs
+from reviewdesk.plain_sql import plain_sql
 from reviewdesk.sources.incremental import AppendTable, KeyedTable
 from reviewdesk.streaming import StreamSettings, alerts, queue, read_queue_head
 from tests.support import (
     SPLIT_EVERYTHING,
+    assert_matches_sql,
     assessment,
     at,
     question,
     rating,
     rows_of,
     session_settings,
+    shuffled_rows,
     status,
     write_tables,
 )
@@ -113,6 +116,36 @@ def test_a_lookup_reads_a_small_part_and_merging_leaves_old_rows_alone(spark, tm
     assert sorted(rows_of(found, "amount")) == [(n,) for n in range(5)]
 
 
+def test_a_lookup_that_touches_most_buckets_does_not_shuffle_the_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, "key string, amount bigint", ["key"])
+
+    def rows(count, amount="id"):
+        ids = spark.range(count, numPartitions=1)
+        return ids.selectExpr("md5(string(id)) AS key", f"{amount} AS amount")
+
+    table.upsert(rows(200_000))
+    table.upsert(rows(100, "-id"), withdraw=rows(200))
+    with shuffled_rows(spark) as shuffled:
+        found = rows_of(table.look_up(rows(5000).select("key")), "amount")
+    assert sorted(found) == [(n,) for n in (*range(-99, 1), *range(200, 5000))]
+    assert shuffled() < 40_000
+
+
+def test_late_answers_count_back_to_the_first_day_of_the_error_history(deliver, tmp_path):
+    # The regular lane opens on 7 March, and that day looks back as far as 20 February.
+    def answers(day):
+        return [status(f"{day}/{n}", "ann", f"2022-{day} 10:00") for n in range(40)]
+
+    job, days, sizes = queue.stream_review_queue, ("03-07", "02-20", "02-19"), []
+    asked = [question(row["question_uuid"], scores=(99, 99)) for d in days for row in answers(d)]
+    write_tables(tmp_path / "landing", questions=asked)
+    for day in days:
+        entries, _ = deliver(job, statuses=answers(day))
+        assert_matches_sql(entries, tmp_path / "landing", plain_sql("stream_review_queue"))
+        sizes.append(entries.count())
+    assert sizes[0] != sizes[1] == sizes[2]
+
+
 def test_a_complaint_is_stored_once_however_often_it_arrives(deliver):
     job, feedback = alerts.stream_answer_complaints, [rating("q", "2022-03-01 11:00")] * 3
     assert [deliver(job, feedback=feedback)[1] for _ in range(2)] == [1, 0]

@@ -54,6 +54,16 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """Give a function that counts the rows shuffled in the block, joined as large tables are."""
+    source = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor")
+    counter = source.head().metricRegistry().getCounters()["shuffleRecordsWritten"]
+    start = counter.getCount()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield lambda: counter.getCount() - start
+
+
 def run_selected(request, run):
     """Compute ``run(name)`` ahead for each selected test of a fixture, as finished futures.
 
