@@ -66,10 +66,21 @@ def quota_picks(
     tasks: DataFrame, policy: QueuePolicy, cohorts: Collection[str] = COHORTS
 ) -> DataFrame:
     """The rows of the quota lanes: each candidate once for every quota it fits."""
-    queued = is_lane_open(policy)
-    unmet = daily_quotas(tasks, policy, cohorts).where(queued).where("need_check > assessed")
+    return fill_quotas(tasks.where(is_lane_open(policy)), unmet_quotas(tasks, policy, cohorts))
+
+
+def unmet_quotas(
+    tasks: DataFrame, policy: QueuePolicy, cohorts: Collection[str] = COHORTS
+) -> DataFrame:
+    """The quotas of the open lanes that still lack reviews."""
+    quotas = daily_quotas(tasks, policy, cohorts)
+    return quotas.where(is_lane_open(policy)).where("need_check > assessed")
+
+
+def fill_quotas(tasks: DataFrame, unmet: DataFrame) -> DataFrame:
+    """For each ``unmet`` quota, as many of its work day's first candidates as it lacks."""
     return (
-        skew_join(ranked_candidates(tasks.where(queued)), unmet, WORK_DAY, "inner")
+        skew_join(ranked_candidates(tasks), unmet, WORK_DAY, "inner")
         .where("num <= need_check - assessed")
         .withColumnsRenamed({"cohort": "lane", "question_uuid": "uuid"})
     )
@@ -113,7 +124,16 @@ def popular_unscored(questions: DataFrame) -> DataFrame:
 
 def number_uncleared(candidates: DataFrame, cleared: DataFrame) -> DataFrame:
     """The rows of the shared lanes: their uncleared candidates, numbered in one range sort."""
-    waiting = candidates.join(cleared.selectExpr("question_uuid AS uuid"), "uuid", "left_anti")
+    return number_waiting(still_waiting(candidates, cleared))
+
+
+def still_waiting(candidates: DataFrame, cleared: DataFrame) -> DataFrame:
+    """The candidates of the shared lanes whose question is not cleared."""
+    return candidates.join(cleared.selectExpr("question_uuid AS uuid"), "uuid", "left_anti")
+
+
+def number_waiting(waiting: DataFrame) -> DataFrame:
+    """Uncleared candidates of the shared lanes as those lanes' rows."""
     order = ["oldest_first", F.desc_nulls_first("newest_first"), "uuid"]
     return without_person(global_row_numbers(waiting, order, "num", keys=["lane"]))
 

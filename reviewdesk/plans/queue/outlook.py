@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from fractions import Fraction
+from itertools import count
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,14 +11,16 @@ from pyspark.sql import functions as F
 from reviewdesk.functions import scores
 from reviewdesk.functions.statuses import METHODIST
 from reviewdesk.plans.queue import lanes
+from reviewdesk.plans.queue.backlog import Backlog, backlog_rows
 from reviewdesk.plans.queue.cohorts import cohort_tasks, per_role
 from reviewdesk.plans.queue.planning import worklist
 from reviewdesk.plans.queue.quotas import error_history
 from reviewdesk.plans.queue.reviewed import cleared_by, direct_duplicates, reviewed_questions
 from reviewdesk.policy import QueuePolicy
 from reviewdesk.session import side_by_side
-from reviewdesk.sources.scratch import RunningTable, materialize, materialize_step
+from reviewdesk.sources.scratch import RunningTable, materialize, materialize_step, scratch_path
 from reviewdesk.sources.tables import Source, open_tables
+from reviewdesk.sources.versions import VersionedFolder
 
 # The change of settings that is under discussion.
 PROPOSED_POLICY = QueuePolicy(
@@ -33,6 +36,8 @@ PROPOSED_POLICY = QueuePolicy(
 # A difference this close to the margin is settled in whole numbers rather than in floats.
 _TOO_CLOSE = 1e-6
 
+_SCHEDULE = "uuid string, day_num int, position bigint, backlog bigint"
+
 
 def review_settings_impact(
     spark: SparkSession, source: Source, proposed: QueuePolicy = PROPOSED_POLICY
@@ -82,31 +87,35 @@ def review_backlog_schedule(
         raise ValueError("daily_capacity must be positive")
     tables = open_tables(spark, source)
     # No review changes these, so the raw tables are read only once.
-    tasks, waiting, duplicates, reviewed = side_by_side(
+    tasks, duplicates, reviewed = side_by_side(
         spark,
-        lambda: materialize(cohort_tasks(tables, policy), "tasks"),
-        lambda: materialize(lanes.shared_candidates(tables, policy), "waiting"),
+        lambda: cohort_tasks(tables, policy),
         lambda: materialize(direct_duplicates(tables.votes), "duplicates"),
         lambda: materialize(reviewed_questions(tables.assessments), "reviewed"),
     )
-
-    def with_next_day(schedule: DataFrame) -> DataFrame:
-        """The schedule so far, and under a null ``day_num`` the worklist that it leaves."""
-        cleared = cleared_by(reviewed.union(schedule.select("uuid")), duplicates)
-        entries = lanes.uncleared_entries(tasks, waiting, materialize(cleared, "cleared"), policy)
-        pending = worklist(entries).select("uuid", "position")
-        return schedule.unionByName(pending, allowMissingColumns=True)
-
-    nothing = spark.read.schema("uuid string, day_num int, position long, backlog long").parquet()
+    running = RunningTable(spark)
+    with running.step("backlog") as store:
+        cleared = materialize(cleared_by(reviewed, duplicates), "cleared")
+        waiting = lanes.shared_candidates(tables, policy)
+        backlog = Backlog(store(backlog_rows(tasks, waiting, cleared, policy)))
     with materialize_step(spark, "worklist") as store:
-        schedule = initial = store(with_next_day(nothing))
+        initial = store(worklist(backlog.entries()).select("uuid", "position"))
     capacity = daily_capacity or ceil(initial.count() / 5)
-    running, day = RunningTable(spark), 0
-    while backlog := schedule.where("day_num IS NULL").count():
-        day += 1
-        done = schedule.where(F.col("position") <= capacity)
-        with running.step("schedule") as store:
-            schedule = store(with_next_day(done.fillna({"day_num": day, "backlog": backlog})))
+    days = VersionedFolder(spark, scratch_path(spark, "schedule"))
+    for day in count(1):
+        with materialize_step(spark, "worklist"):
+            listed = initial if day == 1 else worklist(backlog.entries())
+            length = listed.count()
+            if not length:
+                break
+            head = listed.where(F.col("position") <= capacity).selectExpr(
+                "uuid", f"{day} AS day_num", "position", f"{length}L AS backlog"
+            )
+            done = days.publish(head, day)
+        with running.step("backlog") as store:
+            left = backlog.after(done.selectExpr("uuid AS question_uuid"), duplicates)
+            backlog = Backlog(store(left))
+    schedule = days.read(list(days.versions().values()), _SCHEDULE)
     return schedule.join(initial.selectExpr("uuid", "position AS initial_position"), "uuid", "left")
 
 

@@ -18,7 +18,9 @@ from tests.support import (
     duckdb_rows,
     question,
     rows_of,
+    shuffled_rows,
     status,
+    vote,
     write_tables,
 )
 
@@ -87,6 +89,25 @@ def test_the_schedule_equals_rerunning_the_plain_worklist(spark, make_tables):
     assert_same_rows(found, expected)
 
 
+def test_further_days_of_a_schedule_do_not_shuffle_settled_work(spark, make_tables):
+    settled, pending = [f"old{n}" for n in range(5000)], ["q1", "q2", "q3"]
+    folder = make_tables(
+        questions=map(question, settled + pending),
+        statuses=[status(q, "ann", "2022-03-10", "failed") for q in settled + pending],
+        assessments=map(assessment, settled),
+        votes=map(vote, settled, settled[1:]),
+    )
+
+    def run(capacity):
+        with shuffled_rows(spark) as shuffled:
+            schedule = outlook.review_backlog_schedule(spark, folder, daily_capacity=capacity)
+            return sorted(rows_of(schedule)), shuffled()
+
+    (_, one_day), (schedule, three_days) = run(3), run(1)
+    assert schedule == [("q1", 1, 1, 3, 1), ("q2", 2, 1, 2, 2), ("q3", 3, 1, 1, 3)]
+    assert three_days - one_day < len(settled)
+
+
 def test_a_miss_of_exactly_the_margin_is_neither_worse_nor_better(spark, make_tables):
     # An error rate of 6 leads one to expect 6. The next days' rates are 10, 10.3, 2 and 1.7.
     days = {"on": (96, 76), "worse": (96, 75), "also on": (98, 98), "better": (98, 99)}
