@@ -12,7 +12,7 @@ from reviewdesk.functions.days import elapsed
 from reviewdesk.functions.statuses import is_closing
 from reviewdesk.session import side_by_side
 from reviewdesk.sources.day_store import DayStore
-from reviewdesk.sources.incremental import KeyedTable
+from reviewdesk.sources.incremental import SingleRowTable
 from reviewdesk.sources.schemas import (
     DECLARED_SCHEMAS,
     PRIMARY_KEYS,
@@ -21,10 +21,15 @@ from reviewdesk.sources.schemas import (
     InvalidTableError,
     check_schema,
 )
-from reviewdesk.sources.scratch import materialize, scratch_path
+from reviewdesk.sources.scratch import materialize, scratch_path, scratch_scope
 from reviewdesk.sources.tables import Source, Tables, open_tables, table_path
 from reviewdesk.sources.versions import VersionedFolder
 
+_STATES = (
+    "question_uuid string, status string, assignee string, "
+    "changed_at timestamp_ntz, first_seen_at timestamp_ntz"
+)
+
 
 def validate_tables(tables: Tables) -> None:
     """Raise if a table lacks a declared column or type, or a key is null or repeated."""
@@ -141,9 +146,17 @@ def summarise_stored_days(
 
 def logged_states(statuses: DataFrame) -> DataFrame:
     """Each question's latest status and assignee by the log, and when it was first seen."""
-    usable = statuses.dropna(subset=["question_uuid", "status", "created_at"])
-    return _latest_state(
-        usable.selectExpr("*", "created_at AS changed_at", "created_at AS first_seen_at")
+    return _latest_state(_as_states(statuses))
+
+
+def _as_states(statuses: DataFrame) -> DataFrame:
+    """Each usable row of the log, as the state that it alone would give its question."""
+    return statuses.dropna(subset=["question_uuid", "status", "created_at"]).selectExpr(
+        "question_uuid",
+        "status",
+        "assignee",
+        "created_at AS changed_at",
+        "created_at AS first_seen_at",
     )
 
 
@@ -178,12 +191,13 @@ def question_state_upsert(
 ) -> DataFrame:
     """Merge a batch of the status log into the stored table of each question's current state.
 
-    Only the buckets of the batch's questions are read, and only those questions written.
+    Only the buckets of the batch's questions are read, and only changed states written.
     Batches may come in any order or twice, so a load that stopped resumes by delivering again.
     Returns the whole table.
     """
-    states = materialize(logged_states(open_tables(spark, source).statuses), "states")
+    states = _as_states(open_tables(spark, source).statuses)
     table_dir = table_dir or scratch_path(spark, "states")
-    table = KeyedTable(spark, table_dir, states.schema.toDDL(), ["question_uuid"])
-    table.merge(states, _latest_state)
+    table = SingleRowTable(spark, table_dir, _STATES, ["question_uuid"])
+    with scratch_scope(spark):
+        table.merge(materialize(states, "batch"), _latest_state)
     return table.read()

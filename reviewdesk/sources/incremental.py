@@ -12,7 +12,7 @@ from itertools import chain, pairwise
 from os import PathLike
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewdesk.operators.joins import key_filter, skew_join
@@ -198,6 +198,45 @@ class KeyedTable(_IncrementalTable):
         return joined.where("_newest IS NULL OR _version = _newest").select(*rows.columns)
 
 
+class SingleRowTable(KeyedTable):
+    """A keyed table with one row per key.
+
+    No key can be hot, so its versions and its new row meet in one shuffle by that key.
+    """
+
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        version: int | None = None,
+    ) -> DataFrame:
+        """Merge as any keyed table does, but store and return only the rows that change.
+
+        ``combine`` must reduce each key to one row of the same columns, and give the same
+        whether it gets the rows at once or some of them already reduced.
+        """
+        arrived = combine(rows)
+        if not self._live_folders(version):
+            return self.upsert(arrived, version)
+        keys, values = self._keys, F.struct(*arrived.drop(*self._keys).columns)
+        stored = self.candidates(rows.select(*keys), version).select(*keys, values.alias("_old"))
+        both = (
+            arrived.join(stored, keys, "left")
+            .select(*keys, F.explode(F.array(values, "_old")).alias("_row"))
+            .where("_row IS NOT NULL")
+            .select(*keys, "_row.*")
+        )
+        merged = combine(both).join(stored, keys, "left")
+        return self.upsert(merged.where(~values.eqNullSafe(F.col("_old"))).drop("_old"), version)
+
+    def _rows_in(self, folders: dict[int, str], chosen: _Selection | None = None) -> DataFrame:
+        rows = _IncrementalTable._rows_in(self, folders, chosen)
+        if len(folders) < 2:
+            return rows
+        newest = F.max("_version").over(Window.partitionBy(*self._keys))
+        return rows.withColumn("_newest", newest).where("_version = _newest").drop("_newest")
+
+
 class ReplacedTable:
     """A table that a batch either leaves alone or replaces whole."""
 

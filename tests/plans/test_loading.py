@@ -12,7 +12,15 @@ from reviewdesk.sources.schemas import STAFF, InvalidTableError
 from reviewdesk.sources.tables import table_path
 from reviewdesk.sources.versions import read_published
 from tests.awkward_data import awkward_tables
-from tests.support import account, assert_matches_sql, assert_same_rows, question, rows_of
+from tests.support import (
+    account,
+    assert_matches_sql,
+    assert_same_rows,
+    question,
+    rows_of,
+    shuffled_rows,
+    status,
+)
 
 
 @pytest.mark.parametrize(
@@ -64,6 +72,21 @@ def test_states_do_not_depend_on_how_the_log_is_delivered(spark, make_tables, tm
     assert_matches_sql(states, make_tables(statuses=log), plain_sql("logged_states"))
 
 
+def test_a_repeated_delivery_stores_nothing_and_shuffles_each_row_once(
+    spark, make_tables, tmp_path
+):
+    count, table_dir = 5000, tmp_path / "states"
+    for day in ("2022-03-02", "2022-03-01"):
+        delivery = make_tables(statuses=[status(f"q{n}", "ann", day) for n in range(count)])
+        before = rows_of(loading.question_state_upsert(spark, delivery, str(table_dir)))
+    with shuffled_rows(spark) as shuffled:
+        states = loading.question_state_upsert(spark, delivery, str(table_dir))
+    # The batch and two stored versions, and the list of the batch's buckets.
+    assert shuffled() < 4 * count
+    assert spark.read.parquet(f"{table_dir}/changes/*").count() == 2 * count
+    assert_same_rows(rows_of(states), before)
+
+
 def test_unreadable_threads_are_quarantined_unchanged(spark, make_tables, tmp_path):
     # Made-up threads, one for each verdict.
     threads = {"ok": "[1]", "empty": "[]", "missing": None, "malformed": "[1", "not_array": "null"}
