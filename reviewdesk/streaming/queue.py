@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reviewdesk.functions.days import microseconds
@@ -62,7 +62,8 @@ def stream_review_queue(
     packed = [rows.selectExpr(f"struct(*) AS {name}") for name, rows in streams.items()]
     queue = _LiveQueue(job, policy)
     job.run(job.for_each_batch(_stacked(packed), queue.apply))
-    return with_numbers(queue.entries.read())
+    # Numbering reads the entries three times, so their versions are resolved once beforehand.
+    return with_numbers(materialize(queue.entries.read().drop("part"), "entries"))
 
 
 class _LiveQueue:
@@ -87,23 +88,20 @@ class _LiveQueue:
     def apply(self, batch: DataFrame, version: int) -> None:
         """Enter a batch into the state, and revise the parts of the queue that it bears on."""
         spark = batch.sparkSession
-        batch = materialize(batch, "batch")
-        arrived = batch.select(*(F.count(name).alias(name) for name in batch.columns)).first()
-        statuses, reviewed, complaints = (
-            batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in batch.columns
-        )
+        (statuses, reviewed, complaints), arrived = _unpacked(batch)
         touched, cleared = [], reviewed
-        if arrived.reviews:
+        if arrived["reviews"]:
             found = cleared_by(reviewed.distinct(), self._duplicates.candidates(reviewed))
             cleared = self._cleared.append(found, version).select(*_QUESTION)
             workers = self._workers.candidates(cleared, before=version)
-            touched.append(skew_join(workers, cleared, _QUESTION, "left_semi").select(*_PERSON_DAY))
-        if arrived.statuses:
+            affected = skew_join(workers, cleared, _QUESTION, "left_semi")
+            touched.append(affected.selectExpr(*_PERSON_DAY, "false AS moved"))
+        if arrived["statuses"]:
             touched.append(self._enter_work(statuses, version))
         steps = []
         if touched:
             steps.append(partial(self._rebuild_days, reduce(DataFrame.union, touched), version))
-        if arrived.reviews or arrived.complaints or version == 0:
+        if arrived["reviews"] or arrived["complaints"] or version == 0:
             steps.append(partial(self._revise_shared, complaints, cleared, version))
         if steps:
             entries, parts = map(_stacked, zip(*side_by_side(spark, *steps)))
@@ -111,7 +109,10 @@ class _LiveQueue:
             self.entries.upsert(complete, version, withdraw=parts)
 
     def _enter_work(self, statuses: DataFrame, version: int) -> DataFrame:
-        """Store new tasks and newcomer days, and return the days whose quotas may change."""
+        """Store new tasks and newcomer days, and return the days whose quotas may change.
+
+        A day is flagged as ``moved`` if it has become a newcomer day or ceased to be one.
+        """
 
         def moved_days() -> DataFrame:
             now = revise_first_days(
@@ -119,52 +120,68 @@ class _LiveQueue:
             )
             then = self._first_days.look_up(now.select("assignee"), before=version)
             either = now.unionByName(then).groupBy(*_PERSON_DAY).count()
-            return either.where("count = 1").select(*_PERSON_DAY)
+            return either.where("count = 1").selectExpr(*_PERSON_DAY, "true AS moved")
 
         def worked_days() -> DataFrame:
-            work = cohorts.reviewable_work(statuses, self._policy)
-            asked = cohorts.reviewable_rows(statuses, self._policy).select(*_QUESTION)
-            details = self._questions.candidates(asked)
+            work = materialize(cohorts.reviewable_work(statuses, self._policy), "new-work")
+            details = self._questions.candidates(work.select(*_QUESTION))
             work = self._work.append(skew_join(work, details, _QUESTION, "inner"), version)
             self._workers.append(work.select(*_QUESTION, *_PERSON_DAY), version)
-            return work.select(*_PERSON_DAY)
+            return work.selectExpr(*_PERSON_DAY, "false AS moved")
 
         days = DataFrame.union(*side_by_side(statuses.sparkSession, moved_days, worked_days))
-        return _spread(days, 0, self._policy.history_days, self._policy).select(*_PERSON_DAY)
+        spread = _spread(days.distinct(), 0, self._policy.history_days, self._policy)
+        return spread.selectExpr(*_PERSON_DAY, "moved AND day = origin AS moved")
 
     def _rebuild_days(self, touched: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
         """The quota entries of the touched days, and those days' parts."""
         policy, now = self._policy, version + 1
-        touched = materialize(touched.distinct(), "touched")
-        needed = self._needed_days(touched, now)
-        first, last, count = needed.selectExpr("min(day)", "max(day)", "count(*)").first()
-        in_range = F.col("day").between(first, last)
-        logged = self._work.candidates(needed.select(*_PERSON_DAY), now, within=in_range)
-        on_counted_days = key_filter(_counted_answer_days(needed, policy), count)
-        answers = on_counted_days(logged.where("cohort = 'answered'"))
-        relevant = logged.where("cohort != 'answered'").union(answers)
+        touched = touched.groupBy(*_PERSON_DAY).agg(F.expr("bool_or(moved) AS moved"))
+        touched = materialize(touched, "touched")
+        tasks = materialize(self._needed_tasks(touched, now), "needed-tasks")
+        rebuilt = tasks.where("touched")
+        cleared = self._cleared.candidates(rebuilt.select(*_QUESTION), now).groupBy(*_QUESTION)
+        tasks = flag_cleared(tasks, cleared.agg(F.expr("bool_or(reviewed) AS reviewed")))
+        # A day that is only read as history keeps its stored entries, so it offers no candidates.
+        tasks = tasks.withColumn("cleared", F.expr("cleared OR NOT touched")).drop("touched")
+        picked = lanes.quota_picks(materialize(tasks, "tasks"), policy)
+        # Work is only ever added, so a day with entries still has tasks unless it has moved.
+        replaced = rebuilt.select(*_PERSON_DAY).union(touched.where("moved").select(*_PERSON_DAY))
+        return lanes.as_entries(picked, _DAY_PART), replaced.distinct().selectExpr(_DAY_PART)
+
+    def _needed_tasks(self, touched: DataFrame, before: int) -> DataFrame:
+        """The tasks of the touched days and of their error history, from one pass over the work."""
+        policy = self._policy
+        needed, totals = _stored_with_totals(
+            self._needed_days(touched, before),
+            "needed",
+            first="min(day)",
+            last="max(day)",
+            keys="count(*) + count_if(touched)",
+        )
+        in_range = F.col("day").between(totals["first"], totals["last"])
+        logged = self._work.candidates(needed.select(*_PERSON_DAY), before, within=in_range)
+        # Failed and canceled work is nobody's history, so it counts only on the touched days.
+        counted = _counted_answer_days(needed, policy).selectExpr("*", "true AS is_answer")
+        counted = counted.union(touched.selectExpr(*_PERSON_DAY, "false"))
+        on_counted_days = key_filter(counted, totals["keys"])
+        relevant = on_counted_days(logged.selectExpr("*", "cohort = 'answered' AS is_answer"))
+        flagged = skew_join(relevant.drop("is_answer"), needed, _PERSON_DAY, "inner")
         work = (
-            cohorts.split_answers(skew_join(relevant, needed, _PERSON_DAY, "inner"), policy)
+            cohorts.split_answers(flagged, policy)
             .where(lanes.bears_on_queue(policy))
             .where("touched OR cohort = 'regular'")
         )
         roles = ["as_methodist", "as_operator"]
         tasks = work.groupBy(*work.drop(*roles).columns)
-        tasks = tasks.agg(*(F.bool_or(role).alias(role) for role in roles))
-        cleared = self._cleared.candidates(relevant.select(*_QUESTION), now).groupBy(*_QUESTION)
-        tasks = flag_cleared(tasks, cleared.agg(F.expr("bool_or(reviewed) AS reviewed")))
-        # A day that is only read as history keeps its stored entries, so it offers no candidates.
-        tasks = tasks.withColumn("cleared", F.expr("cleared OR NOT touched")).drop("touched")
-        picked = lanes.quota_picks(materialize(tasks, "tasks"), policy)
-        worked = touched.join(logged.select(*_PERSON_DAY).distinct(), _PERSON_DAY)
-        return lanes.as_entries(picked, _DAY_PART), worked.selectExpr(_DAY_PART)
+        return tasks.agg(*(F.bool_or(role).alias(role) for role in roles))
 
     def _needed_days(self, touched: DataFrame, before: int) -> DataFrame:
         """The touched days and their error history, flagged as ``touched`` and ``newcomer_day``."""
         days = _spread(touched, -self._policy.history_days, 0, self._policy)
         days = days.groupBy(*_PERSON_DAY).agg(F.expr("bool_or(day = origin) AS touched"))
         newcomers = self._first_days.candidates(touched.select("assignee"), before)
-        return materialize(flag_matches(days, newcomers, _PERSON_DAY, "newcomer_day"), "needed")
+        return flag_matches(days, newcomers, _PERSON_DAY, "newcomer_day")
 
     def _revise_shared(
         self, complaints: DataFrame, cleared: DataFrame, version: int
@@ -172,22 +189,44 @@ class _LiveQueue:
         """The rows of the shared lanes that are new or changed, and the parts that are gone."""
         attempts = self._attempts.candidates(complaints.select("attempt_uuid"))
         counted = skew_join(complaints, attempts, ["attempt_uuid"], "left_semi")
-        joining = lanes.complained_about(materialize(counted.drop("attempt_uuid"), "complaints"))
+        # A question that an earlier batch cleared has left the lane, and must not join it again.
+        settled = self._cleared.candidates(complaints.selectExpr("uuid AS question_uuid"), version)
+        settled = settled.selectExpr("question_uuid AS uuid")
+        fresh = skew_join(counted, settled, ["uuid"], "left_anti")
+        joining = lanes.complained_about(materialize(fresh.drop("attempt_uuid"), "complaints"))
         if version == 0:
             joining = joining.union(lanes.popular_unscored(self._static.questions))
         oldest, newest = microseconds("oldest_first"), microseconds("newest_first")
         turn = F.coalesce(oldest, -newest, F.lit(_FIRST_TURN))
         turns = joining.withColumns({"turn": turn, "num": F.lit(None).cast("long")})
         entries = lanes.as_entries(lanes.without_person(turns), "lane AS line", "turn")
-        # Any other cleared question among these has left already, so it changes nothing.
-        settled = self._cleared.candidates(complaints.selectExpr("uuid AS question_uuid"), version)
-        leaving = cleared.union(settled.select(*_QUESTION)).select(
+        leaving = cleared.select(
             F.col("question_uuid").alias("uuid"),
             F.explode(F.lit(list(lanes.SHARED_LANES))).alias("line"),
         )
         return revise_lines(self.entries, entries.drop("lane"), leaving, version)
 
 
+def _unpacked(batch: DataFrame) -> tuple[list[DataFrame], dict[str, int]]:
+    """Store a batch, and return the rows of each of its streams and their numbers by name.
+
+    Every stored file comes from one stream. Parquet skips the others' files by a column that
+    names it, which it can't do by testing a struct for null.
+    """
+    names = batch.columns
+    stream = F.coalesce(*(F.when(F.isnotnull(name), name) for name in names))
+    counts = {name: f"count({name})" for name in names}
+    stored, arrived = _stored_with_totals(batch.withColumn("stream", stream), "batch", **counts)
+    return [stored.where(F.col("stream") == name).select(f"{name}.*") for name in names], arrived
+
+
+def _stored_with_totals(rows: DataFrame, label: str, **totals: str) -> tuple[DataFrame, dict]:
+    """Materialize ``rows``, and take the SQL aggregates ``totals`` while they are written."""
+    seen = Observation()
+    observed = rows.observe(seen, *(F.expr(total).alias(name) for name, total in totals.items()))
+    return materialize(observed, label), seen.get
+
+
 def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
@@ -203,8 +242,8 @@ def _spread(days: DataFrame, first: int, last: int, policy: QueuePolicy) -> Data
 
     Only regular quotas look back, so two days are linked only if that lane is open on the later.
     """
-    spread = days.distinct().selectExpr(
-        "assignee",
+    spread = days.selectExpr(
+        "* EXCEPT (day)",
         "day AS origin",
         f"explode(sequence(date_add(day, {first}), date_add(day, {last}))) AS day",
     )

@@ -11,12 +11,14 @@ from reviewdesk.sources.incremental import AppendTable, KeyedTable
 from reviewdesk.streaming import StreamSettings, alerts, queue, read_queue_head
 from tests.support import (
     SPLIT_EVERYTHING,
+    account,
     assert_matches_sql,
     assessment,
     at,
     question,
     rating,
     rows_of,
+    rows_read_by,
     session_settings,
     shuffled_rows,
     status,
@@ -146,6 +148,39 @@ def test_late_answers_count_back_to_the_first_day_of_the_error_history(deliver,
     assert sizes[0] != sizes[1] == sizes[2]
 
 
+def test_the_status_rows_of_a_batch_are_not_read_again_for_its_other_streams(spark, deliver):
+    answers = [status("q1", "ann", str(START + timedelta(seconds=n))) for n in range(HISTORY)]
+    rows = {
+        "questions": [question(name, attempt_uuid="a") for name in ("q1", "q2", "q3")],
+        "statuses": answers,
+        "assessments": [assessment("q2")],
+        "feedback": [rating("q3", "2022-03-09", attempt_uuid="a")],
+    }
+    # Once as they arrive, once for newcomer days and once for tasks.
+    assert rows_read_by(spark, lambda: deliver(queue.stream_review_queue, **rows)) < 4 * HISTORY
+
+
+def test_a_day_left_without_tasks_is_withdrawn_and_odd_rows_change_nothing(deliver, tmp_path):
+    def queued(**rows):
+        entries, _ = deliver(queue.stream_review_queue, **rows)
+        assert_matches_sql(entries, tmp_path / "landing", plain_sql("stream_review_queue"))
+        return sorted(rows_of(entries, "assignee", "uuid"))
+
+    # Made-up rows with missing keys and times. Every status row also arrives twice.
+    odd = [status(None, "ann", "2022-01-10"), status("q1", None, "2022-01-10")]
+    odd += [status("q1", "ann", None), status("unknown", "ann", "2022-01-10")]
+    assert queued(
+        staff=[account("s1", "ann")],
+        questions=[question(name, attempt_uuid="a") for name in ("q1", "q2", "q3")],
+        statuses=[status("q1", "ann", "2022-01-10"), *odd] * 2,
+        assessments=[assessment("q2"), assessment("q2"), assessment(None)],
+    ) == [("ann", "q1")]
+    # Three earlier days turn 10 January into a regular day, long before that lane opens.
+    earlier = [status("q3", "ann", f"2022-01-0{day}", "assigned") for day in (1, 2, 3)]
+    complaints = [rating(name, "2022-03-09", attempt_uuid="a") for name in ("q2", "q3", None)]
+    assert queued(statuses=earlier * 2, feedback=complaints * 2) == [("negative feedback", "q3")]
+
+
 def test_a_complaint_is_stored_once_however_often_it_arrives(deliver):
     job, feedback = alerts.stream_answer_complaints, [rating("q", "2022-03-01 11:00")] * 3
     assert [deliver(job, feedback=feedback)[1] for _ in range(2)] == [1, 0]

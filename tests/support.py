@@ -57,11 +57,22 @@ def session_settings(spark, settings):
 @contextmanager
 def shuffled_rows(spark):
     """Give a function that counts the rows shuffled in the block, joined as large tables are."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield _counting(spark, "shuffleRecordsWritten")
+
+
+def rows_read_by(spark, run):
+    """The rows that all scans deliver while ``run()`` runs, those of scratch tables included."""
+    read = _counting(spark, "recordsRead")
+    run()
+    return read()
+
+
+def _counting(spark, metric):
     source = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor")
-    counter = source.head().metricRegistry().getCounters()["shuffleRecordsWritten"]
+    counter = source.head().metricRegistry().getCounters()[metric]
     start = counter.getCount()
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield lambda: counter.getCount() - start
+    return lambda: counter.getCount() - start
 
 
 def run_selected(request, run):
