Drop answers that no quota uses early in review_queue_refresh

Symptom: each publication of review_queue_refresh joined, stored and then read four times every regular answer, even those older than the error history of any queued day.
Evidence: on 0.10 GB the two task tables held 715,000 rows and accounted for 2.86 million rows read; only 441,000 of them can affect the queue.
Fix: filter the tasks to those that are queued or lie in a queued day's error history, before the joins to questions and reviews.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1163 -> 1236 s, shuffle 5.84 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.13 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3770 -> 2887 s, shuffle 36.25 -> 31.48 GB, spill 0.00 -> 0.00 GB, read 22.10 -> 19.89 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 513 -> 513 MB; with hot keys, at 1 GB of input CPU 1203 -> 1101 s, shuffle 5.42 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -164,6 +164,8 @@ def uncleared_entries(
     tasks: DataFrame, candidates: DataFrame, cleared: DataFrame, policy: QueuePolicy
 ) -> DataFrame:
     """The same from the cohorts' tasks, the shared lanes' candidates and the cleared questions."""
+    # Answers that no open quota looks back on are dropped before they are joined and stored.
+    tasks = tasks.where(bears_on_queue(policy))
     personal, shared = side_by_side(
         tasks.sparkSession,
         lambda: quota_picks(materialize(flag_cleared(tasks, cleared), "tasks"), policy),

@@ -28,6 +28,7 @@ from tests.support import (
     question,
     rating,
     rows_of,
+    rows_read_by,
     status,
     vote,
 )
@@ -212,6 +213,47 @@ def test_a_refresh_reports_every_change_and_leaves_the_current_queue(spark, make
     assert_same_rows(rows_of(read_published(spark, table_dir)), queues[1])
 
 
+def test_a_refresh_drops_answers_older_than_any_error_history(spark, make_tables, tmp_path):
+    answers = 3000
+    folder = make_tables(
+        questions=[question("q")],
+        statuses=[
+            *(status("q", f"person{n}", "2022-02-19 10:00") for n in range(answers)),
+            status("q", "ann", "2022-03-07 10:00"),
+        ],
+    )
+    read = rows_read_by(spark, lambda: publishing.review_queue_refresh(spark, folder, tmp_path))
+    # Once for newcomer days and once for tasks.
+    assert read < 3 * answers
+    assert rows_of(read_published(spark, tmp_path), "assignee", "uuid") == [("ann", "q")]
+
+
+def test_a_refresh_keeps_old_work_that_counts_and_ignores_odd_rows(spark, make_tables, tmp_path):
+    # The regular lane opens on 7 March, whose history starts with the business day 20 February.
+    times = {"ann": "2022-02-19 21:00", "bob": "2022-02-19 20:59"}
+    past, today = ([f"{name}{n}" for n in range(40)] for name in ("past", "today"))
+    statuses = [
+        *(status(q, name, time) for name, time in times.items() for q in past),
+        *(status(q, name, "2022-03-07 10:00") for name in times for q in today),
+        status("past0", "new", "2022-01-10"),
+        status("past0", "bob", "2022-01-10", "failed"),
+    ]
+    # Made-up rows with missing keys and times. Every status row also comes twice.
+    statuses += [status(None, "ann", "2022-03-07"), status("past0", None, "2022-03-07")]
+    statuses += [status("past0", "ann", None)]
+    folder = make_tables(
+        staff=[account("s1", "new")],
+        questions=[question(q, scores=(99, 99)) for q in past + today],
+        statuses=statuses * 2,
+    )
+    publishing.review_queue_refresh(spark, folder, tmp_path / "queue")
+    stored = rows_of(read_published(spark, tmp_path / "queue"))
+    assert_same_rows(stored, duckdb_rows(folder, plain_sql("review_queue")))
+    sizes = Counter(row[0] for row in stored if row[1] in today)
+    assert sizes["ann"] != sizes["bob"]
+    assert sorted(row[0] for row in stored if row[1] in past) == ["bob", "new"]
+
+
 def test_every_task_is_explained(spark, small_team):
     outcomes = rows_of(planning.task_review_outcomes(spark, small_team), "question_uuid", "outcome")
     assert dict(outcomes) == {
