@@ -4,12 +4,14 @@ Four lanes fill the quotas of the cohorts of the same name. The other two, compl
 popular questions, are not tied to a person and are numbered across the whole table.
 """
 
-from collections.abc import Collection
-from functools import reduce
+from collections.abc import Collection, Sequence
+from datetime import datetime, time, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewdesk.functions.days import timestamp_literal
 from reviewdesk.operators.joins import skew_join
 from reviewdesk.operators.windows import global_row_numbers, row_numbers
 from reviewdesk.plans.queue.cohorts import COHORTS, WORK_DAY, cohort_tasks, per_role
@@ -122,9 +124,9 @@ def popular_unscored(questions: DataFrame) -> DataFrame:
     )
 
 
-def number_uncleared(candidates: DataFrame, cleared: DataFrame) -> DataFrame:
+def number_uncleared(candidates: DataFrame, cleared: DataFrame, *keys: str) -> DataFrame:
     """The rows of the shared lanes: their uncleared candidates, numbered in one range sort."""
-    return number_waiting(still_waiting(candidates, cleared))
+    return number_waiting(still_waiting(candidates, cleared), *keys)
 
 
 def still_waiting(candidates: DataFrame, cleared: DataFrame) -> DataFrame:
@@ -132,10 +134,10 @@ def still_waiting(candidates: DataFrame, cleared: DataFrame) -> DataFrame:
     return candidates.join(cleared.selectExpr("question_uuid AS uuid"), "uuid", "left_anti")
 
 
-def number_waiting(waiting: DataFrame) -> DataFrame:
-    """Uncleared candidates of the shared lanes as those lanes' rows."""
+def number_waiting(waiting: DataFrame, *keys: str) -> DataFrame:
+    """Uncleared candidates of the shared lanes as their rows, numbered per lane and ``keys``."""
     order = ["oldest_first", F.desc_nulls_first("newest_first"), "uuid"]
-    return without_person(global_row_numbers(waiting, order, "num", keys=["lane"]))
+    return without_person(global_row_numbers(waiting, order, "num", keys=["lane", *keys]))
 
 
 def without_person(shared: DataFrame) -> DataFrame:
@@ -150,28 +152,77 @@ def as_entries(rows: DataFrame, *extra: str) -> DataFrame:
     return rows.selectExpr("lane", "assignee", "uuid", "num", priority, "percent_assessed", *extra)
 
 
-def queue_entries(tables: Tables, policy: QueuePolicy) -> DataFrame:
-    """Every row of the queue, unsorted, with the ``lane`` it comes from."""
-    tasks, cleared = side_by_side(
+def queue_entries(tables: Tables, *policies: QueuePolicy) -> DataFrame:
+    """Every row of each policy's queue, unsorted, with the ``lane`` it comes from.
+
+    ``queue`` is the policy's place among ``policies``, from 0. What the queues have in common is
+    computed once.
+    """
+    *tasks, cleared = side_by_side(
         tables.questions.sparkSession,
-        lambda: cohort_tasks(tables, policy),
+        *(partial(cohort_tasks, tables, policy) for policy in policies),
         lambda: materialize(cleared_questions(tables), "cleared"),
     )
-    return uncleared_entries(tasks, shared_candidates(tables, policy), cleared, policy)
+    candidates = shared_candidates(tables, min(policies, key=_complaint_cutoff))
+    return uncleared_entries(tasks, candidates, cleared, policies)
 
 
 def uncleared_entries(
-    tasks: DataFrame, candidates: DataFrame, cleared: DataFrame, policy: QueuePolicy
+    tasks: Sequence[DataFrame],
+    candidates: DataFrame,
+    cleared: DataFrame,
+    policies: Sequence[QueuePolicy],
 ) -> DataFrame:
-    """The same from the cohorts' tasks, the shared lanes' candidates and the cleared questions."""
-    # Answers that no open quota looks back on are dropped before they are joined and stored.
-    tasks = tasks.where(bears_on_queue(policy))
+    """The same from each policy's tasks, the shared lanes' candidates and the cleared questions.
+
+    The candidates are those of the policy that counts complaints from the earliest moment.
+    """
     personal, shared = side_by_side(
-        tasks.sparkSession,
-        lambda: quota_picks(materialize(flag_cleared(tasks, cleared), "tasks"), policy),
-        lambda: number_uncleared(candidates, cleared),
+        cleared.sparkSession,
+        lambda: _quota_rows(tasks, cleared, policies),
+        lambda: _shared_rows(candidates, cleared, policies),
+    )
+    return reduce(DataFrame.union, (as_entries(rows, "queue") for rows in (*personal, shared)))
+
+
+def _quota_rows(
+    tasks: Sequence[DataFrame], cleared: DataFrame, policies: Sequence[QueuePolicy]
+) -> list[DataFrame]:
+    """The rows of the quota lanes, as one frame per ``queue``."""
+    # Answers that no open quota looks back on are dropped before they are joined and stored.
+    flagged = (
+        flag_cleared(rows.where(bears_on_queue(policy)), cleared).withColumn("queue", F.lit(queue))
+        for queue, (rows, policy) in enumerate(zip(tasks, policies, strict=True))
     )
-    return as_entries(personal).union(as_entries(shared))
+    # In one plan, the queues share the scans and shuffles of questions and cleared questions.
+    # Each still writes files of its own, which the others' readers skip.
+    stored = materialize(reduce(DataFrame.union, flagged), "tasks")
+    return [
+        quota_picks(stored.where(F.col("queue") == queue), policy).withColumn("queue", F.lit(queue))
+        for queue, policy in enumerate(policies)
+    ]
+
+
+def _shared_rows(
+    candidates: DataFrame, cleared: DataFrame, policies: Sequence[QueuePolicy]
+) -> DataFrame:
+    """The rows of the shared lanes of every ``queue``.
+
+    A question is in a policy's complaint lane if its latest complaint is recent enough. No policy
+    changes the popular lane, so it is numbered without a queue and then given to all.
+    """
+    queues = range(len(policies))
+    cutoffs = [timestamp_literal(_complaint_cutoff(policy)) for policy in policies]
+    counting = (F.when(F.col("oldest_first") >= cutoffs[queue], queue) for queue in queues)
+    per_queue = candidates.withColumn("queue", F.explode_outer(F.array_compact(F.array(*counting))))
+    own_or_all = F.when(F.isnull("queue"), F.lit(list(queues))).otherwise(F.array("queue"))
+    return number_uncleared(per_queue, cleared, "queue").withColumn("queue", F.explode(own_or_all))
+
+
+def _complaint_cutoff(policy: QueuePolicy) -> datetime:
+    """The first moment, in UTC, at which a complaint counts."""
+    midnight = datetime.combine(policy.complaint_start, time.min)
+    return midnight - timedelta(hours=policy.utc_offset_hours)
 
 
 def _single_lane(spark: SparkSession, source: Source, policy: QueuePolicy, lane: str) -> DataFrame:
@@ -240,4 +291,5 @@ def review_queue(
     least-reviewed people first, and popular questions come last. A question can stand in
     several lanes.
     """
-    return queue_entries(open_tables(spark, source), policy).drop("lane").orderBy(*QUEUE_ORDER)
+    entries = queue_entries(open_tables(spark, source), policy)
+    return entries.drop("lane", "queue").orderBy(*QUEUE_ORDER)

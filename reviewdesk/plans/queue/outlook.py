@@ -47,15 +47,10 @@ def review_settings_impact(
     One row per lane, assignee and question of either queue, with its number of entries and its
     best place under the default settings (``old_``) and the proposed ones (``new_``).
     """
-    tables = open_tables(spark, source)
-    old, new = side_by_side(
-        spark,
-        lambda: lanes.queue_entries(tables, QueuePolicy()).selectExpr("*", "'old' AS queue"),
-        lambda: lanes.queue_entries(tables, proposed).selectExpr("*", "'new' AS queue"),
-    )
+    entries = lanes.queue_entries(open_tables(spark, source), QueuePolicy(), proposed)
     sides = ("old", "new")
     return (
-        old.union(new)
+        entries.withColumn("queue", F.expr("IF(queue = 0, 'old', 'new')"))
         .groupBy("lane", "assignee", "uuid")
         .agg(
             *(F.expr(f"count_if(queue = '{side}') AS {side}_entries") for side in sides),

@@ -6,9 +6,9 @@ from math import ceil
 
 import pytest
 
-from reviewdesk import QueuePolicy
+from reviewdesk import QueuePolicy, Tables
 from reviewdesk.plain_sql import plain_sql
-from reviewdesk.plans.queue import cohorts, outlook
+from reviewdesk.plans.queue import cohorts, lanes, outlook
 from tests.awkward_data import awkward_tables
 from tests.support import (
     account,
@@ -17,7 +17,9 @@ from tests.support import (
     at,
     duckdb_rows,
     question,
+    rating,
     rows_of,
+    rows_read_by,
     shuffled_rows,
     status,
     vote,
@@ -77,6 +79,46 @@ def test_the_impact_of_proposed_settings(spark, samples):
     assert_same_rows(rows_of(outlook.review_settings_impact(spark, folder)), expected)
 
 
+def test_comparing_settings_reads_reviews_votes_and_feedback_once(spark, make_tables):
+    each = 2000
+    folder = make_tables(
+        questions=[question("q", attempt_uuid="a")],
+        assessments=[assessment("other")] * each,
+        votes=[vote("other", "copy")] * each,
+        feedback=[rating("q", "2022-03-01", attempt_uuid="a")] * each,
+    )
+    read = rows_read_by(spark, lambda: outlook.review_settings_impact(spark, folder).collect())
+    assert 3 * each <= read < 5 * each
+
+
+@pytest.mark.parametrize("complaint_start", [date(2021, 12, 1), date(2022, 3, 10)])
+def test_queues_built_together_equal_those_built_alone(spark, awkward, complaint_start):
+    tables = Tables.from_parquet(spark, awkward)
+    other = QueuePolicy(complaint_start=complaint_start, utc_offset_hours=5.5, newcomer_days=1)
+    policies = QueuePolicy(), other
+    together = rows_of(lanes.queue_entries(tables, *policies))
+    for queue, policy in enumerate(policies):
+        own = [row[1:-1] for row in together if row[-1] == queue]
+        assert_same_rows(own, rows_of(lanes.review_queue(spark, tables, policy)))
+
+
+def test_each_queue_numbers_the_complaints_after_its_own_cutoff(spark, make_tables):
+    # Complaints count from 21:00 on 19 January by default, and from 19:00 as proposed.
+    times = [("q1", "18:59"), ("q2", "19:00"), ("q3", "20:00"), ("q3", "21:00"), (None, "22:00")]
+    feedback = [rating(q, f"2022-01-19 {time}", attempt_uuid="a") for q, time in times]
+    folder = make_tables(
+        questions=[question("top", popularity=1, attempt_uuid="a")],
+        # Made-up rows: one names no question, one has no time, and all come twice.
+        feedback=[*feedback, rating("q1", None, attempt_uuid="a")] * 2,
+    )
+    impact = outlook.review_settings_impact(spark, folder)
+    assert sorted(rows_of(impact, "uuid", "old_entries", "new_entries", "old_num", "new_num")) == [
+        ("q2", 0, 1, None, 1),
+        ("q3", 1, 1, 1, 2),
+        ("top", 1, 1, 1, 1),
+    ]
+
+
 def test_the_schedule_equals_rerunning_the_plain_worklist(spark, make_tables):
     folder, expected, lists = make_tables(**awkward_tables()), [], []
     found = rows_of(outlook.review_backlog_schedule(spark, folder))
